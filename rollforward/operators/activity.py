@@ -34,7 +34,7 @@ def datelist_step(
 
 def datelist_backfill(lists: DataFrame, dates: str, first: date, last: date) -> DataFrame:
     """The snapshots of ``first`` through ``last``, from each key's whole date list."""
-    return cumulate_backfill(lists, dates, lambda day: day, "snapshot_date", F.lit(first), F.lit(last))
+    return cumulate_backfill(lists, dates, lambda day: day, "snapshot_date", first, last)
 
 
 def datelist_bitmap(lists: DataFrame, keys: Sequence[str], dates: str, as_of: date, width: int = WIDTH) -> DataFrame:
@@ -56,9 +56,7 @@ def count_map_backfill(
 ) -> DataFrame:
     """The count-map snapshots of ``first`` through ``last``."""
     histories = daily.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("day", count))).alias(counts))
-    snapshots = cumulate_backfill(
-        histories, counts, lambda entry: entry["day"], "snapshot_date", F.lit(first), F.lit(last)
-    )
+    snapshots = cumulate_backfill(histories, counts, lambda entry: entry["day"], "snapshot_date", first, last)
     entries = F.col(counts)
     return snapshots.withColumn(counts, F.map_from_arrays(entries["day"].cast("array<string>"), entries[count]))
 

@@ -11,11 +11,6 @@ OPERATION = "operation"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored ones whose key is not among them."""
-    return stored.join(incoming, list(keys), "left_anti").unionByName(incoming.select(*stored.columns))
-
-
 def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key of either side, the other columns of each as the structs ``old`` and ``new``, null where absent."""
 
@@ -25,6 +20,12 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     return packed(old, "old").join(packed(new, "new"), list(keys), "full")
 
 
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows, and the stored ones whose key is not among them."""
+    both = side_by_side(stored, incoming.select(*stored.columns), keys)
+    return both.withColumn("_values", F.coalesce("new", "old")).select(*keys, "_values.*").select(*stored.columns)
+
+
 def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that turns ``old`` into ``new``. A delete carries the old values, the others the new."""
     before, after = F.col("old"), F.col("new")

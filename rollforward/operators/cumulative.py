@@ -7,12 +7,15 @@ all snapshots from it after the last shuffle, so the repeated history is written
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Merge = Callable[[Column, Column], Column]
 
+LONG_HISTORY = 1000
+
 
 def ordered_items(item: Column, *order: str) -> Column:
     """An aggregate that gathers ``item`` into an array in the given order."""
@@ -32,15 +35,25 @@ def cumulate_step(
 
 
 def cumulate_backfill(
-    histories: DataFrame, history: str, period_of: Callable[[Column], Column], period: str, first: Column, last: Column
+    histories: DataFrame,
+    history: str,
+    period_of: Callable[[Column], Column],
+    period: str,
+    first: int | date | None,
+    last: int | date | None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per history and ``period`` from ``first`` through ``last``, holding the items up to that period.
 
-    ``history`` is a non-empty array in period order. A key has no row before its first item, so a null
-    ``first`` starts every key there.
+    ``history`` is a non-empty array in period order. A key has no row before its first item, which is
+    where it starts without ``first``. Where one history may be far longer than the rest, pass the keys as
+    ``spread_by``: each period of a long history is then cut by a different task.
     """
-    start = F.greatest(period_of(F.col(history)[0]), first)
-    return (
-        histories.withColumn(period, F.explode(F.when(start <= last, F.sequence(start, last))))
-        .withColumn(history, F.filter(history, lambda item: period_of(item) <= F.col(period)))
-    )
+    start = F.greatest(period_of(F.col(history)[0]), F.lit(first))
+    rows = histories.where(start <= F.lit(last)).withColumn("_periods", F.sequence(start, F.lit(last)))
+    if spread_by:
+        singly = F.transform("_periods", lambda one: F.array(one))
+        shares = F.when(F.size(history) > LONG_HISTORY, singly).otherwise(F.array("_periods"))
+        rows = rows.withColumn("_periods", F.explode(shares)).repartition(*spread_by, F.col("_periods")[0])
+    so_far = F.filter(history, lambda item: period_of(item) <= F.col(period))
+    return rows.withColumn(period, F.explode("_periods")).withColumn(history, so_far).drop("_periods")

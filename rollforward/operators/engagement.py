@@ -1,4 +1,4 @@
-"""Audience reports. Unless stated otherwise, ``active`` holds one row per member and active ``day``."""
+"""Audience reports. ``active`` holds one row per member and active ``day``."""
 
 from __future__ import annotations
 
@@ -50,13 +50,14 @@ def growth_accounting(active: DataFrame, member: str, first: date, last: date) -
     )
 
 
-def cohort_retention(events: DataFrame, member: str) -> DataFrame:
+def cohort_retention(active: DataFrame, member: str) -> DataFrame:
     """Per weekly cohort and each week since, through the latest active week: its size, actives and retention.
 
-    ``events`` may hold any number of rows per member and ``day``. Weeks start on Monday.
+    Weeks start on Monday.
     """
     weekly = (
-        events.select(member, F.trunc("day", "week").alias("week"))
+        active.select(member, F.trunc("day", "week").alias("week"))
+        .repartition(member)
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy(member)))
         .groupBy("cohort_week", "week")

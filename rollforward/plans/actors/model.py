@@ -66,8 +66,10 @@ def film_credits(actor_films: DataFrame) -> DataFrame:
 def snapshots(credits: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
     """The ``actors`` rows of a range of years. Without ``first_year``, each actor starts with their first film."""
     year = F.col("current_year")
-    first, last = F.lit(first_year).cast("int"), F.lit(last_year).cast("int")
-    rows = cumulate_backfill(_careers(credits), "films", lambda film: film["year_released"], "current_year", first, last)
+    spread_by = [] if first_year == last_year else ["actorid"]
+    rows = cumulate_backfill(
+        _careers(credits), "films", lambda film: film["year_released"], "current_year", first_year, last_year, spread_by
+    )
     return _with_standing(rows.withColumn("actor", F.when(F.col("named_in") <= year, F.col("actor"))))
 
 

@@ -24,7 +24,10 @@ def load_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFr
 
 
 def merge_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
-    """Upsert new and corrected lines into ``game_lines``, rewriting only the seasons that they belong to."""
+    """Upsert new and corrected lines into ``game_lines``, rewriting only the seasons that they belong to.
+
+    A game is taken to stay in its season. If one is moved, load the table anew.
+    """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         old, new = F.col("old"), F.col("new")

@@ -61,7 +61,7 @@ def game_stats(details: DataFrame, games: DataFrame, columns: Sequence[str] | No
     return (
         best_lines(details, columns)
         .join(games, "game_id")
-        .withColumns({"points": F.coalesce("pts", F.lit(0)), "at_home": at_home, "team_won": team_won})
+        .withColumns({"points": F.coalesce("pts", F.lit(0)), "at_home": at_home, "team_won": team_won.eqNullSafe(True)})
     )
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollforward.plans.games import loads, players, prediction, teams
-from rollforward.plans.games.model import GAME_FACTS
+from rollforward.plans.games import careers, loads, players, prediction, teams
+from rollforward.plans.games.model import GAME_FACT_ISSUES, GAME_FACTS, LINE_KEY, game_stats
 from rollforward.plans.scorecards import record_scorecard
 from rollforward.sources.raw import GAME_DETAILS, GAMES, read_raw
 from rollforward.sources.warehouse import Warehouse
@@ -18,6 +18,35 @@ def game_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GAME_FACTS)
 
 
+def game_fact_key_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact load's report of date, team and player keys that are incomplete or name several games."""
+    warehouse = Warehouse.scratch(spark)
+    loads.load_game_facts(warehouse, *_box_scores(spark, data_dir))
+    return warehouse.read(GAME_FACT_ISSUES)
+
+
+def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's points in each game and whether their team won: the grain beneath all point and win totals."""
+    names = ["player_name", "team_abbreviation"]
+    stats = game_stats(*_box_scores(spark, data_dir), names)
+    return stats.select(*LINE_KEY, *names, "season", "points", "team_won")
+
+
+def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every season's snapshot of the cumulative players table, each with the player's seasons so far."""
+    warehouse = Warehouse.scratch(spark)
+    careers.rebuild_players(warehouse, *_box_scores(spark, data_dir))
+    return warehouse.read(careers.PLAYERS)
+
+
+def players_scd2_backfill(spark: SparkSession, data_dir: str, as_of: int = 2022) -> DataFrame:
+    """The type-2 history of each player's scoring class and activity, from the stored season snapshots."""
+    warehouse = Warehouse.scratch(spark)
+    careers.rebuild_players(warehouse, *_box_scores(spark, data_dir))
+    careers.rebuild_player_history(warehouse, as_of)
+    return warehouse.read(careers.PLAYERS_HISTORY)
+
+
 def player_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's seasons, labelled new, continued, retired, returned or still retired."""
     return players.state_changes(*_box_scores(spark, data_dir))

@@ -152,3 +152,40 @@ SELECT game_id, team_id, official_points, box_points,
             WHEN box_points IS NULL THEN 'no_lines' ELSE 'mismatch' END AS problem
 FROM official FULL JOIN box USING (game_id, team_id)
 WHERE (official_points = box_points) IS NOT TRUE"""
+
+GAME_FACT_KEY_ISSUES = f"""
+WITH {LINES}
+SELECT if(game_date_est IS NULL, 'null_key', 'duplicate_key') AS check_name,
+       json_object('dim_game_date', game_date_est, 'dim_team_id', team_id, 'dim_player_id', player_id)::VARCHAR
+       AS offender,
+       count(*) AS row_count
+FROM lines GROUP BY game_date_est, team_id, player_id HAVING game_date_est IS NULL OR count(*) > 1"""
+
+PLAYER_GAME_STATS = f"""
+WITH {LINES}
+SELECT game_id, team_id, player_id, player_name, team_abbreviation, season, coalesce(pts, 0) AS points,
+       won IS TRUE AS team_won
+FROM lines"""
+
+PLAYERS_CUMULATIVE_BACKFILL = f"""
+WITH {LINES}, played AS (
+    SELECT player_id, season, count(pts) AS games, coalesce(sum(pts), 0)::BIGINT AS points
+    FROM lines WHERE season IS NOT NULL GROUP BY player_id, season
+), careers AS (
+    SELECT player_id, list({{season: season, games: games, points: points}} ORDER BY season) AS seasons, current_season
+    FROM (SELECT *, unnest(generate_series(season, (SELECT max(season) FROM games)))::INT AS current_season FROM played)
+    GROUP BY player_id, current_season
+)
+SELECT player_id, seasons,
+       ['bad', 'average', 'good', 'star']
+       [1 + len([f FOR f IN [10, 15, 20] IF seasons[-1].points > f * seasons[-1].games])] AS scoring_class,
+       current_season - seasons[-1].season AS years_since_last_active,
+       current_season = seasons[-1].season AS is_active, current_season
+FROM careers"""
+
+PLAYERS_SCD2_BACKFILL = f"""
+SELECT player_id, scoring_class, is_active, min(s) AS start_season, max(s) AS end_season, 2022 AS current_season
+FROM (SELECT player_id, scoring_class, is_active, current_season AS s,
+             s - row_number() OVER (PARTITION BY player_id, scoring_class, is_active ORDER BY current_season) AS island
+      FROM ({PLAYERS_CUMULATIVE_BACKFILL}) WHERE current_season <= 2022)
+GROUP BY player_id, scoring_class, is_active, island"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollforward.functions.evaluation import computed_once
 from rollforward.functions.text import json_members
 from rollforward.functions.times import parse_instant
 from rollforward.operators.joins import skew_join
+from rollforward.sources.tables import Table
 
 # The members that make a message a hit, and the names that a location's fields are published under.
 HIT_MEMBERS = ["ip", "host", "event_time"]
@@ -15,14 +17,18 @@ PLACE_FIELDS = {"country": "country_code", "state": "region_name", "city": "city
 
 LOOKUP_SUCCEEDED = 200
 
+PROCESSED_EVENTS = Table(
+    "processed_events",
+    "message_id bigint, ip string, event_timestamp timestamp, referrer string, host string, url string, geodata string",
+    key=["message_id"],
+)
+
 
 def decode(messages: DataFrame, *members: str) -> DataFrame:
     """Add ``is_object``, ``event_timestamp``, and the payload's ip, host, event_time and other ``members``."""
-    # Generators fence off each parse. Otherwise the optimizer copies it into every filter and column that uses it.
-    body = F.explode(F.array(json_members(F.col("payload"), [*HIT_MEMBERS, *members])))
     return (
-        messages.withColumn("body", body)
-        .withColumn("event_timestamp", F.explode(F.array(parse_instant(F.col("body.event_time")))))
+        messages.withColumn("body", computed_once(json_members(F.col("payload"), [*HIT_MEMBERS, *members])))
+        .withColumn("event_timestamp", computed_once(parse_instant(F.col("body.event_time"))))
         .select(*messages.columns, F.col("body").isNotNull().alias("is_object"), "body.*", "event_timestamp")
     )
 

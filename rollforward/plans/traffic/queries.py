@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollforward.plans.traffic import loads, sessions
+from rollforward.plans.traffic.messages import PROCESSED_EVENTS, decode, enrich
 from rollforward.sources.database import Database
 from rollforward.sources.raw import IP_LOCATIONS, TRAFFIC_MESSAGES, read_raw
 from rollforward.sources.scratch import materialize
@@ -29,14 +30,37 @@ def traffic_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.hits_in_sessions(_messages(spark, data_dir))
 
 
+def traffic_enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment stream's rows for the whole stored topic at once, with today's locations."""
+    decoded = decode(_messages(spark, data_dir), "referrer", "url")
+    return enrich(decoded, read_raw(spark, data_dir, IP_LOCATIONS)).select(*PROCESSED_EVENTS.names)
+
+
+def sessions_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table rebuilt in one batch, with the hits that the stream would have dropped as late."""
+    warehouse = Warehouse.scratch(spark)
+    loads.rebuild_sessions(warehouse, _messages(spark, data_dir))
+    return warehouse.read(sessions.SESSION_EVENTS)
+
+
+def host_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's mean events per session in batch, to check the session stream's running figures against."""
+    return sessions.session_metrics(sessions.sessions_of(_messages(spark, data_dir)))
+
+
+def host_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions that each host had open at once, and when."""
+    return sessions.peak_concurrency(sessions.sessions_of(_messages(spark, data_dir)))
+
+
 def platform_avg_session_events(spark: SparkSession, data_dir: str, host_pattern: str = PLATFORM_HOSTS) -> DataFrame:
-    """Mean events per session for every host of one platform."""
-    return sessions.mean_events_per_host(sessions.sessions_of(_messages(spark, data_dir)), host_pattern)
+    """Mean events per session for every host of one platform, from the stored sessions."""
+    return sessions.mean_events_per_host(sessions_rebuild(spark, data_dir), host_pattern)
 
 
 def compare_hosts(spark: SparkSession, data_dir: str, hosts: Sequence[str] = COMPARED_HOSTS) -> DataFrame:
     """The listed hosts side by side: mean events per session, sessions and longest session."""
-    return sessions.host_comparison(sessions.sessions_of(_messages(spark, data_dir)), hosts)
+    return sessions.host_comparison(sessions_rebuild(spark, data_dir), hosts)
 
 
 def host_session_profile(spark: SparkSession, data_dir: str) -> DataFrame:

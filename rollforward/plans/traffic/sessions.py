@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.functions.text import link_host
-from rollforward.functions.times import micros, micros_between
+from rollforward.functions.times import micros, micros_between, utc_date
 from rollforward.operators.joins import skew_join
-from rollforward.operators.ordered import with_running_max
+from rollforward.operators.ordered import with_running_max, with_running_sum
 from rollforward.operators.rollups import multi_level_totals
 from rollforward.operators.sessions import label_sessions, merge_sessions, sessionize, sessionize_distinct
 from rollforward.plans.traffic.messages import PLACE_FIELDS, hits, places
 from rollforward.sources.scratch import materialize
+from rollforward.sources.tables import Table
 
 VISIT = ["ip", "host"]
 SESSION_COLUMNS = "session_start timestamp, session_end timestamp, ip string, host string, event_count bigint"
@@ -24,6 +25,14 @@ SESSION_COLUMNS = "session_start timestamp, session_end timestamp, ip string, ho
 SESSION_GAP = timedelta(minutes=5)
 ALLOWED_DELAY = timedelta(seconds=15)
 
+SESSION_EVENTS = Table(
+    "session_events_sink",
+    SESSION_COLUMNS,
+    key=["session_start", *VISIT],
+    partition_by="start_date",
+    partition_value=lambda: utc_date(F.col("session_start")),
+)
+
 PLACE_LEVELS = {"country": ["country"], "state": ["country", "state"], "city": ["country", "state", "city"]}
 DURATION_QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 
@@ -48,6 +57,38 @@ def mean_events_per_host(sessions: DataFrame, host_pattern: str) -> DataFrame:
     return sessions.where(F.col("host").like(host_pattern)).groupBy("host").agg(_mean_events())
 
 
+def rounded_mean(hit_count: Column, session_count: Column) -> Column:
+    """Hits per session, rounded half up to two places in exact arithmetic."""
+    return (hit_count.cast("decimal(19, 0)") / session_count).cast("decimal(10, 2)")
+
+
+def session_metrics(sessions: DataFrame) -> DataFrame:
+    """Each host's mean events per session, in the form that the session stream keeps."""
+    mean = rounded_mean(F.sum("event_count"), F.count("*"))
+    return sessions.groupBy("host").agg(mean.alias("avg_events_per_session"))
+
+
+def peak_concurrency(sessions: DataFrame) -> DataFrame:
+    """The most sessions that each host had open at once, and when that first happened."""
+
+    def edge(instant: str, change: int) -> Column:
+        return F.struct(F.col(instant).alias("instant"), F.lit(change).alias("change"))
+
+    changes = (
+        sessions.select("host", F.inline(F.array(edge("session_start", 1), edge("session_end", -1))))
+        .groupBy("host", "instant")
+        .agg(F.sum("change").alias("change"))
+    )
+    return (
+        with_running_sum(changes, ["host"], ["instant"], F.col("change"), "open_sessions")
+        .groupBy("host")
+        .agg(
+            F.max("open_sessions").alias("peak_sessions"),
+            F.min_by("instant", F.struct(-F.col("open_sessions"), "instant")).alias("peak_at"),
+        )
+    )
+
+
 def host_comparison(sessions: DataFrame, hosts: Sequence[str]) -> DataFrame:
     """The listed hosts' mean events per session, sessions and longest session, placed by the mean."""
     figures = (

@@ -119,3 +119,31 @@ WITH {SESSIONS}
 SELECT session_start, session_end, ip, host, event_count, delivery
 FROM (SELECT *, 1 AS delivery FROM ({_INTERIM_SESSIONS}) UNION ALL SELECT *, 2 FROM sessions)
 QUALIFY delivery = max(delivery) OVER (PARTITION BY session_start, ip, host)"""
+
+ENRICHED = """
+enriched AS (
+    SELECT *,
+           if(country IS NULL, '{}', json_object('country', country, 'state', state, 'city', city)::VARCHAR) AS geodata
+    FROM decoded LEFT JOIN places USING (ip) WHERE is_object
+)"""
+
+TRAFFIC_ENRICH_BACKFILL = f"""
+WITH {HITS}, {ENRICHED} SELECT message_id, ip, event_timestamp, referrer, host, url, geodata FROM enriched"""
+
+SESSIONS_REBUILD = f"WITH {SESSIONS} SELECT session_start, session_end, ip, host, event_count FROM sessions"
+
+HOST_SESSION_METRICS = f"""
+WITH {SESSIONS}
+SELECT host,
+       ((200 * sum(event_count)::BIGINT + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(10, 2) AS avg_events_per_session
+FROM sessions GROUP BY host"""
+
+HOST_PEAK_CONCURRENCY = f"""
+WITH {SESSIONS}, moments AS (
+    SELECT m.host, instant, count(*) AS open_sessions
+    FROM (SELECT DISTINCT host, session_start AS instant FROM sessions) m
+    JOIN sessions s ON s.host = m.host AND session_start <= instant AND instant < session_end
+    GROUP BY m.host, instant
+)
+SELECT host, max(open_sessions) AS peak_sessions, first(instant ORDER BY open_sessions DESC, instant) AS peak_at
+FROM moments GROUP BY host"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollforward.functions.evaluation import computed_once
 from rollforward.functions.times import leading_date
 from rollforward.operators.dedupe import collapse_copies
 from rollforward.operators.joins import skew_join
@@ -15,10 +16,10 @@ from rollforward.operators.joins import skew_join
 HIT_KEY = ["url", "referrer", "user_id", "host", "event_time"]
 
 
-def dated(events: DataFrame, *required: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The events with a readable ``day`` in the range and no null in the ``required`` columns.
+def select_events(events: DataFrame, *required: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The events whose time text lies in a range of days and that have no null in the ``required`` columns.
 
-    The range is applied to the raw text, which sorts like the date, so that it reaches the file scan.
+    The text sorts like the date, so the range reaches the file scan.
     """
     for name in required:
         events = events.where(F.col(name).isNotNull())
@@ -26,18 +27,27 @@ def dated(events: DataFrame, *required: str, first: date | None = None, last: da
         events = events.where(F.col("event_time") >= first.isoformat())
     if last:
         events = events.where(F.col("event_time") < (last + timedelta(days=1)).isoformat())
-    return events.withColumn("day", leading_date(F.col("event_time"))).where(F.col("day").isNotNull())
+    return events
+
+
+def with_day(events: DataFrame) -> DataFrame:
+    """The events whose time starts with a real date, with that date as ``day``."""
+    return events.withColumn("day", computed_once(leading_date(F.col("event_time")))).where(F.col("day").isNotNull())
 
 
 def active_days(events: DataFrame, *keys: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The distinct days of each complete key."""
-    return dated(events, *keys, first=first, last=last).select(*keys, "day").distinct()
+    """The distinct days of each complete key. Dates are parsed after the repeats are gone."""
+    days = select_events(events, *keys, first=first, last=last).select(*keys, _date_text()).distinct()
+    return with_day(days).drop("event_time")
 
 
 def host_days(events: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """Per host and day, its de-duplicated ``hits`` and its distinct signed-in ``visitors``."""
-    hits = dated(events, "host", first=first, last=last).select(*HIT_KEY, "day").distinct()
-    return hits.groupBy("host", "day").agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors"))
+    hits = select_events(events, "host", first=first, last=last).select(*HIT_KEY).distinct()
+    counts = hits.groupBy("host", _date_text()).agg(
+        F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors")
+    )
+    return with_day(counts).drop("event_time")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -50,17 +60,15 @@ def daily_quality(events: DataFrame, devices: DataFrame) -> DataFrame:
 
     Devices are looked up on counts per device, so the wide raw rows are shuffled only to find their copies.
     """
-    keys = ["host", "activity_date"]
-    events = events.withColumn("activity_date", leading_date(F.col("event_time")))
-    by_device = events.groupBy(*keys, "device_id").agg(
+    by_device = events.groupBy("host", _date_text(), "device_id").agg(
         F.count("*").alias("rows"), F.count_if(F.col("user_id").isNull()).alias("anonymous")
     )
     known = devices.select("device_id").distinct().withColumn("known", F.lit(True))
-    hits = events.select(*HIT_KEY, "activity_date").distinct().select(*keys, F.lit(1).alias("hits"))
+    hits = events.select(*HIT_KEY).distinct().select("host", _date_text(), F.lit(1).alias("hits"))
     return (
         skew_join(by_device, known, ["device_id"], "left")
         .unionByName(hits, allowMissingColumns=True)
-        .groupBy(*keys)
+        .groupBy("host", leading_date(F.col("event_time")).alias("activity_date"))
         .agg(
             F.sum("rows").alias("raw_rows"),
             (F.sum("rows") - F.sum("hits")).alias("duplicate_rows"),
@@ -68,3 +76,7 @@ def daily_quality(events: DataFrame, devices: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("known"), 0).otherwise(F.col("rows"))).alias("unknown_device_rows"),
         )
     )
+
+
+def _date_text() -> Column:
+    return F.substring("event_time", 1, 10).alias("event_time")

@@ -13,7 +13,7 @@ from rollforward.operators.experiments import compare_cells
 from rollforward.operators.graphs import connected_components
 from rollforward.operators.joins import skew_join
 from rollforward.operators.periods import active_runs
-from rollforward.plans.web.events import active_days, dated
+from rollforward.plans.web.events import active_days, select_events, with_day
 from rollforward.sources.scratch import materialize
 
 ACTIVE_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_32d": 32}
@@ -28,7 +28,8 @@ def growth(events: DataFrame, first: date, last: date) -> DataFrame:
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """The share of each weekly cohort that is active in each week since."""
-    return cohort_retention(dated(events, "user_id"), "user_id").withColumnRenamed("active_members", "active_users")
+    cohorts = cohort_retention(active_days(events, "user_id"), "user_id")
+    return cohorts.withColumnRenamed("active_members", "active_users")
 
 
 def rolling_actives(events: DataFrame, first: date, last: date) -> DataFrame:
@@ -56,7 +57,7 @@ def streaks(events: DataFrame, as_of: date) -> DataFrame:
 
 def page_funnel(events: DataFrame, steps: Mapping[str, str]) -> DataFrame:
     """Per host, the users who visit each of the named pages in order, and the share who get from first to last."""
-    visits = dated(events, "host", "user_id")
+    visits = with_day(select_events(events, "host", "user_id"))
     progress = funnel(visits, ["host", "user_id"], "event_time", [F.col("url") == url for url in steps.values()])
     reached = {f"{name}_users": F.count_if(F.col("steps_reached") > index) for index, name in enumerate(steps)}
     entered, *_, finished = reached.values()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from rollforward.sources.tables import Combine, Table, bucket_of
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
+# Each file takes time to open however small it is, so even a little data is written by several tasks.
+_CLUSTERED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
+
 
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
@@ -94,14 +98,13 @@ class Warehouse:
         ``cluster`` shuffles the rows into few, evenly sized files per partition and bucket. Turn it off when
         every task already has much to write to each partition.
         """
-        self._overwrite(table, self._arranged(table, rows, cluster), "static")
+        self._overwrite(table, rows, "static", cluster)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and keep all others. ``rows`` may read the table.
 
         Any of the listed ``partitions`` that get no rows are emptied.
         """
-        rows = self._arranged(table, rows, cluster=False)
         filled = self._filled_partitions(table, partitions)
         emptied = filled - _partitions_of(table, rows) if filled else set()
         self._overwrite(table, rows, "dynamic")
@@ -114,7 +117,7 @@ class Warehouse:
             if touched:
                 # A stream's batches belong to a session of their own.
                 merged = combine(dataclasses.replace(self, spark=rows.sparkSession).read(table, touched), rows)
-                self._overwrite(table, self._arranged(table, merged, cluster=True), "dynamic")
+                self._overwrite(table, merged, "dynamic")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with a new key and replace those with a stored one. ``rows`` must hold each key once."""
@@ -134,21 +137,25 @@ class Warehouse:
         merged = apply_changes(self.read(table, list(touched)), changes, table.key)
         shrinking = {value for value, only_deletes in touched.items() if only_deletes}
         emptied = shrinking - _partitions_of(table, merged) if shrinking else set()
-        self._overwrite(table, self._arranged(table, merged, cluster=True), "dynamic")
+        self._overwrite(table, merged, "dynamic")
         self._empty(table, emptied)
 
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame, mode: str, cluster: bool = False) -> None:
         self.create(table)
+        writer = self._arranged(table, rows, cluster).write
         if not table.partition_by:
-            rows.write.insertInto(self.name_of(table), overwrite=True)
+            writer.insertInto(self.name_of(table), overwrite=True)
             return
-        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": mode}):
-            rows.write.insertInto(self.name_of(table), overwrite=True)
+        settings = {"spark.sql.sources.partitionOverwriteMode": mode, **(_CLUSTERED_WRITE if cluster else {})}
+        with session_settings(rows.sparkSession, settings):
+            writer.insertInto(self.name_of(table), overwrite=True)
 
     def _filled_partitions(self, table: Table, partitions: Sequence[object]) -> set[object]:
-        if not partitions or not Folder(self.spark, self.path_of(table)).names():
-            return set()
-        return _partitions_of(table, self.read(table, partitions))
+        """Those of ``partitions`` that may hold rows. For files, the folders' names tell without a scan."""
+        if self.table_format not in FILE_FORMATS:
+            return _partitions_of(table, self.read(table, partitions))
+        names = {unquote(name).partition("=")[2] for name in Folder(self.spark, self.path_of(table)).names()}
+        return {value for value in partitions if value is None or str(value) in names}
 
     def _empty(self, table: Table, partitions: set[object]) -> None:
         """An overwrite leaves a partition alone when it brings no rows for it, so these are named one by one."""

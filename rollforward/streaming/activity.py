@@ -15,7 +15,7 @@ from rollforward.operators.cumulative import cumulate_step
 from rollforward.operators.joins import skew_join
 from rollforward.plans.traffic.messages import hits, places
 from rollforward.plans.web.devices import DATELIST, USER_DEVICE, device_datelists
-from rollforward.plans.web.events import HIT_KEY, dated
+from rollforward.plans.web.events import HIT_KEY, select_events, with_day
 from rollforward.sources.tables import KeyedStore, Table
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming.runtime import StreamOptions, start_batches
@@ -52,7 +52,7 @@ def start_host_activity(
 
     both = F.array(sighting(False, fingerprint(*HIT_KEY)), sighting(True, F.col("user_id").cast("string").cast("binary")))
     sightings = (
-        dated(web_events, "host")
+        with_day(select_events(web_events, "host"))
         .select("host", F.col("day").cast("timestamp").alias("day_start"), F.inline(both))
         .where(F.col("identity").isNotNull())
     )

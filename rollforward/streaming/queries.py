@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollforward.functions.times import utc_date
-from rollforward.plans.traffic.messages import decode, hits
+from rollforward.plans.traffic.messages import PROCESSED_EVENTS, decode, hits
+from rollforward.plans.traffic.sessions import SESSION_EVENTS
 from rollforward.sources import raw
 from rollforward.sources.database import Database
 from rollforward.sources.raw import read_raw
@@ -42,7 +43,7 @@ def stream_publish_enriched_json(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after the session stream has worked through a backlog without losing a hit."""
-    return _replay_sessions(spark, _in_event_order(spark, data_dir), metrics=False).read(sessions.SESSION_EVENTS)
+    return _replay_sessions(spark, _in_event_order(spark, data_dir), metrics=False).read(SESSION_EVENTS)
 
 
 def stream_host_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_host_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the hits that the session stream keeps and drops when it gets one arrival date per batch."""
-    written = _replay_sessions(spark, _in_arrival_order(spark, data_dir), metrics=False).read(sessions.SESSION_EVENTS)
+    written = _replay_sessions(spark, _in_arrival_order(spark, data_dir), metrics=False).read(SESSION_EVENTS)
     received = hits(read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)).select("host", F.lit(1).alias("received"))
     return (
         received.unionByName(written, allowMissingColumns=True)
@@ -117,7 +118,7 @@ def _in_event_order(spark: SparkSession, data_dir: str) -> Backlog:
 def _replay_enrichment(spark: SparkSession, data_dir: str, store: Warehouse | Database) -> DataFrame:
     locations = read_raw(spark, data_dir, raw.IP_LOCATIONS)
     _in_arrival_order(spark, data_dir).replay(partial(enrichment.start_enrichment, ip_locations=locations, store=store))
-    return store.read(enrichment.PROCESSED_EVENTS)
+    return store.read(PROCESSED_EVENTS)
 
 
 def _replay_sessions(spark: SparkSession, backlog: Backlog, metrics: bool) -> Warehouse:

@@ -6,7 +6,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,13 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollforward.functions.times import interval_text
 from rollforward.session import session_settings
 
-# State lives on disk rather than in the heap, and a busy key's sessions are merged before the shuffle.
+# State lives on disk rather than in the heap, and each batch uploads only what it changed.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -32,11 +31,14 @@ class StreamOptions:
         checkpoint: a folder on shared storage. A stream that is started with it again resumes where it stopped.
         interval: the time between batches. With ``None`` the stream handles what has arrived and then stops.
         settings: SQL settings for this stream alone.
+        latest_event: the latest event time that earlier runs from this checkpoint saw, if it is known. It lets a
+            job discard late rows as it reads them, instead of after the shuffle.
     """
 
     checkpoint: str
     interval: timedelta | None = timedelta(seconds=10)
     settings: Mapping[str, str] = field(default_factory=dict)
+    latest_event: datetime | None = None
 
     def batch_name(self, batch: int | str) -> str:
         """A name that stays the same when a batch is replayed, and differs between checkpoints."""

@@ -8,22 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollforward.functions.times import interval_text, utc_date
+from rollforward.functions.times import interval_text
 from rollforward.plans.traffic.messages import decode, is_hit
-from rollforward.plans.traffic.sessions import ALLOWED_DELAY, SESSION_COLUMNS, SESSION_GAP, VISIT
+from rollforward.plans.traffic.sessions import ALLOWED_DELAY, SESSION_EVENTS, SESSION_GAP, VISIT, rounded_mean
 from rollforward.sources.files import Folder
 from rollforward.sources.scratch import cached
-from rollforward.sources.tables import KeyedStore, Table
+from rollforward.sources.tables import KeyedStore
 from rollforward.streaming.runtime import StreamOptions, start_batches
 from rollforward.streaming.totals import LAST_BATCH, add_to_totals, sharded
 
-SESSION_EVENTS = Table(
-    "session_events_sink",
-    SESSION_COLUMNS,
-    key=["session_start", *VISIT],
-    partition_by="start_date",
-    partition_value=lambda: utc_date(F.col("session_start")),
-)
 SESSION_METRICS = sharded(
     "session_metrics_sink",
     f"host string, avg_events_per_session decimal(10, 2), hits bigint, sessions bigint, {LAST_BATCH} string",
@@ -41,18 +34,18 @@ def start_sessions(
 ) -> StreamingQuery:
     """Upsert each session once it has closed and, with ``metrics``, its host's mean events per session.
 
-    A session closes when the latest event time, less the allowed ``delay``, reaches its end. A hit that would
-    fall in a session closed by then is dropped. Messages that aren't hits are counted in the progress reports.
+    A session closes when the latest event time, less the allowed ``delay``, reaches its end. A hit is dropped
+    if a session of it alone would have closed. Messages that aren't hits are counted in the progress reports.
     """
     store.create(SESSION_EVENTS)
     if metrics:
         store.create(SESSION_METRICS)
     counts = [F.count("*").alias("messages"), F.count(F.when(~is_hit(), 1)).alias("not_hits")]
+    hits = decode(messages).observe("input", *counts).where(is_hit())
+    if options.latest_event:
+        hits = hits.where(F.col("event_timestamp") > options.latest_event - delay - gap)
     closed = (
-        decode(messages)
-        .observe("input", *counts)
-        .where(is_hit())
-        .withWatermark("event_timestamp", interval_text(delay))
+        hits.withWatermark("event_timestamp", interval_text(delay))
         .groupBy(*VISIT, F.session_window("event_timestamp", interval_text(gap)))
         .count()
     )
@@ -77,5 +70,5 @@ def _write(store: KeyedStore, windows: DataFrame, batch_name: str, metrics: bool
         store.upsert(SESSION_EVENTS, sessions)
         if metrics:
             increments = sessions.groupBy("host").agg(F.sum("event_count").alias("hits"), F.count("*").alias("sessions"))
-            mean = (F.col("hits").cast("decimal(19, 0)") / F.col("sessions")).cast("decimal(10, 2)")
+            mean = rounded_mean(F.col("hits"), F.col("sessions"))
             add_to_totals(store, SESSION_METRICS, increments, batch_name, {"avg_events_per_session": mean})

@@ -1,16 +1,15 @@
 """What the stream jobs have written after a whole replay, stated in DuckDB's SQL."""
 
-from rollforward.plans.traffic.sql import HITS, SESSIONS
+from rollforward.plans.traffic.sql import (
+    ENRICHED,
+    HITS,
+    HOST_SESSION_METRICS,
+    SESSIONS_REBUILD,
+    TRAFFIC_ENRICH_BACKFILL,
+)
 from rollforward.plans.web.sql import LOG
 
-ENRICHED = """
-enriched AS (
-    SELECT *, if(country IS NULL, '{}', json_object('country', country, 'state', state, 'city', city)::VARCHAR) AS geodata
-    FROM decoded LEFT JOIN places USING (ip) WHERE is_object
-)"""
-
-STREAM_ENRICH_TRAFFIC = f"""
-WITH {HITS}, {ENRICHED} SELECT message_id, ip, event_timestamp, referrer, host, url, geodata FROM enriched"""
+STREAM_ENRICH_TRAFFIC = TRAFFIC_ENRICH_BACKFILL
 
 STREAM_BROKER_TO_DATABASE = STREAM_ENRICH_TRAFFIC
 
@@ -22,13 +21,9 @@ SELECT message_id,
            'host', host, 'url', url, 'geodata', geodata))::VARCHAR AS message
 FROM enriched"""
 
-STREAM_SESSIONS_UPSERT = f"WITH {SESSIONS} SELECT session_start, session_end, ip, host, event_count FROM sessions"
+STREAM_SESSIONS_UPSERT = SESSIONS_REBUILD
 
-STREAM_HOST_SESSION_METRICS = f"""
-WITH {SESSIONS}
-SELECT host,
-       ((200 * sum(event_count)::BIGINT + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(10, 2) AS avg_events_per_session
-FROM sessions GROUP BY host"""
+STREAM_HOST_SESSION_METRICS = HOST_SESSION_METRICS
 
 STREAM_LATE_HITS = f"""
 WITH {HITS}, batches AS (
