@@ -1,4 +1,4 @@
-"""The command line: ``query``, ``load`` and ``stream``, each followed by a job's name.
+"""The command line: ``query``, ``load`` and ``stream``, each followed by a job's name, and ``sql``.
 
 A job's flags are its function's parameters. Parameters named after a raw table are read from ``--data``.
 Secrets come from the environment, never from arguments.
@@ -31,6 +31,7 @@ from rollforward.plans.matches import styles
 from rollforward.plans.traffic import loads as traffic_loads
 from rollforward.plans.traffic import locations
 from rollforward.plans.traffic import queries as traffic_queries
+from rollforward.plans.views import run_sql
 from rollforward.plans.web import audience, devices, hosts
 from rollforward.plans.web import queries as web_queries
 from rollforward.session import build_session
@@ -44,7 +45,15 @@ from rollforward.streaming.runtime import StreamOptions, observed_counts
 
 Job = Callable[..., object]
 
-QUERY_MODULES = (actor_queries, game_queries, web_queries, match_queries, traffic_queries, audit_queries, stream_queries)
+QUERY_MODULES = (
+    actor_queries,
+    game_queries,
+    web_queries,
+    match_queries,
+    traffic_queries,
+    audit_queries,
+    stream_queries,
+)
 
 LOADS = (
     actor_loads.rebuild_actors,
@@ -135,6 +144,9 @@ def build_parser() -> argparse.ArgumentParser:
             job_parser = by_name.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
             job_parser.set_defaults(job=job)
             _add_flags(job_parser, job, is_stream=command == "stream")
+    sql_parser = commands.add_parser("sql", help="run Spark SQL on the raw tables")
+    sql_parser.set_defaults(job=run_sql)
+    _add_flags(sql_parser, run_sql, is_stream=False)
     return parser
 
 

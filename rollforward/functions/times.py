@@ -39,6 +39,11 @@ def floor_instant(instant: Column, step: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(step))))
 
 
+def shifted(instant: Column, span: timedelta) -> Column:
+    """``instant`` moved by an exact duration, whatever the clocks do in between."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def utc_date(instant: Column) -> Column:
     """The calendar date of ``instant`` in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollforward.operators.joins import skew_join
+from rollforward.operators.joins import skew_join, union_all
 from rollforward.operators.periods import with_idle_until
 
 
@@ -118,13 +118,16 @@ def funnel(events: DataFrame, keys: Sequence[str], time: str, steps: Sequence[Co
         .groupBy(*keys)
         .agg(F.min(F.when(opening, F.col(time))).alias("_at"), F.max(F.when(closing, F.col(time))).alias("_closes"))
         .where(F.col("_at").isNotNull())
-        .withColumn("steps_reached", F.lit(1))
     )
-    for step in middle:
-        taken = F.min(F.when(F.col(time) > F.col("_at"), F.col(time)))
-        attempts = skew_join(events.where(step).select(*keys, time), progress, keys, "right")
-        progress = attempts.groupBy(*keys, "_closes").agg(
-            taken.alias("_at"), (F.max("steps_reached") + taken.isNotNull().cast("int")).alias("steps_reached")
+    reached = []
+    for number, step in enumerate(middle, start=1):
+        reached.append(progress.select(*keys, F.lit(number).alias("steps_reached")))
+        progress = (
+            skew_join(events.where(step).select(*keys, time), progress, keys)
+            .where(F.col(time) > F.col("_at"))
+            .groupBy(*keys, "_closes")
+            .agg(F.min(time).alias("_at"))
         )
-    closed = F.when(F.col("_closes") > F.col("_at"), 1).otherwise(0)
-    return progress.select(*keys, (F.col("steps_reached") + closed).alias("steps_reached"))
+    furthest = F.when(F.col("_closes") > F.col("_at"), len(steps)).otherwise(len(steps) - 1)
+    reached.append(progress.select(*keys, furthest.alias("steps_reached")))
+    return union_all(reached).groupBy(*keys).agg(F.max("steps_reached").alias("steps_reached"))

@@ -9,7 +9,7 @@ needs to know about the earlier ones is passed on through one summary row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from rollforward.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# How each column of two parts of a whole combines, such as F.sum, F.min or F.max.
+Measures = Mapping[str, Callable[[Column], Column]]
+
 BLOCK = "_block"
 ROLLING_CHUNK_ROWS = 16_384
 
@@ -43,6 +46,15 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def combined(measures: Measures) -> list[Column]:
+    """The aggregates that combine parts, under the columns' own names."""
+    return [combine(F.col(name)).alias(name) for name, combine in measures.items()]
+
+
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including this one; null counts as 0."""
     within = within_block(keys, order)
@@ -67,22 +79,41 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: Order, value:
     return _with_carry(scanned, carries, keys).select(*rows.columns, F.greatest(name, "_carry").alias(name))
 
 
-def change_runs(rows: DataFrame, keys: Sequence[str], order: Order, tracked: Sequence[str], name: str) -> DataFrame:
-    """Add a run number that starts at 0 and rises whenever a tracked column changes, to or from null included."""
+def change_runs(
+    rows: DataFrame, keys: Sequence[str], order: Order, tracked: Sequence[str], measures: Measures
+) -> DataFrame:
+    """One row per maximal run of equal ``tracked`` values, null equal to null, with its combined ``measures``.
+
+    ``run_number`` counts a key's runs from 0, and ``is_last_run`` marks the final one.
+    """
     within, across = within_block(keys, order), _across_blocks(keys)
+    runs_in_block = within_block(keys, ["_run"])
     state = F.struct(*tracked)
-    local = (
+    pieces = (
         in_blocks(rows, keys, order)
-        .withColumns({"_before": F.lag(state).over(within), "_opening": F.first(state).over(so_far(within))})
-        .withColumn(name, F.count_if(F.col("_before") != state).over(so_far(within)))
+        .withColumn("_before", F.lag(state).over(within))
+        .withColumn("_run", F.count_if(F.col("_before") != state).over(so_far(within)))
+        .groupBy(BLOCK, *keys, "_run", *tracked)
+        .agg(*combined(measures))
+        .withColumn("_opening", F.first(state).over(whole(runs_in_block)))
+        .withColumn("_last_run", F.max("_run").over(whole(runs_in_block)))
     )
-    scanned, summaries = _summarized(local.drop("_before"), within)
-    carries = summaries.withColumn("_before", F.lag(state).over(across)).withColumn(
-        "_carry",
-        F.sum(name).over(before(across)) + F.count_if(F.col("_before") != F.col("_opening")).over(so_far(across)),
+    scanned, summaries = _summarized(pieces, runs_in_block)
+
+    changes_at_edges = F.count_if(F.col("_before") != F.col("_opening")).over(so_far(across))
+    carries = (
+        summaries.withColumn("_before", F.lag(state).over(across))
+        .withColumn("offset", F.zeroifnull(F.sum("_run").over(before(across))) + changes_at_edges)
+        .withColumn("last_run", F.max(F.col("offset") + F.col("_run")).over(whole(across)))
+        .withColumn("_carry", F.when(F.count("*").over(whole(across)) > 1, F.struct("offset", "last_run")))
+    )
+    number = F.col("_run") + F.zeroifnull("_carry.offset")
+    is_last = number == F.coalesce("_carry.last_run", "_last_run")
+    return (
+        _with_carry(scanned, carries, keys)
+        .groupBy(*keys, number.alias("run_number"), *tracked, is_last.alias("is_last_run"))
+        .agg(*combined(measures))
     )
-    number = F.col(name) + F.coalesce("_carry", F.lit(0))
-    return _with_carry(scanned, carries, keys).select(*rows.columns, number.alias(name))
 
 
 def with_rolling_sum(
@@ -168,7 +199,7 @@ def _summarized(scanned: DataFrame, within: WindowSpec) -> tuple[DataFrame, Data
 def _with_carry(scanned: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand ``_carry`` to the rows it belongs to.
 
-    Only a block's first key can continue from an earlier block, so at most one row per block is broadcast.
+    Only a block's first and last key can have rows in other blocks, so at most two rows per block are broadcast.
     """
     owner = [BLOCK, *keys]
     carries = carries.where(F.col("_carry").isNotNull()).select(F.struct(*owner).alias("_owner"), "_carry")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +27,23 @@ def constraint_offenders(
 
     ``offender`` holds the key or the values as JSON. A null is never outside a value list.
     """
-    incomplete = F.array_contains(F.array(*[F.col(name).isNull() for name in key]), True)
-    offenders = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("row_count"))
-        .where(incomplete | (F.col("row_count") > 1))
-        .select(F.when(incomplete, NULL_KEY).otherwise(DUPLICATE_KEY).alias("check_name"), _offender(key), "row_count")
-    )
-    if not domains:
-        return offenders
-    unlisted = F.array_contains(F.array(*[~F.col(name).isin(list(values)) for name, values in domains.items()]), True)
-    return offenders.unionByName(
-        rows.where(unlisted)
-        .groupBy(*domains)
+    domains = domains or {}
+    key_check = F.when(_any(F.col(name).isNull() for name in key), NULL_KEY).otherwise(DUPLICATE_KEY)
+    unlisted = _any(~F.col(name).isin(list(values)) for name, values in domains.items())
+    check = F.col("check_name")
+    as_json = [F.to_json(name, {"ignoreNullFields": "false"}) for name in ("_key", "_values")]
+    # A row with an unlisted value is entered twice, so that one scan and one shuffle serve all checks.
+    checks = F.when(unlisted, F.array(key_check, F.lit(DOMAIN))).otherwise(F.array(key_check))
+    return (
+        rows.withColumn("check_name", F.explode(checks))
+        .groupBy(
+            check,
+            F.when(check != DOMAIN, F.struct(*key)).alias("_key"),
+            F.when(check == DOMAIN, F.struct(*domains)).alias("_values"),
+        )
         .agg(F.count("*").alias("row_count"))
-        .select(F.lit(DOMAIN).alias("check_name"), _offender(list(domains)), "row_count")
+        .where((check != DUPLICATE_KEY) | (F.col("row_count") > 1))
+        .select(check, F.coalesce(*as_json).alias("offender"), "row_count")
     )
 
 
@@ -81,8 +85,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _offender(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("offender")
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def _cells(rows: DataFrame) -> DataFrame:

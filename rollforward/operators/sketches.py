@@ -37,6 +37,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, max_error:
         rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_FAN_IN).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        # Spark can't combine zero sketches. A constant key yields no group for empty input.
+        .groupBy(F.lit(True))
         .agg(top.alias("top"), F.sum("rows").alias("rows"))
         .select("rows", F.inline("top").alias("value", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("rows") * min_share)

@@ -17,7 +17,8 @@ from rollforward.sources.scratch import materialize
 def class_transitions(active_years: DataFrame, last_year: int) -> DataFrame:
     """Per year, the actors who moved from each class to each, and how many of them were active."""
     earlier_class = F.lag("quality_class", default="none").over(Window.partitionBy("actorid").orderBy("current_year"))
-    years = period_spine(active_years.withColumn("earlier_class", earlier_class), ["actorid"], "current_year", last_year)
+    compared = active_years.withColumn("earlier_class", earlier_class)
+    years = period_spine(compared, ["actorid"], "current_year", last_year)
     from_class = F.when(F.col("is_active"), F.col("earlier_class")).otherwise(F.col("quality_class"))
     return years.groupBy("current_year", from_class.alias("from_class"), F.col("quality_class").alias("to_class")).agg(
         F.count("*").alias("actors"), F.count_if("is_active").alias("active_actors")

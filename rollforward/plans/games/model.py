@@ -67,10 +67,11 @@ def game_stats(details: DataFrame, games: DataFrame, columns: Sequence[str] | No
 
 def game_facts(details: DataFrame, games: DataFrame) -> DataFrame:
     """The rows of ``fct_game_details``."""
+    dimensions = ["season", "team_id", "player_id", "player_name", "start_position"]
     return game_stats(details, games).select(
         "game_id",
         F.col("game_date_est").alias("dim_game_date"),
-        *[F.col(name).alias(f"dim_{name}") for name in ("season", "team_id", "player_id", "player_name", "start_position")],
+        *[F.col(name).alias(f"dim_{name}") for name in dimensions],
         F.col("at_home").alias("dim_is_playing_at_home"),
         *[mentions(F.col("comment_text"), code).alias(f"dim_{name}") for name, code in ABSENCE_CODES.items()],
         parse_minutes(F.col("min_played")).alias("m_minutes"),

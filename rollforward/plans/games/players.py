@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.functions.text import mentions, parse_minutes
-from rollforward.operators.joins import skew_join
 from rollforward.operators.ordered import change_runs, longest_streak
 from rollforward.operators.periods import StateLabels, period_spine, state_transitions
 from rollforward.operators.ranking import top_k
@@ -32,7 +31,8 @@ TOTAL_LEVELS = {
 def state_changes(details: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's state in every season from their first through the league's latest."""
     seasons = games.where(F.col("season").isNotNull()).select("game_id", F.col("season").alias("current_season"))
-    active = details.join(seasons, "game_id").select("player_id", "current_season").distinct()
+    listed = details.select("game_id", "player_id").distinct()
+    active = listed.join(seasons, "game_id").select("player_id", "current_season").distinct()
     timeline = period_spine(active, ["player_id"], "current_season")
     return state_transitions(timeline, ["player_id"], "current_season", F.col("is_active"), CAREER_STATES).select(
         "player_id",
@@ -75,16 +75,20 @@ def scoring_streaks(details: DataFrame, games: DataFrame, above: int) -> DataFra
 def team_history(details: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's stints: maximal runs of dated appearances for one team."""
     dates = games.where(F.col("game_date_est").isNotNull()).select("game_id", "game_date_est")
-    appearances = details.select(*LINE_KEY).distinct().join(dates, "game_id")
-    numbered = change_runs(appearances, ["player_id"], schedule_order("team_id"), ["team_id"], "stint")
-    stints = numbered.groupBy("player_id", F.col("stint").cast("int").alias("stint_number"), "team_id").agg(
-        F.min("game_date_est").alias("start_date"),
-        F.max("game_date_est").alias("end_date"),
-        F.count("*").alias("appearances"),
+    day = F.col("game_date_est")
+    appearances = (
+        details.select(*LINE_KEY)
+        .distinct()
+        .join(dates, "game_id")
+        .withColumns({"start_date": day, "end_date": day, "appearances": F.lit(1)})
     )
-    latest = numbered.groupBy("player_id").agg(F.max("stint").alias("last_stint"))
-    return skew_join(stints, latest, ["player_id"]).select(
-        *stints.columns, (F.col("stint_number") == F.col("last_stint")).alias("is_latest")
+    measures = {"start_date": F.min, "end_date": F.max, "appearances": F.sum}
+    return change_runs(appearances, ["player_id"], schedule_order("team_id"), ["team_id"], measures).select(
+        "player_id",
+        F.col("run_number").cast("int").alias("stint_number"),
+        "team_id",
+        *measures,
+        F.col("is_last_run").alias("is_latest"),
     )
 
 

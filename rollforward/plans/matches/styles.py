@@ -10,7 +10,9 @@ from rollforward.sources.scratch import materialize
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
 
-PLAY_STYLES = Table("play_styles", "cluster_id int, gamers bigint, mean_profile map<string, double>", key=["cluster_id"])
+PLAY_STYLES = Table(
+    "play_styles", "cluster_id int, gamers bigint, mean_profile map<string, double>", key=["cluster_id"]
+)
 
 
 def medal_profiles(awards: DataFrame, medals: DataFrame, kinds: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ HIT_MEMBERS = ["ip", "host", "event_time"]
 PLACE_FIELDS = {"country": "country_code", "state": "region_name", "city": "city_name"}
 
 LOOKUP_SUCCEEDED = 200
+NO_PLACE = "{}"
 
 PROCESSED_EVENTS = Table(
     "processed_events",
@@ -59,10 +60,14 @@ def places(ip_locations: DataFrame) -> DataFrame:
     return ip_locations.where(F.col("status_code") == LOOKUP_SUCCEEDED).select("ip", *fields)
 
 
+def geodata(ip_locations: DataFrame) -> DataFrame:
+    """Each located address with its place as the JSON text ``geodata``."""
+    return places(ip_locations).select("ip", F.to_json(F.struct(*PLACE_FIELDS)).alias("geodata"))
+
+
 def enrich(decoded: DataFrame, ip_locations: DataFrame) -> DataFrame:
-    """The messages that are JSON objects, with their place as the JSON text ``geodata``; ``{}`` if it is unknown."""
-    geodata = places(ip_locations).select("ip", F.to_json(F.struct(*PLACE_FIELDS)).alias("geodata"))
-    return skew_join(decoded.where("is_object"), geodata, ["ip"], "left").fillna({"geodata": "{}"})
+    """The messages that are JSON objects, with their ``geodata``; an empty object if their place is unknown."""
+    return skew_join(decoded.where("is_object"), geodata(ip_locations), ["ip"], "left").fillna({"geodata": NO_PLACE})
 
 
 def encode(enriched: DataFrame) -> DataFrame:

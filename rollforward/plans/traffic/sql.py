@@ -15,7 +15,8 @@ objects AS MATERIALIZED (
 ), hits AS (
     SELECT * FROM decoded WHERE ip IS NOT NULL AND host IS NOT NULL AND event_timestamp IS NOT NULL
 ), places AS (
-    SELECT ip, coalesce(country_code, '') AS country, coalesce(region_name, '') AS state, coalesce(city_name, '') AS city
+    SELECT ip, coalesce(country_code, '') AS country, coalesce(region_name, '') AS state,
+           coalesce(city_name, '') AS city
     FROM ip_locations WHERE status_code = 200
 )"""
 

@@ -29,7 +29,8 @@ def load_visitor_sketches(
 def visitors_per_period(sketches: DataFrame) -> DataFrame:
     """Each host's estimated distinct visitors per week (from Monday) and per month."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start")) for grain in ("week", "month")
+        F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start"))
+        for grain in ("week", "month")
     ]
     return (
         sketches.select("host", "visitors", F.inline(F.array(*periods)))

@@ -43,7 +43,9 @@ def device_datelists(events: DataFrame, devices: DataFrame, last: date | None =
     return with_browser(datelists(active_days(events, *USER_DEVICE, last=last), USER_DEVICE, DATELIST), devices)
 
 
-def backfill_datelists(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame, first: date, last: date) -> None:
+def backfill_datelists(
+    warehouse: Warehouse, web_events: DataFrame, devices: DataFrame, first: date, last: date
+) -> None:
     """Rewrite the ``user_devices_cumulated`` snapshots of a range of days from all events up to them."""
     snapshots = datelist_backfill(device_datelists(web_events, devices, last), DATELIST, first, last)
     warehouse.replace_partitions(USER_DEVICES, snapshots, days(first, last))

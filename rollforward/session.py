@@ -22,7 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has the statistics that let a scan skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loads and streams repeat the same plans, so generated code is kept and shared between their sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SETTINGS_LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollforward.sources.files import Folder
 from rollforward.sources.raw import TRAFFIC_MESSAGES
 
 _OFFSET_BITS = 48
@@ -76,6 +77,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
+        Folder(spark, self.path).create()
         return spark.read.schema(TRAFFIC_MESSAGES.columns).parquet(self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

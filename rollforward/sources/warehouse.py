@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from rollforward.operators.changes import DELETE, OPERATION, apply_changes, upsert
 from rollforward.session import session_settings
 from rollforward.sources.files import Folder
-from rollforward.sources.scratch import cached, scratch_path
+from rollforward.sources.scratch import cached, materialize, scratch_path
 from rollforward.sources.tables import Combine, Table, bucket_of
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
-# Each file takes time to open however small it is, so even a little data is written by several tasks.
-_CLUSTERED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A write costs far more per byte than a shuffle, and each file takes time to open, so little data is still split
+# between tasks. Without clustering every further task means further files, so there the split stops sooner.
+_SMALLEST_CLUSTERED_TASK = "4KB"
+_SMALLEST_TASK = "256KB"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -146,7 +150,12 @@ class Warehouse:
         if not table.partition_by:
             writer.insertInto(self.name_of(table), overwrite=True)
             return
-        settings = {"spark.sql.sources.partitionOverwriteMode": mode, **(_CLUSTERED_WRITE if cluster else {})}
+        settings = {
+            "spark.sql.sources.partitionOverwriteMode": mode,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": (
+                _SMALLEST_CLUSTERED_TASK if cluster else _SMALLEST_TASK
+            ),
+        }
         with session_settings(rows.sparkSession, settings):
             writer.insertInto(self.name_of(table), overwrite=True)
 
@@ -155,15 +164,18 @@ class Warehouse:
         if self.table_format not in FILE_FORMATS:
             return _partitions_of(table, self.read(table, partitions))
         names = {unquote(name).partition("=")[2] for name in Folder(self.spark, self.path_of(table)).names()}
-        return {value for value in partitions if value is None or str(value) in names}
+        return {value for value in partitions if (_NULL_PARTITION if value is None else str(value)) in names}
 
     def _empty(self, table: Table, partitions: set[object]) -> None:
         """An overwrite leaves a partition alone when it brings no rows for it, so these are named one by one."""
         nulls = ", ".join("NULL" for name in table.names if name != table.partition_by)
-        for value in partitions:
-            partition = f"{table.partition_by} = {'NULL' if value is None else _quoted(str(value))}"
+        for value in partitions - {None}:
+            target = f"{self.name_of(table)} PARTITION ({table.partition_by} = {_quoted(str(value))})"
             with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
+        if None in partitions:
+            # Spark can't name the null partition of a numeric column, so this rare case rewrites the table.
+            self.replace(table, materialize(self.read(table).where(_partition(table).isNotNull())))
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema])

@@ -50,7 +50,8 @@ def start_host_activity(
     def sighting(is_visitor: bool, identity: Column) -> Column:
         return F.struct(F.lit(is_visitor).alias("is_visitor"), identity.alias("identity"))
 
-    both = F.array(sighting(False, fingerprint(*HIT_KEY)), sighting(True, F.col("user_id").cast("string").cast("binary")))
+    visitor = F.col("user_id").cast("string").cast("binary")
+    both = F.array(sighting(False, fingerprint(*HIT_KEY)), sighting(True, visitor))
     sightings = (
         with_day(select_events(web_events, "host"))
         .select("host", F.col("day").cast("timestamp").alias("day_start"), F.inline(both))
@@ -77,8 +78,9 @@ def start_country_hits(
     """Keep the messages and distinct payloads per hour, host and country in ``country_hourly_hits``."""
     origin = ["hour_start", "host", "ip"]
     hourly = hits(messages).withColumn("hour_start", floor_instant(F.col("event_timestamp"), timedelta(hours=1)))
-    payloads = first_sightings(hourly.select(*origin, fingerprint("payload").alias("identity")), "hour_start", forget_after)
-    tallies = hourly.select(*origin, F.lit(False).alias("is_new_payload")).union(payloads.select(*origin, F.lit(True)))
+    payloads = hourly.select(*origin, fingerprint("payload").alias("identity"))
+    new_payloads = first_sightings(payloads, "hour_start", forget_after).select(*origin, F.lit(True))
+    tallies = hourly.select(*origin, F.lit(False).alias("is_new_payload")).union(new_payloads)
 
     def write(batch: DataFrame, batch_name: str) -> None:
         by_address = batch.groupBy(*origin).agg(

@@ -37,7 +37,8 @@ def stream_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_enriched_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched hits as the JSON messages that downstream consumers receive, with a folder as the topic."""
     topic, locations = FolderTopic(scratch_path(spark, "topic")), read_raw(spark, data_dir, raw.IP_LOCATIONS)
-    _in_arrival_order(spark, data_dir).replay(partial(enrichment.start_republishing, ip_locations=locations, topic=topic))
+    backlog = _in_arrival_order(spark, data_dir)
+    backlog.replay(partial(enrichment.start_republishing, ip_locations=locations, topic=topic))
     return topic.read(spark).select("message_id", F.col("payload").alias("message"))
 
 
@@ -67,7 +68,8 @@ def stream_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic per host and country, with redelivered messages counted once."""
     warehouse, locations = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.IP_LOCATIONS)
-    _in_arrival_order(spark, data_dir).replay(partial(activity.start_country_hits, ip_locations=locations, store=warehouse))
+    backlog = _in_arrival_order(spark, data_dir)
+    backlog.replay(partial(activity.start_country_hits, ip_locations=locations, store=warehouse))
     return warehouse.read(activity.COUNTRY_HOURS).drop(LAST_BATCH)
 
 

@@ -6,14 +6,18 @@ import hashlib
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollforward.functions.times import interval_text
 from rollforward.session import session_settings
 
+# The names of what jobs observe, as they appear in a batch's progress report.
+INPUT_COUNTS = "input"
+LATEST_EVENT = "latest_event"
+
 # State lives on disk rather than in the heap, and each batch uploads only what it changed.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,14 +35,17 @@ class StreamOptions:
         checkpoint: a folder on shared storage. A stream that is started with it again resumes where it stopped.
         interval: the time between batches. With ``None`` the stream handles what has arrived and then stops.
         settings: SQL settings for this stream alone.
-        latest_event: the latest event time that earlier runs from this checkpoint saw, if it is known. It lets a
-            job discard late rows as it reads them, instead of after the shuffle.
+        clock_shift: added to event times inside the stream. Spark's watermark starts in 1970, so a replay needs
+            this to keep events from before then.
+        latest_event_micros: the latest event time that earlier runs from this checkpoint observed, if known. It
+            lets a job discard late rows as it reads them, instead of after the shuffle.
     """
 
     checkpoint: str
     interval: timedelta | None = timedelta(seconds=10)
     settings: Mapping[str, str] = field(default_factory=dict)
-    latest_event: datetime | None = None
+    clock_shift: timedelta = timedelta(0)
+    latest_event_micros: int | None = None
 
     def batch_name(self, batch: int | str) -> str:
         """A name that stays the same when a batch is replayed, and differs between checkpoints."""
@@ -68,10 +75,14 @@ def start_batches(
     return start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(write_batch), options)
 
 
+def observed(query: StreamingQuery, name: str) -> list[Row]:
+    """What each of a stream's recent batches observed under ``name``."""
+    return [progress.observedMetrics[name] for progress in query.recentProgress if name in progress.observedMetrics]
+
+
 def observed_counts(query: StreamingQuery) -> Counter[str]:
-    """The counts that a stream observes, summed over its recent batches."""
+    """A stream's counts of its input, summed over its recent batches."""
     totals: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        for counts in progress.observedMetrics.values():
-            totals.update(counts.asDict())
+    for counts in observed(query, INPUT_COUNTS):
+        totals.update(counts.asDict())
     return totals

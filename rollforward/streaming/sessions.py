@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollforward.functions.times import interval_text
+from rollforward.functions.times import interval_text, micros, shifted
 from rollforward.plans.traffic.messages import decode, is_hit
 from rollforward.plans.traffic.sessions import ALLOWED_DELAY, SESSION_EVENTS, SESSION_GAP, VISIT, rounded_mean
 from rollforward.sources.files import Folder
 from rollforward.sources.scratch import cached
 from rollforward.sources.tables import KeyedStore
-from rollforward.streaming.runtime import StreamOptions, start_batches
+from rollforward.streaming.runtime import INPUT_COUNTS, LATEST_EVENT, StreamOptions, start_batches
 from rollforward.streaming.totals import LAST_BATCH, add_to_totals, sharded
 
 SESSION_METRICS = sharded(
@@ -41,34 +41,37 @@ def start_sessions(
     if metrics:
         store.create(SESSION_METRICS)
     counts = [F.count("*").alias("messages"), F.count(F.when(~is_hit(), 1)).alias("not_hits")]
-    hits = decode(messages).observe("input", *counts).where(is_hit())
-    if options.latest_event:
-        hits = hits.where(F.col("event_timestamp") > options.latest_event - delay - gap)
+    time = F.col("event_timestamp")
+    hits = decode(messages).observe(INPUT_COUNTS, *counts).where(is_hit())
+    if options.latest_event_micros is not None:
+        hits = hits.where(F.unix_micros(time) > options.latest_event_micros - micros(delay + gap))
     closed = (
-        hits.withWatermark("event_timestamp", interval_text(delay))
-        .groupBy(*VISIT, F.session_window("event_timestamp", interval_text(gap)))
+        hits.observe(LATEST_EVENT, F.max(F.unix_micros(time)).alias("micros"))
+        .withColumn("stream_time", shifted(time, options.clock_shift))
+        .withWatermark("stream_time", interval_text(delay))
+        .groupBy(*VISIT, F.session_window("stream_time", interval_text(gap)))
         .count()
     )
-    return start_batches(closed, lambda batch, name: _write(store, batch, name, metrics), options)
+    return start_batches(closed, lambda batch, name: _write(store, batch, name, options, metrics), options)
 
 
 def close_open_sessions(spark: SparkSession, options: StreamOptions, store: KeyedStore, metrics: bool = True) -> None:
     """End a stopped stream for good, by writing the sessions that are still open in its checkpoint."""
     if (Folder(spark, options.checkpoint) / "commits").names():
         still_open = spark.read.format("statestore").load(options.checkpoint).select("value.*")
-        _write(store, still_open, options.batch_name("end"), metrics)
+        _write(store, still_open, options.batch_name("end"), options, metrics)
 
 
-def _write(store: KeyedStore, windows: DataFrame, batch_name: str, metrics: bool) -> None:
+def _write(store: KeyedStore, windows: DataFrame, batch_name: str, options: StreamOptions, metrics: bool) -> None:
     sessions = windows.select(
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
+        shifted(F.col("session_window.start"), -options.clock_shift).alias("session_start"),
+        shifted(F.col("session_window.end"), -options.clock_shift).alias("session_end"),
         *VISIT,
         F.col("count").alias("event_count"),
     )
     with cached(sessions):
         store.upsert(SESSION_EVENTS, sessions)
         if metrics:
-            increments = sessions.groupBy("host").agg(F.sum("event_count").alias("hits"), F.count("*").alias("sessions"))
+            added = sessions.groupBy("host").agg(F.sum("event_count").alias("hits"), F.count("*").alias("sessions"))
             mean = rounded_mean(F.col("hits"), F.col("sessions"))
-            add_to_totals(store, SESSION_METRICS, increments, batch_name, {"avg_events_per_session": mean})
+            add_to_totals(store, SESSION_METRICS, added, batch_name, {"avg_events_per_session": mean})

@@ -55,7 +55,8 @@ GROUP BY user_id, device_id, last_active"""
 
 STREAM_PLAYLIST_LEADERBOARD = """
 SELECT playlist_id,
-       (row_number() OVER (PARTITION BY playlist_id ORDER BY sum(player_total_kills) DESC, player_gamertag))::INT AS place,
+       (row_number() OVER (PARTITION BY playlist_id ORDER BY sum(player_total_kills) DESC, player_gamertag))::INT
+       AS place,
        player_gamertag, count(*) AS games_played, sum(player_total_kills)::BIGINT AS total_kills
 FROM match_details JOIN arena_matches USING (match_id)
 WHERE playlist_id IS NOT NULL AND player_gamertag IS NOT NULL AND player_total_kills IS NOT NULL

@@ -22,7 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

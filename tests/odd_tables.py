@@ -21,10 +21,12 @@ TEXTS = [None, "", "a", "A", "a ", " a", "007", "7", 'x,"y"', "back\\slash", "tw
 HOSTS = [None, "", "a.b.example", "A.B.Example", "a.b.example ", "c.b.example", "bare", "É.İ", "dot.", "orielvane.test"]
 ADDRESSES = [None, "", "10.0.0.1", "10.0.0.1 ", "2001:db8::1", "ünknown"]
 LINKS = [None, "", "plain", "://", "https:///x", "HTTPS://Find.Example:80/q", "a://b?c://d", "x://É.example#top"]
-BAD_DAYS = [None, "", "2023-02-30 01:00:00", "2023-1-2 03:00:00", "2023-01-0", "02/01/2023", " 2023-01-02", "2023-13-01"]
+BAD_DAYS = [None, "", "2023-02-30 01:00:00", "2023-1-2 03:00:00", "2023-01-0", "02/01/2023", " 2023-01-02"]
+BAD_DAYS += ["2023-13-01"]
 BAD_INSTANTS = [None, "", "2023-02-07T10:00:00Z", "2023-02-30T10:00:00.000Z", "2023-02-07T24:00:00.000Z"]
 BAD_INSTANTS += ["2023-02-07T10:00:60.000Z", "2023-02-07 10:00:00.000Z", "2023-02-07T10:00:00.000Z\n"]
-NOT_OBJECTS = [None, "", " ", "null", "7", '"x"', "[]", '[{"ip":"1"}]', '{"ip":"1"', '{"ip":"1"} x', "{'ip':'1'}", "{},{}"]
+NOT_OBJECTS = [None, "", " ", "null", "7", '"x"', "[]", '[{"ip":"1"}]']
+NOT_OBJECTS += ['{"ip":"1"', '{"ip":"1"} x', "{'ip':'1'}", "{},{}"]
 CLOCKS = [None, "", "12", "0:20", "34:30", "1:75", "-3:10", "34.0:30", "1:2:3", ":5", "5:", "5\n", "٣", "99999999999"]
 COMMENTS = [None, "", "DNP - rest", "dnp", "DND/NWT", "NWT"]
 
@@ -146,7 +148,8 @@ def _messages(rng: random.Random) -> list[dict]:
     midnight = datetime(2023, 2, 8, tzinfo=UTC)
     payloads = list(NOT_OBJECTS) + [" {} "]
     for _ in range(700):
-        offset = timedelta(days=rng.choice([-1, 0]), seconds=150 * rng.randint(-8, 8), milliseconds=rng.choice([0, 0, 1]))
+        offset = timedelta(days=rng.choice([-1, 0]), seconds=150 * rng.randint(-8, 8))
+        offset += timedelta(milliseconds=rng.choice([0, 0, 1]))
         instant = (midnight + offset).isoformat(timespec="milliseconds").replace("+00:00", "Z")
         members = {
             "ip": rng.choice(ADDRESSES + ADDRESSES[2:3] * 5),
@@ -160,10 +163,11 @@ def _messages(rng: random.Random) -> list[dict]:
         }
         present = {name: value for name, value in members.items() if rng.random() < 0.97}
         payloads.append(json.dumps(present, ensure_ascii=rng.random() < 0.5))
-    flood = json.dumps({"ip": "10.0.0.1", "host": "bare", "url": "/" * 40_000, "event_time": "2023-02-07T23:59:00.000Z"})
-    payloads += rng.sample(payloads, 60) + [flood] + [flood.replace("/" * 40_000, "/")] * 500
+    flood = {"ip": "10.0.0.1", "host": "bare", "url": "/", "event_time": "2023-02-07T23:59:00.000Z"}
+    payloads += rng.sample(payloads, 60) + [json.dumps(flood | {"url": "/" * 40_000})] + [json.dumps(flood)] * 500
     rng.shuffle(payloads)
+    arrivals = [midnight + timedelta(hours=hours) for hours in range(-24, 25, 12)]
     return [
-        {"message_id": number - 50, "arrived_at": midnight + timedelta(hours=12 * rng.randint(-2, 2)), "payload": payload}
+        {"message_id": number - 50, "arrived_at": rng.choice(arrivals), "payload": payload}
         for number, payload in enumerate(payloads)
     ]

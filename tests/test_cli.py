@@ -1,4 +1,4 @@
-"""The three commands, from arguments to stored rows."""
+"""The commands, from arguments to stored rows."""
 
 from __future__ import annotations
 
@@ -40,6 +40,15 @@ def test_stream(spark, odd_dir, tmp_path, monkeypatch):
         assert_matches_sql(database.read(PROCESSED_EVENTS), odd_dir, STREAM_ENRICH_TRAFFIC)
 
 
+def test_sql_with_the_location_function(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    statement = """SELECT message_id, get_location(get_json_object(payload, '$.ip')) AS geodata FROM traffic_messages
+        WHERE json_object_keys(payload) IS NOT NULL"""
+    cli.main(["sql", "--data", sample_dir, "--statement", statement, "--output", output])
+    expected = f"SELECT message_id, geodata FROM ({STREAM_ENRICH_TRAFFIC})"
+    assert_matches_sql(spark.read.parquet(output), sample_dir, expected)
+
+
 @pytest.mark.parametrize(("command", "jobs"), [("load", cli.LOADS), ("stream", cli.STREAMS)])
 def test_every_required_parameter_can_be_given(command, jobs, capsys):
     supplied = {"spark", "warehouse", "store", "options", "messages", *(table.name for table in raw.RAW_TABLES)}

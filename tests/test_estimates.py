@@ -7,7 +7,6 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,13 +42,15 @@ def test_top_pages(spark, odd_dir):
     total = sum(exact.values())
     found = {(row.host, row.url): row.estimated_rows for row in web.approx_top_pages(spark, odd_dir).collect()}
     assert {page for page, rows in exact.items() if rows >= 0.002 * total} <= found.keys()
-    assert all(exact[page] >= 0.001 * total and abs(rows - exact[page]) <= 0.0005 * total for page, rows in found.items())
+    assert all(exact[page] >= 0.001 * total for page in found)
+    assert all(abs(rows - exact[page]) <= 0.0005 * total for page, rows in found.items())
 
 
 def test_frequent_values_in_a_tail_too_long_for_the_sketch(spark):
     value = F.when(F.col("id") % 500 < 3, F.col("id") % 500).otherwise(F.col("id")).cast("string")
     found = dict(frequent_values(spark.range(500_000), value, min_share=0.0015, max_error=0.0004).collect())
     assert found == pytest.approx(dict.fromkeys("012", 1000), abs=200)
+    assert frequent_values(spark.range(9).where("id > 9"), value, min_share=0.1, max_error=0.01).isEmpty()
 
 
 def test_audience_overlap(spark, odd_dir):
@@ -70,7 +71,8 @@ def test_overlap_of_groups_too_large_to_be_held_exactly(spark):
 
 
 def test_session_quantiles(spark, sample_dir):
-    durations = dict(run_sql(sample_dir, f"WITH {SESSIONS} SELECT host, list_sort(list(micros)) FROM sessions GROUP BY 1"))
+    per_host = f"WITH {SESSIONS} SELECT host, list_sort(list(micros)) FROM sessions GROUP BY host"
+    durations = dict(run_sql(sample_dir, per_host))
     found = approx_session_quantiles(spark, sample_dir).collect()
     assert {row.host: row.total_sessions for row in found} == {host: len(own) for host, own in durations.items()}
     for host, count, *estimates in found:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from rollforward.operators import activity, changes, periods
+from rollforward.operators.cumulative import LONG_HISTORY, cumulate_backfill
 from rollforward.operators.dedupe import dedupe
 from rollforward.operators.scd2 import Dimension, point_in_time_join, scd2_backfill, scd2_step
 from rollforward.plans.games.players import CAREER_STATES
@@ -109,12 +110,25 @@ def test_activity_steps_equal_their_backfills(spark):
         maps = activity.count_map_step(maps, today, ["key"], "hits", "counts", day)
         arrays = activity.monthly_arrays_step(arrays, today, ["key"], ["hits"], day)
 
-    last = span[-1]
-    assert_same_rows(lists, activity.datelist_backfill(activity.datelists(daily, ["key"], "dates"), "dates", last, last))
+    last, whole_lists = span[-1], activity.datelists(daily, ["key"], "dates")
+    assert_same_rows(lists, activity.datelist_backfill(whole_lists, "dates", last, last))
     assert_same_rows(maps, activity.count_map_backfill(daily, ["key"], "hits", "counts", last, last))
     assert_same_rows(arrays, activity.monthly_arrays_backfill(daily, ["key"], ["hits"]).select(*arrays.columns))
 
 
+def test_a_long_history_is_cut_into_the_same_snapshots_by_several_tasks(spark):
+    long = sorted(year for year in (2, 3, 5) for _ in range(LONG_HISTORY))
+    histories = spark.createDataFrame([("a", long), ("b", [1, 4]), ("c", [7])], "key string, items array<int>")
+    assert_same_rows(
+        cumulate_backfill(histories, "items", lambda item: item, "year", None, 6, spread_by=["key"]),
+        [
+            (key, [item for item in items if item <= year], year)
+            for key, items in histories.collect()
+            for year in range(items[0], 7)
+        ],
+    )
+
+
 def test_a_diff_applies_once_however_often_it_is_applied(spark):
     old = spark.createDataFrame([(1, None), (2, "b"), (3, "c")], "key int, value string")
     new = spark.createDataFrame([(1, None), (2, None), (4, None)], "key int, value string")

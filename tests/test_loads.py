@@ -231,7 +231,8 @@ def test_one_day_of_matches_is_reloaded_alone(spark, warehouse, read, odd_dir):
     assert files() == others
     expected = run_sql(odd_dir, "SELECT *, completion_date::DATE FROM arena_matches")
     assert_same_rows(warehouse.read(MATCHES_BY_DAY).drop("bucket"), expected)
-    for bucket, name in spark.table(warehouse.name_of(MATCHES_BY_DAY)).select("bucket", "_metadata.file_name").collect():
+    stored = spark.table(warehouse.name_of(MATCHES_BY_DAY))
+    for bucket, name in stored.select("bucket", "_metadata.file_name").collect():
         assert int(re.search(r"_(\d{5})\.", name)[1]) == bucket
 
 

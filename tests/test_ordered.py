@@ -59,8 +59,11 @@ def test_running_max(rows):
 
 
 def test_change_runs_count_changes_to_and_from_null(rows):
-    found = ordered.change_runs(rows, ["key"], ["step"], ["value"], "run")
-    assert_same_rows(found, expect(lambda values: [n for n, (_, run) in enumerate(groupby(values)) for _ in run]))
+    expected = []
+    for key, values in SERIES.items():
+        runs = [(value, [step for step, _ in run]) for value, run in groupby(enumerate(values), lambda pair: pair[1])]
+        expected += [(key, n, value, n == len(runs) - 1, sum(steps)) for n, (value, steps) in enumerate(runs)]
+    assert_same_rows(ordered.change_runs(rows, ["key"], ["step"], ["value"], {"step": F.sum}), expected)
 
 
 @pytest.mark.parametrize(("size", "chunk_rows"), [(1, 5), (9, 1), (9, 20)])

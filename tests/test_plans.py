@@ -34,8 +34,8 @@ def plan_of(spark, capsys):
 
 
 def test_a_daily_load_filters_at_the_scan(spark, sample_dir, plan_of):
-    day = date(2023, 1, 3)
-    pushed = re.search(r"PushedFilters: .*", plan_of(host_days(raw.read_raw(spark, sample_dir, raw.WEB_EVENTS), day, day)))
+    events, day = raw.read_raw(spark, sample_dir, raw.WEB_EVENTS), date(2023, 1, 3)
+    pushed = re.search(r"PushedFilters: .*", plan_of(host_days(events, day, day)))
     assert "GreaterThanOrEqual(event_time,2023-01-03), LessThan(event_time,2023-01-04)" in pushed[0]
     assert "device_id" not in pushed[0]
 

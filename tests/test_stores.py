@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -184,6 +184,7 @@ def test_a_secured_topic_is_read_from_its_latest_offset():
 
 def test_kafka_records_get_ids_that_differ_between_partitions(spark):
     records = spark.createDataFrame(
-        [(0, 5, None, "é".encode()), (1, 5, None, None)], "partition int, offset long, timestamp timestamp, value binary"
+        [(0, 5, None, "é".encode()), (1, 5, None, None)],
+        "partition int, offset long, timestamp timestamp, value binary",
     )
     assert_same_rows(to_kafka_records(from_kafka_records(records)), [("5", "é"), (str(2**48 + 5), None)])

@@ -99,6 +99,14 @@ def test_a_replayed_batch_counts_no_session_twice(spark, store):
     assert_same_rows(store.read(sessions.SESSION_METRICS).drop(LAST_BATCH), [("h", Decimal("1.50"), 3, 2)])
 
 
+def test_a_hit_from_a_clock_that_was_never_set_is_kept_while_nothing_is_later(spark, warehouse):
+    unset = datetime(1900, 1, 1, tzinfo=UTC)
+    backlog = topic_of(spark, [hit("a", (unset - at(0)) // timedelta(seconds=1)), hit("a", 0)], [hit("a", 1)])
+    backlog.replay(partial(sessions.start_sessions, store=warehouse, metrics=False))
+    sessions.close_open_sessions(spark, backlog.options, warehouse, metrics=False)
+    assert_same_rows(warehouse.read(SESSION_EVENTS).select("session_start", "event_count"), [(unset, 1), (at(0), 2)])
+
+
 def test_unusable_messages_are_counted(spark, warehouse):
     # The broken payloads are made up for the test.
     batch = [hit("a", 0), "{}", '{"ip":', None]
