@@ -14,13 +14,13 @@ from rollforward.sources.warehouse import Warehouse
 
 def load_game_facts(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
     """Replace ``fct_game_details``, and list its ambiguous lookup keys in ``fct_game_details_issues``."""
-    warehouse.replace(GAME_FACTS, model.game_facts(game_details, games))
+    warehouse.replace(GAME_FACTS, model.game_facts(game_details, games), cluster=False)
     warehouse.replace(GAME_FACT_ISSUES, constraint_offenders(warehouse.read(GAME_FACTS), FACT_LOOKUP_KEY))
 
 
 def load_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
     """Replace ``game_lines`` with the best line per player of each known game."""
-    warehouse.replace(GAME_LINES, _lines(game_details, games, "unchanged"))
+    warehouse.replace(GAME_LINES, _lines(game_details, games, "unchanged"), cluster=False)
 
 
 def merge_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:

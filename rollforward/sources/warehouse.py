@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rollforward.operators.changes import DELETE, OPERATION, apply_changes, upsert
 from rollforward.session import session_settings
 from rollforward.sources.files import Folder
-from rollforward.sources.scratch import cached, materialize, scratch_path
+from rollforward.sources.scratch import materialize, scratch_path
 from rollforward.sources.tables import Combine, Table, bucket_of
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -53,7 +54,9 @@ class Warehouse:
         return f"{self.database}.{table.name}"
 
     def path_of(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
+        """Bucketed files don't record how many buckets there are, so their folder's name does."""
+        folder = f"{self.location}/{table.name}"
+        return f"{folder}/{self.buckets}-buckets" if table.bucket_by else folder
 
     def definition(self, table: Table) -> str:
         """The statement that creates ``table`` if it is missing."""
@@ -74,6 +77,10 @@ class Warehouse:
         """Create the database and the table if they are missing."""
         if self.spark.catalog.tableExists(self.name_of(table)):
             return
+        if table.bucket_by:
+            layouts = Folder(self.spark, f"{self.location}/{table.name}").names()
+            if not all(self.path_of(table).endswith(f"/{layout}") for layout in layouts):
+                raise ValueError(f"{table.name} is stored in {', '.join(layouts)}, not in {self.buckets}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
         self.spark.sql(self.definition(table))
         if self.table_format in FILE_FORMATS:
@@ -115,19 +122,24 @@ class Warehouse:
         self._empty(table, emptied)
 
     def merge(self, table: Table, rows: DataFrame, combine: Combine) -> None:
-        """Rewrite just the partitions that ``rows`` fall into, as ``combine(their stored rows, rows)``."""
-        with cached(rows):
-            touched = list(_partitions_of(table, rows))
-            if touched:
-                # A stream's batches belong to a session of their own.
-                merged = combine(dataclasses.replace(self, spark=rows.sparkSession).read(table, touched), rows)
-                self._overwrite(table, merged, "dynamic")
+        """Store ``combine(stored rows, rows)`` for the keys of ``rows``, which are read twice.
+
+        With files, this rewrites the partitions that ``rows`` fall into and no others.
+        """
+        # A stream's batches belong to a session of their own.
+        stored = partial(dataclasses.replace(self, spark=rows.sparkSession).read, table)
+        if self.table_format not in FILE_FORMATS:
+            self.upsert(table, combine(stored().join(rows, list(table.key), "left_semi"), rows))
+        elif not table.partition_by:
+            self.replace(table, materialize(combine(stored(), rows)))
+        elif touched := list(_partitions_of(table, rows)):
+            self._overwrite(table, combine(stored(touched), rows), "dynamic")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with a new key and replace those with a stored one. ``rows`` must hold each key once."""
         self.create(table)
         if self.table_format in FILE_FORMATS:
-            self.merge(table, rows, lambda stored, new: upsert(stored, new, table.key))
+            self.merge(table, rows, partial(upsert, keys=table.key))
             return
         same_key = F.expr(" AND ".join(f"{table.name}.{name} = incoming.{name}" for name in table.key))
         writer = self._stored_columns(table, rows).alias("incoming").mergeInto(self.name_of(table), same_key)

@@ -16,6 +16,7 @@ from rollforward.operators.joins import skew_join
 from rollforward.plans.traffic.messages import hits, places
 from rollforward.plans.web.devices import DATELIST, USER_DEVICE, device_datelists
 from rollforward.plans.web.events import HIT_KEY, select_events, with_day
+from rollforward.sources.scratch import cached
 from rollforward.sources.tables import KeyedStore, Table
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming.runtime import StreamOptions, start_batches
@@ -114,7 +115,8 @@ def start_device_datelists(
         )
 
     def write(batch: DataFrame, _: str) -> None:
-        warehouse.merge(CURRENT_DATELISTS, device_datelists(batch, devices).drop("browser_type"), combine)
+        with cached(device_datelists(batch, devices).drop("browser_type")) as arriving:
+            warehouse.merge(CURRENT_DATELISTS, arriving, combine)
 
     warehouse.create(CURRENT_DATELISTS)
     return start_batches(web_events, write, options)

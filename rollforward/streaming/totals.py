@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollforward.functions.nested import newest
 from rollforward.functions.times import interval_text
 from rollforward.operators.cumulative import cumulate_step
+from rollforward.sources.scratch import cached
 from rollforward.sources.tables import KeyedStore, Table, bucket_of
 
 LAST_BATCH = "last_batch"
@@ -64,4 +65,5 @@ def add_to_totals(
         totals = cumulate_step(stored, arriving.withColumn(LAST_BATCH, F.lit(batch_name)), table.key, merges)
         return totals.withColumns(dict(derived or {}))
 
-    store.merge(table, increments, combine)
+    with cached(increments):
+        store.merge(table, increments, combine)

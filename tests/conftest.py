@@ -12,6 +12,9 @@ from rollforward.session import build_session
 from rollforward.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
+# These give small data the plans of large data: several tasks per stage, and no automatic broadcasts.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,10 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -36,10 +40,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Give small data the plans of large data: several tasks per stage, and no automatic broadcasts."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+    before = {name: spark.conf.get(name) for name in SPREAD_OUT}
+    for name, value in SPREAD_OUT.items():
         spark.conf.set(name, value)
     yield
     for name, value in before.items():

@@ -53,7 +53,7 @@ def odd_rows(rng: random.Random) -> dict[str, list[dict]]:
 
     days = [date(2022, 11, 28) + timedelta(days=offset) for offset in [0, *range(28, 76), 95]]
     times = [f"{day}{clock}" for day in days for clock in ("", " 10:00:00", "T99")] + BAD_DAYS * 3
-    teams, tags, maps = [None, 1, 1, 2, 3, -4], TEXTS[:9], ["", "m/1", "M/1", "a=b", "100%", "m 1"]
+    teams, tags, maps = [None, 1, 1, 2, 3, -4], TEXTS[:9], ["", "m/1", "M/1", "a=b", "100%", "é 1"]
     match_ids, medal_ids = ["", *(f"match {n}" for n in range(24))], ["", "007", "7", "10", "9"]
     small = [None, 0, 1, 2, -1]
     return {

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollforward.cli import QUERY_MODULES, public_functions
 from tests.comparing import assert_matches_sql
+from tests.conftest import SPREAD_OUT
 
-STATED_IN_SQL = [
-    pytest.param(query, statement, id=query.__name__)
+STATEMENTS = {
+    query: statement
     for module in QUERY_MODULES
     for query in public_functions(module)
     if (statement := getattr(importlib.import_module(f"{module.__package__}.sql"), query.__name__.upper(), None))
-]
+}
 
 
-@pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize(("query", "statement"), STATED_IN_SQL)
-def test_result_equals_sql(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, run a few at a time because each one mostly waits for its plans to be made."""
+
+    def compare(query):
+        session = spark.newSession()
+        for name, value in SPREAD_OUT.items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, odd_dir), odd_dir, STATEMENTS[query])
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_result_equals_sql(comparisons, query):
+    comparisons[query].result()

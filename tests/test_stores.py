@@ -71,6 +71,13 @@ def test_tables_are_found_again_by_their_location(spark, warehouse):
     assert_same_rows(replace(warehouse, database=f"{warehouse.database}_again").read(ITEMS), [(1, 1, "a")])
 
 
+def test_files_are_never_read_with_another_number_of_buckets(spark, warehouse):
+    bucketed = Table("bucketed", ITEMS.columns, bucket_by="id")
+    warehouse.replace(bucketed, items(spark, (1, 1, "a")))
+    with pytest.raises(ValueError, match="16-buckets, not in 4"):
+        replace(warehouse, database=f"{warehouse.database}_again", buckets=4).read(bucketed)
+
+
 def test_a_skipped_period_is_refused(spark, warehouse):
     assert stored_snapshot(warehouse, ITEMS, 2).isEmpty()
     warehouse.replace(ITEMS, items(spark, (1, 1, "a")))
