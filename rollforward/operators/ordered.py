@@ -186,8 +186,11 @@ def longest_streak(
 
 
 def _across_blocks(keys: Sequence[str]) -> WindowSpec:
-    """The window over a key's summaries, of which there is at most one per block."""
-    return Window.partitionBy(*keys).orderBy(BLOCK)
+    """The window over a key's summaries. It puts them in one task, but there is at most one per block.
+
+    ``_is_last`` is true for all of them. Naming it spares Spark's warning about whole tables when there are no keys.
+    """
+    return Window.partitionBy("_is_last", *keys).orderBy(BLOCK)
 
 
 def _summarized(scanned: DataFrame, within: WindowSpec) -> tuple[DataFrame, DataFrame]:

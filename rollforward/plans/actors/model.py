@@ -63,6 +63,11 @@ def film_credits(actor_films: DataFrame) -> DataFrame:
     return dedupe(_with_key(actor_films), CREDIT_KEY, ["votes", "rating", "film", "actor"])
 
 
+def credit_ratings(actor_films: DataFrame) -> DataFrame:
+    """``film_credits`` with just the rating, which spares reading and shuffling names and titles."""
+    return dedupe(_with_key(actor_films), CREDIT_KEY, ["votes", "rating"]).drop("votes")
+
+
 def snapshots(credits: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
     """The ``actors`` rows of a range of years. Without ``first_year``, each actor starts with their first film."""
     year = F.col("current_year")

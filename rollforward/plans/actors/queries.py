@@ -77,7 +77,7 @@ def credits_point_in_time_class(spark: SparkSession, data_dir: str, as_of: int =
     """Each credit with its actor's standing in the year before release."""
     actor_films = read_raw(spark, data_dir, ACTOR_FILMS)
     history = model.history(model.standings(actor_films, as_of), as_of)
-    return reports.credits_with_prior_standing(model.film_credits(actor_films), history)
+    return reports.credits_with_prior_standing(model.credit_ratings(actor_films), history)
 
 
 def actor_career_from_snapshot(spark: SparkSession, data_dir: str, year: int = AS_OF_YEAR) -> DataFrame:

@@ -27,8 +27,7 @@ def class_transitions(active_years: DataFrame, last_year: int) -> DataFrame:
 
 def credits_with_prior_standing(credits: DataFrame, history: DataFrame) -> DataFrame:
     """Each credit with the version of its actor's history that was valid in the year before release."""
-    rated = credits.select("actorid", "film_year", "filmid", "rating")
-    joined = point_in_time_join(rated, history, STANDING, F.col("film_year") - 1)
+    joined = point_in_time_join(credits, history, STANDING, F.col("film_year") - 1)
     return joined.withColumnsRenamed({"quality_class": "prior_class", "is_active": "prior_active"})
 
 

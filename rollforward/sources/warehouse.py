@@ -81,13 +81,12 @@ class Warehouse:
             layouts = Folder(self.spark, f"{self.location}/{table.name}").names()
             if not all(self.path_of(table).endswith(f"/{layout}") for layout in layouts):
                 raise ValueError(f"{table.name} is stored in {', '.join(layouts)}, not in {self.buckets}")
+        folder = Folder(self.spark, self.path_of(table))
+        folder.create()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
         self.spark.sql(self.definition(table))
-        if self.table_format in FILE_FORMATS:
-            folder = Folder(self.spark, self.path_of(table))
-            folder.create()
-            if table.partition_by and folder.names():
-                self.spark.catalog.recoverPartitions(self.name_of(table))
+        if self.table_format in FILE_FORMATS and table.partition_by and folder.names():
+            self.spark.catalog.recoverPartitions(self.name_of(table))
 
     def read(self, table: Table, partitions: Sequence[object] | None = None) -> DataFrame:
         """The table's rows, or those of the listed partitions."""

@@ -47,9 +47,14 @@ class StreamOptions:
     clock_shift: timedelta = timedelta(0)
     latest_event_micros: int | None = None
 
+    @property
+    def name(self) -> str:
+        """The stream's name, which stays the same across restarts and differs between checkpoints."""
+        return f"stream_{hashlib.sha256(self.checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
     def batch_name(self, batch: int | str) -> str:
-        """A name that stays the same when a batch is replayed, and differs between checkpoints."""
-        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}:{batch}"
+        """A name that stays the same when a batch is replayed."""
+        return f"{self.name}:{batch}"
 
 
 def start(
@@ -57,7 +62,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, into a catalog table if one is named. It keeps its own copy of the session's settings."""
     trigger = {"processingTime": interval_text(options.interval)} if options.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
+    writer = writer.queryName(options.name).option("checkpointLocation", options.checkpoint).trigger(**trigger)
     with session_settings(spark, {**STREAM_SETTINGS, **options.settings}):
         return writer.toTable(table_name) if table_name else writer.start()
 

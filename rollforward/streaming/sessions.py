@@ -57,6 +57,9 @@ def start_sessions(
 
 def close_open_sessions(spark: SparkSession, options: StreamOptions, store: KeyedStore, metrics: bool = True) -> None:
     """End a stopped stream for good, by writing the sessions that are still open in its checkpoint."""
+    # In a new session, listing the streams also starts the coordinator that reading their state depends on.
+    if any(query.name == options.name for query in spark.streams.active):
+        raise RuntimeError("stop the session stream before closing its open sessions")
     if (Folder(spark, options.checkpoint) / "commits").names():
         still_open = spark.read.format("statestore").load(options.checkpoint).select("value.*")
         _write(store, still_open, options.batch_name("end"), options, metrics)

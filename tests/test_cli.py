@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from rollforward import cli
 from rollforward.plans.matches.sql import MAP_TOP_MEDALS
 from rollforward.plans.traffic.messages import PROCESSED_EVENTS
+from rollforward.plans.traffic.sessions import SESSION_EVENTS
 from rollforward.plans.web.hosts import HOST_MONTHS
 from rollforward.plans.web.sql import HOST_MONTHLY_ARRAYS_STEP
 from rollforward.sources import raw
 from rollforward.sources.database import Database
-from rollforward.streaming.sql import STREAM_ENRICH_TRAFFIC
+from rollforward.streaming.sql import STREAM_ENRICH_TRAFFIC, STREAM_SESSIONS_UPSERT
 from tests.comparing import assert_matches_sql
 
 
@@ -40,6 +45,16 @@ def test_stream(spark, odd_dir, tmp_path, monkeypatch):
         assert_matches_sql(database.read(PROCESSED_EVENTS), odd_dir, STREAM_ENRICH_TRAFFIC)
 
 
+def test_a_new_process_closes_the_sessions_that_a_stream_left_open(spark, warehouse, sample_dir, tmp_path):
+    raw.read_raw(spark, sample_dir, raw.TRAFFIC_MESSAGES).write.parquet(f"{tmp_path}/topic")
+    places = ["--checkpoint", f"{tmp_path}/checkpoint", "--warehouse", warehouse.location, "--no-metrics"]
+    cli.main(["stream", "sessions", "--source", f"{tmp_path}/topic", "--once", *places])
+    environment = {**os.environ, "PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    command = [sys.executable, "-m", "rollforward", "load", "close_open_sessions", *places]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert_matches_sql(warehouse.read(SESSION_EVENTS), sample_dir, STREAM_SESSIONS_UPSERT)
+
+
 def test_sql_with_the_location_function(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     statement = """SELECT message_id, get_location(get_json_object(payload, '$.ip')) AS geodata FROM traffic_messages

@@ -83,6 +83,8 @@ def test_a_live_stream_writes_sessions_as_they_close_and_drops_late_hits(spark,
         closed = [(at(0), at(600), "a", "h", 2)]
         assert_same_rows(warehouse.read(SESSION_EVENTS), closed)
         send(hit("b", 685), hit("b", 686))
+        with pytest.raises(RuntimeError, match="stop the session stream"):
+            sessions.close_open_sessions(spark, options, warehouse)
     finally:
         query.stop()
     sessions.close_open_sessions(spark, options, warehouse, metrics=False)
