@@ -75,3 +75,10 @@ def test_every_required_parameter_can_be_given(command, jobs, capsys):
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.default is parameter.empty and name not in supplied:
                 assert f"--{name.replace('_', '-')} " in usage
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    queries = [query for module in cli.QUERY_MODULES for query in cli.public_functions(module)]
+    names = [job.__name__.removeprefix("start_") for job in (*queries, *cli.LOADS, *cli.STREAMS)]
+    assert [name for name in names if f"| `{name}` |" not in documented] == []
