@@ -1,7 +1,7 @@
-"""The command line: ``query``, ``load`` and ``stream``, each followed by a job's name, and ``sql``.
+"""The command line: ``query``, ``load``, ``report`` and ``stream``, each followed by a job's name, and ``sql``.
 
-A job's flags are its function's parameters. Parameters named after a raw table are read from ``--data``.
-Secrets come from the environment, never from arguments.
+A job's flags are its function's parameters. Those that stand for a raw table are read from ``--data``, and those
+that stand for a stored one from the warehouse or database. Secrets come from the environment only.
 """
 
 from __future__ import annotations
@@ -11,99 +11,38 @@ import inspect
 import logging
 import os
 import typing
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
-from types import ModuleType, NoneType
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollforward.jobs import LOADS, QUERIES, RAW_INPUTS, REPORTS, STORED_INPUTS, STREAMS, Job, job_name
 from rollforward.operators.resolve import Resolver
-from rollforward.plans.actors import loads as actor_loads
-from rollforward.plans.actors import queries as actor_queries
-from rollforward.plans.audit import queries as audit_queries
-from rollforward.plans.games import careers
-from rollforward.plans.games import loads as game_loads
-from rollforward.plans.games import queries as game_queries
-from rollforward.plans.matches import loads as match_loads
-from rollforward.plans.matches import queries as match_queries
-from rollforward.plans.matches import styles
-from rollforward.plans.traffic import loads as traffic_loads
-from rollforward.plans.traffic import locations
-from rollforward.plans.traffic import queries as traffic_queries
+from rollforward.plans.traffic.locations import http_resolver
 from rollforward.plans.views import run_sql
-from rollforward.plans.web import audience, devices, hosts
-from rollforward.plans.web import queries as web_queries
 from rollforward.session import build_session
 from rollforward.sources.database import Database
-from rollforward.sources.raw import RAW_TABLES, read_raw
+from rollforward.sources.raw import read_raw
 from rollforward.sources.topics import FolderTopic, KafkaTopic, Topic
 from rollforward.sources.warehouse import Warehouse
-from rollforward.streaming import activity, enrichment, leaderboards, sessions
-from rollforward.streaming import queries as stream_queries
 from rollforward.streaming.runtime import StreamOptions, observed_counts
 
-Job = Callable[..., object]
-
-QUERY_MODULES = (
-    actor_queries,
-    game_queries,
-    web_queries,
-    match_queries,
-    traffic_queries,
-    audit_queries,
-    stream_queries,
-)
-
-LOADS = (
-    actor_loads.rebuild_actors,
-    actor_loads.seed_actors,
-    actor_loads.load_actors_year,
-    actor_loads.rebuild_history,
-    actor_loads.seed_history,
-    actor_loads.load_history_year,
-    actor_loads.restate_history,
-    actor_loads.catch_up_actors,
-    game_loads.load_game_facts,
-    game_loads.load_game_lines,
-    game_loads.merge_game_lines,
-    careers.rebuild_players,
-    careers.rebuild_player_history,
-    devices.backfill_datelists,
-    devices.load_datelists_day,
-    devices.load_bitmaps,
-    hosts.backfill_hit_maps,
-    hosts.load_hit_maps_day,
-    hosts.backfill_monthly_arrays,
-    hosts.load_monthly_arrays_day,
-    hosts.seed_hosts,
-    hosts.catch_up_hosts,
-    audience.load_visitor_sketches,
-    match_loads.ingest_match_feeds,
-    match_loads.profile_match_tables,
-    match_loads.build_final_result,
-    match_loads.run_match_job,
-    match_loads.load_matches_by_day,
-    styles.cluster_play_styles,
-    traffic_loads.validate_messages,
-    traffic_loads.rebuild_sessions,
-    traffic_loads.merge_daily_sessions,
-    traffic_loads.deliver_sessions,
-    locations.refresh_locations,
-    sessions.close_open_sessions,
-)
-
-STREAMS = (
-    enrichment.start_enrichment,
-    enrichment.start_republishing,
-    sessions.start_sessions,
-    activity.start_host_activity,
-    activity.start_country_hits,
-    activity.start_device_datelists,
-    leaderboards.start_playlist_leaders,
-)
-
-_RAW_TABLES = {table.name: table for table in RAW_TABLES}
+
+class Command(typing.NamedTuple):
+    summary: str
+    jobs: Sequence[Job]
+
+
+COMMANDS = {
+    "query": Command("run a job from the raw tables to its result", QUERIES),
+    "load": Command("change the tables of a warehouse or database", LOADS),
+    "report": Command("answer from stored tables", REPORTS),
+    "stream": Command("start a stream job", STREAMS),
+}
+
+PROGRESS_SECONDS = 600
 
 log = logging.getLogger("rollforward")
 
@@ -113,14 +52,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     flags = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(f"rollforward {flags.job.__name__}")
+    settings = dict(setting.split("=", 1) for setting in flags.conf)
+    spark = SparkSession.getActiveSession() or build_session(f"rollforward {job_name(flags.job)}", settings=settings)
+
     names = list(inspect.signature(flags.job).parameters)
-    values = {names.pop(0): _source(spark, flags)} if flags.command == "stream" else {}
-    values |= {name: value for name in names if (value := _argument(spark, flags, name)) is not None}
-    result = flags.job(**values)
+    source = [_source(spark, flags, names.pop(0))] if flags.command == "stream" else []
+    values = {name: value for name in names if (value := _argument(spark, flags, name)) is not None}
+    result = flags.job(*source, **values)
 
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        while not result.awaitTermination(PROGRESS_SECONDS):
+            log.info("recent batches: %s", dict(observed_counts(result)))
         log.info("stream ended: %s", dict(observed_counts(result)))
     elif isinstance(result, DataFrame) and flags.output:
         result.write.parquet(flags.output)
@@ -131,31 +73,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollforward", description="Warehouse models, reports and stream jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
-    queries = [query for module in QUERY_MODULES for query in public_functions(module)]
-    for command, summary, jobs in [
-        ("query", "run a job from the raw tables to its result", queries),
-        ("load", "change the tables of a warehouse or database", LOADS),
-        ("stream", "start a stream job", STREAMS),
-    ]:
-        by_name = commands.add_parser(command, help=summary).add_subparsers(required=True, metavar="JOB")
-        for job in jobs:
+    for name, command in COMMANDS.items():
+        by_name = commands.add_parser(name, help=command.summary).add_subparsers(required=True, metavar="JOB")
+        for job in command.jobs:
             text = inspect.getdoc(job).replace("``", "")
-            name = job.__name__.removeprefix("start_")
-            job_parser = by_name.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-            job_parser.set_defaults(job=job)
-            _add_flags(job_parser, job, is_stream=command == "stream")
-    sql_parser = commands.add_parser("sql", help="run Spark SQL on the raw tables")
-    sql_parser.set_defaults(job=run_sql)
-    _add_flags(sql_parser, run_sql, is_stream=False)
+            summary = text.splitlines()[0].replace("%", "%%")
+            _add_flags(by_name.add_parser(job_name(job), help=summary, description=text), job, name == "stream")
+    _add_flags(commands.add_parser("sql", help="run Spark SQL on the raw tables"), run_sql, is_stream=False)
     return parser
 
 
-def public_functions(module: ModuleType) -> list[Job]:
-    """The functions that a module defines for others to call."""
-    functions = (value for name, value in vars(module).items() if inspect.isfunction(value) and name[0] != "_")
-    return [function for function in functions if function.__module__ == module.__name__]
-
-
 def topic(address: str) -> Topic:
     """``kafka:NAME`` for a topic on the broker that the environment names; anything else is a folder."""
     if not address.startswith("kafka:"):
@@ -171,77 +98,101 @@ def topic(address: str) -> Topic:
 
 def resolver(endpoint: str) -> Resolver:
     key = os.environ.get("ROLLFORWARD_RESOLVER_KEY")
-    return locations.http_resolver(endpoint, {"key": key} if key else None)
+    return http_resolver(endpoint, {"key": key} if key else None)
 
 
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO date and time, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed.replace(tzinfo=parsed.tzinfo or UTC)
+
+
 _FLAG_TYPES = {
     int: {"type": int},
     str: {},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
-    datetime: {"type": datetime.fromisoformat, "metavar": "INSTANT"},
+    datetime: {"type": instant, "metavar": "INSTANT"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    DataFrame: {"metavar": "PARQUET"},
     Topic: {"type": topic, "help": "kafka:NAME or a folder"},
     Resolver: {"type": resolver, "help": "the address of a JSON geolocation service"},
 }
 
 
 def _add_flags(parser: argparse.ArgumentParser, job: Job, is_stream: bool) -> None:
+    parser.set_defaults(job=job)
     hints = typing.get_type_hints(job)
     parameters = list(inspect.signature(job).parameters.values())[1 if is_stream else 0 :]
-    names = {parameter.name for parameter in parameters}
+    _add_place_flags(parser, {parameter.name for parameter in parameters})
     if is_stream:
         parser.add_argument("--source", required=True, help="a folder of arriving Parquet files, or kafka:NAME")
         parser.add_argument("--interval", type=seconds, default="10", help="seconds between batches")
         parser.add_argument("--once", action="store_const", dest="interval", help="stop when caught up")
-    if "options" in names:
-        parser.add_argument("--checkpoint", required=True, help="the stream's folder on shared storage")
-    if names & {"data_dir", *_RAW_TABLES}:
+    for parameter in parameters:
+        kind = hints[parameter.name]
+        if NoneType in typing.get_args(kind):
+            kind = typing.get_args(kind)[0]
+        if kind in _FLAG_TYPES and parameter.name not in ("data_dir", *RAW_INPUTS, *STORED_INPUTS):
+            required = parameter.default is inspect.Parameter.empty
+            parser.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **_FLAG_TYPES[kind])
+    if hints.get("return") is DataFrame:
+        parser.add_argument("--output", help="a new folder for the result")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+
+def _add_place_flags(parser: argparse.ArgumentParser, parameters: set[str]) -> None:
+    """The flags that say where a job with these parameters reads and writes."""
+    if parameters & {"data_dir", *RAW_INPUTS}:
         parser.add_argument("--data", dest="data_dir", required=True, help="the folder of raw tables")
-    if names & {"warehouse", "store"}:
+    if "options" in parameters:
+        parser.add_argument("--checkpoint", required=True, help="the stream's folder on shared storage")
+    if parameters & {"warehouse", "store", *STORED_INPUTS}:
+        parser.set_defaults(jdbc=False)
         target = parser.add_mutually_exclusive_group(required=True)
         target.add_argument("--warehouse", help="the warehouse's folder")
-        if "store" in names:
+        if parameters & {"store", "sessions"}:
             target.add_argument("--jdbc", action="store_true", help="use the database in ROLLFORWARD_JDBC_URL")
         parser.add_argument("--database", default="marts", help="the warehouse's name in the catalog")
         parser.add_argument("--table-format", default="parquet")
         parser.add_argument("--buckets", type=int, default=16)
-    if hints.get("return") is DataFrame:
-        parser.add_argument("--output", help="a new folder for the result")
-
-    for parameter in parameters:
-        kind = hints[parameter.name]
-        if NoneType in typing.get_args(kind):
-            kind = typing.get_args(kind)[0]
-        if kind in _FLAG_TYPES and parameter.name != "data_dir":
-            required = parameter.default is inspect.Parameter.empty
-            parser.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **_FLAG_TYPES[kind])
 
 
-def _source(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
-    """A stream job's first parameter names what it reads: a raw table, or else the topic's messages."""
-    table = _RAW_TABLES.get(next(iter(inspect.signature(flags.job).parameters)))
-    return spark.readStream.schema(table.columns).parquet(flags.source) if table else topic(flags.source).stream(spark)
+def _source(spark: SparkSession, flags: argparse.Namespace, name: str) -> DataFrame:
+    """A stream job's first parameter names what it reads: a raw table, or else a topic's messages."""
+    if name in RAW_INPUTS:
+        return spark.readStream.schema(RAW_INPUTS[name].columns).parquet(flags.source)
+    return topic(flags.source).stream(spark)
 
 
 def _argument(spark: SparkSession, flags: argparse.Namespace, name: str) -> object:
     """The value of a job's parameter; ``None`` leaves it at its default."""
     if name == "spark":
         return spark
-    if name in _RAW_TABLES:
-        return read_raw(spark, flags.data_dir, _RAW_TABLES[name])
-    if name == "options":
-        return StreamOptions(flags.checkpoint, getattr(flags, "interval", None))
-    if name == "store" and flags.jdbc:
-        login = {key: os.environ.get(f"ROLLFORWARD_JDBC_{key.upper()}") for key in ("user", "password")}
-        return Database(spark, os.environ["ROLLFORWARD_JDBC_URL"], {key: text for key, text in login.items() if text})
     if name in ("store", "warehouse"):
-        location = flags.warehouse if ":" in flags.warehouse else os.path.abspath(flags.warehouse)
-        return Warehouse(spark, flags.database, location, flags.table_format, flags.buckets)
-    return getattr(flags, name, None)
+        return _store(spark, flags)
+    if name == "options":
+        return StreamOptions(_absolute(flags.checkpoint), getattr(flags, "interval", None))
+    if name in RAW_INPUTS:
+        return read_raw(spark, flags.data_dir, RAW_INPUTS[name])
+    if name in STORED_INPUTS:
+        return _store(spark, flags).read(STORED_INPUTS[name])
+    value = getattr(flags, name, None)
+    return spark.read.parquet(value) if typing.get_type_hints(flags.job)[name] is DataFrame else value
+
+
+def _store(spark: SparkSession, flags: argparse.Namespace) -> Warehouse | Database:
+    if not flags.jdbc:
+        return Warehouse(spark, flags.database, _absolute(flags.warehouse), flags.table_format, flags.buckets)
+    login = {key: os.environ.get(f"ROLLFORWARD_JDBC_{key.upper()}") for key in ("user", "password")}
+    return Database(spark, os.environ["ROLLFORWARD_JDBC_URL"], {key: text for key, text in login.items() if text})
+
+
+def _absolute(path: str) -> str:
+    return path if ":" in path else os.path.abspath(path)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollforward.sources.scratch import cached
@@ -41,11 +40,6 @@ def area_under_roc(scored: DataFrame, score: Column, label: Column) -> float:
     return BinaryClassificationEvaluator(weightCol="count", numBins=0).evaluate(pairs)
 
 
-def squared_distance(point: Column, centre: Sequence[float]) -> Column:
-    """The squared Euclidean distance from an array column to a fixed point."""
-    return sum(((point[axis] - float(value)) ** 2 for axis, value in enumerate(centre)), F.lit(0.0))
-
-
 def cluster_points(points: DataFrame, point: str, k: int, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster_id``, the cluster's ``mean`` and the ``distance`` to it, for an array column.
 
@@ -56,25 +50,36 @@ def cluster_points(points: DataFrame, point: str, k: int, seed: int = 0) -> Data
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "mean": vector, "distance": F.lit(0.0)})
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points.select(array_to_vector(vector).alias("features")))
-    centres = model.clusterCenters()
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
-        distances = F.array(*[squared_distance(vector, centre) for centre in centres])
-        assigned = points.withColumn("_distances", distances).withColumn(
-            "cluster_id", (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
-        )
-        clusters = assigned.groupBy("cluster_id").agg(
-            F.array(*[F.avg(vector[axis]) for axis in range(len(centres[0]))]).alias("mean"),
-            F.max(F.struct(F.array_min("_distances").alias("away"), vector.alias("point"))).alias("outlier"),
-        ).collect()
+        assigned, clusters = _assign(points, vector, centres)
         outlier = max(cluster.outlier for cluster in clusters)
         if len(clusters) == k or outlier.away == 0:
             break
         # MLlib may leave a centre unused. The point that is served worst then gets one of its own.
-        centres = [*(centres[cluster.cluster_id] for cluster in clusters), np.array(outlier.point)]
+        centres = [*(centres[cluster.cluster_id] for cluster in clusters), outlier.point]
 
     def per_cluster(value: Callable[[list[float]], Column]) -> Column:
         return F.coalesce(*[F.when(F.col("cluster_id") == row.cluster_id, value(row.mean)) for row in clusters])
 
-    return assigned.drop("_distances").withColumns(
-        {"mean": per_cluster(F.lit), "distance": per_cluster(lambda mean: F.sqrt(squared_distance(vector, mean)))}
+    distance = per_cluster(lambda mean: F.sqrt(_squared_distance(vector, mean)))
+    return assigned.withColumns({"mean": per_cluster(F.lit), "distance": distance})
+
+
+def _assign(points: DataFrame, vector: Column, centres: Sequence[Sequence[float]]) -> tuple[DataFrame, list[Row]]:
+    """The points with the ``cluster_id`` of their nearest centre, and each cluster's mean and furthest point."""
+    options = [
+        F.struct(_squared_distance(vector, centre).alias("away"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    ]
+    nearest = F.array_min(F.array(*options))
+    assigned = points.withColumn("cluster_id", nearest["number"])
+    summaries = assigned.groupBy("cluster_id").agg(
+        F.array(*[F.avg(vector[axis]) for axis in range(len(centres[0]))]).alias("mean"),
+        F.max(F.struct(nearest["away"].alias("away"), vector.alias("point"))).alias("outlier"),
     )
+    return assigned, summaries.collect()
+
+
+def _squared_distance(point: Column, centre: Sequence[float]) -> Column:
+    return sum(((point[axis] - value) ** 2 for axis, value in enumerate(centre)), F.lit(0.0))

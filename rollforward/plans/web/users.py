@@ -66,12 +66,12 @@ def page_funnel(events: DataFrame, steps: Mapping[str, str]) -> DataFrame:
     )
 
 
-def experiment_readout(events: DataFrame, assignments: DataFrame, control: str) -> DataFrame:
+def experiment_readout(web_events: DataFrame, assignments: DataFrame, control: str) -> DataFrame:
     """Compare the active days of each cell's active users with the control's.
 
     ``assignments`` gives each ``user_id`` one ``cell``.
     """
-    usage = active_days(events, "user_id").groupBy("user_id").agg(F.count("*").alias("days"))
+    usage = active_days(web_events, "user_id").groupBy("user_id").agg(F.count("*").alias("days"))
     cells = compare_cells(usage.join(assignments, "user_id"), "cell", "days", control)
     return cells.withColumnsRenamed({"subjects": "user_count", "mean": "mean_days", "variance": "variance_days"})
 

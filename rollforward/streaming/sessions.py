@@ -60,7 +60,10 @@ def close_open_sessions(spark: SparkSession, options: StreamOptions, store: Keye
     # In a new session, listing the streams also starts the coordinator that reading their state depends on.
     if any(query.name == options.name for query in spark.streams.active):
         raise RuntimeError("stop the session stream before closing its open sessions")
-    if (Folder(spark, options.checkpoint) / "commits").names():
+    begun, committed = ((Folder(spark, options.checkpoint) / log).names() for log in ("offsets", "commits"))
+    if begun and max(begun, key=int) not in committed:
+        raise RuntimeError("the session stream was stopped inside a batch; run it once more to finish that batch")
+    if committed:
         still_open = spark.read.format("statestore").load(options.checkpoint).select("value.*")
         _write(store, still_open, options.batch_name("end"), options, metrics)
 

@@ -11,15 +11,18 @@ from pathlib import Path
 import pytest
 
 from rollforward import cli
+from rollforward.jobs import RAW_INPUTS, STORED_INPUTS, job_name
 from rollforward.plans.matches.sql import MAP_TOP_MEDALS
 from rollforward.plans.traffic.messages import PROCESSED_EVENTS
+from rollforward.plans.traffic.queries import COMPARED_HOSTS
 from rollforward.plans.traffic.sessions import SESSION_EVENTS
+from rollforward.plans.traffic.sql import COMPARE_HOSTS
 from rollforward.plans.web.hosts import HOST_MONTHS
 from rollforward.plans.web.sql import HOST_MONTHLY_ARRAYS_STEP
 from rollforward.sources import raw
 from rollforward.sources.database import Database
 from rollforward.streaming.sql import STREAM_ENRICH_TRAFFIC, STREAM_SESSIONS_UPSERT
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def test_query(spark, odd_dir, tmp_path):
@@ -64,21 +67,31 @@ def test_sql_with_the_location_function(spark, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), sample_dir, expected)
 
 
-@pytest.mark.parametrize(("command", "jobs"), [("load", cli.LOADS), ("stream", cli.STREAMS)])
-def test_every_required_parameter_can_be_given(command, jobs, capsys):
-    supplied = {"spark", "warehouse", "store", "options", "messages", *(table.name for table in raw.RAW_TABLES)}
+def test_report_on_a_stored_table(spark, warehouse, odd_dir, tmp_path):
+    places, output = ["--warehouse", warehouse.location, "--database", warehouse.database], str(tmp_path / "result")
+    cli.main(["load", "rebuild_sessions", "--data", odd_dir, *places])
+    cli.main(["report", "host_comparison", *places, "--output", output, "--hosts", *COMPARED_HOSTS])
+    assert_matches_sql(spark.read.parquet(output), odd_dir, COMPARE_HOSTS)
+
+
+def test_report_with_a_table_of_the_callers(spark, odd_dir, tmp_path):
+    cells, output = str(tmp_path / "cells"), str(tmp_path / "result")
+    spark.createDataFrame([(1, "old"), (2, "old"), (3, "new")], "user_id bigint, cell string").write.parquet(cells)
+    flags = ["--data", odd_dir, "--assignments", cells, "--control", "old", "--output", output]
+    cli.main(["report", "experiment_readout", *flags])
+    assert_same_rows(spark.read.parquet(output).select("cell", "user_count"), [("old", 2), ("new", 1)])
+
+
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_every_job_is_documented_and_can_be_given_what_it_requires(command, capsys):
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    supplied = {"spark", "data_dir", "warehouse", "store", "options", "messages", *RAW_INPUTS, *STORED_INPUTS}
     parser = cli.build_parser()
-    for job in jobs:
+    for job in cli.COMMANDS[command].jobs:
+        assert f"| `{job_name(job)}` |" in documented
         with pytest.raises(SystemExit):
-            parser.parse_args([command, job.__name__.removeprefix("start_"), "--help"])
+            parser.parse_args([command, job_name(job), "--help"])
         usage = capsys.readouterr().out
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.default is parameter.empty and name not in supplied:
                 assert f"--{name.replace('_', '-')} " in usage
-
-
-def test_every_job_is_documented():
-    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    queries = [query for module in cli.QUERY_MODULES for query in cli.public_functions(module)]
-    names = [job.__name__.removeprefix("start_") for job in (*queries, *cli.LOADS, *cli.STREAMS)]
-    assert [name for name in names if f"| `{name}` |" not in documented] == []

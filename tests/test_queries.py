@@ -7,16 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollforward.cli import QUERY_MODULES, public_functions
+from rollforward.jobs import QUERIES, Job
 from tests.comparing import assert_matches_sql
 from tests.conftest import SPREAD_OUT
 
-STATEMENTS = {
-    query: statement
-    for module in QUERY_MODULES
-    for query in public_functions(module)
-    if (statement := getattr(importlib.import_module(f"{module.__package__}.sql"), query.__name__.upper(), None))
-}
+
+def statement_of(query: Job) -> str | None:
+    """The SQL beside a query that bears its name."""
+    package = query.__module__.rpartition(".")[0]
+    return getattr(importlib.import_module(f"{package}.sql"), query.__name__.upper(), None)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +26,7 @@ def comparisons(request, spark, odd_dir):
         session = spark.newSession()
         for name, value in SPREAD_OUT.items():
             session.conf.set(name, value)
-        assert_matches_sql(query(session, odd_dir), odd_dir, STATEMENTS[query])
+        assert_matches_sql(query(session, odd_dir), odd_dir, statement_of(query))
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -35,6 +34,6 @@ def comparisons(request, spark, odd_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("query", list(filter(statement_of, QUERIES)))
 def test_result_equals_sql(comparisons, query):
     comparisons[query].result()

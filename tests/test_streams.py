@@ -42,8 +42,8 @@ def topic_of(spark, *batches) -> Backlog:
     return backlog_of(spark, raw.TRAFFIC_MESSAGES, *([(next(ids), None, text) for text in batch] for batch in batches))
 
 
-def replay_with_a_crash(backlog: Backlog, start_job, store, write: str) -> None:
-    """Fail the last of two batches after its write, so that the restarted stream runs that batch again."""
+def crash_in_second_batch(backlog: Backlog, start_job, store, write: str) -> None:
+    """Fail the last of two batches after its write, but before the stream records it."""
     original = getattr(type(store), write)
 
     def write_then_fail(*arguments):
@@ -55,6 +55,10 @@ def replay_with_a_crash(backlog: Backlog, start_job, store, write: str) -> None:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(type(store), write, write_then_fail)
         backlog.replay(start_job)
+
+
+def replay_with_a_crash(backlog: Backlog, start_job, store, write: str) -> None:
+    crash_in_second_batch(backlog, start_job, store, write)
     start_job(backlog.stream, backlog.options).awaitTermination()
 
 
@@ -94,7 +98,10 @@ def test_a_live_stream_writes_sessions_as_they_close_and_drops_late_hits(spark,
 
 def test_a_replayed_batch_counts_no_session_twice(spark, store):
     backlog = topic_of(spark, [hit("a", 0), hit("a", 1000)], [hit("a", 1300)])
-    replay_with_a_crash(backlog, partial(sessions.start_sessions, store=store), store, "merge")
+    crash_in_second_batch(backlog, partial(sessions.start_sessions, store=store), store, "merge")
+    with pytest.raises(RuntimeError, match="stopped inside a batch"):
+        sessions.close_open_sessions(spark, backlog.options, store)
+    sessions.start_sessions(backlog.stream, backlog.options, store).awaitTermination()
     for _ in range(2):
         sessions.close_open_sessions(spark, backlog.options, store)
     assert_same_rows(store.read(SESSION_EVENTS), [(at(0), at(300), "a", "h", 1), (at(1000), at(1600), "a", "h", 2)])
