@@ -1,3 +1 @@
 """Warehouse models, reports and stream jobs on PySpark."""
-
-__version__ = "0.1.0"

@@ -128,7 +128,6 @@ _FLAG_TYPES = {
 
 def _add_flags(parser: argparse.ArgumentParser, job: Job, is_stream: bool) -> None:
     parser.set_defaults(job=job)
-    hints = typing.get_type_hints(job)
     parameters = list(inspect.signature(job).parameters.values())[1 if is_stream else 0 :]
     _add_place_flags(parser, {parameter.name for parameter in parameters})
     if is_stream:
@@ -136,13 +135,11 @@ def _add_flags(parser: argparse.ArgumentParser, job: Job, is_stream: bool) -> No
         parser.add_argument("--interval", type=seconds, default="10", help="seconds between batches")
         parser.add_argument("--once", action="store_const", dest="interval", help="stop when caught up")
     for parameter in parameters:
-        kind = hints[parameter.name]
-        if NoneType in typing.get_args(kind):
-            kind = typing.get_args(kind)[0]
+        kind = _kind(job, parameter.name)
         if kind in _FLAG_TYPES and parameter.name not in ("data_dir", *RAW_INPUTS, *STORED_INPUTS):
             required = parameter.default is inspect.Parameter.empty
             parser.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **_FLAG_TYPES[kind])
-    if hints.get("return") is DataFrame:
+    if _kind(job, "return") is DataFrame:
         parser.add_argument("--output", help="a new folder for the result")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
@@ -184,7 +181,7 @@ def _argument(spark: SparkSession, flags: argparse.Namespace, name: str) -> obje
     if name in STORED_INPUTS:
         return _store(spark, flags).read(STORED_INPUTS[name])
     value = getattr(flags, name, None)
-    return spark.read.parquet(value) if typing.get_type_hints(flags.job)[name] is DataFrame else value
+    return spark.read.parquet(value) if value and _kind(flags.job, name) is DataFrame else value
 
 
 def _store(spark: SparkSession, flags: argparse.Namespace) -> Warehouse | Database:
@@ -194,5 +191,11 @@ def _store(spark: SparkSession, flags: argparse.Namespace) -> Warehouse | Databa
     return Database(spark, os.environ["ROLLFORWARD_JDBC_URL"], {key: text for key, text in login.items() if text})
 
 
+def _kind(job: Job, name: str) -> object:
+    """A parameter's declared type, without its ``| None``."""
+    hint = typing.get_type_hints(job)[name]
+    return typing.get_args(hint)[0] if NoneType in typing.get_args(hint) else hint
+
+
 def _absolute(path: str) -> str:
     return path if ":" in path else os.path.abspath(path)

@@ -47,4 +47,5 @@ def json_members(text: Column, members: Sequence[str]) -> Column:
     """
     schema = ArrayType(StructType([StructField(member, StringType()) for member in members]))
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, _STANDARD_JSON)
+    # The lambda names the parsed value, so that using it twice doesn't parse it twice.
     return F.transform(F.array(elements), lambda pair: F.when(F.array_size(pair) == 2, F.get(pair, 0)))[0]

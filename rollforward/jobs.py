@@ -54,10 +54,12 @@ LOADS = (
     game_loads.load_game_lines,
     game_loads.merge_game_lines,
     careers.rebuild_players,
+    careers.load_players_season,
     careers.rebuild_player_history,
     devices.backfill_datelists,
     devices.load_datelists_day,
     devices.load_bitmaps,
+    devices.load_bitmaps_day,
     hosts.backfill_hit_maps,
     hosts.load_hit_maps_day,
     hosts.backfill_monthly_arrays,

@@ -43,6 +43,16 @@ def datelist_bitmap(lists: DataFrame, keys: Sequence[str], dates: str, as_of: da
     return bitmaps.groupBy(*keys).agg(F.bit_or("datelist_int").alias("datelist_int"))
 
 
+def bitmap_step(previous: DataFrame, today: DataFrame, keys: Sequence[str], width: int = WIDTH) -> DataFrame:
+    """The next day's ``datelist_int``: every bit grows a day older, and the keys in ``today`` gain the highest."""
+
+    def age(old: Column, new: Column) -> Column:
+        return F.shiftright(F.zeroifnull(old), 1).bitwiseOR(F.zeroifnull(new))
+
+    active = today.withColumn("datelist_int", F.lit(1 << (width - 1)).cast("bigint"))
+    return cumulate_step(previous, active, keys, {"datelist_int": age})
+
+
 def count_map_step(
     previous: DataFrame, today: DataFrame, keys: Sequence[str], count: str, counts: str, day: date
 ) -> DataFrame:

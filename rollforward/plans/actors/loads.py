@@ -38,7 +38,7 @@ def load_actors_year(warehouse: Warehouse, actor_films: DataFrame, year: int) ->
 
 def rebuild_standings(warehouse: Warehouse, actor_films: DataFrame, last_year: int) -> None:
     """Replace ``actor_standings`` with the yearly snapshots through ``last_year``."""
-    warehouse.replace(ACTOR_STANDINGS, model.standings(actor_films, last_year))
+    warehouse.replace(ACTOR_STANDINGS, model.standings(model.active_years(actor_films), last_year))
 
 
 def rebuild_history(warehouse: Warehouse, as_of: int, snapshots: Table = ACTORS) -> None:
@@ -49,7 +49,8 @@ def rebuild_history(warehouse: Warehouse, as_of: int, snapshots: Table = ACTORS)
 
 def seed_history(warehouse: Warehouse, actor_films: DataFrame, year: int) -> None:
     """Write the history as of one year straight from the credits, for yearly loads to build on."""
-    warehouse.replace_partitions(ACTORS_HISTORY, model.history(model.standings(actor_films, year), year), [year])
+    yearly = model.standings(model.active_years(actor_films), year)
+    warehouse.replace_partitions(ACTORS_HISTORY, model.history(yearly, year), [year])
 
 
 def load_history_year(warehouse: Warehouse, year: int, snapshots: Table = ACTORS) -> None:
@@ -59,10 +60,18 @@ def load_history_year(warehouse: Warehouse, year: int, snapshots: Table = ACTORS
     warehouse.replace_partitions(ACTORS_HISTORY, scd2_step(previous, snapshot, STANDING, year), [year])
 
 
-def restate_history(warehouse: Warehouse, actor_films: DataFrame, as_of: int) -> DataFrame:
-    """Bring the stored history in line with corrected credits, and return the inserts, updates and deletes."""
-    corrected = model.history(model.standings(actor_films, as_of), as_of).drop("outcome")
-    stored = warehouse.read(ACTORS_HISTORY, [as_of]).drop("outcome")
+def restate_history(
+    warehouse: Warehouse, actor_films: DataFrame, as_of: int, corrections: DataFrame | None = None
+) -> DataFrame:
+    """Bring the stored history in line with corrected credits, and return the inserts, updates and deletes.
+
+    Given the ``corrections``, only the actors that they name are worked out again.
+    """
+    stored, years = warehouse.read(ACTORS_HISTORY, [as_of]).drop("outcome"), model.active_years(actor_films)
+    if corrections is not None:
+        affected = corrections.select("actorid").distinct()
+        stored, years = (rows.join(affected, "actorid", "left_semi") for rows in (stored, years))
+    corrected = model.history(model.standings(years, as_of), as_of).drop("outcome")
     changes = materialize(diff(stored, corrected, ACTORS_HISTORY.key))
     warehouse.apply_changes(ACTORS_HISTORY, changes.withColumn("outcome", F.lit("restated")))
     return changes.drop("current_year")

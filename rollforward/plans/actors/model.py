@@ -96,9 +96,9 @@ def active_years(actor_films: DataFrame) -> DataFrame:
     )
 
 
-def standings(actor_films: DataFrame, last_year: int) -> DataFrame:
-    """Each actor's class and activity in every year from their first film through ``last_year``."""
-    return period_spine(active_years(actor_films), ["actorid"], "current_year", last_year)
+def standings(years: DataFrame, last_year: int) -> DataFrame:
+    """Each actor's class and activity in every year from the first of their ``active_years`` through ``last_year``."""
+    return period_spine(years, ["actorid"], "current_year", last_year)
 
 
 def history(yearly: DataFrame, as_of: int) -> DataFrame:

@@ -76,7 +76,7 @@ def actor_class_transitions(spark: SparkSession, data_dir: str, last_year: int =
 def credits_point_in_time_class(spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR) -> DataFrame:
     """Each credit with its actor's standing in the year before release."""
     actor_films = read_raw(spark, data_dir, ACTOR_FILMS)
-    history = model.history(model.standings(actor_films, as_of), as_of)
+    history = model.history(model.standings(model.active_years(actor_films), as_of), as_of)
     return reports.credits_with_prior_standing(model.credit_ratings(actor_films), history)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollforward.functions.nested import append_items
 from rollforward.functions.scores import classify_score
-from rollforward.operators.cumulative import cumulate_backfill
+from rollforward.operators.cumulative import cumulate_backfill, cumulate_step
 from rollforward.operators.scd2 import Dimension, scd2_backfill
 from rollforward.plans.games.model import game_stats
+from rollforward.sources.ledger import stored_snapshot
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
 
@@ -37,18 +39,44 @@ PLAYERS_HISTORY = Table(
 )
 
 
-def player_snapshots(details: DataFrame, games: DataFrame, last_season: int | None) -> DataFrame:
-    """The ``players`` rows of every season from each player's first through ``last_season``."""
-    careers = (
-        game_stats(details, games.where(F.col("season").isNotNull()), [])
+def rebuild_players(
+    warehouse: Warehouse, game_details: DataFrame, games: DataFrame, last_season: int | None = None
+) -> None:
+    """Replace ``players`` with the snapshot of every season through ``last_season``, by default the latest game's."""
+    if last_season is None:
+        (last_season,) = games.agg(F.max("season")).first()
+    careers = _careers(game_details, games.where(F.col("season").isNotNull()))
+    snapshots = cumulate_backfill(careers, "seasons", lambda year: year["season"], "current_season", None, last_season)
+    warehouse.replace(PLAYERS, _with_standing(snapshots), cluster=False)
+
+
+def load_players_season(warehouse: Warehouse, game_details: DataFrame, games: DataFrame, season: int) -> None:
+    """Write one season's ``players`` snapshot from the stored season before and that season's games."""
+    previous = stored_snapshot(warehouse, PLAYERS, season - 1)
+    played = _careers(game_details, games.where(F.col("season") == season))
+    careers = cumulate_step(previous, played, ["player_id"], {"seasons": append_items})
+    warehouse.replace_partitions(PLAYERS, _with_standing(careers.withColumn("current_season", F.lit(season))), [season])
+
+
+def rebuild_player_history(warehouse: Warehouse, as_of: int) -> None:
+    """Replace ``players_history_scd`` with the history as of a season, from the stored snapshots."""
+    warehouse.replace(PLAYERS_HISTORY, scd2_backfill(warehouse.read(PLAYERS), STANDING, as_of))
+
+
+def _careers(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Each player's seasons in order, with the games that they played and their points."""
+    return (
+        game_stats(details, games, [])
         .groupBy("player_id", "season")
         .agg(F.count("pts").alias("games"), F.sum("points").alias("points"))
         .groupBy("player_id")
         .agg(F.sort_array(F.collect_list(F.struct("season", "games", "points"))).alias("seasons"))
     )
+
+
+def _with_standing(snapshots: DataFrame) -> DataFrame:
     latest = F.element_at("seasons", -1)
     idle_years = F.col("current_season") - latest["season"]
-    snapshots = cumulate_backfill(careers, "seasons", lambda year: year["season"], "current_season", None, last_season)
     return snapshots.withColumns(
         {
             "scoring_class": classify_score(F.try_divide(latest["points"], latest["games"]), SCORING_FLOORS, "bad"),
@@ -56,14 +84,3 @@ def player_snapshots(details: DataFrame, games: DataFrame, last_season: int | No
             "is_active": idle_years == 0,
         }
     )
-
-
-def rebuild_players(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
-    """Replace ``players`` with the snapshot of every season through the latest game's."""
-    (last_season,) = games.agg(F.max("season")).first()
-    warehouse.replace(PLAYERS, player_snapshots(game_details, games, last_season), cluster=False)
-
-
-def rebuild_player_history(warehouse: Warehouse, as_of: int) -> None:
-    """Replace ``players_history_scd`` with the history as of a season, from the stored snapshots."""
-    warehouse.replace(PLAYERS_HISTORY, scd2_backfill(warehouse.read(PLAYERS), STANDING, as_of))

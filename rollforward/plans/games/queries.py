@@ -39,6 +39,14 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read(careers.PLAYERS)
 
 
+def players_cumulative_step(spark: SparkSession, data_dir: str, season: int = 2022) -> DataFrame:
+    """One season's load of the cumulative players table, onto the stored snapshot of the season before."""
+    inputs, warehouse = _box_scores(spark, data_dir), Warehouse.scratch(spark)
+    careers.rebuild_players(warehouse, *inputs, season - 1)
+    careers.load_players_season(warehouse, *inputs, season)
+    return warehouse.read(careers.PLAYERS, [season])
+
+
 def players_scd2_backfill(spark: SparkSession, data_dir: str, as_of: int = 2022) -> DataFrame:
     """The type-2 history of each player's scoring class and activity, from the stored season snapshots."""
     warehouse = Warehouse.scratch(spark)

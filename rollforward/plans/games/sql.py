@@ -183,6 +183,8 @@ SELECT player_id, seasons,
        current_season = seasons[-1].season AS is_active, current_season
 FROM careers"""
 
+PLAYERS_CUMULATIVE_STEP = f"SELECT * FROM ({PLAYERS_CUMULATIVE_BACKFILL}) WHERE current_season = 2022"
+
 PLAYERS_SCD2_BACKFILL = f"""
 SELECT player_id, scoring_class, is_active, min(s) AS start_season, max(s) AS end_season, 2022 AS current_season
 FROM (SELECT player_id, scoring_class, is_active, current_season AS s,

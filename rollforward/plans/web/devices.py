@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.functions.bitmaps import WIDTH, active_within, bitmap_digits
-from rollforward.operators.activity import datelist_backfill, datelist_bitmap, datelist_step, datelists
+from rollforward.operators.activity import bitmap_step, datelist_backfill, datelist_bitmap, datelist_step, datelists
 from rollforward.operators.joins import skew_join
-from rollforward.plans.web.events import active_days
+from rollforward.plans.web.events import active_days, select_events
 from rollforward.sources.ledger import days, stored_snapshot
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
@@ -62,8 +62,18 @@ def load_datelists_day(warehouse: Warehouse, web_events: DataFrame, devices: Dat
 def load_bitmaps(warehouse: Warehouse, as_of: date) -> None:
     """Write one day's ``datelist_int`` rows, one per device, from that day's stored date lists."""
     bitmaps = datelist_bitmap(stored_snapshot(warehouse, USER_DEVICES, as_of), ["device_id"], DATELIST, as_of)
-    rows = bitmaps.withColumns({"datelist_bits": bitmap_digits(F.col("datelist_int")), "snapshot_date": F.lit(as_of)})
-    warehouse.replace_partitions(DEVICE_BITMAPS, rows, [as_of])
+    _write_bitmaps(warehouse, bitmaps, as_of)
+
+
+def load_bitmaps_day(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame, day: date) -> None:
+    """Write one day's ``datelist_int`` rows from the stored day before and that day's events.
+
+    It gives the same rows as ``load_bitmaps``, but reads one number per device instead of every date list.
+    """
+    previous = stored_snapshot(warehouse, DEVICE_BITMAPS, day - timedelta(days=1))
+    signed_in = select_events(web_events, "user_id")
+    today = active_days(signed_in, "device_id", first=day, last=day)
+    _write_bitmaps(warehouse, bitmap_step(previous, with_browser(today, devices), ["device_id"]), day)
 
 
 def browser_engagement(bitmaps: DataFrame, devices: DataFrame) -> DataFrame:
@@ -82,3 +92,8 @@ def browser_engagement(bitmaps: DataFrame, devices: DataFrame) -> DataFrame:
             F.avg(F.bit_count(bits)).alias("avg_active_days"),
         )
     )
+
+
+def _write_bitmaps(warehouse: Warehouse, bitmaps: DataFrame, day: date) -> None:
+    rows = bitmaps.withColumns({"datelist_bits": bitmap_digits(F.col("datelist_int")), "snapshot_date": F.lit(day)})
+    warehouse.replace_partitions(DEVICE_BITMAPS, rows, [day])

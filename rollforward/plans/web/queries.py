@@ -55,6 +55,15 @@ def device_datelist_bitmap(spark: SparkSession, data_dir: str, as_of: date = LAS
     return warehouse.read(DEVICE_BITMAPS, [as_of]).drop("snapshot_date")
 
 
+def device_bitmap_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+    """One daily load of the device bitmaps, by shifting the stored ones of the day before."""
+    inputs, warehouse = _log_and_devices(spark, data_dir), Warehouse.scratch(spark)
+    devices.backfill_datelists(warehouse, *inputs, day - ONE_DAY, day - ONE_DAY)
+    devices.load_bitmaps(warehouse, day - ONE_DAY)
+    devices.load_bitmaps_day(warehouse, *inputs, day)
+    return warehouse.read(DEVICE_BITMAPS, [day]).drop("snapshot_date")
+
+
 def browser_engagement_from_bitmaps(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """Daily, weekly and 32-day active devices per browser, from the stored bitmaps."""
     bitmaps = device_datelist_bitmap(spark, data_dir, as_of)

@@ -50,6 +50,8 @@ SELECT device_id, list_sum([if(n IN ages, 2147483648 >> n, 0) FOR n IN range(32)
        array_to_string([if(n IN ages, '1', '0') FOR n IN range(32)], '') AS datelist_bits
 FROM device_ages"""
 
+DEVICE_BITMAP_STEP = DEVICE_DATELIST_BITMAP
+
 BROWSER_ENGAGEMENT_FROM_BITMAPS = f"""
 WITH {LOG}, {DEVICE_AGES}
 SELECT coalesce(browser_type, '(unknown)') AS browser_type, count(*) AS device_count,

@@ -16,7 +16,8 @@ from rollforward.sources.tables import KeyedStore, Table, bucket_of
 
 LAST_BATCH = "last_batch"
 
-# Tables without a date to be partitioned by are split by a hash of their key.
+# A file table can be rewritten from itself only partition by partition, so one without a date is split by a hash
+# of its key. A few shards do: any real batch touches them all, and many tasks write to each.
 SHARDS = 4
 
 

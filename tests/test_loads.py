@@ -83,7 +83,9 @@ def test_history_is_rebuilt_from_the_cumulative_table(warehouse, read, odd_dir):
 def test_a_restated_history_equals_a_rebuild(warehouse, read, odd_dir):
     films = read(raw.ACTOR_FILMS)
     actors.seed_history(warehouse, films.withColumn("rating", F.col("rating") - 0.4), 2021)
-    changes = actors.restate_history(warehouse, films, 2021)
+    named = actors.restate_history(warehouse, films, 2021, corrections=films.where("actorid LIKE 'ac%'"))
+    assert {row.actorid[:2] for row in named.collect()} == {"ac"}
+    changes = named.union(actors.restate_history(warehouse, films, 2021))
     assert {row.operation for row in changes.collect()} == {"insert", "update", "delete"}
     assert_matches_sql(warehouse.read(ACTORS_HISTORY).drop("outcome"), odd_dir, ACTORS_SCD2_BACKFILL)
     assert actors.restate_history(warehouse, films, 2021).isEmpty()
