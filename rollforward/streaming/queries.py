@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollforward.functions.times import utc_date
@@ -14,14 +14,13 @@ from rollforward.sources import raw
 from rollforward.sources.database import Database
 from rollforward.sources.raw import read_raw
 from rollforward.sources.scratch import materialize, scratch_path
+from rollforward.sources.tables import Table
 from rollforward.sources.topics import FolderTopic
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming import activity, enrichment, leaderboards, sessions
-from rollforward.streaming.backlog import Backlog
+from rollforward.streaming.backlog import Backlog, by_hash, by_time
 from rollforward.streaming.totals import LAST_BATCH
 
-DELIVERIES = 3
-
 
 def stream_enrich_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``processed_events`` table: every JSON hit with its event time and location."""
@@ -55,8 +54,10 @@ def stream_host_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the hits that the session stream keeps and drops when it gets one arrival date per batch."""
-    written = _replay_sessions(spark, _in_arrival_order(spark, data_dir), metrics=False).read(SESSION_EVENTS)
-    received = hits(read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)).select("host", F.lit(1).alias("received"))
+    messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
+    daily = Backlog(messages, F.unix_date(utc_date(F.col("arrived_at"))))
+    written = _replay_sessions(spark, daily, metrics=False).read(SESSION_EVENTS)
+    received = hits(messages).select("host", F.lit(1).alias("received"))
     return (
         received.unionByName(written, allowMissingColumns=True)
         .groupBy("host")
@@ -73,48 +74,45 @@ def stream_country_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(activity.COUNTRY_HOURS).drop(LAST_BATCH)
 
 
-def stream_host_daily_activity(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_host_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated daily hits and visitors per host, kept current from the request log."""
     warehouse = Warehouse.scratch(spark)
-    backlog = Backlog.shuffled(read_raw(spark, data_dir, raw.WEB_EVENTS), deliveries)
+    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS)
     backlog.replay(partial(activity.start_host_activity, store=warehouse))
     return warehouse.read(activity.HOST_DAYS).drop(LAST_BATCH)
 
 
-def stream_device_datelists(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_device_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user and device's date list and activity bitmap, kept current from the request log."""
     warehouse, devices = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.DEVICES)
-    backlog = Backlog.shuffled(read_raw(spark, data_dir, raw.WEB_EVENTS), deliveries)
+    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS)
     backlog.replay(partial(activity.start_device_datelists, devices=devices, warehouse=warehouse))
     return warehouse.read(activity.CURRENT_DATELISTS)
 
 
-def stream_playlist_leaderboard(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_playlist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's top ten gamers by kills, kept current from match results."""
     warehouse, matches = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.ARENA_MATCHES)
-    backlog = Backlog.shuffled(read_raw(spark, data_dir, raw.MATCH_DETAILS), deliveries)
+    backlog = _in_any_order(spark, data_dir, raw.MATCH_DETAILS)
     backlog.replay(partial(leaderboards.start_playlist_leaders, arena_matches=matches, warehouse=warehouse))
     return warehouse.read(leaderboards.PLAYLIST_LEADERS)
 
 
-def _day_number(instant: str) -> Column:
-    return F.unix_date(utc_date(F.col(instant)))
+def _in_any_order(spark: SparkSession, data_dir: str, table: Table) -> Backlog:
+    rows = read_raw(spark, data_dir, table)
+    return Backlog(rows, by_hash(rows))
 
 
 def _in_arrival_order(spark: SparkSession, data_dir: str) -> Backlog:
-    """The topic as one delivery per arrival date."""
-    return Backlog(read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES), _day_number("arrived_at"))
+    messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
+    return Backlog(messages, by_time(messages, "arrived_at", F.col("arrived_at")))
 
 
 def _in_event_order(spark: SparkSession, data_dir: str) -> Backlog:
-    """The topic as one delivery per event date, so that no hit is late.
-
-    Dates outside the span of arrivals join the first or last delivery; wrong clocks can't add deliveries.
-    """
-    messages, arrival = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES), _day_number("arrived_at")
-    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
-    day = F.coalesce(_day_number("event_timestamp"), arrival)
-    return Backlog(decode(messages), F.least(F.greatest(day, F.lit(first)), F.lit(last)), messages.columns)
+    """The topic fed so that no hit is late."""
+    messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
+    delivery = by_time(messages, "arrived_at", F.coalesce("event_timestamp", "arrived_at"))
+    return Backlog(decode(messages), delivery, messages.columns)
 
 
 def _replay_enrichment(spark: SparkSession, data_dir: str, store: Warehouse | Database) -> DataFrame:
