@@ -7,10 +7,12 @@ pass is written to the shared folder, which keeps plans short and survives the l
 from __future__ import annotations
 
 import sys
-from itertools import count
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TASK_EDGES = 100_000
 
+# Social graphs are nearly all reached by this distance. Each further step costs a job and finds few members.
+_TAIL_DISTANCE = 8
+_HOPS = ["member", "distance", "via"]
+
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The ``component`` of each ``node`` linked to another by ``edges``, a table of two bigint columns.
@@ -49,23 +55,28 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return components
 
 
-def hops_from(memberships: DataFrame, member: str, group: str, origins: DataFrame) -> DataFrame:
-    """Each member's ``distance`` from the nearest of ``origins``, counted in shared groups; null if unreachable.
+def hops_from(memberships: DataFrame, origins: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each ``member``'s ``distance`` from the nearest of ``origins``, counted in shared groups; null if unreachable.
 
-    ``via`` is the smallest member one step nearer that it shares a group with. The search goes breadth first,
-    and each step drops the memberships that it has reached.
+    ``memberships`` has two columns, a member and a group, and ``origins`` one. ``via`` is the smallest member one
+    step nearer that it shares a group with. The search goes breadth first, and each step drops the memberships
+    that it has reached. A long thin tail is finished in one task, once at most ``task_edges`` of them are left.
     """
-    reached = origins.select(member, F.lit(None).cast(memberships.schema[member].dataType).alias("via"))
-    remaining, levels = memberships, []
+    remaining, levels = memberships.toDF("member", "group"), []
+    reached = origins.toDF("member").withColumn("via", F.lit(None).cast(remaining.schema["member"].dataType))
     for distance in count():
-        marked = materialize(skew_join(remaining, reached.withColumn("distance", F.lit(distance)), [member], "left"))
-        frontier = marked.where(F.col("distance").isNotNull())
+        marked = materialize(skew_join(remaining, reached.withColumn("distance", F.lit(distance)), ["member"], "left"))
+        frontier, rest = marked.where(F.col("distance").isNotNull()), marked.select(*_HOPS)
         if frontier.isEmpty():
-            return union_all([*levels, marked]).select(member, "distance", "via").distinct()
-        levels.append(frontier)
-        remaining = marked.where(F.col("distance").isNull()).select(member, group)
-        entered = frontier.groupBy(group).agg(F.min(member).alias("via"))
-        reached = skew_join(remaining, entered, [group]).groupBy(member).agg(F.min("via").alias("via"))
+            break
+        if distance >= _TAIL_DISTANCE and marked.count() <= task_edges:
+            rest = marked.groupBy().applyInArrow(_search_on, rest.schema)
+            break
+        levels.append(frontier.select(*_HOPS))
+        remaining = marked.where(F.col("distance").isNull()).select("member", "group")
+        entered = frontier.groupBy("group").agg(F.min("member").alias("via"))
+        reached = skew_join(remaining, entered, ["group"]).groupBy("member").agg(F.min("via").alias("via"))
+    return union_all([*levels, rest]).distinct()
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -94,3 +105,21 @@ def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
         while (root != root[root]).any():
             root = root[root]
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _search_on(marked: pa.Table) -> pa.Table:
+    """Carry a breadth-first search on from the members that have a distance, visiting each group once."""
+    groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
+    for row in marked.to_pylist():
+        groups_of[row["member"]].append(row["group"])
+        members_of[row["group"]].append(row["member"])
+        hops[row["member"]] = row
+    reached = [member for member, row in hops.items() if row["distance"] is not None]
+    while reached:
+        frontier, reached = sorted(reached), []
+        for via in frontier:
+            for member in chain.from_iterable(members_of.pop(group, ()) for group in groups_of[via]):
+                if hops[member]["distance"] is None:
+                    hops[member].update(distance=hops[via]["distance"] + 1, via=via)
+                    reached.append(member)
+    return pa.Table.from_pylist(list(hops.values()), marked.schema).select(_HOPS)

@@ -22,7 +22,7 @@ from rollforward.sources.scratch import materialize
 # Tasks receive this module's functions whole, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_PAIRINGS = 200_000
+TASK_PAIRINGS = 1_000_000
 
 # No rating is further from the solution than the largest residual, so this bounds the error.
 TOLERANCE = 1e-10
@@ -42,7 +42,8 @@ def adjusted_ratings(results: DataFrame, task_pairings: int = TASK_PAIRINGS) ->
     )
     largest, total = pairings.groupBy("system").count().agg(F.max("count"), F.sum("count")).first()
     if (largest or 0) <= task_pairings:
-        return pairings.groupBy("system").applyInPandas(_solve_in_task, _RATED)
+        cores = results.sparkSession.sparkContext.defaultParallelism
+        return pairings.repartition(cores, "system").groupBy("system").applyInPandas(_solve_in_task, _RATED)
 
     # Nodes that are not connected don't affect each other, so whole components can be dealt out to tasks.
     components = connected_components(pairings.select("node", "opponent"))

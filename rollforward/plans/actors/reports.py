@@ -61,4 +61,4 @@ def costar_distances(actor_films: DataFrame) -> DataFrame:
         actor_films.where("actorid IS NOT NULL AND filmid IS NOT NULL").select("actorid", "filmid").distinct()
     )
     centre = top_k(roles.groupBy("actorid").count(), [F.desc("count"), "actorid"], 1)
-    return hops_from(roles, "actorid", "filmid", centre).withColumnRenamed("via", "via_actorid")
+    return hops_from(roles, centre.select("actorid")).toDF("actorid", "distance", "via_actorid")

@@ -56,14 +56,21 @@ def test_households(spark, odd_dir):
     assert_same_rows(user_identity_groups(spark, odd_dir), expected)
 
 
-def test_hops_take_the_smallest_of_the_nearest_members(spark):
-    groups = {1: "obc", 2: "cd", 3: "bd", 4: "da", 5: "xy"}
-    rows = spark.createDataFrame([(m, g) for g, members in groups.items() for m in members], "name string, film int")
-    assert_same_rows(
-        hops_from(rows, "name", "film", spark.createDataFrame([("o",)], "name string")),
-        [("o", 0, None), ("b", 1, "o"), ("c", 1, "o"), ("d", 2, "b"), ("a", 3, "d")]
-        + [("x", None, None), ("y", None, None)],
-    )
+@pytest.mark.parametrize(("task_edges", "rungs"), [(0, 9), (10_000, 400)])
+def test_hops_along_a_ladder_take_the_smallest_of_the_nearest_members(spark, task_edges, rungs):
+    def name(rung, side):
+        return f"{side}{999 - rung}"
+
+    groups = [["origin", name(1, "b"), name(1, "a")], ["apart", "aside"]]
+    groups += [[name(n, side), name(n + 1, "a"), name(n + 1, "b")] for n in range(1, rungs) for side in "ba"]
+    memberships = [(member, number) for number, members in enumerate(groups) for member in members]
+    found = hops_from(spark.createDataFrame(memberships), spark.createDataFrame([("origin",)]), task_edges)
+    ladder = [
+        (name(rung, side), rung, name(rung - 1, "a") if rung > 1 else "origin")
+        for rung in range(1, rungs + 1)
+        for side in "ab"
+    ]
+    assert_same_rows(found, [("origin", 0, None), ("apart", None, None), ("aside", None, None), *ladder])
 
 
 @pytest.mark.parametrize("task_pairings", [10, 10_000])
