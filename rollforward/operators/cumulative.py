@@ -1,7 +1,7 @@
 """Cumulative tables: each period's snapshot holds every key's whole history so far.
 
 A step joins the previous snapshot to one period's rows. A backfill gathers each key's history once and cuts
-all snapshots from it after the last shuffle, so the repeated history is written but never shuffled.
+all snapshots from it after the last shuffle, so the repeated history is written without being shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 Merge = Callable[[Column, Column], Column]
 
+# A history with more items than this is worth copying to one task per period.
 LONG_HISTORY = 1000
 
 

@@ -42,7 +42,7 @@ ACTOR_STANDINGS = Table(
     domains=CLASS_DOMAIN,
 )
 
-# One partition per as-of year. The outcome says what a yearly step did to a version; a rebuild leaves it null.
+# One partition per as-of year. The outcome says what the last load did to a version; a rebuild leaves it null.
 ACTORS_HISTORY = Table(
     "actors_history_scd",
     """actorid string, quality_class string, is_active boolean, start_year int, end_year int, current_year int,

@@ -1,4 +1,4 @@
-"""What counts as a day, a hit and a visit in the raw request log."""
+"""What counts as a day and a hit in the raw request log."""
 
 from __future__ import annotations
 

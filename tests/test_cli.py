@@ -54,6 +54,7 @@ def test_a_new_process_closes_the_sessions_that_a_stream_left_open(spark, wareho
     cli.main(["stream", "sessions", "--source", f"{tmp_path}/topic", "--once", *places])
     environment = {**os.environ, "PYTHONPATH": str(Path(cli.__file__).parents[1])}
     command = [sys.executable, "-m", "rollforward", "load", "close_open_sessions", *places]
+    command += ["--conf", "spark.sql.shuffle.partitions=2"]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
     assert_matches_sql(warehouse.read(SESSION_EVENTS), sample_dir, STREAM_SESSIONS_UPSERT)
 

@@ -159,6 +159,12 @@ def test_database_upsert_matches_text_exactly(spark):
         assert_same_rows(database.read(log), [("x",), (None,)] * 2)
 
 
+def test_an_embedded_database_is_refused_on_a_cluster():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="embedded database"), Database.embedded(cluster):
+        pass
+
+
 @pytest.mark.usefixtures("spark")
 def test_postgresql_statements_absorb_rows_that_were_staged_twice():
     """DuckDB speaks enough of the same dialect to run them."""

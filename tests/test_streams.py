@@ -80,6 +80,8 @@ def test_a_live_stream_writes_sessions_as_they_close_and_drops_late_hits(spark,
     def send(*payloads):
         messages = spark.createDataFrame([(0, None, text) for text in payloads], raw.TRAFFIC_MESSAGES.columns)
         messages.coalesce(1).write.mode("append").parquet(topic.path)
+        # The first call may be answered by a poll that began before the file was there.
+        query.processAllAvailable()
         query.processAllAvailable()
 
     try:
