@@ -6,47 +6,33 @@ pass is written to the shared folder, which keeps plans short and survives the l
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
-from itertools import chain, count
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.operators.joins import skew_join, union_all
 from rollforward.sources.scratch import materialize
 
-# Tasks receive this module's functions whole, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TASK_EDGES = 100_000
-
-# Social graphs are nearly all reached by this distance. Each further step costs a job and finds few members.
-_TAIL_DISTANCE = 8
-_HOPS = ["member", "distance", "via"]
 
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` linked to another by ``edges``, a table of two bigint columns.
 
-    A component is named after one of its nodes. Each pass merges every node into a pseudo-random neighbour,
-    which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). What is left at ``task_edges`` edges is finished in one task.
+    A component is named after one of its nodes. The first pass merges every node into its smallest neighbour,
+    which finishes the stars that most graphs of records consist of. Each later pass merges it into a pseudo-random
+    one, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020), until no edge is left.
     """
     edges = _undirected(edges.toDF("node", "neighbour"))
     merges = []
-    while edges.count() > task_edges:
-        leaders = materialize(_random_leaders(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for _ in range(2):
             edges = skew_join(edges, leaders, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
         edges = _undirected(edges)
 
-    components = edges.groupBy().applyInPandas(_label_components, "node bigint, component bigint")
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
         later = components.selectExpr("node AS component", "component AS merged_into")
         components = skew_join(leaders, later, ["component"], "left").select(
@@ -55,28 +41,24 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return components
 
 
-def hops_from(memberships: DataFrame, origins: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``member``'s ``distance`` from the nearest of ``origins``, counted in shared groups; null if unreachable.
 
     ``memberships`` has two columns, a member and a group, and ``origins`` one. ``via`` is the smallest member one
-    step nearer that it shares a group with. The search goes breadth first, and each step drops the memberships
-    that it has reached. A long thin tail is finished in one task, once at most ``task_edges`` of them are left.
+    step nearer that it shares a group with. The search goes breadth first, one job per distance, and each step
+    drops the memberships that it has reached.
     """
     remaining, levels = memberships.toDF("member", "group"), []
     reached = origins.toDF("member").withColumn("via", F.lit(None).cast(remaining.schema["member"].dataType))
     for distance in count():
         marked = materialize(skew_join(remaining, reached.withColumn("distance", F.lit(distance)), ["member"], "left"))
-        frontier, rest = marked.where(F.col("distance").isNotNull()), marked.select(*_HOPS)
+        frontier = marked.where(F.col("distance").isNotNull())
         if frontier.isEmpty():
-            break
-        if distance >= _TAIL_DISTANCE and marked.count() <= task_edges:
-            rest = marked.groupBy().applyInArrow(_search_on, rest.schema)
-            break
-        levels.append(frontier.select(*_HOPS))
+            return union_all([*levels, marked]).select("member", "distance", "via").distinct()
+        levels.append(frontier)
         remaining = marked.where(F.col("distance").isNull()).select("member", "group")
         entered = frontier.groupBy("group").agg(F.min("member").alias("via"))
         reached = skew_join(remaining, entered, ["group"]).groupBy("member").agg(F.min("via").alias("via"))
-    return union_all([*levels, rest]).distinct()
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -84,42 +66,12 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
 
 
-def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the smallest hash, or with seed 0 is smallest."""
 
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(seed), name) if seed else F.col(name)
 
     winner = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
     offers = edges.select(winner.alias("offer"), F.explode(F.array("node", "neighbour")).alias("end"))
     return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("offer", rank("offer")).alias("component"))
-
-
-def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each edge's larger root under its smaller one and flatten the trees, until no edge joins two trees."""
-    nodes, ends = np.unique(edges[["node", "neighbour"]].to_numpy().ravel(), return_inverse=True)
-    left, right = ends[0::2], ends[1::2]
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
-def _search_on(marked: pa.Table) -> pa.Table:
-    """Carry a breadth-first search on from the members that have a distance, visiting each group once."""
-    groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
-    for row in marked.to_pylist():
-        groups_of[row["member"]].append(row["group"])
-        members_of[row["group"]].append(row["member"])
-        hops[row["member"]] = row
-    reached = [member for member, row in hops.items() if row["distance"] is not None]
-    while reached:
-        frontier, reached = sorted(reached), []
-        for via in frontier:
-            for member in chain.from_iterable(members_of.pop(group, ()) for group in groups_of[via]):
-                if hops[member]["distance"] is None:
-                    hops[member].update(distance=hops[via]["distance"] + 1, via=via)
-                    reached.append(member)
-    return pa.Table.from_pylist(list(hops.values()), marked.schema).select(_HOPS)

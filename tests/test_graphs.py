@@ -1,4 +1,4 @@
-"""Components, distances and ratings against brute force, on the paths for small and for large inputs."""
+"""Components, distances and ratings against brute force."""
 
 from __future__ import annotations
 
@@ -34,14 +34,13 @@ def ratings_by_elimination(games, average=0) -> list[tuple]:
     return [(*node, int(matrix[i, i]) - 1, int(margins[i]), float(ratings[i])) for i, node in enumerate(nodes)]
 
 
-@pytest.mark.parametrize("task_edges", [0, 60, 10_000])
-def test_components_of_a_chain_a_hub_and_scraps(spark, task_edges):
+def test_components_of_a_chain_a_hub_and_scraps(spark):
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(100)] + [(2**62, 1000 + n) for n in range(100)]
     edges += [tuple(rng.sample(range(-90, 0), 2)) for _ in range(40)] * 2
     found = defaultdict(list)
     rows = spark.createDataFrame([*edges, (500, 500), (501, None)], "a bigint, b bigint")
-    for node, component in connected_components(rows, task_edges).collect():
+    for node, component in connected_components(rows).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_loop(edges)))
     assert all(component in nodes for component, nodes in found.items())
@@ -56,15 +55,16 @@ def test_households(spark, odd_dir):
     assert_same_rows(user_identity_groups(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize(("task_edges", "rungs"), [(0, 9), (10_000, 400)])
-def test_hops_along_a_ladder_take_the_smallest_of_the_nearest_members(spark, task_edges, rungs):
+def test_hops_along_a_ladder_take_the_smallest_of_the_nearest_members(spark):
+    rungs = 12
+
     def name(rung, side):
         return f"{side}{999 - rung}"
 
     groups = [["origin", name(1, "b"), name(1, "a")], ["apart", "aside"]]
     groups += [[name(n, side), name(n + 1, "a"), name(n + 1, "b")] for n in range(1, rungs) for side in "ba"]
     memberships = [(member, number) for number, members in enumerate(groups) for member in members]
-    found = hops_from(spark.createDataFrame(memberships), spark.createDataFrame([("origin",)]), task_edges)
+    found = hops_from(spark.createDataFrame(memberships), spark.createDataFrame([("origin",)]))
     ladder = [
         (name(rung, side), rung, name(rung - 1, "a") if rung > 1 else "origin")
         for rung in range(1, rungs + 1)
