@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rollforward.sources.scratch import cached
 
+MAX_ITERATIONS = 100
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a logistic regression to a boolean ``label`` and return its probability as a column expression.
@@ -29,11 +32,18 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
         total, positives = weighted.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
         if not positives or positives == total:
             return F.lit(((positives or 0) + 1) / ((total or 0) + 2))
-        model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4, maxIter=30).fit(weighted)
+        model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4, maxIter=MAX_ITERATIONS).fit(weighted)
+    warn_if_cut_short("the logistic regression", model.summary.totalIterations)
     score = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-score))
 
 
+def warn_if_cut_short(fit: str, iterations: int) -> None:
+    """Say so if a fit was ended by ``MAX_ITERATIONS`` and not by converging."""
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"{fit} has not converged in {iterations} iterations", stacklevel=3)
+
+
 def area_under_roc(scored: DataFrame, score: Column, label: Column) -> float:
     """The chance that a row with a true ``label`` scores above one with a false label, ties counting half."""
     pairs = scored.groupBy(score.cast("double").alias("rawPrediction"), label.cast("double").alias("label")).count()
@@ -49,7 +59,9 @@ def cluster_points(points: DataFrame, point: str, k: int, seed: int = 0) -> Data
     vector = F.col(point)
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "mean": vector, "distance": F.lit(0.0)})
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points.select(array_to_vector(vector).alias("features")))
+    features = points.select(array_to_vector(vector).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(features)
+    warn_if_cut_short("k-means", model.summary.numIter)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned, clusters = _assign(points, vector, centres)
