@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.llm.rows import stored
-from rollforward.llm.words import Words, combine, find, owners, run_starts, runs, scramble, small_batches, windows
+from rollforward.llm.words import Words, combine, find, run_starts, runs, scramble, small_batches, text_slices, windows
 from rollforward.operators.joins import union_all
 
 ORDER = 2
@@ -36,7 +36,11 @@ _LISTED_SHARDS = 4096
 _SLICE_BYTES = 2 << 20
 # For counts of 1, 2 and more, where a corpus is too small or too odd for the estimate.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# Surprisals are added as integers, so that no sum depends on how the work was divided.
+_UNITS_PER_NAT = 1 << 16
 
+_SURPRISAL_SCHEMA = "key bigint, tokens bigint, in_context bigint, alone bigint"
+_TABLE_COLUMNS = ["shard", "kind", "keys", "values"]
 _CONTEXT_SUMS = ["total", "pruned", "n1", "n2", "n3"]
 _SHARD_SCHEMA = """shard bigint, tokens bigint, keys binary, values binary, spectra array<array<bigint>>,
     contexts array<struct<key: bigint, size: bigint, total: bigint, pruned: bigint, n1: bigint, n2: bigint,
@@ -113,8 +117,9 @@ def train_kneser_ney(
 def perplexities(texts: DataFrame, model: KneserNeyModel, lane_bytes: int = 2 * SHARD_TEXT_BYTES) -> DataFrame:
     """The ``perplexity`` per word, end mark included, of the ``text`` under each bigint ``key``.
 
-    Rows that share a key are scored as one. A shard that expects more than the n-grams of ``lane_bytes`` of text is
-    copied to as many tasks as it needs, so that a flood of one n-gram is split too.
+    ``word_perplexity`` is that under the model's lowest order alone, and rows that share a key are scored as one.
+    A shard that expects more than the n-grams of ``lane_bytes`` of text is copied to as many tasks as it needs, so
+    that a flood of one n-gram is split too.
     """
     grid, smoothing = model.grid, model.smoothing
     lanes = _lanes(model, _text_bytes(texts) / lane_bytes)
@@ -124,7 +129,7 @@ def perplexities(texts: DataFrame, model: KneserNeyModel, lane_bytes: int = 2 *
         "contexts": model.contexts.select("*", along).withColumn("shard", F.col("line") * grid.side + F.col("along")),
         "words": model.words.select("*", along).withColumn("shard", F.col("along") * grid.side + F.col("line")),
     }
-    tables = union_all(own.select("shard", F.lit(kind).alias("kind"), "keys", "values") for kind, own in by_kind.items())
+    tables = union_all(own.withColumn("kind", F.lit(kind))[_TABLE_COLUMNS] for kind, own in by_kind.items())
     tables = tables.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes.of(F.col("shard")) - 1)))
     pack_schema = "shard bigint, lane bigint, grams binary, keys binary, n binary"
 
@@ -132,13 +137,14 @@ def perplexities(texts: DataFrame, model: KneserNeyModel, lane_bytes: int = 2 *
         packs = texts.select("key", "text").mapInArrow(partial(_text_packs, grid, part, lanes), pack_schema)
         own = tables.where(F.expr(f"(shard DIV {grid.side} + shard % {grid.side}) % {grid.passes} = {part}"))
         both = packs.groupBy("shard", "lane").cogroup(own.groupBy("shard", "lane"))
-        sums = both.applyInArrow(
-            lambda left, right: _log_sums(left, right, smoothing), "key bigint, log_sum double, tokens bigint"
-        )
-        return stored(sums.groupBy("key").agg(F.sum("log_sum").alias("log_sum"), F.sum("tokens").alias("tokens")))
+        sums = both.applyInArrow(lambda left, right: _surprisals(left, right, smoothing), _SURPRISAL_SCHEMA)
+        return stored(sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:])))
 
-    parts = union_all(map(scored, range(grid.passes)))
-    return parts.groupBy("key").agg(F.exp(-F.sum("log_sum") / F.sum("tokens")).alias("perplexity"))
+    def perplexity(surprisal: str) -> Column:
+        return F.exp(F.sum(surprisal) / _UNITS_PER_NAT / F.sum("tokens"))
+
+    by_key = union_all(map(scored, range(grid.passes))).groupBy("key")
+    return by_key.agg(perplexity("in_context").alias("perplexity"), perplexity("alone").alias("word_perplexity"))
 
 
 @dataclass(frozen=True)
@@ -149,8 +155,8 @@ class _Lanes:
     usual: int
 
     def of(self, shard: Column) -> Column:
-        listed = F.map_from_arrays(*(F.lit([*side]).cast("array<bigint>") for side in (self.busiest, self.busiest.values())))
-        return F.coalesce(F.try_element_at(listed, shard), F.lit(self.usual))
+        shards, lanes = (F.lit([*side]).cast("array<bigint>") for side in (self.busiest, self.busiest.values()))
+        return F.coalesce(F.try_element_at(F.map_from_arrays(shards, lanes), shard), F.lit(self.usual))
 
 
 def _lanes(model: KneserNeyModel, all_lanes: float) -> _Lanes:
@@ -240,7 +246,8 @@ def _count_packs(batches: Iterable[pa.RecordBatch], grid: Grid, part: int) -> It
         packs = []
         for own in runs(shard):
             _, distinct, counts = _summed(grams[own], np.ones(own.stop - own.start, np.int32))
-            packs.append({"shard": int(shard[own.start]), "grams": distinct.tobytes(), "n": counts.astype("i4").tobytes()})
+            arrays = {"grams": distinct.tobytes(), "n": counts.astype(np.int32).tobytes()}
+            packs.append({"shard": int(shard[own.start]), **arrays})
         if packs:
             yield pa.RecordBatch.from_pylist(packs)
 
@@ -301,31 +308,34 @@ def _text_packs(grid: Grid, part: int, lanes: _Lanes, batches: Iterable[pa.Recor
             yield pa.RecordBatch.from_pylist(packs)
 
 
-def _log_sums(packs: pa.Table, tables: pa.Table, smoothing: Smoothing) -> pa.Table:
-    """For each text in the packs, the sum of the log probabilities of its n-grams in this shard."""
-    kinds = tables["kind"].to_pylist()
+def _surprisals(packs: pa.Table, tables: pa.Table, smoothing: Smoothing) -> pa.Table:
+    """For each text in the packs, minus the summed log probabilities of its words here, in context and alone."""
+    arrays = {table["kind"]: (table["keys"], table["values"]) for table in tables.to_pylist()}
 
     def looked_up(kind: str, wanted: np.ndarray, width: int = 1) -> np.ndarray:
-        own = tables.slice(kinds.index(kind), 1) if kind in kinds else tables.slice(0, 0)
-        found, places = find(_unpacked(own["keys"], np.int64), _keys(wanted))
+        keys, known = arrays.get(kind, (b"", b""))
+        found, places = find(np.frombuffer(keys, np.int64), _keys(wanted))
         values = np.zeros((len(wanted), width))
-        values[found] = _unpacked(own["values"], np.float32).reshape(-1, width)[places]
+        values[found] = np.frombuffer(known, np.float32).reshape(-1, width)[places]
         return values.T
 
     def discounted(kind: str, wanted: np.ndarray) -> np.ndarray:
         (counts,) = looked_up(kind, wanted)
         return counts - smoothing.discounts[wanted.shape[1] - 1, np.minimum(counts, 3).astype(np.int64)]
 
-    def log_probabilities(grams: np.ndarray) -> np.ndarray:
-        probability = discounted("words", grams[:, -1:]) / smoothing.word_total + smoothing.floor
+    def surprisals(grams: np.ndarray) -> np.ndarray:
+        alone = discounted("words", grams[:, -1:]) / smoothing.word_total + smoothing.floor
+        probability = alone.copy()
         for size in range(2, grams.shape[1] + 1):
             total, left_over = looked_up("contexts", grams[:, -size:-1], 2)
             mass = discounted("ngrams", grams[:, -size:]) + left_over * probability
             np.divide(mass, total, out=probability, where=total > 0)
-        return np.log(probability)
+        return np.rint(-_UNITS_PER_NAT * np.log([probability, alone])).astype(np.int32)
+
+    def summed(some: pa.Table) -> pa.Table:
+        grams = _unpacked(some["grams"], np.uint32).reshape(-1, len(smoothing.discounts))
+        counts = _unpacked(some["n"], np.int64)
+        sums = np.add.reduceat(surprisals(grams), np.cumsum(counts) - counts, axis=1, dtype=np.int64)
+        return pa.table([_unpacked(some["keys"], np.int64), counts, *sums], ["key", "tokens", "in_context", "alone"])
 
-    grams = _unpacked(packs["grams"], np.uint32).reshape(-1, len(smoothing.discounts))
-    logs = np.concatenate([log_probabilities(some) for some in np.array_split(grams, 1 + grams.nbytes // _SLICE_BYTES)])
-    counts = _unpacked(packs["n"], np.int64)
-    log_sums = np.bincount(owners(counts), logs).astype(np.float64)
-    return pa.table({"key": _unpacked(packs["keys"], np.int64), "log_sum": log_sums, "tokens": counts})
+    return pa.concat_tables(summed(packs[rows]) for rows in [slice(0, 0), *text_slices(packs["grams"])])

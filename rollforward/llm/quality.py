@@ -2,6 +2,9 @@
 
 Text that a model of the corpus finds far less predictable than is usual for its language is garbled. Text that it
 finds far more predictable is mechanical. The bands are not percentiles, so a corpus without junk loses nothing.
+
+The model also predicts good text well if the corpus has copies of it. Copies hardly change the model's lowest order,
+which counts in how many contexts a word occurs. So text is too predictable only if it is so under that order too.
 """
 
 from __future__ import annotations
@@ -26,18 +29,21 @@ SYMBOLS = b"#*$%&|<>"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# The model knows a text by heart if the context leaves less than this share of its words' surprisal.
+_BY_HEART = 0.6
+
 
 @dataclass(frozen=True)
 class Bands:
     """How far from its language's median perplexity a document may lie.
 
-    The band reaches down to the median divided by ``below`` and up to the median times ``above``. Where a language
-    varies more, it reaches ``fence`` times the distance between the quartiles, on the scale of logarithms.
+    For a very long text, the band reaches from the median divided by ``below`` to the median times ``above``. The
+    perplexity of ``n`` words is a noisier measure, so their band is wider by ``exp(noise / sqrt(n))`` on each side.
     """
 
-    below: float = 20.0
-    above: float = 8.0
-    fence: float = 4.0
+    below: float = 4.0
+    above: float = 3.0
+    noise: float = 15.0
 
 
 def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: Bands = Bands()) -> DataFrame:
@@ -48,9 +54,9 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: B
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in a run of eight that the text has more than once.
     - ``base_failed``: under 20 words, or over 30% of them in such runs.
-    - ``perplexity`` under ``model``, which by default is counted from all of ``docs``.
-    - ``lower`` and ``upper``: the band, from all documents of the language that pass the base rules.
-    - ``kept``: passes the base rules and lies in the band, its ends included.
+    - ``perplexity`` and ``word_perplexity`` under ``model``, which by default is counted from all of ``docs``.
+    - ``lower``, ``upper`` and ``word_lower``: the bands, from the language's documents that pass the base rules.
+    - ``kept``: passes the base rules, is not above ``upper``, and is not below both lower bounds.
 
     A null text has no words and fails. Rows without a language form one of their own. Rows with a null or repeated
     id are counted and judged like any other.
@@ -58,13 +64,21 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: B
     texts = keyed(docs, F.struct("lang").alias("language")).withColumn("key", F.xxhash64(*ROW_KEY))
     schema = texts.drop("text").schema.toDDL() + "".join(f", {name} bigint" for name in COUNTS)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counted = texts.mapInArrow(_with_counts, schema).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
-    measured = stored(counted.join(stored(perplexities(texts, model or train_kneser_ney(docs))), "key"))
-
-    limits = broadcast_if_small(stored(_limits(measured.where(~F.col("base_failed")), bands)))
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
-    judged = measured.join(limits, "language", "left")
-    return judged.select(*ROW_KEY, *COUNTS, "base_failed", "perplexity", "lower", "upper", kept.alias("kept"))
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    scores = stored(perplexities(texts, model or train_kneser_ney(docs)))
+    measured = stored(texts.mapInArrow(_with_counts, schema).withColumn("base_failed", failed).join(scores, "key"))
+
+    medians = broadcast_if_small(stored(_medians(measured.where(~F.col("base_failed")))))
+    slack = F.exp(bands.noise / F.sqrt(F.col("n_words") + 1))
+    limits = {
+        "lower": F.col("median") / bands.below / slack,
+        "upper": F.col("median") * bands.above * slack,
+        "word_lower": F.col("word_median") / bands.below / slack,
+    }
+    mechanical = (F.col("perplexity") < F.col("lower")) & (F.col("word_perplexity") < F.col("word_lower"))
+    rejected = F.col("base_failed") | (F.col("perplexity") > F.col("upper")) | mechanical
+    judged = measured.join(medians, "language", "left").withColumns(limits).withColumn("kept", ~rejected)
+    return judged.select(*ROW_KEY, *COUNTS, "base_failed", "perplexity", "word_perplexity", *limits, "kept")
 
 
 def drop_low_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: Bands = Bands()) -> DataFrame:
@@ -73,21 +87,20 @@ def drop_low_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands
     return beside(docs, rejected).where(F.col("kept").isNull()).select("doc.*")
 
 
-def _limits(passing: DataFrame, bands: Bands) -> DataFrame:
-    """Each language's band. Quartiles come from a histogram with steps of 1%, so no language meets in one task."""
-    histogram = passing.groupBy("language", F.round(F.log("perplexity"), 2).alias("level")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    low, median, high = (F.min(F.when(F.col("share") >= part, F.col("level"))) for part in (0.25, 0.5, 0.75))
-    reach = F.exp(bands.fence * (high - low))
-    return (
-        histogram.withColumn("share", share)
-        .groupBy("language")
-        .agg(
-            (F.exp(median) / F.greatest(reach, F.lit(bands.below))).alias("lower"),
-            (F.exp(median) * F.greatest(reach, F.lit(bands.above))).alias("upper"),
-        )
-    )
+def _medians(passing: DataFrame) -> DataFrame:
+    """Each language's ``median`` and ``word_median``, from histograms with steps of 1%.
+
+    Texts that the model knows by heart don't count for the first, or a flood of copies would drag it down.
+    """
+    in_context, alone = F.log("perplexity"), F.log("word_perplexity")
+    measures = F.posexplode(F.array(F.when(in_context >= _BY_HEART * alone, in_context), alone))
+    levels = passing.select("language", measures.alias("measure", "level")).dropna(subset="level")
+    histogram = levels.groupBy("language", "measure", F.round("level", 2).alias("level")).count()
+    own = Window.partitionBy("language", "measure")
+    in_upper_half = 2 * F.sum("count").over(own.orderBy("level")) >= F.sum("count").over(own)
+    median, word_median = (F.exp(F.min(F.when(F.col("measure") == measure, F.col("level")))) for measure in (0, 1))
+    languages = histogram.withColumn("in_upper_half", in_upper_half).where("in_upper_half").groupBy("language")
+    return languages.agg(F.coalesce(median, word_median).alias("median"), word_median.alias("word_median"))
 
 
 def _with_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
