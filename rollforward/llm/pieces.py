@@ -153,6 +153,9 @@ class PieceCodec:
         controls = np.flatnonzero(self.is_control[flat])
         offsets = offsets - offsets[0]
         flat, offsets = np.delete(flat, controls), offsets - np.searchsorted(controls, offsets)
+        # A control id ends a run of bytes, so a byte after it can't continue a character.
+        after = np.setdiff1d(controls - np.arange(len(controls)), len(flat))
+        flat[after[np.isin(flat[after], self.byte_ids[0x80:0xC0])]] = self.byte_ids[0xFF]
         flat[offsets[:-1][np.diff(offsets) > 0]] += len(self.is_control)
         bounds, data = utf8_buffers(self.surfaces.take(flat))
         spelled = (own.tobytes() for own in np.split(data, bounds[offsets[1:]])[:-1])
