@@ -34,6 +34,7 @@ BLOCK_SHINGLES = 1 << 17
 # A set takes at least this much of a block, which bounds the number of sets in it.
 _LEAST_WEIGHT = 256
 _BLOCKS_PER_PARENT = 64
+_DESCRIPTION = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, needed bigint, prefix array<bigint>"
 _TILE = ["cell", "block", "probe_block"]
 
 
@@ -57,8 +58,8 @@ class JaccardJoin:
         levels = docs.sparkSession.sparkContext.broadcast(commonness(docs, shingle_words))
 
         describe = partial(_descriptions, shingle_words=shingle_words, levels=levels, percent=percent)
-        schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, needed bigint, prefix array<bigint>"
-        described = stored(keyed(docs).mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id()))
+        sets = keyed(docs).mapInArrow(describe, _DESCRIPTION)
+        described = stored(sets.withColumn("row", F.monotonically_increasing_id()))
         self._rows = stored(_in_classes(described.drop("needed", "prefix")))
         self._classes = self._rows.where("row = node").drop("row")
 

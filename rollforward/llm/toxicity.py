@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rollforward.llm.rows import MAX_LABELLED, label_sample, labelled_texts, stored
 from rollforward.llm.words import owners, run_starts, small_batches, surrounded, text_slices, utf8_buffers
+from rollforward.operators.models import MAX_ITERATIONS, warn_if_cut_short
 
 GRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 22
@@ -65,8 +66,9 @@ def train_toxicity(
     vectors = partial(_scaled_vectors, buckets=buckets, ratios=ratios, vector=to_arrow_type(VectorUDT()))
     features = stored(examples.mapInArrow(vectors, StructType().add("label", "integer").add("features", VectorUDT())))
     # Standardizing the features would undo their scaling.
-    regression = LogisticRegression(regParam=penalty / sum(sizes.values()), standardization=False, maxIter=50, tol=1e-4)
-    fitted = regression.fit(features)
+    regression = LogisticRegression(regParam=penalty / sum(sizes.values()), standardization=False, tol=1e-4)
+    fitted = regression.setMaxIter(MAX_ITERATIONS).fit(features)
+    warn_if_cut_short("the toxicity classifier", fitted.summary.totalIterations)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -90,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets, in order, whose log-count ratios lie the most standard errors from zero, and those ratios."""
-    partial_counts = examples.mapInArrow(_count_grams, "bucket int, clean bigint, toxic bigint")
+    partial_counts = examples.mapInArrow(_count_grams, "bucket int, clean int, toxic int")
     counts = stored(partial_counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
 
@@ -112,7 +114,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(counts, 2 * bucket + batch["label"].to_numpy()[text], np.int32(1))
     clean, toxic = counts[0::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic).astype(np.int32)
-    yield pa.record_batch({"bucket": seen, "clean": clean[seen].astype(np.int64), "toxic": toxic[seen].astype(np.int64)})
+    yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _scaled_vectors(
