@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import secrets
 import string
 from collections.abc import Sequence
 
@@ -11,6 +13,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No sender can know this, so no payload can imitate the end of the array that it is parsed in.
+_SEAL = secrets.token_hex(12)
+
 
 def parse_minutes(clock: Column) -> Column:
     """``M`` or ``M:SS`` as minutes to two places; null for any other text."""
@@ -43,9 +48,13 @@ def json_members(text: Column, members: Sequence[str]) -> Column:
     """A struct of the named members of a JSON object, as text; null unless all of ``text`` is one object.
 
     ``from_json`` stops at the first complete value and ignores what follows. Reading the text as the first
-    element of a two-element array makes it reject such trailing text too, still in a single parse.
+    element of an array that must end with a seal makes it reject such trailing text too, still in a single parse.
     """
     schema = ArrayType(StructType([StructField(member, StringType()) for member in members]))
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, _STANDARD_JSON)
+    sealed = F.concat(F.lit("["), text, F.lit(f",{json.dumps({members[0]: _SEAL})}]"))
+
+    def sole_object(elements: Column) -> Column:
+        return F.when(F.get(elements, 1)[members[0]] == _SEAL, F.get(elements, 0))
+
     # The lambda names the parsed value, so that using it twice doesn't parse it twice.
-    return F.transform(F.array(elements), lambda pair: F.when(F.array_size(pair) == 2, F.get(pair, 0)))[0]
+    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), sole_object)[0]

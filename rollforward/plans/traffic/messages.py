@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollforward.functions.evaluation import computed_once
 from rollforward.functions.text import json_members
-from rollforward.functions.times import parse_instant
+from rollforward.functions.times import parse_instant, utc_date
 from rollforward.operators.joins import skew_join
 from rollforward.sources.tables import Table
 
@@ -22,6 +22,9 @@ PROCESSED_EVENTS = Table(
     "processed_events",
     "message_id bigint, ip string, event_timestamp timestamp, referrer string, host string, url string, geodata string",
     key=["message_id"],
+    partition_by="event_day",
+    partition_value=lambda: utc_date(F.col("event_timestamp")),
+    in_batches=True,
 )
 
 
@@ -67,7 +70,9 @@ def geodata(ip_locations: DataFrame) -> DataFrame:
 
 def enrich(decoded: DataFrame, ip_locations: DataFrame) -> DataFrame:
     """The messages that are JSON objects, with their ``geodata``; an empty object if their place is unknown."""
-    return skew_join(decoded.where("is_object"), geodata(ip_locations), ["ip"], "left").fillna({"geodata": NO_PLACE})
+    located = skew_join(decoded.where("is_object"), places(ip_locations), ["ip"], "left")
+    place = F.when(F.col("country").isNotNull(), F.to_json(F.struct(*PLACE_FIELDS))).otherwise(NO_PLACE)
+    return located.withColumn("geodata", place).drop(*PLACE_FIELDS)
 
 
 def encode(enriched: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollforward.plans.traffic import loads, sessions
-from rollforward.plans.traffic.messages import PROCESSED_EVENTS, decode, enrich
+from rollforward.plans.traffic.messages import PROCESSED_EVENTS
+from rollforward.plans.views import run_sql
 from rollforward.sources.database import Database
 from rollforward.sources.raw import IP_LOCATIONS, TRAFFIC_MESSAGES, read_raw
 from rollforward.sources.scratch import materialize
@@ -17,6 +18,15 @@ from rollforward.sources.warehouse import Warehouse
 PLATFORM_HOSTS = "%brindlecast.example%"
 COMPARED_HOSTS = ("oriel.brindlecast.example", "orielvane.test", "pomo.brindlecast.example")
 
+# Counting per address first means one lookup for each, and no task that gets all of a crawler's messages.
+TRAFFIC_BY_PLACE = """
+WITH addresses AS (
+    SELECT host, ip, count(*) AS messages, max(event_timestamp) AS last_seen FROM decoded_messages GROUP BY host, ip
+)
+SELECT host, geodata, sum(messages) AS messages, count(ip) AS visitors, max(last_seen) AS last_seen
+FROM (SELECT *, get_location(ip) AS geodata FROM addresses)
+GROUP BY host, geodata"""
+
 
 def traffic_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded and validated, with the unusable ones set aside and the reason why."""
@@ -31,9 +41,15 @@ def traffic_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrichment stream's rows for the whole stored topic at once, with today's locations."""
-    decoded = decode(_messages(spark, data_dir), "referrer", "url")
-    return enrich(decoded, read_raw(spark, data_dir, IP_LOCATIONS)).select(*PROCESSED_EVENTS.names)
+    """``processed_events`` rebuilt from the whole stored topic at once, as after a refresh of the locations."""
+    warehouse = Warehouse.scratch(spark)
+    loads.rebuild_processed_events(warehouse, _messages(spark, data_dir), read_raw(spark, data_dir, IP_LOCATIONS))
+    return warehouse.read(PROCESSED_EVENTS)
+
+
+def sql_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each host's traffic comes from, asked in SQL over the named views and the location lookup."""
+    return run_sql(spark, data_dir, TRAFFIC_BY_PLACE)
 
 
 def sessions_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

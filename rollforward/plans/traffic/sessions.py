@@ -16,7 +16,7 @@ from rollforward.operators.rollups import multi_level_totals
 from rollforward.operators.sessions import label_sessions, merge_sessions, sessionize, sessionize_distinct
 from rollforward.plans.traffic.messages import PLACE_FIELDS, hits, places
 from rollforward.sources.scratch import materialize
-from rollforward.sources.tables import Table
+from rollforward.sources.tables import Table, latest_wins
 
 VISIT = ["ip", "host"]
 SESSION_COLUMNS = "session_start timestamp, session_end timestamp, ip string, host string, event_count bigint"
@@ -31,6 +31,9 @@ SESSION_EVENTS = Table(
     key=["session_start", *VISIT],
     partition_by="start_date",
     partition_value=lambda: utc_date(F.col("session_start")),
+    sort_by=["host"],
+    in_batches=True,
+    fold=latest_wins,
 )
 
 PLACE_LEVELS = {"country": ["country"], "state": ["country", "state"], "city": ["country", "state", "city"]}

@@ -148,3 +148,7 @@ WITH {SESSIONS}, moments AS (
 )
 SELECT host, max(open_sessions) AS peak_sessions, first(instant ORDER BY open_sessions DESC, instant) AS peak_at
 FROM moments GROUP BY host"""
+
+SQL_LOCATION_REPORT = f"""
+SELECT host, geodata, count(*) AS messages, count(DISTINCT ip) AS visitors, max(event_timestamp) AS last_seen
+FROM ({TRAFFIC_ENRICH_BACKFILL}) GROUP BY host, geodata"""

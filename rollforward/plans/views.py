@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollforward.plans.traffic.messages import NO_PLACE, geodata
-from rollforward.sources.raw import IP_LOCATIONS, RAW_TABLES, read_raw
+from rollforward.plans.traffic.messages import NO_PLACE, decode, geodata
+from rollforward.sources.files import Folder
+from rollforward.sources.raw import IP_LOCATIONS, RAW_TABLES, TRAFFIC_MESSAGES, read_raw
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Give the session a view of each raw table, and the function ``get_location(ip)``.
+    """Give the session a view of each raw table in the folder, and the function ``get_location(ip)``.
 
-    The function is defined in SQL, so Spark plans its calls as one join instead of a lookup per row.
+    The view ``decoded_messages`` has the members of each message that is a JSON object. The function is defined in
+    SQL, so Spark plans its calls as one join instead of a lookup per row.
     """
+    present = Folder(spark, data_dir).names()
     for table in RAW_TABLES:
-        read_raw(spark, data_dir, table).createOrReplaceTempView(table.name)
-    geodata(spark.table(IP_LOCATIONS.name)).createOrReplaceTempView("ip_geodata")
+        if f"{table.name}.parquet" in present:
+            read_raw(spark, data_dir, table).createOrReplaceTempView(table.name)
+    decoded = decode(read_raw(spark, data_dir, TRAFFIC_MESSAGES), "url", "referrer", "user_agent", "headers")
+    decoded.where("is_object").drop("is_object", "payload").createOrReplaceTempView("decoded_messages")
+    geodata(read_raw(spark, data_dir, IP_LOCATIONS)).createOrReplaceTempView("ip_geodata")
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION get_location(address STRING) RETURNS STRING
         RETURN coalesce((SELECT any_value(geodata) FROM ip_geodata WHERE ip = address), '{NO_PLACE}')"""

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from rollforward.operators.joins import union_all
 
 # RFC 4180 quoting, with edge spaces and microseconds kept.
 CSV_OPTIONS = {
@@ -14,6 +20,10 @@ CSV_OPTIONS = {
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+class MissingColumn(ValueError):
+    """A CSV file's header lacks a declared column."""
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers that ``read_csv`` reads back without loss."""
     rows.write.options(**CSV_OPTIONS, timestampFormat=CSV_TIMESTAMP_FORMAT).csv(path)
@@ -22,14 +32,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read CSV files with headers. Empty text becomes null.
 
-    With a ``schema``, a header or value that doesn't fit it fails the read. Without one, the types are
-    inferred at the cost of another pass. A file whose values may hold ``line_breaks`` can't be split between
-    tasks, so such a feed should come as many files.
+    With a ``schema``, each file's columns are taken by name, in whatever order it has them, and others are dropped.
+    A file that lacks a column is refused, and a value that doesn't fit its type fails the read. Without a schema the
+    types are inferred, and all files must have one layout. Either costs another pass. A file whose values may hold
+    ``line_breaks`` can't be split between tasks, so such a feed should come as many files.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, mode="FAILFAST")
+    options = {**CSV_OPTIONS, "multiLine": line_breaks, "mode": "FAILFAST"}
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.schema(schema).csv(path, enforceSchema=False)
+        return spark.read.options(**options).csv(path, inferSchema=True, enforceSchema=False)
+    declared = StructType.fromDDL(schema)
+    layouts = _files_by_header(spark, path)
+
+    def read_layout(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header]))
+        if missing := [name for name in declared.names if name not in names]:
+            raise MissingColumn(f"{min(files)} lacks the column {', '.join(missing)}")
+        fields = [StructField(f"_unused_{place}", StringType()) for place in range(len(names))]
+        for field in declared:
+            fields[names.index(field.name)] = field
+        rows = spark.read.options(**options).csv(path, StructType(fields))
+        # Spark applies this filter to the list of files, so each file is opened for one layout only.
+        own = rows.where(F.col("_metadata.file_path").isin(files)) if len(layouts) > 1 else rows
+        return own.select(*declared.names)
+
+    return union_all([read_layout(*layout) for layout in layouts] or [spark.read.csv(path, declared).limit(0)])
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Each distinct first line, with the files that have it. One line per file leaves the scan."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    return headers.groupBy("header").agg(F.collect_list("file_path")).collect()
 
 
 class Folder:
@@ -47,11 +81,19 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder is missing."""
-        if not self._files.exists(self._path):
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # One string crosses from the JVM, instead of several calls for each entry. It reads {path,path}.
+        java = self._spark._jvm.org.apache
+        listing = java.commons.lang3.ArrayUtils.toString(java.hadoop.fs.FileUtil.stat2Paths(entries))
+        parent = entries[0].getPath().toString().rpartition("/")[0]
+        names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: Folder) -> None:

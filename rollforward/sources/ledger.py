@@ -30,26 +30,21 @@ def days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def stored_snapshot(warehouse: Warehouse, table: Table, period: Period, column: str | None = None) -> DataFrame:
-    """One period of a cumulative table. It may be empty only if no earlier period holds history.
-
-    ``column`` holds the period, and defaults to the partition column.
-    """
-    rows, stored_period = warehouse.read(table), F.col(column or table.partition_by)
+def stored_snapshot(warehouse: Warehouse, table: Table, period: Period) -> DataFrame:
+    """One period of a cumulative table. It may be empty only if no earlier period holds history."""
+    rows, stored_period = warehouse.read(table), F.col(table.partition_by)
     snapshot = rows.where(stored_period == period)
     if snapshot.isEmpty() and not rows.where(stored_period < period).isEmpty():
         raise MissingSnapshot(f"{table.name} has earlier snapshots but none for {period}; load that one first")
     return snapshot
 
 
-def finished_periods(warehouse: Warehouse, job: str, periods: Sequence[Period]) -> set[Period]:
-    """Those of ``periods`` that the ledger records for ``job``."""
-    by_text = {str(period): period for period in periods}
-    entries = warehouse.read(LOAD_LEDGER).where((F.col("job") == job) & F.col("period").isin(list(by_text)))
-    return {by_text[entry.period] for entry in entries.collect()}
+def finished_names(warehouse: Warehouse, job: str) -> set[str]:
+    """The text of every period that the ledger records for ``job``."""
+    return {entry.period for entry in warehouse.read(LOAD_LEDGER).where(F.col("job") == job).collect()}
 
 
-def mark_finished(warehouse: Warehouse, job: str, period: Period) -> None:
+def mark_finished(warehouse: Warehouse, job: str, period: object) -> None:
     """Record that ``job`` has written everything for ``period``."""
     entry = {"job": F.lit(job), "period": F.lit(str(period)), "finished_at": F.current_timestamp()}
     warehouse.append(LOAD_LEDGER, warehouse.spark.range(1, numPartitions=1).withColumns(entry))
@@ -62,8 +57,8 @@ def catch_up(
 
     A period is recorded only after ``load`` returns, so a stop anywhere inside it repeats that period.
     """
-    finished = finished_periods(warehouse, job, periods)
-    pending = list(dropwhile(finished.__contains__, periods))
+    finished = finished_names(warehouse, job)
+    pending = list(dropwhile(lambda period: str(period) in finished, periods))
     for period in pending:
         load(period)
         mark_finished(warehouse, job, period)

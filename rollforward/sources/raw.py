@@ -1,4 +1,4 @@
-"""The twelve raw tables, with the keys and value lists they are meant to respect but often don't."""
+"""The thirteen raw tables, with the keys and value lists they are meant to respect but often don't."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from rollforward.sources.tables import Table
 WEB_EVENTS = Table(
     "web_events", "url string, referrer string, user_id bigint, device_id bigint, host string, event_time string"
 )
+WEB_EVENT_ARRIVALS = Table(
+    "web_event_arrivals", f"arrival_id bigint, arrived_at timestamp, {WEB_EVENTS.columns}", key=["arrival_id"]
+)
 DEVICES = Table("devices", "device_id bigint, browser_type string", key=["device_id"])
 TRAFFIC_MESSAGES = Table(
     "traffic_messages", "message_id bigint, arrived_at timestamp, payload string", key=["message_id"]
@@ -66,6 +69,7 @@ MAPS = Table("maps", "mapid string, map_name string, description string", key=["
 
 RAW_TABLES = (
     WEB_EVENTS,
+    WEB_EVENT_ARRIVALS,
     DEVICES,
     TRAFFIC_MESSAGES,
     IP_LOCATIONS,

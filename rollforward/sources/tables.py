@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Takes some stored rows and the incoming ones, and returns one row for each key of either.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+from rollforward.sources.scratch import cached
+
+# Orders the rows of one key while they are folded.
+BATCH_NUMBER = "_batch"
+# A table of totals has this column, by which a store that updates in place knows the rows that a batch has reached.
+LAST_BATCH = "last_batch"
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,8 +30,12 @@ class Table:
         partition_by: the partition column.
         partition_value: computes the partition column when it isn't one of ``columns``. For a table that is
             upserted it must depend on the key alone.
+        partition_follows_key: whether a key always lies in the same partition.
         bucket_by: the column that files are hash-bucketed on.
         sort_by: the order of rows within each file.
+        in_batches: whether the table is filled by ``add_batch``.
+        fold: gives the aggregates that make one row of a key's rows in several batches. Other columns come from
+            the latest batch. Without it, no two batches have the same key.
     """
 
     name: str
@@ -36,8 +44,11 @@ class Table:
     domains: Mapping[str, Sequence[object]] = field(default_factory=dict)
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
+    partition_follows_key: bool = True
     bucket_by: str | None = None
     sort_by: Sequence[str] = ()
+    in_batches: bool = False
+    fold: Callable[[], Mapping[str, Column]] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,6 +58,17 @@ class Table:
     def names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types."""
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """The table's rows, from those of several batches with their ``BATCH_NUMBER``."""
+        if self.fold is None:
+            return rows
+        values = {name: F.max_by(name, BATCH_NUMBER) for name in self.names if name not in self.key} | {**self.fold()}
+        return rows.groupBy(*self.key).agg(*[value.alias(name) for name, value in values.items()])
+
 
 class KeyedStore(Protocol):
     """What a job needs from the place that holds its keyed tables: a ``Warehouse`` or a ``Database``."""
@@ -57,7 +79,30 @@ class KeyedStore(Protocol):
 
     def upsert(self, table: Table, rows: DataFrame) -> None: ...
 
-    def merge(self, table: Table, rows: DataFrame, combine: Combine) -> None: ...
+    def add_batch(self, table: Table, rows: DataFrame, batch_name: str) -> None: ...
+
+
+def latest_wins() -> dict[str, Column]:
+    """The fold of an upsert."""
+    return {}
+
+
+def summed(*names: str) -> dict[str, Column]:
+    """The fold of totals, to which each batch brings increments."""
+    return {name: F.sum(name) for name in names}
+
+
+def upsert_batch(store: KeyedStore, table: Table, rows: DataFrame, batch_name: str) -> None:
+    """``add_batch`` for a store that updates rows in place and commits an upsert as a whole."""
+    rows = table.conformed(rows.withColumn(LAST_BATCH, F.lit(batch_name)))
+    if table.fold in (None, latest_wins):
+        store.upsert(table, rows)
+        return
+    with cached(rows):
+        stored = store.read(table).join(rows, list(table.key), "left_semi")
+        if LAST_BATCH not in table.names or not stored.agg(F.bool_or(F.col(LAST_BATCH) == batch_name)).first()[0]:
+            both = rows.withColumn(BATCH_NUMBER, F.lit(1)).unionByName(stored.withColumn(BATCH_NUMBER, F.lit(0)))
+            store.upsert(table, table.conformed(table.folded(both)))
 
 
 def bucket_of(buckets: int, *columns: str) -> Column:

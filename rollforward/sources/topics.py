@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rollforward.sources.files import Folder
 from rollforward.sources.raw import TRAFFIC_MESSAGES
@@ -18,7 +18,7 @@ _OFFSET_BITS = 48
 class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame: ...
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter: ...
+    def publish(self, messages: DataFrame, batch_name: str) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,9 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
         """A replayed batch is published again, so consumers should drop repeats of a record's key."""
-        records = to_kafka_records(messages)
-        return records.writeStream.format("kafka").options(**self.connection_options(), topic=self.name)
+        to_kafka_records(messages).write.format("kafka").options(**self.connection_options(), topic=self.name).save()
 
 
 @dataclass(frozen=True)
@@ -73,16 +72,21 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(TRAFFIC_MESSAGES.columns).parquet(self.path)
+        return spark.readStream.schema(TRAFFIC_MESSAGES.columns).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
         Folder(spark, self.path).create()
-        return spark.read.schema(TRAFFIC_MESSAGES.columns).parquet(self.path)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        stamped = messages.select("message_id", F.current_timestamp().alias("arrived_at"), "payload")
-        return stamped.writeStream.format("parquet").option("path", self.path)
+        return spark.read.schema(TRAFFIC_MESSAGES.columns).parquet(self.path, recursiveFileLookup=True)
+
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Write the batch under a hidden name and then reveal it, unless a batch of its name is there."""
+        topic = Folder(messages.sparkSession, self.path)
+        if not (topic / batch_name).exists():
+            hidden = topic / f"_{uuid.uuid4().hex}"
+            stamped = messages.select("message_id", F.current_timestamp().alias("arrived_at"), "payload")
+            stamped.write.parquet(hidden.path)
+            hidden.move_to(topic / batch_name)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Sequence
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rollforward.operators.changes import DELETE, OPERATION, apply_changes, upsert
 from rollforward.session import session_settings
+from rollforward.sources.batches import BatchLog
 from rollforward.sources.files import Folder
 from rollforward.sources.scratch import materialize, scratch_path
-from rollforward.sources.tables import Combine, Table, bucket_of
+from rollforward.sources.tables import LAST_BATCH, Table, bucket_of, upsert_batch
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -31,12 +31,14 @@ _SMALLEST_TASK = "256KB"
 class Warehouse:
     """A database of declared tables, created on first use.
 
+    With a file format, the tables that are filled in batches are kept by a ``BatchLog`` and not in the catalog.
+
     Attributes:
         location: the folder that holds one folder per table. A session whose catalog is in memory finds the
             tables there again.
         table_format: a file format, or a table format such as ``iceberg`` whose catalog the session has. With
             files, a write takes effect one partition at a time; a table format commits it as a whole.
-        buckets: the number of buckets of bucketed tables, and so the number of tasks that join them.
+        buckets: the number of buckets of bucketed tables.
     """
 
     spark: SparkSession
@@ -58,6 +60,11 @@ class Warehouse:
         folder = f"{self.location}/{table.name}"
         return f"{folder}/{self.buckets}-buckets" if table.bucket_by else folder
 
+    def batches(self, table: Table) -> BatchLog | None:
+        """The table's batches, if it is stored as such."""
+        is_logged = table.in_batches and self.table_format in FILE_FORMATS
+        return BatchLog(self.spark, self.path_of(table), table) if is_logged else None
+
     def definition(self, table: Table) -> str:
         """The statement that creates ``table`` if it is missing."""
         columns, partitions, layout = table.columns, [table.partition_by] if table.partition_by else [], []
@@ -75,7 +82,7 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Create the database and the table if they are missing."""
-        if self.spark.catalog.tableExists(self.name_of(table)):
+        if self.batches(table) or self.spark.catalog.tableExists(self.name_of(table)):
             return
         if table.bucket_by:
             layouts = Folder(self.spark, f"{self.location}/{table.name}").names()
@@ -90,6 +97,9 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Sequence[object] | None = None) -> DataFrame:
         """The table's rows, or those of the listed partitions."""
+        if batches := self.batches(table):
+            rows = batches.read()
+            return rows if partitions is None else rows.where(_one_of(_partition(table), partitions))
         self.create(table)
         self.spark.catalog.refreshTable(self.name_of(table))
         rows = self.spark.table(self.name_of(table))
@@ -97,6 +107,22 @@ class Warehouse:
             rows = rows.where(_one_of(F.col(table.partition_by), partitions))
         return rows.selectExpr(*table.names)
 
+    def partitions(self, table: Table, first: object = None, last: object = None) -> list:
+        """The partitions that hold rows, in no order; with bounds, those from ``first`` through ``last``."""
+        if self.table_format in FILE_FORMATS and not Folder(self.spark, self.path_of(table)).names():
+            return []
+        rows = self.read(table)
+        if first is not None:
+            rows = rows.where(_partition(table) >= first)
+        return list(_partitions_of(table, rows if last is None else rows.where(_partition(table) <= last)))
+
+    def add_batch(self, table: Table, rows: DataFrame, batch_name: str) -> None:
+        """Add a stream's batch, which holds each key once. Adding it again changes nothing."""
+        if batches := self.batches(table):
+            batches.add(rows.withColumn(LAST_BATCH, F.lit(batch_name)), batch_name)
+        else:
+            upsert_batch(self, table, rows, batch_name)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.create(table)
@@ -108,7 +134,10 @@ class Warehouse:
         ``cluster`` shuffles the rows into few, evenly sized files per partition and bucket. Turn it off when
         every task already has much to write to each partition.
         """
-        self._overwrite(table, rows, "static", cluster)
+        if batches := self.batches(table):
+            batches.replace(rows)
+        else:
+            self._overwrite(table, rows, "static", cluster)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and keep all others. ``rows`` may read the table.
@@ -120,33 +149,30 @@ class Warehouse:
         self._overwrite(table, rows, "dynamic")
         self._empty(table, emptied)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Combine) -> None:
-        """Store ``combine(stored rows, rows)`` for the keys of ``rows``, which are read twice.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert rows with a new key and replace those with a stored one. ``rows`` must hold each key once.
 
         With files, this rewrites the partitions that ``rows`` fall into and no others.
         """
-        # A stream's batches belong to a session of their own.
-        stored = partial(dataclasses.replace(self, spark=rows.sparkSession).read, table)
+        self.create(table)
         if self.table_format not in FILE_FORMATS:
-            self.upsert(table, combine(stored().join(rows, list(table.key), "left_semi"), rows))
-        elif not table.partition_by:
-            self.replace(table, materialize(combine(stored(), rows)))
+            self._merge_into(table, rows)
+        elif self.batches(table) or not table.partition_by:
+            self.replace(table, materialize(upsert(self.read(table), rows, table.key)))
         elif touched := list(_partitions_of(table, rows)):
-            self._overwrite(table, combine(stored(touched), rows), "dynamic")
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows with a new key and replace those with a stored one. ``rows`` must hold each key once."""
-        self.create(table)
-        if self.table_format in FILE_FORMATS:
-            self.merge(table, rows, partial(upsert, keys=table.key))
-            return
-        same_key = F.expr(" AND ".join(f"{table.name}.{name} = incoming.{name}" for name in table.key))
-        writer = self._stored_columns(table, rows).alias("incoming").mergeInto(self.name_of(table), same_key)
-        writer.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+            self._overwrite(table, upsert(self.read(table, touched), rows, table.key), "dynamic")
 
     def apply_changes(self, table: Table, changes: DataFrame) -> None:
-        """Apply a stored change set of inserts, updates and deletes to the partitions that it touches."""
-        touched = dict(changes.groupBy(_partition(table)).agg(F.bool_and(F.col(OPERATION) == DELETE)).collect())
+        """Apply a stored change set of inserts, updates and deletes to the partitions that it touches.
+
+        A row may move to another partition. Unless ``table.partition_follows_key``, the stored keys are scanned
+        to find the partitions that rows leave.
+        """
+        places = changes.select(_partition(table).alias("partition"), (F.col(OPERATION) == DELETE).alias("leaves"))
+        if not table.partition_follows_key:
+            replaced = self.read(table).join(changes, list(table.key), "left_semi")
+            places = places.union(replaced.select(_partition(table), F.lit(True)))
+        touched = dict(places.groupBy("partition").agg(F.bool_and("leaves")).collect())
         if not touched:
             return
         merged = apply_changes(self.read(table, list(touched)), changes, table.key)
@@ -155,6 +181,11 @@ class Warehouse:
         self._overwrite(table, merged, "dynamic")
         self._empty(table, emptied)
 
+    def _merge_into(self, table: Table, rows: DataFrame) -> None:
+        same_key = F.expr(" AND ".join(f"{table.name}.{name} = incoming.{name}" for name in table.key))
+        writer = self._stored_columns(table, rows).alias("incoming").mergeInto(self.name_of(table), same_key)
+        writer.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
     def _overwrite(self, table: Table, rows: DataFrame, mode: str, cluster: bool = False) -> None:
         self.create(table)
         writer = self._arranged(table, rows, cluster).write

@@ -9,114 +9,111 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollforward.functions.bitmaps import dates_to_bitmap
-from rollforward.functions.nested import union_sorted
 from rollforward.functions.times import floor_instant, utc_date
-from rollforward.operators.cumulative import cumulate_step
 from rollforward.operators.joins import skew_join
+from rollforward.plans.traffic.locations import current_locations
 from rollforward.plans.traffic.messages import hits, places
 from rollforward.plans.web.devices import DATELIST, USER_DEVICE, device_datelists
 from rollforward.plans.web.events import HIT_KEY, select_events, with_day
 from rollforward.sources.scratch import cached
-from rollforward.sources.tables import KeyedStore, Table
+from rollforward.sources.tables import LAST_BATCH, KeyedStore, Table, summed
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming.runtime import StreamOptions, start_batches
-from rollforward.streaming.totals import LAST_BATCH, add_to_totals, fingerprint, first_sightings, sharded
+from rollforward.streaming.totals import fingerprint, first_sightings, sightings_table
 
 HOST_DAYS = Table(
     "host_daily_activity",
     f"host string, activity_date date, hits bigint, unique_visitors bigint, {LAST_BATCH} string",
     key=["host", "activity_date"],
-    partition_by="week_start",
-    partition_value=lambda: F.trunc("activity_date", "week"),
+    sort_by=["activity_date", "host"],
+    in_batches=True,
+    fold=lambda: summed("hits", "unique_visitors"),
 )
 COUNTRY_HOURS = Table(
     "country_hourly_hits",
     f"hour_start timestamp, host string, country string, messages bigint, hits bigint, {LAST_BATCH} string",
     key=["hour_start", "host", "country"],
-    partition_by="hit_date",
-    partition_value=lambda: utc_date(F.col("hour_start")),
+    sort_by=["hour_start", "host"],
+    in_batches=True,
+    fold=lambda: summed("messages", "hits"),
 )
-CURRENT_DATELISTS = sharded(
+CURRENT_DATELISTS = Table(
     "user_devices_current",
     f"user_id bigint, device_id bigint, {DATELIST} array<date>, last_active date, datelist_int bigint",
     key=USER_DEVICE,
+    in_batches=True,
+    fold=lambda: _activity_on(F.sort_array(F.array_distinct(F.flatten(F.collect_set(DATELIST))))),
 )
 
+SEEN_BY_HOSTS = sightings_table("host_daily_activity_seen")
+SEEN_PAYLOADS = sightings_table("country_hourly_hits_seen")
 
-def start_host_activity(
-    web_events: DataFrame, options: StreamOptions, store: KeyedStore, forget_after: timedelta | None = None
-) -> StreamingQuery:
-    """Keep each host's de-duplicated hits and exact visitors per day in ``host_daily_activity``."""
 
-    def sighting(is_visitor: bool, identity: Column) -> Column:
-        return F.struct(F.lit(is_visitor).alias("is_visitor"), identity.alias("identity"))
-
-    visitor = F.col("user_id").cast("string").cast("binary")
-    both = F.array(sighting(False, fingerprint(*HIT_KEY)), sighting(True, visitor))
-    sightings = (
-        with_day(select_events(web_events, "host"))
-        .select("host", F.col("day").cast("timestamp").alias("day_start"), F.inline(both))
-        .where(F.col("identity").isNotNull())
-    )
+def start_host_activity(web_events: DataFrame, options: StreamOptions, store: KeyedStore) -> StreamingQuery:
+    """Keep each host's de-duplicated hits and exact visitors per day in ``host_daily_activity``."""
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        increments = batch.groupBy("host", F.to_date("day_start").alias("activity_date")).agg(
-            F.count_if(~F.col("is_visitor")).alias("hits"), F.count_if("is_visitor").alias("unique_visitors")
-        )
-        add_to_totals(store, HOST_DAYS, increments, batch_name)
+        def sighting(is_visitor: bool, identity: Column) -> Column:
+            return F.struct(F.lit(is_visitor).alias("is_visitor"), identity.alias("identity"))
+
+        visitor = F.when(F.col("user_id").isNotNull(), fingerprint("host", "user_id"))
+        both = F.inline(F.array(sighting(False, fingerprint(*HIT_KEY)), sighting(True, visitor)))
+        dated = with_day(select_events(batch, "host"))
+        sightings = dated.select("host", F.unix_date("day").alias("day"), both).dropna().distinct()
+        with cached(sightings), first_sightings(store, SEEN_BY_HOSTS, sightings, batch_name) as new:
+            increments = new.groupBy("host", F.date_from_unix_date("day").alias("activity_date")).agg(
+                F.count_if(~F.col("is_visitor")).alias("hits"), F.count_if("is_visitor").alias("unique_visitors")
+            )
+            store.add_batch(HOST_DAYS, increments, batch_name)
 
     store.create(HOST_DAYS)
-    return start_batches(first_sightings(sightings, "day_start", forget_after), write, options, "update")
+    return start_batches(web_events.select(*HIT_KEY), write, options)
 
 
 def start_country_hits(
-    messages: DataFrame,
-    options: StreamOptions,
-    ip_locations: DataFrame,
-    store: KeyedStore,
-    forget_after: timedelta | None = None,
+    messages: DataFrame, options: StreamOptions, ip_locations: DataFrame, store: KeyedStore
 ) -> StreamingQuery:
     """Keep the messages and distinct payloads per hour, host and country in ``country_hourly_hits``."""
-    origin = ["hour_start", "host", "ip"]
-    hourly = hits(messages).withColumn("hour_start", floor_instant(F.col("event_timestamp"), timedelta(hours=1)))
-    payloads = hourly.select(*origin, fingerprint("payload").alias("identity"))
-    new_payloads = first_sightings(payloads, "hour_start", forget_after).select(*origin, F.lit(True))
-    tallies = hourly.select(*origin, F.lit(False).alias("is_new_payload")).union(new_payloads)
+    origin, time = ["hour_start", "host", "ip"], F.col("event_timestamp")
+    payloads = hits(messages).select(
+        floor_instant(time, timedelta(hours=1)).alias("hour_start"),
+        "host",
+        "ip",
+        F.unix_date(utc_date(time)).alias("day"),
+        fingerprint("payload").alias("identity"),
+    )
+    sums = [F.sum(F.zeroifnull(name)).alias(name) for name in ("messages", "hits")]
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        by_address = batch.groupBy(*origin).agg(
-            F.count_if(~F.col("is_new_payload")).alias("messages"), F.count_if("is_new_payload").alias("hits")
-        )
-        increments = (
-            skew_join(by_address, places(ip_locations), ["ip"], "left")
-            .fillna({"country": ""})
-            .groupBy(*COUNTRY_HOURS.key)
-            .agg(F.sum("messages").alias("messages"), F.sum("hits").alias("hits"))
-        )
-        add_to_totals(store, COUNTRY_HOURS, increments, batch_name)
+        copies = batch.groupBy(*batch.columns).agg(F.count("*").alias("messages"))
+        with cached(copies), first_sightings(store, SEEN_PAYLOADS, copies, batch_name) as new:
+            tallies = copies.unionByName(new.select(*origin, F.lit(1).alias("hits")), allowMissingColumns=True)
+            by_address = tallies.groupBy(*origin).agg(*sums)
+            increments = (
+                skew_join(by_address, places(current_locations(store, ip_locations)), ["ip"], "left")
+                .fillna({"country": ""})
+                .groupBy(*COUNTRY_HOURS.key)
+                .agg(*sums)
+            )
+            store.add_batch(COUNTRY_HOURS, increments, batch_name)
 
     store.create(COUNTRY_HOURS)
-    return start_batches(tallies, write, options, "update")
+    return start_batches(payloads, write, options)
 
 
 def start_device_datelists(
     web_events: DataFrame, options: StreamOptions, devices: DataFrame, warehouse: Warehouse
 ) -> StreamingQuery:
-    """Keep each user and device's date list and bitmap in ``user_devices_current``.
+    """Keep each user and device's date list and bitmap in ``user_devices_current``."""
 
-    The table is the only state: adding a date to a set twice changes nothing, so replays need no guard.
-    """
+    def write(batch: DataFrame, batch_name: str) -> None:
+        arriving = device_datelists(batch, devices).withColumns(_activity_on(F.col(DATELIST)))
+        warehouse.add_batch(CURRENT_DATELISTS, arriving, batch_name)
 
-    def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return (
-            cumulate_step(stored, arriving, USER_DEVICE, {DATELIST: union_sorted})
-            .withColumn("last_active", F.element_at(DATELIST, -1))
-            .withColumn("datelist_int", dates_to_bitmap(F.col(DATELIST), F.col("last_active")))
-        )
+    return start_batches(web_events.select(*USER_DEVICE, "event_time"), write, options)
 
-    def write(batch: DataFrame, _: str) -> None:
-        with cached(device_datelists(batch, devices).drop("browser_type")) as arriving:
-            warehouse.merge(CURRENT_DATELISTS, arriving, combine)
 
-    warehouse.create(CURRENT_DATELISTS)
-    return start_batches(web_events, write, options)
+def _activity_on(dates: Column) -> dict[str, Column]:
+    # The lambda names the dates, since the bitmap's own lambda can't hold an aggregate.
+    bitmap = F.transform(F.array(dates), lambda own: dates_to_bitmap(own, F.element_at(own, -1)))[0]
+    return {DATELIST: dates, "last_active": F.element_at(dates, -1), "datelist_int": bitmap}

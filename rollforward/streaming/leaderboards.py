@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollforward.operators.joins import skew_join
 from rollforward.operators.ranking import top_k_per_group
+from rollforward.sources.scratch import cached
+from rollforward.sources.tables import LAST_BATCH, Table, latest_wins, summed
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming.runtime import StreamOptions, start_batches
-from rollforward.streaming.totals import LAST_BATCH, add_to_totals, sharded
 
-PLAYLIST_TOTALS = sharded(
+GAMER = ["playlist_id", "player_gamertag"]
+
+PLAYLIST_TOTALS = Table(
     "playlist_gamer_totals",
     f"playlist_id string, player_gamertag string, games_played bigint, total_kills bigint, {LAST_BATCH} string",
-    key=["playlist_id", "player_gamertag"],
+    key=GAMER,
+    in_batches=True,
+    fold=lambda: summed("games_played", "total_kills"),
 )
-PLAYLIST_LEADERS = sharded(
+PLAYLIST_LEADERS = Table(
     "playlist_leaders",
     "playlist_id string, place int, player_gamertag string, games_played bigint, total_kills bigint",
     key=["playlist_id", "place"],
+    in_batches=True,
+    fold=latest_wins,
 )
 
 
@@ -28,21 +36,22 @@ def start_playlist_leaders(
 ) -> StreamingQuery:
     """Keep each playlist's ``k`` gamers with most kills in ``playlist_leaders``.
 
-    Every gamer's totals are kept as well, since anyone may climb into the top later.
+    Every gamer's totals are kept as well. A batch ranks only its own gamers against the leaders, except in a playlist
+    where it takes kills away, since there anyone may move up. ``k`` must stay the same for one table.
     """
     playlists = arena_matches.where(F.col("playlist_id").isNotNull()).select("match_id", "playlist_id")
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        increments = (
-            batch.join(playlists, "match_id")
-            .groupBy(*PLAYLIST_TOTALS.key)
-            .agg(F.count("*").alias("games_played"), F.sum("player_total_kills").alias("total_kills"))
-        )
-        add_to_totals(warehouse, PLAYLIST_TOTALS, increments, batch_name)
-        order = [F.desc("total_kills"), "player_gamertag"]
-        leaders = top_k_per_group(warehouse.read(PLAYLIST_TOTALS), ["playlist_id"], order, k)
-        warehouse.replace_partitions(PLAYLIST_LEADERS, leaders)
-
-    warehouse.create(PLAYLIST_LEADERS)
+        sums = [F.count("*").alias("games_played"), F.sum("player_total_kills").alias("total_kills")]
+        with cached(batch.join(playlists, "match_id").groupBy(*GAMER).agg(*sums)) as increments:
+            warehouse.add_batch(PLAYLIST_TOTALS, increments, batch_name)
+            totals, lowered = warehouse.read(PLAYLIST_TOTALS), increments.where("total_kills < 0").select("playlist_id")
+            contenders = increments.select(*GAMER).union(warehouse.read(PLAYLIST_LEADERS).select(*GAMER))
+            if not lowered.isEmpty():
+                contenders = contenders.union(skew_join(totals.select(*GAMER), lowered.distinct(), ["playlist_id"]))
+            order = [F.desc("total_kills"), "player_gamertag"]
+            leaders = top_k_per_group(totals.join(contenders, GAMER, "left_semi"), ["playlist_id"], order, k)
+            warehouse.add_batch(PLAYLIST_LEADERS, leaders, batch_name)
+
     results = match_details.select("match_id", "player_gamertag", "player_total_kills").dropna()
     return start_batches(results, write, options)

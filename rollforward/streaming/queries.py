@@ -1,4 +1,7 @@
-"""Each stream job run over a replay of the stored raw table. They return what the job has written by the end."""
+"""Each stream job run over a replay of the stored raw table. They return what the job has written by the end.
+
+``deliveries`` is the number of batches that the table is cut into.
+"""
 
 from __future__ import annotations
 
@@ -14,48 +17,47 @@ from rollforward.sources import raw
 from rollforward.sources.database import Database
 from rollforward.sources.raw import read_raw
 from rollforward.sources.scratch import materialize, scratch_path
-from rollforward.sources.tables import Table
+from rollforward.sources.tables import LAST_BATCH, Table
 from rollforward.sources.topics import FolderTopic
 from rollforward.sources.warehouse import Warehouse
 from rollforward.streaming import activity, enrichment, leaderboards, sessions
-from rollforward.streaming.backlog import Backlog, by_hash, by_time
-from rollforward.streaming.totals import LAST_BATCH
+from rollforward.streaming.backlog import DELIVERIES, Backlog, by_hash, by_time
 
 
-def stream_enrich_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_traffic(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The ``processed_events`` table: every JSON hit with its event time and location."""
-    return _replay_enrichment(spark, data_dir, Warehouse.scratch(spark))
+    return _replay_enrichment(spark, data_dir, deliveries, Warehouse.scratch(spark))
 
 
-def stream_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_broker_to_database(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The deployed enrichment job's table, with the stored topic as the broker and an embedded database."""
     with Database.embedded(spark) as database:
-        return materialize(_replay_enrichment(spark, data_dir, database))
+        return materialize(_replay_enrichment(spark, data_dir, deliveries, database))
 
 
-def stream_publish_enriched_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_enriched_json(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The enriched hits as the JSON messages that downstream consumers receive, with a folder as the topic."""
     topic, locations = FolderTopic(scratch_path(spark, "topic")), read_raw(spark, data_dir, raw.IP_LOCATIONS)
-    backlog = _in_arrival_order(spark, data_dir)
+    backlog = _in_arrival_order(spark, data_dir, deliveries)
     backlog.replay(partial(enrichment.start_republishing, ip_locations=locations, topic=topic))
     return topic.read(spark).select("message_id", F.col("payload").alias("message"))
 
 
-def stream_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The session table after the session stream has worked through a backlog without losing a hit."""
-    return _replay_sessions(spark, _in_event_order(spark, data_dir), metrics=False).read(SESSION_EVENTS)
+    return _replay_sessions(spark, _in_event_order(spark, data_dir, deliveries), metrics=False).read(SESSION_EVENTS)
 
 
-def stream_host_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_host_session_metrics(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each host's mean events per session, as the session stream keeps it while sessions close."""
-    warehouse = _replay_sessions(spark, _in_event_order(spark, data_dir), metrics=True)
+    warehouse = _replay_sessions(spark, _in_event_order(spark, data_dir, deliveries), metrics=True)
     return warehouse.read(sessions.SESSION_METRICS).select("host", "avg_events_per_session")
 
 
 def stream_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the hits that the session stream keeps and drops when it gets one arrival date per batch."""
     messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
-    daily = Backlog(messages, F.unix_date(utc_date(F.col("arrived_at"))))
+    daily = Backlog.cut(messages, raw.TRAFFIC_MESSAGES, F.unix_date(utc_date(F.col("arrived_at"))))
     written = _replay_sessions(spark, daily, metrics=False).read(SESSION_EVENTS)
     received = hits(messages).select("host", F.lit(1).alias("received"))
     return (
@@ -66,58 +68,58 @@ def stream_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_country_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_hourly_hits(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Hourly traffic per host and country, with redelivered messages counted once."""
     warehouse, locations = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.IP_LOCATIONS)
-    backlog = _in_arrival_order(spark, data_dir)
+    backlog = _in_arrival_order(spark, data_dir, deliveries)
     backlog.replay(partial(activity.start_country_hits, ip_locations=locations, store=warehouse))
     return warehouse.read(activity.COUNTRY_HOURS).drop(LAST_BATCH)
 
 
-def stream_host_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_host_daily_activity(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """De-duplicated daily hits and visitors per host, kept current from the request log."""
     warehouse = Warehouse.scratch(spark)
-    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS)
+    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS, deliveries)
     backlog.replay(partial(activity.start_host_activity, store=warehouse))
     return warehouse.read(activity.HOST_DAYS).drop(LAST_BATCH)
 
 
-def stream_device_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_datelists(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each user and device's date list and activity bitmap, kept current from the request log."""
     warehouse, devices = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.DEVICES)
-    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS)
+    backlog = _in_any_order(spark, data_dir, raw.WEB_EVENTS, deliveries)
     backlog.replay(partial(activity.start_device_datelists, devices=devices, warehouse=warehouse))
     return warehouse.read(activity.CURRENT_DATELISTS)
 
 
-def stream_playlist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_playlist_leaderboard(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each playlist's top ten gamers by kills, kept current from match results."""
     warehouse, matches = Warehouse.scratch(spark), read_raw(spark, data_dir, raw.ARENA_MATCHES)
-    backlog = _in_any_order(spark, data_dir, raw.MATCH_DETAILS)
+    backlog = _in_any_order(spark, data_dir, raw.MATCH_DETAILS, deliveries)
     backlog.replay(partial(leaderboards.start_playlist_leaders, arena_matches=matches, warehouse=warehouse))
     return warehouse.read(leaderboards.PLAYLIST_LEADERS)
 
 
-def _in_any_order(spark: SparkSession, data_dir: str, table: Table) -> Backlog:
+def _in_any_order(spark: SparkSession, data_dir: str, table: Table, deliveries: int) -> Backlog:
     rows = read_raw(spark, data_dir, table)
-    return Backlog(rows, by_hash(rows))
+    return Backlog.cut(rows, table, by_hash(rows, deliveries))
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str) -> Backlog:
+def _in_arrival_order(spark: SparkSession, data_dir: str, deliveries: int) -> Backlog:
     messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
-    return Backlog(messages, by_time(messages, "arrived_at", F.col("arrived_at")))
+    return Backlog.cut(messages, raw.TRAFFIC_MESSAGES, by_time(messages, "arrived_at", F.col("arrived_at"), deliveries))
 
 
-def _in_event_order(spark: SparkSession, data_dir: str) -> Backlog:
+def _in_event_order(spark: SparkSession, data_dir: str, deliveries: int) -> Backlog:
     """The topic fed so that no hit is late."""
     messages = read_raw(spark, data_dir, raw.TRAFFIC_MESSAGES)
-    delivery = by_time(messages, "arrived_at", F.coalesce("event_timestamp", "arrived_at"))
-    return Backlog(decode(messages), delivery, messages.columns)
+    delivery = by_time(messages, "arrived_at", F.coalesce("event_timestamp", "arrived_at"), deliveries)
+    return Backlog.cut(decode(messages), raw.TRAFFIC_MESSAGES, delivery)
 
 
-def _replay_enrichment(spark: SparkSession, data_dir: str, store: Warehouse | Database) -> DataFrame:
-    locations = read_raw(spark, data_dir, raw.IP_LOCATIONS)
-    _in_arrival_order(spark, data_dir).replay(partial(enrichment.start_enrichment, ip_locations=locations, store=store))
+def _replay_enrichment(spark: SparkSession, data_dir: str, deliveries: int, store: Warehouse | Database) -> DataFrame:
+    backlog, locations = _in_arrival_order(spark, data_dir, deliveries), read_raw(spark, data_dir, raw.IP_LOCATIONS)
+    backlog.replay(partial(enrichment.start_enrichment, ip_locations=locations, store=store))
     return store.read(PROCESSED_EVENTS)
 
 

@@ -4,28 +4,32 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rollforward.functions.times import interval_text
 from rollforward.session import session_settings
 
-# The names of what jobs observe, as they appear in a batch's progress report.
+# The name of the counts that jobs observe, as it appears in a batch's progress report.
 INPUT_COUNTS = "input"
-LATEST_EVENT = "latest_event"
 
-# State lives on disk rather than in the heap, and each batch uploads only what it changed.
 STREAM_SETTINGS = {
+    # State lives on disk rather than in the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy key's hits become a few sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -34,18 +38,13 @@ class StreamOptions:
     Attributes:
         checkpoint: a folder on shared storage. A stream that is started with it again resumes where it stopped.
         interval: the time between batches. With ``None`` the stream handles what has arrived and then stops.
-        settings: SQL settings for this stream alone.
-        clock_shift: added to event times inside the stream. Spark's watermark starts in 1970, so a replay needs
-            this to keep events from before then.
-        latest_event_micros: the latest event time that earlier runs from this checkpoint observed, if known. It
-            lets a job discard late rows as it reads them, instead of after the shuffle.
+        state_partitions: the number of tasks that hold the stream's state, fixed at its first start. Each costs a
+            commit per batch, however little it holds. The default is one per core.
     """
 
     checkpoint: str
     interval: timedelta | None = timedelta(seconds=10)
-    settings: Mapping[str, str] = field(default_factory=dict)
-    clock_shift: timedelta = timedelta(0)
-    latest_event_micros: int | None = None
+    state_partitions: int | None = None
 
     @property
     def name(self) -> str:
@@ -54,40 +53,31 @@ class StreamOptions:
 
     def batch_name(self, batch: int | str) -> str:
         """A name that stays the same when a batch is replayed."""
-        return f"{self.name}:{batch}"
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, table_name: str | None = None
-) -> StreamingQuery:
-    """Start a stream, into a catalog table if one is named. It keeps its own copy of the session's settings."""
-    trigger = {"processingTime": interval_text(options.interval)} if options.interval else {"availableNow": True}
-    writer = writer.queryName(options.name).option("checkpointLocation", options.checkpoint).trigger(**trigger)
-    with session_settings(spark, {**STREAM_SETTINGS, **options.settings}):
-        return writer.toTable(table_name) if table_name else writer.start()
+        return f"{self.name}-{batch}"
 
 
-def start_batches(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], options: StreamOptions, output_mode: str = "append"
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, str], None], options: StreamOptions) -> StreamingQuery:
     """Start a stream that hands each batch and its ``batch_name`` to ``write``."""
+    spark = stream.sparkSession
+    # A stream fixes these for its stateful part; the ordinary plans after it need the session's own back.
+    batch_settings = {"spark.sql.adaptive.enabled": "true", _PARTITIONS: spark.conf.get(_PARTITIONS)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stream turns adaptive execution off for its stateful part; the ordinary plans after it need it back.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, batch_settings):
             write(batch, options.batch_name(batch_id))
 
-    return start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(write_batch), options)
-
-
-def observed(query: StreamingQuery, name: str) -> list[Row]:
-    """What each of a stream's recent batches observed under ``name``."""
-    return [progress.observedMetrics[name] for progress in query.recentProgress if name in progress.observedMetrics]
+    trigger = {"processingTime": interval_text(options.interval)} if options.interval else {"availableNow": True}
+    writer = stream.writeStream.queryName(options.name).option("checkpointLocation", options.checkpoint)
+    state_partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    # The stream keeps its own copy of the settings.
+    with session_settings(spark, {**STREAM_SETTINGS, _PARTITIONS: str(state_partitions)}):
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
 def observed_counts(query: StreamingQuery) -> Counter[str]:
     """A stream's counts of its input, summed over its recent batches."""
     totals: Counter[str] = Counter()
-    for counts in observed(query, INPUT_COUNTS):
-        totals.update(counts.asDict())
+    for progress in query.recentProgress:
+        if INPUT_COUNTS in progress.observedMetrics:
+            totals.update(progress.observedMetrics[INPUT_COUNTS].asDict())
     return totals

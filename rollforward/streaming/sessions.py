@@ -4,25 +4,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollforward.functions.times import interval_text, micros, shifted
+from rollforward.functions.times import interval_text, shifted
 from rollforward.plans.traffic.messages import decode, is_hit
 from rollforward.plans.traffic.sessions import ALLOWED_DELAY, SESSION_EVENTS, SESSION_GAP, VISIT, rounded_mean
 from rollforward.sources.files import Folder
 from rollforward.sources.scratch import cached
-from rollforward.sources.tables import KeyedStore
-from rollforward.streaming.runtime import INPUT_COUNTS, LATEST_EVENT, StreamOptions, start_batches
-from rollforward.streaming.totals import LAST_BATCH, add_to_totals, sharded
+from rollforward.sources.tables import LAST_BATCH, KeyedStore, Table
+from rollforward.streaming.runtime import INPUT_COUNTS, StreamOptions, start_batches
 
-SESSION_METRICS = sharded(
+SESSION_METRICS = Table(
     "session_metrics_sink",
     f"host string, avg_events_per_session decimal(10, 2), hits bigint, sessions bigint, {LAST_BATCH} string",
     key=["host"],
+    in_batches=True,
+    fold=lambda: _metrics(F.sum("hits"), F.sum("sessions")),
 )
 
+# Spark's watermark starts in 1970 and would drop earlier hits. Inside the stream, all times are 2,000 years later.
+_CLOCK_SHIFT = timedelta(days=730_485)
+
 
 def start_sessions(
     messages: DataFrame,
@@ -34,25 +38,19 @@ def start_sessions(
 ) -> StreamingQuery:
     """Upsert each session once it has closed and, with ``metrics``, its host's mean events per session.
 
-    A session closes when the latest event time, less the allowed ``delay``, reaches its end. A hit is dropped
-    if a session of it alone would have closed. Messages that aren't hits are counted in the progress reports.
+    A session closes when the latest event time, less the allowed ``delay``, reaches its end. The watermark drops a
+    hit if a session of it alone would have closed. Each task then merges its hits into sessions before they are
+    shuffled by address, so a crawler can't flood one task. Messages that aren't hits are counted in the progress
+    reports.
     """
     store.create(SESSION_EVENTS)
     if metrics:
         store.create(SESSION_METRICS)
     counts = [F.count("*").alias("messages"), F.count(F.when(~is_hit(), 1)).alias("not_hits")]
-    time = F.col("event_timestamp")
     hits = decode(messages).observe(INPUT_COUNTS, *counts).where(is_hit())
-    if options.latest_event_micros is not None:
-        hits = hits.where(F.unix_micros(time) > options.latest_event_micros - micros(delay + gap))
-    closed = (
-        hits.observe(LATEST_EVENT, F.max(F.unix_micros(time)).alias("micros"))
-        .withColumn("stream_time", shifted(time, options.clock_shift))
-        .withWatermark("stream_time", interval_text(delay))
-        .groupBy(*VISIT, F.session_window("stream_time", interval_text(gap)))
-        .count()
-    )
-    return start_batches(closed, lambda batch, name: _write(store, batch, name, options, metrics), options)
+    hits = hits.select("message_id", *VISIT, shifted(F.col("event_timestamp"), _CLOCK_SHIFT).alias("time"))
+    closed = _timely(hits, gap, delay).groupBy(*VISIT, F.session_window("time", interval_text(gap))).count()
+    return start_batches(closed, lambda batch, name: _write(store, batch, name, metrics), options)
 
 
 def close_open_sessions(spark: SparkSession, options: StreamOptions, store: KeyedStore, metrics: bool = True) -> None:
@@ -65,19 +63,34 @@ def close_open_sessions(spark: SparkSession, options: StreamOptions, store: Keye
         raise RuntimeError("the session stream was stopped inside a batch; run it once more to finish that batch")
     if committed:
         still_open = spark.read.format("statestore").load(options.checkpoint).select("value.*")
-        _write(store, still_open, options.batch_name("end"), options, metrics)
+        _write(store, still_open, options.batch_name("end"), metrics)
+
+
+def _timely(hits: DataFrame, gap: timedelta, delay: timedelta) -> DataFrame:
+    """The hits whose own session would end after the watermark, which ``time`` then carries on.
+
+    Only a stateful step drops late rows. One keyed by the message spreads any crawler evenly.
+    """
+    ending = hits.withColumn("end", shifted(F.col("time"), gap)).withWatermark("end", interval_text(gap + delay))
+    timely = ending.dropDuplicates(["message_id", *VISIT, "end"])
+    return timely.select(*VISIT, F.col("time").alias("time", metadata=timely.schema["end"].metadata))
 
 
-def _write(store: KeyedStore, windows: DataFrame, batch_name: str, options: StreamOptions, metrics: bool) -> None:
+def _write(store: KeyedStore, windows: DataFrame, batch_name: str, metrics: bool) -> None:
     sessions = windows.select(
-        shifted(F.col("session_window.start"), -options.clock_shift).alias("session_start"),
-        shifted(F.col("session_window.end"), -options.clock_shift).alias("session_end"),
+        shifted(F.col("session_window.start"), -_CLOCK_SHIFT).alias("session_start"),
+        shifted(F.col("session_window.end"), -_CLOCK_SHIFT).alias("session_end"),
         *VISIT,
         F.col("count").alias("event_count"),
     )
+    if not metrics:
+        store.add_batch(SESSION_EVENTS, sessions, batch_name)
+        return
     with cached(sessions):
-        store.upsert(SESSION_EVENTS, sessions)
-        if metrics:
-            added = sessions.groupBy("host").agg(F.sum("event_count").alias("hits"), F.count("*").alias("sessions"))
-            mean = rounded_mean(F.col("hits"), F.col("sessions"))
-            add_to_totals(store, SESSION_METRICS, added, batch_name, {"avg_events_per_session": mean})
+        store.add_batch(SESSION_EVENTS, sessions, batch_name)
+        added = [value.alias(name) for name, value in _metrics(F.sum("event_count"), F.count("*")).items()]
+        store.add_batch(SESSION_METRICS, sessions.groupBy("host").agg(*added), batch_name)
+
+
+def _metrics(hits: Column, sessions: Column) -> dict[str, Column]:
+    return {"avg_events_per_session": rounded_mean(hits, sessions), "hits": hits, "sessions": sessions}

@@ -1,70 +1,40 @@
-"""Exact running counts over a stream, whatever the order of arrival."""
+"""Exact distinct counts over a stream, whatever the order of arrival.
+
+What has been counted is kept in a table partitioned by day, not in the stream's state. A batch looks only at the
+days that it has rows for, so no row is too late, and a stream with a new checkpoint goes on from the same table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollforward.functions.nested import newest
-from rollforward.functions.times import interval_text
-from rollforward.operators.cumulative import cumulate_step
 from rollforward.sources.scratch import cached
-from rollforward.sources.tables import KeyedStore, Table, bucket_of
-
-LAST_BATCH = "last_batch"
+from rollforward.sources.tables import KeyedStore, Table
 
-# A file table can be rewritten from itself only partition by partition, so one without a date is split by a hash
-# of its key. A few shards do: any real batch touches them all, and many tasks write to each.
-SHARDS = 4
+SIGHTING = ["day", "identity"]
 
 
-def sharded(name: str, columns: str, key: list[str]) -> Table:
-    """A keyed table with no natural partition."""
-    return Table(name, columns, key, partition_by="shard", partition_value=lambda: bucket_of(SHARDS, *key))
+def sightings_table(name: str) -> Table:
+    """A table for ``first_sightings``. A day is a number of days since 1970."""
+    return Table(name, "day int, identity string", key=SIGHTING, partition_by="day", in_batches=True)
 
 
-def fingerprint(*columns: str) -> Column:
-    """A 32-byte stand-in for the columns' values, which keeps long text out of a stream's state."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(*columns: Column | str) -> Column:
+    """128 bits that stand for the columns' values, as text."""
+    return F.base64(F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)))
 
 
-def first_sightings(stream: DataFrame, time: str, forget_after: timedelta | None = None) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first holds it. The query must run in update mode.
+@contextmanager
+def first_sightings(store: KeyedStore, seen: Table, rows: DataFrame, batch_name: str) -> Iterator[DataFrame]:
+    """Those of a batch's ``rows`` whose ``day`` and ``identity`` no earlier batch had. Each must occur once in it.
 
-    Unlike ``dropDuplicates`` this is an aggregate, so a flood of copies collapses before the shuffle. By
-    default every row is remembered. ``forget_after`` bounds the state instead, and drops rows whose ``time``
-    is that far behind the latest.
+    They are recorded as seen only after the block has stored its counts, so a replay finds the same rows until then.
     """
-    if forget_after is not None:
-        stream = stream.withWatermark(time, interval_text(forget_after))
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def add_to_totals(
-    store: KeyedStore, table: Table, increments: DataFrame, batch_name: str, derived: Mapping[str, Column] | None = None
-) -> None:
-    """Add one batch's ``increments`` to the stored totals of their keys, and recompute any ``derived`` columns.
-
-    Each row records the last batch that it includes, so a replay adds only to the rows that it hadn't reached.
-    """
-    sums = [name for name in increments.columns if name not in table.key]
-
-    def add(total: Column, increment: Column) -> Column:
-        return F.when(F.col(LAST_BATCH) == batch_name, total).otherwise(F.zeroifnull(total) + F.zeroifnull(increment))
-
-    def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        merges = {**dict.fromkeys(sums, add), LAST_BATCH: newest}
-        totals = cumulate_step(stored, arriving.withColumn(LAST_BATCH, F.lit(batch_name)), table.key, merges)
-        return totals.withColumns(dict(derived or {}))
-
-    with cached(increments):
-        store.merge(table, increments, combine)
+    days = [day for (day,) in rows.select("day").distinct().collect()]
+    with cached(rows.join(store.read(seen).where(F.col("day").isin(days)), SIGHTING, "left_anti")) as new:
+        yield new
+        store.add_batch(seen, new.select(*SIGHTING), batch_name)

@@ -26,14 +26,21 @@ BAD_DAYS += ["2023-13-01"]
 BAD_INSTANTS = [None, "", "2023-02-07T10:00:00Z", "2023-02-30T10:00:00.000Z", "2023-02-07T24:00:00.000Z"]
 BAD_INSTANTS += ["2023-02-07T10:00:60.000Z", "2023-02-07 10:00:00.000Z", "2023-02-07T10:00:00.000Z\n"]
 NOT_OBJECTS = [None, "", " ", "null", "7", '"x"', "[]", '[{"ip":"1"}]']
-NOT_OBJECTS += ['{"ip":"1"', '{"ip":"1"} x', "{'ip':'1'}", "{},{}"]
+NOT_OBJECTS += ['{"ip":"1"', '{"ip":"1"} x', "{'ip':'1'}", "{},{}", '{"ip":"1"},{}] junk', '{},{"ip":""}]']
 CLOCKS = [None, "", "12", "0:20", "34:30", "1:75", "-3:10", "34.0:30", "1:2:3", ":5", "5:", "5\n", "٣", "99999999999"]
 COMMENTS = [None, "", "DNP - rest", "dnp", "DND/NWT", "NWT"]
 
 
 def write_odd_tables(sample_dir: str, folder: Path, seed: int = 7) -> None:
     """Write each sample table to ``folder`` with odd rows added."""
-    rows = odd_rows(random.Random(seed))
+    rng = random.Random(seed)
+    rows = odd_rows(rng)
+    deadlines = [datetime(2023, month, day, tzinfo=UTC) for month, day in [(1, 4), (2, 2), (2, 4)]]
+    arrivals = deadlines + [deadline - timedelta(microseconds=1) for deadline in deadlines]
+    rows["web_event_arrivals"] = [
+        {"arrival_id": -1 - number, "arrived_at": rng.choice(arrivals), **event}
+        for number, event in enumerate(rows["web_events"])
+    ]
     for table in RAW_TABLES:
         schema = to_arrow_schema(table.schema)
         sample = pq.read_table(f"{sample_dir}/{table.name}.parquet").cast(schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollforward.operators.quality import ConstraintError, constraint_offenders, profile_columns, require_valid
 from rollforward.plans.matches.model import MATCHES_BY_DAY
 from rollforward.sources.database import Database, PostgreSQL
-from rollforward.sources.files import read_csv, write_csv
+from rollforward.sources.files import MissingColumn, read_csv, write_csv
 from rollforward.sources.ledger import MissingSnapshot, stored_snapshot
 from rollforward.sources.scratch import materialize, shared_folder
 from rollforward.sources.tables import Table
@@ -139,7 +139,18 @@ def test_csv_types_are_inferred_only_without_a_schema(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)), [(1, 7)])
     assert_same_rows(read_csv(spark, str(tmp_path), "id int, tag string"), [(1, "007")])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), "tag string, id int").collect()
+        read_csv(spark, str(tmp_path), "id int, tag boolean").collect()
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_each_csv_files_columns_are_taken_by_name(spark, tmp_path, line_breaks):
+    files = {"plain": "id,tag\n1,a\n", "turned [100%]": "tag,id\r\nb,2\r\n", "wide": 'x,"id",x,tag\n"y, z",3,,c\n'}
+    for name, text in {**files, "blank": ""}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert_same_rows(read_csv(spark, str(tmp_path), "id int, tag string", line_breaks), [(1, "a"), (2, "b"), (3, "c")])
+    (tmp_path / "short.csv").write_text("id,label\n")
+    with pytest.raises(MissingColumn, match="short.csv lacks the column tag"):
+        read_csv(spark, str(tmp_path), "id int, tag string")
 
 
 def test_database_upsert_matches_text_exactly(spark):

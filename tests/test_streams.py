@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rollforward.plans.traffic.locations import refresh_locations
 from rollforward.plans.traffic.messages import PROCESSED_EVENTS
 from rollforward.plans.traffic.sessions import SESSION_EVENTS
 from rollforward.sources import raw
 from rollforward.sources.database import Database
+from rollforward.sources.tables import LAST_BATCH
 from rollforward.sources.topics import FolderTopic
 from rollforward.streaming import activity, enrichment, leaderboards, sessions
 from rollforward.streaming.backlog import Backlog
 from rollforward.streaming.runtime import StreamOptions
-from rollforward.streaming.totals import LAST_BATCH
 from tests.comparing import assert_same_rows
 
 
@@ -34,11 +35,11 @@ def hit(ip: str, seconds: int) -> str:
 
 def backlog_of(spark, table, *batches) -> Backlog:
     rows = [(*row, number) for number, batch in enumerate(batches) for row in batch]
-    return Backlog(spark.createDataFrame(rows, f"{table.columns}, batch int"), F.col("batch"), table.names)
+    return Backlog.cut(spark.createDataFrame(rows, f"{table.columns}, batch int").coalesce(1), table, F.col("batch"))
 
 
-def topic_of(spark, *batches) -> Backlog:
-    ids = iter(range(1000))
+def topic_of(spark, *batches, first_id: int = 0) -> Backlog:
+    ids = count(first_id)
     return backlog_of(spark, raw.TRAFFIC_MESSAGES, *([(next(ids), None, text) for text in batch] for batch in batches))
 
 
@@ -59,7 +60,7 @@ def crash_in_second_batch(backlog: Backlog, start_job, store, write: str) -> Non
 
 def replay_with_a_crash(backlog: Backlog, start_job, store, write: str) -> None:
     crash_in_second_batch(backlog, start_job, store, write)
-    start_job(backlog.stream, backlog.options).awaitTermination()
+    backlog.replay(start_job)
 
 
 @pytest.fixture(params=["warehouse", "database"])
@@ -100,10 +101,11 @@ def test_a_live_stream_writes_sessions_as_they_close_and_drops_late_hits(spark,
 
 def test_a_replayed_batch_counts_no_session_twice(spark, store):
     backlog = topic_of(spark, [hit("a", 0), hit("a", 1000)], [hit("a", 1300)])
-    crash_in_second_batch(backlog, partial(sessions.start_sessions, store=store), store, "merge")
+    job = partial(sessions.start_sessions, store=store)
+    crash_in_second_batch(backlog, job, store, "add_batch")
     with pytest.raises(RuntimeError, match="stopped inside a batch"):
         sessions.close_open_sessions(spark, backlog.options, store)
-    sessions.start_sessions(backlog.stream, backlog.options, store).awaitTermination()
+    Backlog(spark.newSession(), backlog.folder, raw.TRAFFIC_MESSAGES).replay(job)
     for _ in range(2):
         sessions.close_open_sessions(spark, backlog.options, store)
     assert_same_rows(store.read(SESSION_EVENTS), [(at(0), at(300), "a", "h", 1), (at(1000), at(1600), "a", "h", 2)])
@@ -118,6 +120,41 @@ def test_a_hit_from_a_clock_that_was_never_set_is_kept_while_nothing_is_later(sp
     assert_same_rows(warehouse.read(SESSION_EVENTS).select("session_start", "event_count"), [(unset, 1), (at(0), 2)])
 
 
+def test_a_crawler_is_merged_before_the_shuffle_and_the_watermark_outlives_its_process(spark, warehouse):
+    crawl = [hit("crawler", second) for second in range(685, 1186)]
+    backlog = topic_of(spark, [hit("a", 1000)], [hit("late", 685), *crawl])
+    backlog.deliver_next()
+    job = partial(sessions.start_sessions, store=warehouse, metrics=False)
+    job(backlog.stream, backlog.options).awaitTermination()
+
+    reopened = Backlog(spark.newSession(), backlog.folder, raw.TRAFFIC_MESSAGES)
+    reopened.deliver_next()
+    query = job(reopened.stream, reopened.options)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.index("Exchange hashpartitioning(ip") < plan.rindex("MergingSessions")
+    sessions.close_open_sessions(spark, reopened.options, warehouse, metrics=False)
+    found = warehouse.read(SESSION_EVENTS).select("ip", "session_start", "event_count")
+    assert_same_rows(found, [("a", at(1000), 1), ("crawler", at(686), 500)])
+
+
+def test_going_live_after_a_replay_loses_no_message_and_sees_refreshed_locations(spark, warehouse, tmp_path):
+    nowhere, topic = spark.createDataFrame([], raw.IP_LOCATIONS.columns), FolderTopic(str(tmp_path / "out"))
+    enrich = partial(enrichment.start_enrichment, ip_locations=nowhere, store=warehouse)
+    publish = partial(enrichment.start_republishing, ip_locations=nowhere, topic=topic, warehouse=warehouse)
+    batch = [hit("a", 0)]
+    replay_with_a_crash(topic_of(spark, batch, batch, first_id=1), enrich, warehouse, "add_batch")
+    replay_with_a_crash(topic_of(spark, batch, batch, first_id=1), publish, topic, "publish")
+
+    seen = spark.createDataFrame([(1, None, *batch)], raw.TRAFFIC_MESSAGES.columns)
+    refresh_locations(warehouse, seen, nowhere, lambda address: {"country_code": "XA"})
+    for job in (enrich, publish):
+        topic_of(spark, batch, batch, batch, first_id=11).replay(job)
+    expected = [(1, False), (2, False), (11, True), (12, True), (13, True)]
+    assert_same_rows(warehouse.read(PROCESSED_EVENTS).select("message_id", F.col("geodata").contains("XA")), expected)
+    assert_same_rows(topic.read(spark).select("message_id", F.col("payload").contains("XA")), expected)
+
+
 def test_unusable_messages_are_counted(spark, warehouse):
     # The broken payloads are made up for the test.
     batch = [hit("a", 0), "{}", '{"ip":', None]
@@ -144,7 +181,7 @@ def test_redelivered_payloads_count_once_across_a_replay(spark, warehouse):
     nowhere = spark.createDataFrame([], raw.IP_LOCATIONS.columns)
     backlog = topic_of(spark, [hit("a", 4000)] * 2, [hit("a", 4000), hit("b", 4000), hit("a", 0)])
     job = partial(activity.start_country_hits, ip_locations=nowhere, store=warehouse)
-    replay_with_a_crash(backlog, job, warehouse, "merge")
+    replay_with_a_crash(backlog, job, warehouse, "add_batch")
     found = warehouse.read(activity.COUNTRY_HOURS).drop(LAST_BATCH)
     assert_same_rows(found, [(at(0), "h", "", 1, 1), (at(3600), "h", "", 4, 2)])
 
@@ -155,24 +192,27 @@ def event(day: int, user: int | None = 1, url: str = "/") -> tuple:
 
 def test_host_activity_across_a_replay(spark, warehouse):
     backlog = backlog_of(spark, raw.WEB_EVENTS, [event(9)] * 2, [event(9), event(9, url="/b"), event(1, user=None)])
-    replay_with_a_crash(backlog, partial(activity.start_host_activity, store=warehouse), warehouse, "merge")
+    replay_with_a_crash(backlog, partial(activity.start_host_activity, store=warehouse), warehouse, "add_batch")
     found = warehouse.read(activity.HOST_DAYS).drop(LAST_BATCH)
     assert_same_rows(found, [("h", date(2023, 1, 1), 1, 0), ("h", date(2023, 1, 9), 2, 1)])
 
 
-def test_bounded_state_drops_only_what_is_older_than_its_bound(spark, warehouse):
-    backlog = backlog_of(spark, raw.WEB_EVENTS, [event(1), event(9)], [event(1, url="/late"), event(8)])
-    backlog.options = replace(backlog.options, settings={})
-    backlog.replay(partial(activity.start_host_activity, store=warehouse, forget_after=timedelta(days=3)))
-    found = warehouse.read(activity.HOST_DAYS).select(F.day("activity_date"), "hits")
-    assert_same_rows(found, [(1, 1), (8, 1), (9, 1)])
+def test_no_row_is_too_late_and_a_new_stream_knows_what_was_counted(spark, warehouse):
+    job = partial(activity.start_host_activity, store=warehouse)
+    backlog_of(spark, raw.WEB_EVENTS, [event(1), event(30)]).replay(job)
+    before = set(warehouse.read(activity.HOST_DAYS).inputFiles())
+    backlog_of(spark, raw.WEB_EVENTS, [event(1), event(1, url="/late"), event(8)]).replay(job)
+    found = warehouse.read(activity.HOST_DAYS)
+    by_day = found.select(F.day("activity_date"), "hits", "unique_visitors")
+    assert_same_rows(by_day, [(1, 2, 1), (8, 1, 1), (30, 1, 1)])
+    assert before < set(found.inputFiles())
 
 
 def test_late_days_take_their_place_in_a_date_list(spark, warehouse):
     devices = spark.createDataFrame([(7, None), (7, "b")], raw.DEVICES.columns)
     backlog = backlog_of(spark, raw.WEB_EVENTS, [event(3)], [event(1), event(3)])
     job = partial(activity.start_device_datelists, devices=devices, warehouse=warehouse)
-    replay_with_a_crash(backlog, job, warehouse, "merge")
+    replay_with_a_crash(backlog, job, warehouse, "add_batch")
     first, third = date(2023, 1, 1), date(2023, 1, 3)
     assert_same_rows(warehouse.read(activity.CURRENT_DATELISTS), [(1, 7, [first, third], third, 0b101 << 29)])
 
@@ -184,5 +224,7 @@ def test_an_overtaken_gamer_leaves_the_leaderboard(spark, warehouse):
     played = spark.createDataFrame([{"match_id": "m", "playlist_id": "p"}], raw.ARENA_MATCHES.columns)
     backlog = backlog_of(spark, raw.MATCH_DETAILS, [result("early", 5), result("steady", 3)], [result("steady", 3)])
     job = partial(leaderboards.start_playlist_leaders, arena_matches=played, warehouse=warehouse, k=1)
-    replay_with_a_crash(backlog, job, warehouse, "merge")
+    replay_with_a_crash(backlog, job, warehouse, "add_batch")
     assert_same_rows(warehouse.read(leaderboards.PLAYLIST_LEADERS), [("p", 1, "steady", 2, 6)])
+    backlog_of(spark, raw.MATCH_DETAILS, [result("steady", -2)]).replay(job)
+    assert_same_rows(warehouse.read(leaderboards.PLAYLIST_LEADERS), [("p", 1, "early", 1, 5)])
