@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollforward.functions.times import periods_between
+
 Merge = Callable[[Column, Column], Column]
 
-# A history with more items than this is worth copying to one task per period.
-LONG_HISTORY = 1000
+# A backfill that spreads histories cuts this many snapshots of one in the same task.
+BAND_PERIODS = 8
 
 
 def ordered_items(item: Column, *order: str) -> Column:
@@ -42,19 +44,31 @@ def cumulate_backfill(
     period: str,
     first: int | date | None,
     last: int | date | None,
-    spread_by: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """One row per history and ``period`` from ``first`` through ``last``, holding the items up to that period.
 
     ``history`` is a non-empty array in period order. A key has no row before its first item, which is
-    where it starts without ``first``. Where one history may be far longer than the rest, pass the keys as
-    ``spread_by``: each period of a long history is then cut by a different task.
+    where it starts without ``first``. Use ``spread`` where one history may be far longer than the rest: each goes to
+    one task per band of periods, which also leaves each task few periods to write.
     """
-    start = F.greatest(period_of(F.col(history)[0]), F.lit(first))
-    rows = histories.where(start <= F.lit(last)).withColumn("_periods", F.sequence(start, F.lit(last)))
-    if spread_by:
-        singly = F.transform("_periods", lambda one: F.array(one))
-        shares = F.when(F.size(history) > LONG_HISTORY, singly).otherwise(F.array("_periods"))
-        rows = rows.withColumn("_periods", F.explode(shares)).repartition(*spread_by, F.col("_periods")[0])
-    so_far = F.filter(history, lambda item: period_of(item) <= F.col(period))
-    return rows.withColumn(period, F.explode("_periods")).withColumn(history, so_far).drop("_periods")
+    start, end = F.greatest(period_of(F.col(history)[0]), F.lit(first)), F.lit(last)
+    rows = histories.where(start <= end)
+    if spread and last is not None:
+        bands = F.explode(F.sequence(F.lit(0), periods_between(start, end), F.lit(BAND_PERIODS)))
+        rows = rows.withColumn("_back", bands).hint("rebalance", "_back")
+        end = end - F.col("_back")
+        start = F.greatest(start, end - (BAND_PERIODS - 1))
+
+    # The history is cut once for each period that adds to it, and that cut serves until the next such period.
+    following = F.get("_growing", F.col("_index") + 1)
+    length = F.coalesce(F.array_position("_periods", following).cast("int") - 1, F.size(history))
+    since, until = F.greatest("_grown", start), F.least(following - 1, end)
+    return (
+        rows.withColumn("_periods", F.transform(history, period_of))
+        .withColumn("_growing", F.array_distinct("_periods"))
+        .select("*", F.posexplode("_growing").alias("_index", "_grown"))
+        .where(since <= until)
+        .withColumns({"_span": F.sequence(since, until), history: F.slice(history, 1, length)})
+        .select(*histories.columns, F.explode("_span").alias(period))
+    )

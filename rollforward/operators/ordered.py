@@ -144,17 +144,23 @@ def with_rolling_sum(
 
 
 def longest_streak(
-    rows: DataFrame, keys: Sequence[str], order: Order, qualifies: Column, sums: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    qualifies: Column,
+    sums: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Per key: ``row_count``, ``qualifying_rows``, the ``longest_streak`` of those in a row, and any ``sums``.
 
     A null condition breaks a streak. Each block reports its longest run and the runs that touch its two ends,
-    which is enough to join runs across blocks.
+    which is enough to join runs across blocks. A ``block`` number that never falls along the order, such as its
+    date's month, spares sampling and range-partitioning the rows.
     """
     hit = F.coalesce(qualifies, F.lit(False))
     totals = [F.sum(name).alias(name) for name in ("row_count", "qualifying_rows", *sums)]
     runs = (
-        in_blocks(rows, keys, order)
+        (in_blocks(rows, keys, order) if block is None else rows.withColumn(BLOCK, block))
         .withColumns({"row_count": F.lit(1), "qualifying_rows": hit.cast("int")})
         .withColumn("_misses", F.count_if(~hit).over(so_far(within_block(keys, order))))
         .groupBy(BLOCK, *keys, "_misses")

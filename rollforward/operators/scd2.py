@@ -88,6 +88,12 @@ def scd2_step(history: DataFrame, snapshot: DataFrame, dimension: Dimension, per
     )
 
 
+def history_as_of(history: DataFrame, dimension: Dimension, period: int | date) -> DataFrame:
+    """The history as it stood after ``period``: without later versions, and with those open then cut short."""
+    cut = {dimension.end: F.least(dimension.end, F.lit(period)), dimension.period: F.lit(period)}
+    return history.where(F.col(dimension.start) <= period).withColumns(cut)
+
+
 def point_in_time_join(facts: DataFrame, history: DataFrame, dimension: Dimension, at: Column) -> DataFrame:
     """Add to each fact the version that covers its period ``at``, or nulls.
 

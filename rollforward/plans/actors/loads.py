@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from rollforward.operators.changes import diff
 from rollforward.operators.quality import require_valid
-from rollforward.operators.scd2 import scd2_step
+from rollforward.operators.scd2 import history_as_of
 from rollforward.plans.actors import model
-from rollforward.plans.actors.model import ACTOR_STANDINGS, ACTORS, ACTORS_HISTORY, STANDING
+from rollforward.plans.actors.model import ACTORS, ACTORS_HISTORY, STANDING
+from rollforward.sources.history import step_history
 from rollforward.sources.ledger import catch_up, stored_snapshot
 from rollforward.sources.scratch import materialize
-from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
 
 
-def rebuild_actors(warehouse: Warehouse, actor_films: DataFrame) -> None:
-    """Replace ``actors`` with the snapshot of every year through the latest credit's, and check it."""
+def rebuild_actors(warehouse: Warehouse, actor_films: DataFrame, last_year: int | None = None) -> None:
+    """Replace ``actors`` with every year's snapshot through ``last_year`` or the latest credit's, and check it."""
     credits = model.film_credits(actor_films)
-    (last_year,) = credits.agg(F.max("film_year")).first()
+    if last_year is None:
+        (last_year,) = credits.agg(F.max("film_year")).first()
     warehouse.replace(ACTORS, model.snapshots(credits, None, last_year), cluster=False)
     require_valid({ACTORS: warehouse.read(ACTORS)})
 
@@ -36,45 +37,52 @@ def load_actors_year(warehouse: Warehouse, actor_films: DataFrame, year: int) ->
     warehouse.replace_partitions(ACTORS, model.next_snapshot(previous, model.film_credits(actor_films), year), [year])
 
 
-def rebuild_standings(warehouse: Warehouse, actor_films: DataFrame, last_year: int) -> None:
-    """Replace ``actor_standings`` with the yearly snapshots through ``last_year``."""
-    warehouse.replace(ACTOR_STANDINGS, model.standings(model.active_years(actor_films), last_year))
-
-
-def rebuild_history(warehouse: Warehouse, as_of: int, snapshots: Table = ACTORS) -> None:
+def rebuild_history(warehouse: Warehouse, as_of: int) -> None:
     """Replace ``actors_history_scd`` with the history as of a year, from the stored yearly snapshots, and check it."""
-    warehouse.replace(ACTORS_HISTORY, model.history(warehouse.read(snapshots), as_of), cluster=False)
+    warehouse.replace(ACTORS_HISTORY, model.history(warehouse.read(ACTORS), as_of))
     require_valid({ACTORS_HISTORY: warehouse.read(ACTORS_HISTORY)})
 
 
 def seed_history(warehouse: Warehouse, actor_films: DataFrame, year: int) -> None:
-    """Write the history as of one year straight from the credits, for yearly loads to build on."""
-    yearly = model.standings(model.active_years(actor_films), year)
-    warehouse.replace_partitions(ACTORS_HISTORY, model.history(yearly, year), [year])
+    """Replace the history with that as of one year, straight from the credits, for yearly loads to build on."""
+    warehouse.replace(ACTORS_HISTORY, model.history(model.standings(model.active_years(actor_films), year), year))
+
+
+def load_history_year(warehouse: Warehouse, year: int) -> None:
+    """Apply one year's stored snapshot to the stored history. Only open and new versions are written."""
+    step_history(warehouse, ACTORS_HISTORY, STANDING, stored_snapshot(warehouse, ACTORS, year), year)
 
 
-def load_history_year(warehouse: Warehouse, year: int, snapshots: Table = ACTORS) -> None:
-    """Write the history as of ``year`` from the stored one of the year before and that year's stored snapshot."""
-    previous = stored_snapshot(warehouse, ACTORS_HISTORY, year - 1)
-    snapshot = stored_snapshot(warehouse, snapshots, year, "current_year")
-    warehouse.replace_partitions(ACTORS_HISTORY, scd2_step(previous, snapshot, STANDING, year), [year])
+def stored_history(warehouse: Warehouse, as_of: int) -> DataFrame:
+    """The stored history of the actors as it stood after a year."""
+    return history_as_of(warehouse.read(ACTORS_HISTORY).drop("outcome"), STANDING, as_of)
 
 
 def restate_history(
     warehouse: Warehouse, actor_films: DataFrame, as_of: int, corrections: DataFrame | None = None
 ) -> DataFrame:
-    """Bring the stored history in line with corrected credits, and return the inserts, updates and deletes.
+    """Bring the stored history and snapshots in line with corrected credits; return the history's changes.
 
-    Given the ``corrections``, only the actors that they name are worked out again.
+    ``as_of`` is the year that the history has reached. Given the ``corrections``, only the actors that they name are
+    worked out again.
     """
-    stored, years = warehouse.read(ACTORS_HISTORY, [as_of]).drop("outcome"), model.active_years(actor_films)
-    if corrections is not None:
-        affected = corrections.select("actorid").distinct()
-        stored, years = (rows.join(affected, "actorid", "left_semi") for rows in (stored, years))
-    corrected = model.history(model.standings(years, as_of), as_of).drop("outcome")
+    if max(warehouse.partitions(ACTORS_HISTORY), default=as_of) != as_of:
+        raise ValueError(f"{ACTORS_HISTORY.name} does not stand at {as_of}")
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows if corrections is None else rows.join(corrections.select("actorid").distinct(), "actorid", "semi")
+
+    # The next yearly load builds on the snapshots, and would otherwise bring the old classes back.
+    if years := warehouse.partitions(ACTORS):
+        snapshots = model.snapshots(model.film_credits(affected(actor_films)), min(years), max(years))
+        stale = diff(affected(warehouse.read(ACTORS)), snapshots.where(F.col("current_year").isin(years)), ACTORS.key)
+        warehouse.apply_changes(ACTORS, materialize(stale))
+
+    stored = affected(stored_history(warehouse, as_of)).drop("current_year")
+    corrected = model.history(model.standings(affected(model.active_years(actor_films)), as_of), as_of)
     changes = materialize(diff(stored, corrected, ACTORS_HISTORY.key))
     warehouse.apply_changes(ACTORS_HISTORY, changes.withColumn("outcome", F.lit("restated")))
-    return changes.drop("current_year")
+    return changes
 
 
 def catch_up_actors(warehouse: Warehouse, actor_films: DataFrame, first_year: int, last_year: int) -> list[int]:
@@ -83,6 +91,6 @@ def catch_up_actors(warehouse: Warehouse, actor_films: DataFrame, first_year: in
     def load(year: int) -> None:
         load_actors_year(warehouse, actor_films, year)
         load_history_year(warehouse, year)
-        require_valid({table: warehouse.read(table, [year]) for table in (ACTORS, ACTORS_HISTORY)})
+        require_valid({ACTORS: warehouse.read(ACTORS, [year]), ACTORS_HISTORY: warehouse.read(ACTORS_HISTORY)})
 
     return catch_up(warehouse, "actors", range(first_year, last_year + 1), load)

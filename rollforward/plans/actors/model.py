@@ -34,22 +34,14 @@ ACTORS = Table(
     partition_by="current_year",
 )
 
-# The yearly snapshots without their film arrays, for a warehouse that wants only the history.
-ACTOR_STANDINGS = Table(
-    "actor_standings",
-    "actorid string, quality_class string, is_active boolean, current_year int",
-    key=["actorid", "current_year"],
-    domains=CLASS_DOMAIN,
-)
-
-# One partition per as-of year. The outcome says what the last load did to a version; a rebuild leaves it null.
+# The outcome says what the last load that touched a version did to it; a rebuild leaves it null.
 ACTORS_HISTORY = Table(
     "actors_history_scd",
-    """actorid string, quality_class string, is_active boolean, start_year int, end_year int, current_year int,
-    outcome string""",
-    key=["actorid", "start_year", "current_year"],
+    "actorid string, quality_class string, is_active boolean, start_year int, end_year int, outcome string",
+    key=["actorid", "start_year"],
     domains=CLASS_DOMAIN,
-    partition_by="current_year",
+    partition_by="end_year",
+    partition_follows_key=False,
 )
 
 
@@ -71,10 +63,8 @@ def credit_ratings(actor_films: DataFrame) -> DataFrame:
 def snapshots(credits: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
     """The ``actors`` rows of a range of years. Without ``first_year``, each actor starts with their first film."""
     year = F.col("current_year")
-    spread_by = [] if first_year == last_year else ["actorid"]
-    rows = cumulate_backfill(
-        _careers(credits), "films", lambda film: film["year_released"], "current_year", first_year, last_year, spread_by
-    )
+    careers, spread = _careers(credits), first_year != last_year
+    rows = cumulate_backfill(careers, "films", _release_year, "current_year", first_year, last_year, spread)
     return _with_standing(rows.withColumn("actor", F.when(F.col("named_in") <= year, F.col("actor"))))
 
 
@@ -106,6 +96,10 @@ def history(yearly: DataFrame, as_of: int) -> DataFrame:
     return scd2_backfill(yearly, STANDING, as_of).withColumn("outcome", F.lit(None).cast("string"))
 
 
+def _release_year(film: Column) -> Column:
+    return film["year_released"]
+
+
 def _with_key(actor_films: DataFrame) -> DataFrame:
     return actor_films.where("actorid IS NOT NULL AND film_year IS NOT NULL AND filmid IS NOT NULL")
 

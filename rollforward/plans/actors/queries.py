@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollforward.operators.scd2 import history_as_of, point_in_time_join
 from rollforward.plans.actors import loads, model, reports
-from rollforward.plans.actors.model import ACTOR_STANDINGS, ACTORS, ACTORS_HISTORY
+from rollforward.plans.actors.model import ACTORS, ACTORS_HISTORY, STANDING
 from rollforward.sources.raw import ACTOR_FILMS, read_raw
 from rollforward.sources.warehouse import Warehouse
 
@@ -31,18 +34,20 @@ def actors_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def actors_scd2_backfill(spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR) -> DataFrame:
     """The type-2 history of each actor's class and activity, rebuilt from stored yearly snapshots."""
     warehouse = Warehouse.scratch(spark)
-    loads.rebuild_standings(warehouse, read_raw(spark, data_dir, ACTOR_FILMS), as_of)
-    loads.rebuild_history(warehouse, as_of, ACTOR_STANDINGS)
-    return warehouse.read(ACTORS_HISTORY).drop("outcome")
+    loads.rebuild_actors(warehouse, read_raw(spark, data_dir, ACTOR_FILMS), as_of)
+    loads.rebuild_history(warehouse, as_of)
+    return loads.stored_history(warehouse, as_of)
 
 
 def actors_scd2_step(spark: SparkSession, data_dir: str, year: int = AS_OF_YEAR) -> DataFrame:
     """One yearly update of the stored type-2 history, with what it did to each version."""
     actor_films, warehouse = read_raw(spark, data_dir, ACTOR_FILMS), Warehouse.scratch(spark)
-    loads.rebuild_standings(warehouse, actor_films, year)
-    loads.rebuild_history(warehouse, year - 1, ACTOR_STANDINGS)
-    loads.load_history_year(warehouse, year, ACTOR_STANDINGS)
-    return warehouse.read(ACTORS_HISTORY, [year])
+    loads.seed_history(warehouse, actor_films, year - 1)
+    loads.seed_actors(warehouse, actor_films, year)
+    loads.load_history_year(warehouse, year)
+    versions = history_as_of(warehouse.read(ACTORS_HISTORY), STANDING, year)
+    outcome = F.when(F.col("end_year") < year - 1, "historical").otherwise(F.col("outcome"))
+    return versions.select(*versions.drop("outcome").columns, outcome.alias("outcome"))
 
 
 def actors_yearly_catch_up(
@@ -60,12 +65,11 @@ def actors_yearly_catch_up(
         "quality_class",
         "is_active",
     )
-    versions = (
-        warehouse.read(ACTORS_HISTORY, years)
-        .groupBy("actorid", "current_year")
-        .agg(F.max("start_year").alias("version_start"), F.count("*").alias("version_count"))
-    )
-    return snapshots.join(versions, ["actorid", "current_year"])
+    number = F.row_number().over(Window.partitionBy("actorid").orderBy("start_year")).cast("bigint")
+    versions = warehouse.read(ACTORS_HISTORY).withColumn("version_count", number)
+    numbered = replace(STANDING, tracked=["version_count"])
+    open_then = point_in_time_join(snapshots, versions, numbered, F.col("current_year"))
+    return open_then.select(*snapshots.columns, F.col("start_year").alias("version_start"), "version_count")
 
 
 def actor_class_transitions(spark: SparkSession, data_dir: str, last_year: int = AS_OF_YEAR) -> DataFrame:

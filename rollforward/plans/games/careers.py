@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from rollforward.functions.nested import append_items
 from rollforward.functions.scores import classify_score
 from rollforward.operators.cumulative import cumulate_backfill, cumulate_step
-from rollforward.operators.scd2 import Dimension, scd2_backfill
+from rollforward.operators.periods import state_transitions
+from rollforward.operators.scd2 import Dimension, history_as_of, scd2_backfill
 from rollforward.plans.games.model import game_stats
+from rollforward.plans.games.players import CAREER_STATES
+from rollforward.sources.history import step_history
 from rollforward.sources.ledger import stored_snapshot
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
@@ -27,15 +30,17 @@ STANDING = Dimension(
 
 PLAYERS = Table(
     "players",
-    """player_id bigint, seasons array<struct<season: int, games: bigint, points: bigint>>, scoring_class string,
-    years_since_last_active int, is_active boolean, current_season int""",
+    """player_id bigint, player_name string, seasons array<struct<season: int, games: bigint, points: bigint>>,
+    scoring_class string, years_since_last_active int, is_active boolean, current_season int""",
     key=["player_id", "current_season"],
     partition_by="current_season",
 )
 PLAYERS_HISTORY = Table(
-    "players_history_scd",
-    "player_id bigint, scoring_class string, is_active boolean, start_season int, end_season int, current_season int",
+    "players_scd",
+    "player_id bigint, scoring_class string, is_active boolean, start_season int, end_season int",
     key=["player_id", "start_season"],
+    partition_by="end_season",
+    partition_follows_key=False,
 )
 
 
@@ -47,33 +52,57 @@ def rebuild_players(
         (last_season,) = games.agg(F.max("season")).first()
     careers = _careers(game_details, games.where(F.col("season").isNotNull()))
     snapshots = cumulate_backfill(careers, "seasons", lambda year: year["season"], "current_season", None, last_season)
-    warehouse.replace(PLAYERS, _with_standing(snapshots), cluster=False)
+    warehouse.replace(PLAYERS, _with_standing(_named(snapshots)), cluster=False)
 
 
 def load_players_season(warehouse: Warehouse, game_details: DataFrame, games: DataFrame, season: int) -> None:
     """Write one season's ``players`` snapshot from the stored season before and that season's games."""
     previous = stored_snapshot(warehouse, PLAYERS, season - 1)
-    played = _careers(game_details, games.where(F.col("season") == season))
-    careers = cumulate_step(previous, played, ["player_id"], {"seasons": append_items})
+    played = _named(_careers(game_details, games.where(F.col("season") == season)))
+    careers = cumulate_step(previous, played, ["player_id"], {"player_name": F.greatest, "seasons": append_items})
     warehouse.replace_partitions(PLAYERS, _with_standing(careers.withColumn("current_season", F.lit(season))), [season])
 
 
 def rebuild_player_history(warehouse: Warehouse, as_of: int) -> None:
-    """Replace ``players_history_scd`` with the history as of a season, from the stored snapshots."""
+    """Replace ``players_scd`` with the history as of a season, from the stored snapshots."""
     warehouse.replace(PLAYERS_HISTORY, scd2_backfill(warehouse.read(PLAYERS), STANDING, as_of))
 
 
+def close_season(warehouse: Warehouse, game_details: DataFrame, games: DataFrame, season: int) -> DataFrame:
+    """Add a season to ``players`` and ``players_scd``, and report each player's change of state."""
+    load_players_season(warehouse, game_details, games, season)
+    step_history(warehouse, PLAYERS_HISTORY, STANDING, warehouse.read(PLAYERS, [season]), season)
+    return season_changes(warehouse, season)
+
+
+def season_changes(warehouse: Warehouse, season: int) -> DataFrame:
+    """From the stored tables: each player's name, change of state in a season, and versions up to it."""
+    snapshots = warehouse.read(PLAYERS, [season - 1, season])
+    states = state_transitions(snapshots, ["player_id"], "current_season", F.col("is_active"), CAREER_STATES)
+    version = F.struct(STANDING.start, STANDING.end, *STANDING.tracked)
+    history = history_as_of(warehouse.read(PLAYERS_HISTORY), STANDING, season)
+    versions = history.groupBy("player_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    changes = states.where(F.col("current_season") == season).select("player_id", "player_name", "state_change")
+    return changes.join(versions, "player_id", "left")
+
+
 def _careers(details: DataFrame, games: DataFrame) -> DataFrame:
-    """Each player's seasons in order, with the games that they played and their points."""
+    """Each player's seasons in order, with the games that they played, their points and their greatest name."""
     return (
-        game_stats(details, games, [])
+        game_stats(details, games, ["player_name"])
         .groupBy("player_id", "season")
-        .agg(F.count("pts").alias("games"), F.sum("points").alias("points"))
+        .agg(F.count("pts").alias("games"), F.sum("points").alias("points"), F.max("player_name").alias("name"))
         .groupBy("player_id")
-        .agg(F.sort_array(F.collect_list(F.struct("season", "games", "points"))).alias("seasons"))
+        .agg(F.sort_array(F.collect_list(F.struct("season", "games", "points", "name"))).alias("seasons"))
     )
 
 
+def _named(careers: DataFrame) -> DataFrame:
+    """Replace the names of the seasons by the greatest of them."""
+    figures = F.transform("seasons", lambda season: season.dropFields("name"))
+    return careers.withColumns({"player_name": F.array_max("seasons.name"), "seasons": figures})
+
+
 def _with_standing(snapshots: DataFrame) -> DataFrame:
     latest = F.element_at("seasons", -1)
     idle_years = F.col("current_season") - latest["season"]

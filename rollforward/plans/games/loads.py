@@ -5,38 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollforward.operators.changes import side_by_side
-from rollforward.operators.quality import constraint_offenders
+from rollforward.operators.changes import INSERT, OPERATION, diff
 from rollforward.plans.games import model
-from rollforward.plans.games.model import FACT_LOOKUP_KEY, GAME_FACT_ISSUES, GAME_FACTS, GAME_LINES, LINE_KEY
+from rollforward.plans.games.model import GAME_FACT_ISSUES, GAME_FACTS, GAME_LINES, LINE_KEY
+from rollforward.sources.scratch import materialize
 from rollforward.sources.warehouse import Warehouse
 
 
 def load_game_facts(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
-    """Replace ``fct_game_details``, and list its ambiguous lookup keys in ``fct_game_details_issues``."""
+    """Replace ``fct_game_details``, and list its rows with an ambiguous lookup key in ``fct_game_details_issues``."""
     warehouse.replace(GAME_FACTS, model.game_facts(game_details, games), cluster=False)
-    warehouse.replace(GAME_FACT_ISSUES, constraint_offenders(warehouse.read(GAME_FACTS), FACT_LOOKUP_KEY))
+    warehouse.replace(GAME_FACT_ISSUES, model.fact_issues(warehouse.read(GAME_FACTS)))
 
 
 def load_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
     """Replace ``game_lines`` with the best line per player of each known game."""
-    warehouse.replace(GAME_LINES, _lines(game_details, games, "unchanged"), cluster=False)
+    lines = model.game_stats(game_details, games).withColumn("outcome", F.lit("unchanged"))
+    warehouse.replace(GAME_LINES, lines, cluster=False)
 
 
 def merge_game_lines(warehouse: Warehouse, game_details: DataFrame, games: DataFrame) -> None:
-    """Upsert new and corrected lines into ``game_lines``, rewriting only the seasons that they belong to.
-
-    A game is taken to stay in its season. If one is moved, load the table anew.
-    """
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        old, new = F.col("old"), F.col("new")
-        is_same = new.isNull() | (old.dropFields("outcome") == new.dropFields("outcome"))
-        line = F.when(old.isNull(), new).when(is_same, old).otherwise(new.withField("outcome", F.lit("updated")))
-        return side_by_side(stored, incoming, LINE_KEY).withColumn("line", line).select(*LINE_KEY, "line.*")
-
-    warehouse.merge(GAME_LINES, _lines(game_details, games, "inserted"), combine)
-
-
-def _lines(game_details: DataFrame, games: DataFrame, outcome: str) -> DataFrame:
-    return model.game_stats(game_details, games).withColumn("outcome", F.lit(outcome)).select(*GAME_LINES.names)
+    """Upsert new and corrected lines into ``game_lines``, rewriting only the seasons that gain or lose a change."""
+    incoming = materialize(model.game_stats(game_details, games).select(*game_details.columns, "season"))
+    # A scan of the keys finds the seasons whose whole lines must be compared.
+    known = warehouse.read(GAME_LINES).join(incoming, LINE_KEY, "left_semi")
+    seasons = [season for (season,) in known.select("season").distinct().collect()]
+    stored = warehouse.read(GAME_LINES, seasons).drop("outcome").join(incoming, LINE_KEY, "left_semi")
+    outcome = F.when(F.col(OPERATION) == INSERT, "inserted").otherwise("updated")
+    warehouse.apply_changes(GAME_LINES, materialize(diff(stored, incoming, LINE_KEY).withColumn("outcome", outcome)))

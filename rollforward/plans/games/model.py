@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rollforward.functions.text import mentions, parse_minutes
 from rollforward.operators.dedupe import dedupe
+from rollforward.operators.joins import skew_join
+from rollforward.operators.quality import DUPLICATE_KEY, NULL_KEY
 from rollforward.sources.raw import GAME_DETAILS
 from rollforward.sources.tables import Table
 
@@ -30,11 +32,20 @@ GAME_FACTS = Table(
 
 # Analysts look facts up by these columns, which a second game on one day or a missing date makes ambiguous.
 FACT_LOOKUP_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
-GAME_FACT_ISSUES = Table("fct_game_details_issues", "check_name string, offender string, row_count bigint")
+GAME_FACT_ISSUES = Table(
+    "fct_game_details_issues",
+    """check_name string, game_id bigint, dim_game_date date, dim_team_id bigint, dim_player_id bigint,
+    key_rows bigint""",
+    key=GAME_FACTS.key,
+)
 
 # The outcome says what the last merge that changed a line did to it.
 GAME_LINES = Table(
-    "game_lines", f"{GAME_DETAILS.columns}, season int, outcome string", key=LINE_KEY, partition_by="season"
+    "game_lines",
+    f"{GAME_DETAILS.columns}, season int, outcome string",
+    key=LINE_KEY,
+    partition_by="season",
+    partition_follows_key=False,
 )
 
 
@@ -79,6 +90,17 @@ def game_facts(details: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def fact_issues(facts: DataFrame) -> DataFrame:
+    """Each fact whose lookup key is incomplete or repeated, with the number of ``key_rows`` that have that key."""
+    lookup = F.struct(*FACT_LOOKUP_KEY).alias("lookup")
+    is_incomplete = F.greatest(*[F.col("lookup")[name].isNull() for name in FACT_LOOKUP_KEY])
+    counts = facts.groupBy(*FACT_LOOKUP_KEY).agg(F.count("*").alias("key_rows")).select(lookup, "key_rows")
+    ambiguous = counts.where(is_incomplete | (F.col("key_rows") > 1))
+    check = F.when(is_incomplete, NULL_KEY).otherwise(DUPLICATE_KEY).alias("check_name")
+    offending = skew_join(facts.select("game_id", lookup), ambiguous, ["lookup"])
+    return offending.select(check, "game_id", "lookup.*", "key_rows")
+
+
 def team_sides(games: DataFrame, home: str = "team_id_home", away: str = "team_id_away") -> DataFrame:
     """Each game once per known team, seen from that team's side. ``win_flag`` is null without a result."""
     result = F.when(F.col("home_team_wins").isin(0, 1), F.col("home_team_wins"))
@@ -104,3 +126,8 @@ def team_sides(games: DataFrame, home: str = "team_id_home", away: str = "team_i
 def schedule_order(tie_breaker: Column | str) -> list[Column | str]:
     """Games in the order they were played, those without a date last."""
     return [F.asc_nulls_last("game_date_est"), "game_id", tie_breaker]
+
+
+def schedule_block() -> Column:
+    """A number that never falls along ``schedule_order``: the game's month. It cuts a busy key's games into blocks."""
+    return F.coalesce(F.unix_date(F.trunc("game_date_est", "month")), F.lit(2**31 - 1))

@@ -10,7 +10,7 @@ from rollforward.operators.ordered import change_runs, longest_streak
 from rollforward.operators.periods import StateLabels, period_spine, state_transitions
 from rollforward.operators.ranking import top_k
 from rollforward.operators.rollups import multi_level_totals
-from rollforward.plans.games.model import ABSENCE_CODES, LINE_KEY, game_stats, schedule_order
+from rollforward.plans.games.model import ABSENCE_CODES, LINE_KEY, game_stats, schedule_block, schedule_order
 
 # A player's state in a season.
 CAREER_STATES = StateLabels(
@@ -68,7 +68,8 @@ def top_winners(details: DataFrame, games: DataFrame, k: int) -> DataFrame:
 def scoring_streaks(details: DataFrame, games: DataFrame, above: int) -> DataFrame:
     """Each player's longest run of games with more than ``above`` points. Missed games don't break a run."""
     played = game_stats(details.where(F.col("pts").isNotNull()), games, [])
-    streaks = longest_streak(played, ["player_id"], schedule_order("team_id"), F.col("pts") > above)
+    qualifies = F.col("pts") > above
+    streaks = longest_streak(played, ["player_id"], schedule_order("team_id"), qualifies, block=schedule_block())
     return streaks.withColumnsRenamed({"row_count": "games_played", "qualifying_rows": "qualifying_games"})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollforward.operators.scd2 import history_as_of
 from rollforward.plans.games import careers, loads, players, prediction, teams
 from rollforward.plans.games.model import GAME_FACT_ISSUES, GAME_FACTS, LINE_KEY, game_stats
 from rollforward.plans.scorecards import record_scorecard
@@ -19,7 +20,7 @@ def game_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_fact_key_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact load's report of date, team and player keys that are incomplete or name several games."""
+    """The fact load's report of the rows whose date, team and player are incomplete or name several games."""
     warehouse = Warehouse.scratch(spark)
     loads.load_game_facts(warehouse, *_box_scores(spark, data_dir))
     return warehouse.read(GAME_FACT_ISSUES)
@@ -52,7 +53,15 @@ def players_scd2_backfill(spark: SparkSession, data_dir: str, as_of: int = 2022)
     warehouse = Warehouse.scratch(spark)
     careers.rebuild_players(warehouse, *_box_scores(spark, data_dir))
     careers.rebuild_player_history(warehouse, as_of)
-    return warehouse.read(careers.PLAYERS_HISTORY)
+    return history_as_of(warehouse.read(careers.PLAYERS_HISTORY), careers.STANDING, as_of)
+
+
+def players_season_close(spark: SparkSession, data_dir: str, season: int = 2022) -> DataFrame:
+    """Each player's change of state and versions, after a season was added to the stored players and their history."""
+    inputs, warehouse = _box_scores(spark, data_dir), Warehouse.scratch(spark)
+    careers.rebuild_players(warehouse, *inputs, season - 1)
+    careers.rebuild_player_history(warehouse, season - 1)
+    return careers.close_season(warehouse, *inputs, season)
 
 
 def player_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,10 +156,9 @@ WHERE (official_points = box_points) IS NOT TRUE"""
 GAME_FACT_KEY_ISSUES = f"""
 WITH {LINES}
 SELECT if(game_date_est IS NULL, 'null_key', 'duplicate_key') AS check_name,
-       json_object('dim_game_date', game_date_est, 'dim_team_id', team_id, 'dim_player_id', player_id)::VARCHAR
-       AS offender,
-       count(*) AS row_count
-FROM lines GROUP BY game_date_est, team_id, player_id HAVING game_date_est IS NULL OR count(*) > 1"""
+       game_id, game_date_est AS dim_game_date, team_id AS dim_team_id, player_id AS dim_player_id,
+       count(*) OVER (PARTITION BY game_date_est, team_id, player_id) AS key_rows
+FROM lines QUALIFY game_date_est IS NULL OR key_rows > 1"""
 
 PLAYER_GAME_STATS = f"""
 WITH {LINES}
@@ -167,23 +166,27 @@ SELECT game_id, team_id, player_id, player_name, team_abbreviation, season, coal
        won IS TRUE AS team_won
 FROM lines"""
 
-PLAYERS_CUMULATIVE_BACKFILL = f"""
+PLAYER_SNAPSHOTS = f"""
 WITH {LINES}, played AS (
-    SELECT player_id, season, count(pts) AS games, coalesce(sum(pts), 0)::BIGINT AS points
+    SELECT player_id, season, count(pts) AS games, coalesce(sum(pts), 0)::BIGINT AS points, max(player_name) AS name
     FROM lines WHERE season IS NOT NULL GROUP BY player_id, season
 ), careers AS (
-    SELECT player_id, list({{season: season, games: games, points: points}} ORDER BY season) AS seasons, current_season
-    FROM (SELECT *, unnest(generate_series(season, (SELECT max(season) FROM games)))::INT AS current_season FROM played)
+    SELECT player_id, max(name) AS player_name,
+           list({{season: season, games: games, points: points}} ORDER BY season) AS seasons, current_season
+    FROM (SELECT *, unnest(generate_series(season, $last_season))::INT AS current_season FROM played)
     GROUP BY player_id, current_season
 )
-SELECT player_id, seasons,
+SELECT player_id, player_name, seasons,
        ['bad', 'average', 'good', 'star']
        [1 + len([f FOR f IN [10, 15, 20] IF seasons[-1].points > f * seasons[-1].games])] AS scoring_class,
        current_season - seasons[-1].season AS years_since_last_active,
        current_season = seasons[-1].season AS is_active, current_season
 FROM careers"""
 
-PLAYERS_CUMULATIVE_STEP = f"SELECT * FROM ({PLAYERS_CUMULATIVE_BACKFILL}) WHERE current_season = 2022"
+PLAYERS_CUMULATIVE_BACKFILL = PLAYER_SNAPSHOTS.replace("$last_season", "(SELECT max(season) FROM games)")
+PLAYERS_THROUGH_2022 = PLAYER_SNAPSHOTS.replace("$last_season", "2022")
+
+PLAYERS_CUMULATIVE_STEP = f"SELECT * FROM ({PLAYERS_THROUGH_2022}) WHERE current_season = 2022"
 
 PLAYERS_SCD2_BACKFILL = f"""
 SELECT player_id, scoring_class, is_active, min(s) AS start_season, max(s) AS end_season, 2022 AS current_season
@@ -191,3 +194,16 @@ FROM (SELECT player_id, scoring_class, is_active, current_season AS s,
              s - row_number() OVER (PARTITION BY player_id, scoring_class, is_active ORDER BY current_season) AS island
       FROM ({PLAYERS_CUMULATIVE_BACKFILL}) WHERE current_season <= 2022)
 GROUP BY player_id, scoring_class, is_active, island"""
+
+PLAYERS_SEASON_CLOSE = f"""
+WITH versions AS (
+    SELECT player_id,
+           list(struct_pack(start_season, end_season, scoring_class, is_active) ORDER BY start_season) AS versions
+    FROM ({PLAYERS_SCD2_BACKFILL.replace(PLAYERS_CUMULATIVE_BACKFILL, PLAYERS_THROUGH_2022)}) GROUP BY player_id
+)
+SELECT player_id, player_name,
+       CASE WHEN seasons[1].season = 2022 THEN 'New'
+            WHEN 2021 IN [s.season FOR s IN seasons] THEN if(is_active, 'Continued Playing', 'Retired')
+            ELSE if(is_active, 'Returned from Retirement', 'Stayed Retired') END AS state_change,
+       versions
+FROM ({PLAYERS_CUMULATIVE_STEP}) JOIN versions USING (player_id)"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from rollforward.operators import activity, changes, periods
-from rollforward.operators.cumulative import LONG_HISTORY, cumulate_backfill
+from rollforward.operators.cumulative import cumulate_backfill
 from rollforward.operators.dedupe import dedupe
 from rollforward.operators.scd2 import Dimension, point_in_time_join, scd2_backfill, scd2_step
 from rollforward.plans.games.players import CAREER_STATES
@@ -117,14 +117,14 @@ def test_activity_steps_equal_their_backfills(spark):
 
 
 def test_a_long_history_is_cut_into_the_same_snapshots_by_several_tasks(spark):
-    long = sorted(year for year in (2, 3, 5) for _ in range(LONG_HISTORY))
-    histories = spark.createDataFrame([("a", long), ("b", [1, 4]), ("c", [7])], "key string, items array<int>")
+    long = sorted(year for year in (2, 3, 5, 12, 13, 21) for _ in range(1000))
+    histories = spark.createDataFrame([("a", long), ("b", [1, 4]), ("c", [21])], "key string, items array<int>")
     assert_same_rows(
-        cumulate_backfill(histories, "items", lambda item: item, "year", None, 6, spread_by=["key"]),
+        cumulate_backfill(histories, "items", lambda item: item, "year", None, 20, spread=True),
         [
             (key, [item for item in items if item <= year], year)
             for key, items in histories.collect()
-            for year in range(items[0], 7)
+            for year in range(items[0], 21)
         ],
     )
 

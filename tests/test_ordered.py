@@ -81,8 +81,9 @@ def test_a_streak_may_cover_whole_blocks(rows):
         runs = [len(list(run)) for is_one, run in groupby(value == 1 for value in values) if is_one]
         return len(values), sum(runs), max(runs, default=0)
 
-    found = ordered.longest_streak(rows, ["key"], ["step"], F.col("value") == 1)
-    assert_same_rows(found, [(key, *figures(values)) for key, values in SERIES.items()])
+    for block in (None, F.floor(F.col("step") / 3)):
+        found = ordered.longest_streak(rows, ["key"], ["step"], F.col("value") == 1, block=block)
+        assert_same_rows(found, [(key, *figures(values)) for key, values in SERIES.items()])
 
 
 def test_leaderboard_places_everyone_through_mass_ties(rows):
