@@ -1,37 +1,25 @@
 """Ratings that allow for the strength of opponents.
 
 For every node at once, ``rating = (its margin + the sum of its opponents' ratings) / (its meetings + 1)``.
-That is a sparse, symmetric, positive definite system, solved here by preconditioned conjugate gradients.
-Independent parts of bounded size are each solved inside a task; larger ones are solved across the cluster.
+That is a sparse, symmetric, positive definite system, solved here across the cluster by preconditioned conjugate
+gradients. A step is one written table, and the sums that the next step needs are observed while it is written.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollforward.operators.graphs import connected_components
 from rollforward.operators.joins import skew_join
 from rollforward.sources.scratch import materialize
 
-# Tasks receive this module's functions whole, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TASK_PAIRINGS = 1_000_000
-
 # No rating is further from the solution than the largest residual, so this bounds the error.
 TOLERANCE = 1e-10
 
 _NODE = ["system", "node"]
-_RATED = "system bigint, node bigint, meetings bigint, margin bigint, rating double"
 
 
-def adjusted_ratings(results: DataFrame, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
+def adjusted_ratings(results: DataFrame) -> DataFrame:
     """Per ``system`` and ``node``: its ``meetings``, total ``margin`` and ``rating``. A system's ratings sum to 0.
 
     ``results`` holds each meeting twice, once from each side, in the integer columns ``system``, ``node``,
@@ -40,41 +28,6 @@ def adjusted_ratings(results: DataFrame, task_pairings: int = TASK_PAIRINGS) ->
     pairings = materialize(
         results.groupBy(*_NODE, "opponent").agg(F.count("*").alias("meetings"), F.sum("margin").alias("margin"))
     )
-    largest, total = pairings.groupBy("system").count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= task_pairings:
-        cores = results.sparkSession.sparkContext.defaultParallelism
-        return pairings.repartition(cores, "system").groupBy("system").applyInPandas(_solve_in_task, _RATED)
-
-    # Nodes that are not connected don't affect each other, so whole components can be dealt out to tasks.
-    components = connected_components(pairings.select("node", "opponent"))
-    part = F.pmod(F.xxhash64("system", "component"), F.lit(4 * total // task_pairings))
-    pairings = materialize(skew_join(pairings, components, ["node"]).withColumn("part", part).drop("component"))
-    oversized = pairings.groupBy("part").count().where(F.col("count") > task_pairings).collect()
-    too_large = F.col("part").isin([row.part for row in oversized])
-    rated = pairings.where(~too_large).groupBy("part").applyInPandas(_solve_in_task, _RATED)
-    return rated.unionByName(_solve_on_cluster(pairings.where(too_large))) if oversized else rated
-
-
-def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
-    rated = pairings.groupby(_NODE)[["meetings", "margin"]].sum()
-    own = rated.index.get_indexer(pd.MultiIndex.from_frame(pairings[_NODE]))
-    other = rated.index.get_indexer(pd.MultiIndex.from_frame(pairings[["system", "opponent"]]))
-    meetings = pairings["meetings"].to_numpy(float)
-    diagonal = rated["meetings"].to_numpy(float) + 1
-
-    rating, residual = np.zeros(len(rated)), rated["margin"].to_numpy(float)
-    direction = residual / diagonal
-    while np.abs(residual).max() > TOLERANCE:
-        image = diagonal * direction - np.bincount(own, meetings * direction[other], len(rated))
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        rating, residual = rating + step * direction, residual - step * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    return rated.assign(rating=rating).reset_index()
-
-
-def _solve_on_cluster(pairings: DataFrame) -> DataFrame:
-    """The same iteration with one join, one write and one aggregate per step."""
     diagonal = F.col("meetings") + 1
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     state = (
@@ -83,23 +36,25 @@ def _solve_on_cluster(pairings: DataFrame) -> DataFrame:
         .withColumns({"rating": F.lit(0.0), "residual": F.col("margin").cast("double")})
         .withColumn("direction", residual / diagonal)
     )
+    if pairings.isEmpty():
+        return state.select(*_NODE, "meetings", "margin", "rating")
+    sums = {
+        "worst": F.max(F.abs(residual)),
+        "energy": F.sum(residual * residual / diagonal),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(residual * image / diagonal),
+        "spread": F.sum(image * image / diagonal),
+    }
+    observed = [value.alias(name) for name, value in sums.items()]
+    carried = [F.sum(name).alias(name) for name in (*state.drop(*_NODE).columns, "image")]
     while True:
         opponents = state.select("system", F.col("node").alias("opponent"), "direction")
-        pulls = (
-            skew_join(pairings, opponents, ["system", "opponent"])
-            .groupBy(*_NODE)
-            .agg(F.sum(F.col("meetings") * direction).alias("pull"))
-        )
-        state = materialize(
-            state.join(pulls, _NODE).withColumn("image", diagonal * direction - F.col("pull")).drop("pull")
-        )
-        worst, energy, curvature, overlap, spread = state.agg(
-            F.max(F.abs(residual)),
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * image),
-            F.sum(residual * image / diagonal),
-            F.sum(image * image / diagonal),
-        ).first()
+        met = skew_join(pairings, opponents, ["system", "opponent"])
+        pulls = met.selectExpr(*_NODE, "-meetings * direction AS image")
+        terms = state.withColumn("image", diagonal * direction).unionByName(pulls, allowMissingColumns=True)
+        progress = Observation()
+        state = materialize(terms.groupBy(*_NODE).agg(*carried).observe(progress, *observed))
+        worst, energy, curvature, overlap, spread = map(progress.get.get, sums)
         if worst <= TOLERANCE:
             return state.select(*_NODE, "meetings", "margin", "rating")
         step = energy / curvature

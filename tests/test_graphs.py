@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from rollforward.operators.graphs import connected_components, hops_from
 from rollforward.operators.ratings import adjusted_ratings
@@ -73,14 +72,13 @@ def test_hops_along_a_ladder_take_the_smallest_of_the_nearest_members(spark):
     assert_same_rows(found, [("origin", 0, None), ("apart", None, None), ("aside", None, None), *ladder])
 
 
-@pytest.mark.parametrize("task_pairings", [10, 10_000])
-def test_ratings_of_a_large_league_and_small_ones(spark, task_pairings):
+def test_ratings_of_a_large_league_and_small_ones(spark):
     rng = random.Random(4)
     games = [(1, *rng.sample(range(6), 2), rng.randint(-20, 20)) for _ in range(30)]
     games += [(system, 10 * n, 10 * n + 1, n - 1) for n in range(1, 12) for system in (1, 2)]
     both_sides = games + [(system, b, a, -margin) for system, a, b, margin in games]
     results = spark.createDataFrame(both_sides, "system int, node bigint, opponent bigint, margin int")
-    assert_same_rows(adjusted_ratings(results, task_pairings), ratings_by_elimination(games))
+    assert_same_rows(adjusted_ratings(results), ratings_by_elimination(games))
 
 
 def test_team_ratings_solve_each_season(spark, odd_dir):
