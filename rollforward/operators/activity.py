@@ -71,6 +71,24 @@ def count_map_backfill(
     return snapshots.withColumn(counts, F.map_from_arrays(entries["day"].cast("array<string>"), entries[count]))
 
 
+def count_map_repair(
+    stored: DataFrame, daily: DataFrame, keys: Sequence[str], count: str, counts: str, first: date, last: date
+) -> DataFrame:
+    """The ``stored`` snapshots of ``first`` through ``last``, with the counts of ``daily`` set in all that see them."""
+
+    def in_day_order(old: Column, new: Column) -> Column:
+        return F.map_from_entries(F.sort_array(F.map_entries(merge_maps(old, new))))
+
+    corrections = count_map_backfill(daily, keys, count, counts, first, last)
+    return cumulate_step(stored, corrections, [*keys, "snapshot_date"], {counts: in_day_order})
+
+
+def monthly_slots(arrays: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Monthly arrays as one row per key and ``day``, silent days included."""
+    slots = arrays.select(*keys, "month_start", F.posexplode(F.arrays_zip(*metrics)).alias("_offset", "_slot"))
+    return slots.select(*keys, F.date_add("month_start", "_offset").alias("day"), "_slot.*")
+
+
 def monthly_arrays_step(
     previous: DataFrame, today: DataFrame, keys: Sequence[str], metrics: Sequence[str], day: date
 ) -> DataFrame:

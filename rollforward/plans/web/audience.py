@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.operators.sketches import distinct_sketch, estimate_distinct, frequent_values, overlap_of_largest
-from rollforward.plans.web.events import active_days
+from rollforward.plans.web.events import select_events, with_day
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
 
@@ -21,9 +21,9 @@ def load_visitor_sketches(
     warehouse: Warehouse, web_events: DataFrame, first: date | None = None, last: date | None = None
 ) -> None:
     """Store a mergeable summary of each host's visitors for each day of a range; by default the whole log."""
-    visits = active_days(web_events, "host", "user_id", first=first, last=last)
+    visits = with_day(select_events(web_events, "host", "user_id", first=first, last=last))
     sketches = visits.groupBy("host", "day").agg(distinct_sketch("user_id").alias("visitors"))
-    warehouse.replace_partitions(VISITOR_SKETCHES, sketches)
+    warehouse.replace_partitions(VISITOR_SKETCHES, sketches, warehouse.partitions(VISITOR_SKETCHES, first, last))
 
 
 def visitors_per_period(sketches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,16 @@ from rollforward.functions.nested import array_total
 from rollforward.functions.text import site_of
 from rollforward.operators.activity import (
     count_map_backfill,
+    count_map_repair,
     count_map_step,
     monthly_arrays_backfill,
     monthly_arrays_step,
+    monthly_slots,
 )
+from rollforward.operators.changes import upsert
 from rollforward.operators.periods import idle_gaps
 from rollforward.plans.web.events import active_days, host_days
-from rollforward.sources.ledger import catch_up, days, stored_snapshot
+from rollforward.sources.ledger import MissingSnapshot, catch_up, days, finished_names, mark_finished, stored_snapshot
 from rollforward.sources.scratch import cached
 from rollforward.sources.tables import Table
 from rollforward.sources.warehouse import Warehouse
@@ -59,7 +62,8 @@ def backfill_monthly_arrays(
     warehouse: Warehouse, web_events: DataFrame, first: date | None = None, last: date | None = None
 ) -> None:
     """Rewrite ``host_activity_reduced`` from the month of ``first`` through ``last``; by default the whole log."""
-    _write_monthly_arrays(warehouse, host_days(web_events, first and first.replace(day=1), last), last)
+    first = first and first.replace(day=1)
+    _write_monthly_arrays(warehouse, host_days(web_events, first, last), first, last)
 
 
 def load_monthly_arrays_day(warehouse: Warehouse, web_events: DataFrame, day: date) -> None:
@@ -67,11 +71,11 @@ def load_monthly_arrays_day(warehouse: Warehouse, web_events: DataFrame, day: da
     _step_monthly_arrays(warehouse, host_days(web_events, day, day), day)
 
 
-def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> None:
-    """Write both host tables as of one day from all events up to it, for daily loads to build on."""
+def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date, first: date | None = None) -> None:
+    """Write both host tables as of one day from all events up to it, with snapshots from ``first`` on if given."""
     with cached(host_days(web_events, last=day)) as daily:
-        _write_hit_maps(warehouse, daily, day, day)
-        _write_monthly_arrays(warehouse, daily, day)
+        _write_hit_maps(warehouse, daily, first or day, day)
+        _write_monthly_arrays(warehouse, daily, None, day)
 
 
 def catch_up_hosts(warehouse: Warehouse, web_events: DataFrame, first: date, last: date) -> list[date]:
@@ -85,6 +89,47 @@ def catch_up_hosts(warehouse: Warehouse, web_events: DataFrame, first: date, las
     return catch_up(warehouse, "hosts", days(first, last), load)
 
 
+def repair_hosts(
+    warehouse: Warehouse, web_event_arrivals: DataFrame, cutoff: datetime, first: date, last: date
+) -> None:
+    """Correct both host tables for the rows that arrived from ``cutoff`` on, so that they equal a full rebuild.
+
+    The tables hold the snapshots of ``first`` through ``last``. Only the days of late rows are counted again, from
+    all their rows, so that late copies add nothing. Earlier snapshots and other months are not touched.
+    """
+    late = active_days(web_event_arrivals.where(F.col("arrived_at") >= cutoff).dropna(subset="host"), last=last)
+    late_days = sorted(day for (day,) in late.collect())
+    if not late_days:
+        return
+    own_rows = web_event_arrivals.where(F.substring("event_time", 1, 10).isin([*map(str, late_days)]))
+    with cached(host_days(own_rows, late_days[0], late_days[-1])) as recounted:
+        stale = days(max(first, late_days[0]), last)
+        stored = warehouse.read(HOSTS_CUMULATED, stale)
+        snapshots = count_map_repair(stored, recounted, ["host"], "hits", HIT_MAP, stale[0], last)
+        warehouse.replace_partitions(HOSTS_CUMULATED, snapshots)
+
+        months = list({day.replace(day=1) for day in late_days})
+        slots = monthly_slots(warehouse.read(HOST_MONTHS, months), ["host"], ARRAYS)
+        slots = upsert(slots, recounted.withColumnsRenamed(ARRAY_NAMES), ["host", "day"])
+        warehouse.replace_partitions(HOST_MONTHS, monthly_arrays_backfill(slots, ["host"], ARRAYS, last))
+
+
+def snapshot_figures(warehouse: Warehouse) -> DataFrame:
+    """Each stored host snapshot with its day's slots of the monthly arrays, and the number and sum of its entries."""
+    slots = monthly_slots(warehouse.read(HOST_MONTHS), ["host"], ARRAYS).withColumnRenamed("day", "snapshot_date")
+    return (
+        warehouse.read(HOSTS_CUMULATED)
+        .join(slots, list(HOSTS_CUMULATED.key), "left")
+        .select(
+            *HOSTS_CUMULATED.key,
+            F.zeroifnull("hit_array").alias("hits"),
+            F.zeroifnull("unique_visitors").alias("unique_visitors"),
+            F.size(HIT_MAP).alias("map_days"),
+            array_total(F.map_values(HIT_MAP)).alias("map_hits"),
+        )
+    )
+
+
 def reconcile(hit_maps: DataFrame, arrays: DataFrame) -> DataFrame:
     """Each monthly row with the number and sum of that month's entries in one snapshot of the hit maps."""
     month = F.date_format("month_start", "yyyy-MM")
@@ -96,13 +141,11 @@ def reconcile(hit_maps: DataFrame, arrays: DataFrame) -> DataFrame:
 
 def site_days(arrays: DataFrame) -> DataFrame:
     """The monthly arrays rolled up to sites and unpacked into one row per day."""
-    slots = arrays.select(
-        site_of(F.col("host")).alias("site"), "month_start", F.arrays_zip(*ARRAYS).alias("slots")
-    ).select("site", "month_start", F.posexplode("slots").alias("offset", "slot"))
-    return slots.groupBy("site", F.date_add("month_start", "offset").alias("activity_date")).agg(
-        F.sum("slot.hit_array").alias("hits"),
-        F.count_if(F.col("slot.hit_array") > 0).alias("active_hosts"),
-        F.sum("slot.unique_visitors").alias("host_visitors"),
+    slots = monthly_slots(arrays.withColumn("site", site_of(F.col("host"))), ["site"], ARRAYS)
+    return slots.groupBy("site", F.col("day").alias("activity_date")).agg(
+        F.sum("hit_array").alias("hits"),
+        F.count_if(F.col("hit_array") > 0).alias("active_hosts"),
+        F.sum("unique_visitors").alias("host_visitors"),
     )
 
 
@@ -156,13 +199,36 @@ def _step_hit_maps(warehouse: Warehouse, today: DataFrame, day: date) -> None:
     warehouse.replace_partitions(HOSTS_CUMULATED, snapshot, [day])
 
 
-def _write_monthly_arrays(warehouse: Warehouse, daily: DataFrame, last: date | None) -> None:
+def _write_monthly_arrays(warehouse: Warehouse, daily: DataFrame, first: date | None, last: date | None) -> None:
     arrays = monthly_arrays_backfill(daily.withColumnsRenamed(ARRAY_NAMES), ["host"], ARRAYS, last)
-    warehouse.replace_partitions(HOST_MONTHS, arrays)
+    warehouse.replace_partitions(HOST_MONTHS, arrays, warehouse.partitions(HOST_MONTHS, first, last))
+    if last:
+        _record_if_silent(warehouse, last)
 
 
 def _step_monthly_arrays(warehouse: Warehouse, today: DataFrame, day: date) -> None:
     """The step keeps every stored host, so writing its result over the month is an upsert."""
-    stored = warehouse.read(HOST_MONTHS, [day.replace(day=1)])
+    month, yesterday = day.replace(day=1), day - timedelta(days=1)
+    filled = _filled_slots(warehouse, month)
+    if filled < day.day - 1:
+        silent_through = finished_names(warehouse, HOST_MONTHS.name)
+        has_begun = silent_through or warehouse.partitions(HOST_MONTHS, last=month)
+        if filled or has_begun and str(yesterday) not in silent_through:
+            raise MissingSnapshot(f"{HOST_MONTHS.name} has earlier days but not {yesterday}; load that one first")
+    stored = warehouse.read(HOST_MONTHS, [month])
     arrays = monthly_arrays_step(stored, today.withColumnsRenamed(ARRAY_NAMES), ["host"], ARRAYS, day)
     warehouse.replace_partitions(HOST_MONTHS, arrays)
+    if not filled:
+        _record_if_silent(warehouse, day)
+
+
+def _filled_slots(warehouse: Warehouse, month: date) -> int:
+    """All arrays of a month have the same length."""
+    row = warehouse.read(HOST_MONTHS, [month]).select(F.size("hit_array")).first()
+    return row[0] if row else 0
+
+
+def _record_if_silent(warehouse: Warehouse, day: date) -> None:
+    """A month without a hit has no arrays that tell how far it is loaded, so the ledger does."""
+    if not _filled_slots(warehouse, day.replace(day=1)):
+        mark_finished(warehouse, HOST_MONTHS.name, day)

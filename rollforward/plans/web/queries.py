@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollforward.functions.nested import sorted_entries
 from rollforward.plans.scorecards import record_scorecard
-from rollforward.plans.web import audience, churn, devices, events, hosts, users
+from rollforward.plans.web import audience, churn, devices, events, growth, hosts, users
 from rollforward.plans.web.devices import DEVICE_BITMAPS, USER_DEVICES
 from rollforward.plans.web.hosts import HIT_MAP, HOST_MONTHS, HOSTS_CUMULATED
-from rollforward.sources.raw import DEVICES, WEB_EVENTS, read_raw
+from rollforward.sources.raw import DEVICES, WEB_EVENT_ARRIVALS, WEB_EVENTS, read_raw
+from rollforward.sources.scratch import materialize
 from rollforward.sources.warehouse import Warehouse
 
 FIRST_DAY = date(2023, 1, 1)
@@ -110,6 +111,32 @@ def hosts_daily_catch_up(
     return hosts.reconcile(warehouse.read(HOSTS_CUMULATED, [last]), warehouse.read(HOST_MONTHS, months))
 
 
+def hosts_late_event_repair(
+    spark: SparkSession, data_dir: str, first: date = date(2022, 12, 26), last: date = date(2023, 2, 1)
+) -> DataFrame:
+    """Both host tables, stored when ``last`` ended and then repaired for later arrivals, with the added hits."""
+    arrivals, warehouse = read_raw(spark, data_dir, WEB_EVENT_ARRIVALS), Warehouse.scratch(spark)
+    cutoff = datetime.combine(last + ONE_DAY, time.min, UTC)
+    hosts.seed_hosts(warehouse, arrivals.where(F.col("arrived_at") < cutoff), last, first)
+    key = list(HOSTS_CUMULATED.key)
+    before = materialize(hosts.snapshot_figures(warehouse).select(*key, F.col("hits").alias("hits_before")))
+    hosts.repair_hosts(warehouse, arrivals, cutoff, first, last)
+    added = (F.col("hits") - F.zeroifnull("hits_before")).alias("added_hits")
+    after = hosts.snapshot_figures(warehouse).join(before, key, "left")
+    return after.select(*key, "hits", "unique_visitors", added, "map_days", "map_hits")
+
+
+def monthly_growth_close(
+    spark: SparkSession, data_dir: str, first: date = date(2022, 12, 1), last: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Each host's frozen growth and retention figures of a run of months, and the hits that came too late."""
+    arrivals, warehouse = read_raw(spark, data_dir, WEB_EVENT_ARRIVALS), Warehouse.scratch(spark)
+    while first <= last:
+        growth.close_month(warehouse, arrivals, first)
+        first = hosts.month_end(first) + ONE_DAY
+    return growth.closed_figures(warehouse, arrivals)
+
+
 def host_arrays_rollup(spark: SparkSession, data_dir: str, month: date = FIRST_DAY) -> DataFrame:
     """One month's stored host arrays rolled up to sites, as daily rows."""
     return hosts.site_days(_monthly_arrays(spark, data_dir, month, hosts.month_end(month)))

@@ -175,3 +175,35 @@ SELECT host, count(DISTINCT user_id) AS pricing_users,
        count(DISTINCT user_id) FILTER (url = '/checkout') AS checkout_users,
        checkout_users / pricing_users AS conversion
 FROM (FROM pages WHERE url = '/pricing' UNION ALL FROM signups UNION ALL FROM checkouts) GROUP BY host"""
+
+ARRIVED_HITS = """
+hits AS (
+    SELECT host, user_id, min(arrived_at) AS arrived_at, try_cast(left(event_time, 10) AS DATE) AS day
+    FROM web_event_arrivals
+    WHERE host IS NOT NULL AND regexp_matches(event_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND day IS NOT NULL
+    GROUP BY url, referrer, user_id, host, event_time
+)"""
+
+HOSTS_LATE_EVENT_REPAIR = f"""
+WITH {ARRIVED_HITS}
+SELECT host, snapshot_date, count(*) FILTER (day = snapshot_date) AS hits,
+       count(DISTINCT user_id) FILTER (day = snapshot_date) AS unique_visitors,
+       count(*) FILTER (day = snapshot_date AND arrived_at >= TIMESTAMPTZ '2023-02-02 00:00:00Z') AS added_hits,
+       count(DISTINCT day)::INT AS map_days, count(*) AS map_hits
+FROM hits JOIN (SELECT DATE '2022-12-26' + n::INT AS snapshot_date FROM range(38) t(n)) ON day <= snapshot_date
+GROUP BY host, snapshot_date"""
+
+MONTHLY_GROWTH_CLOSE = f"""
+WITH {ARRIVED_HITS}, judged AS (
+    SELECT host, user_id, date_trunc('month', day)::DATE AS month_start,
+           timezone('UTC', arrived_at) < month_start + INTERVAL '1 month 3 days' AS on_time
+    FROM hits WHERE day BETWEEN DATE '2022-12-01' AND DATE '2023-01-31'
+), months AS (
+    SELECT host, month_start, count(*) FILTER (on_time) AS hits, count(*) FILTER (NOT on_time) AS late_hits,
+           list_distinct(list(if(on_time, user_id, NULL))) AS users
+    FROM judged GROUP BY host, month_start
+)
+SELECT m.host, m.month_start, m.hits, len(m.users) AS active_users,
+       if(month(m.month_start) = 1, len(list_intersect(m.users, coalesce(d.users, []))), NULL) AS retained_users,
+       (len(m.users) - len(d.users)) / nullif(len(d.users), 0) AS user_growth, m.late_hits
+FROM months m LEFT JOIN months d ON d.host = m.host AND d.month_start < m.month_start"""

@@ -7,7 +7,7 @@ import re
 import urllib.request
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 from rollforward.plans.actors import loads as actors
 from rollforward.plans.actors.model import ACTORS, ACTORS_HISTORY
 from rollforward.plans.actors.sql import ACTORS_CUMULATIVE_BACKFILL, ACTORS_SCD2_BACKFILL
+from rollforward.plans.games import careers
 from rollforward.plans.games import loads as games
 from rollforward.plans.games.model import GAME_FACTS, GAME_LINES
-from rollforward.plans.games.sql import GAME_FACTS_LOAD
+from rollforward.plans.games.sql import GAME_FACTS_LOAD, PLAYERS_SEASON_CLOSE
 from rollforward.plans.matches import loads as matches
 from rollforward.plans.matches.model import FEEDS, MATCHES_BY_DAY, TABLES, conformed
 from rollforward.plans.matches.sql import MATCH_STAR_BUILD
 from rollforward.plans.traffic import loads as traffic
-from rollforward.plans.traffic.locations import http_resolver, refresh_locations
+from rollforward.plans.traffic.locations import REFRESHED_LOCATIONS, http_resolver, refresh_locations
+from rollforward.plans.traffic.messages import PROCESSED_EVENTS
 from rollforward.plans.traffic.sql import SESSIONS_DAILY_MERGE
-from rollforward.plans.web import devices, hosts
+from rollforward.plans.web import audience, devices, growth, hosts
 from rollforward.plans.web.sql import DEVICE_DATELIST_BACKFILL, HOSTS_DAILY_CATCH_UP
 from rollforward.sources import ledger, raw
 from rollforward.sources.files import write_csv
+from rollforward.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -70,14 +73,14 @@ def test_yearly_catch_up_resumes_between_its_two_writes(warehouse, read, odd_dir
 
     loaded = f"FROM ({ACTORS_CUMULATIVE_BACKFILL}) WHERE current_year BETWEEN 2019 AND 2021"
     assert_matches_sql(warehouse.read(ACTORS), odd_dir, loaded)
-    assert_matches_sql(warehouse.read(ACTORS_HISTORY, [2021]).drop("outcome"), odd_dir, ACTORS_SCD2_BACKFILL)
+    assert_matches_sql(actors.stored_history(warehouse, 2021), odd_dir, ACTORS_SCD2_BACKFILL)
 
 
 def test_history_is_rebuilt_from_the_cumulative_table(warehouse, read, odd_dir):
     actors.rebuild_actors(warehouse, read(raw.ACTOR_FILMS))
     for as_of in (1990, 2021):
         actors.rebuild_history(warehouse, as_of)
-    assert_matches_sql(warehouse.read(ACTORS_HISTORY).drop("outcome"), odd_dir, ACTORS_SCD2_BACKFILL)
+    assert_matches_sql(actors.stored_history(warehouse, 2021), odd_dir, ACTORS_SCD2_BACKFILL)
 
 
 def test_a_restated_history_equals_a_rebuild(warehouse, read, odd_dir):
@@ -87,10 +90,60 @@ def test_a_restated_history_equals_a_rebuild(warehouse, read, odd_dir):
     assert {row.actorid[:2] for row in named.collect()} == {"ac"}
     changes = named.union(actors.restate_history(warehouse, films, 2021))
     assert {row.operation for row in changes.collect()} == {"insert", "update", "delete"}
-    assert_matches_sql(warehouse.read(ACTORS_HISTORY).drop("outcome"), odd_dir, ACTORS_SCD2_BACKFILL)
+    assert_matches_sql(actors.stored_history(warehouse, 2021), odd_dir, ACTORS_SCD2_BACKFILL)
     assert actors.restate_history(warehouse, films, 2021).isEmpty()
 
 
+def credits(spark, *rows):
+    named = [{"actorid": actor, "filmid": "f", "film_year": year, "rating": rating} for actor, year, rating in rows]
+    return materialize(spark.createDataFrame(named, raw.ACTOR_FILMS.columns).coalesce(1))
+
+
+def test_five_steps_keep_one_history_and_leave_closed_versions_alone(spark, warehouse):
+    films = credits(spark, ("a", 2010, 9.0), ("a", 2019, 5.0), ("b", 2020, 9.0), ("b", 2021, 9.0))
+    actors.rebuild_actors(warehouse, films)
+    actors.rebuild_history(warehouse, 2016)
+    closed_long_ago = {path for path in warehouse.read(ACTORS_HISTORY).inputFiles() if "end_year=2010" in path}
+    with pytest.raises(ledger.MissingSnapshot):
+        actors.load_history_year(warehouse, 2018)
+    for year in (2017, 2018, 2019, 2019, 2020, 2021, 2021):
+        actors.load_history_year(warehouse, year)
+    with pytest.raises(ValueError, match="has reached 2021"):
+        actors.load_history_year(warehouse, 2020)
+
+    history = warehouse.read(ACTORS_HISTORY)
+    assert closed_long_ago and closed_long_ago < set(history.inputFiles())
+    assert_same_rows(
+        history.drop("outcome"),
+        [
+            ("a", "star", True, 2010, 2010),
+            ("a", "star", False, 2011, 2018),
+            ("a", "bad", True, 2019, 2019),
+            ("a", "bad", False, 2020, 2021),
+            ("b", "star", True, 2020, 2021),
+        ],
+    )
+
+
+def test_the_next_yearly_load_keeps_a_restatement(spark, warehouse):
+    for seed in (actors.seed_actors, actors.seed_history):
+        seed(warehouse, credits(spark, ("a", 2020, 5.0)), 2021)
+    corrected = credits(spark, ("a", 2020, 9.0))
+    actors.restate_history(warehouse, corrected, 2021, corrected)
+    actors.catch_up_actors(warehouse, corrected, 2022, 2022)
+    versions = [("a", "star", True, 2020, 2020), ("a", "star", False, 2021, 2022)]
+    assert_same_rows(warehouse.read(ACTORS_HISTORY).drop("outcome"), versions)
+
+
+def test_closing_a_season_needs_only_its_own_games_and_may_be_repeated(warehouse, read, odd_dir):
+    lines, schedule = read(raw.GAME_DETAILS), read(raw.GAMES)
+    careers.rebuild_players(warehouse, lines, schedule, 2021)
+    careers.rebuild_player_history(warehouse, 2021)
+    for _ in range(2):
+        report = careers.close_season(warehouse, lines, schedule.where("season = 2022"), 2022)
+    assert_matches_sql(report, odd_dir, PLAYERS_SEASON_CLOSE)
+
+
 def test_loading_game_facts_again_adds_no_rows(warehouse, read, odd_dir):
     for _ in range(2):
         games.load_game_facts(warehouse, read(raw.GAME_DETAILS), read(raw.GAMES))
@@ -110,6 +163,8 @@ def test_merging_game_lines_again_changes_nothing(spark, warehouse):
             warehouse.read(GAME_LINES).select("player_id", "ast", "outcome"),
             [(1, None, "unchanged"), (2, None, "updated"), (3, 5, "unchanged"), (4, 2, "inserted")],
         )
+    games.merge_game_lines(warehouse, lines((2, 4, 2)), schedule.fillna({"season": 2022}))
+    assert_same_rows(warehouse.read(GAME_LINES).select("game_id", "season"), [(1, 2021)] * 3 + [(2, 2022)])
 
 
 def test_date_list_loads_keep_the_other_days(warehouse, read, odd_dir):
@@ -139,6 +194,78 @@ def test_reloading_a_day_replaces_its_counts(spark, warehouse):
     assert_same_rows(warehouse.read(hosts.HOST_MONTHS).drop("host"), [(date(2023, 1, 1), [0, 1, 2], [0, 1, 1])])
 
 
+def visits(spark, *days):
+    rows = [("/", None, 1, None, "shop.example", day) for day in days]
+    return materialize(spark.createDataFrame(rows, raw.WEB_EVENTS.columns).coalesce(1))
+
+
+def test_a_skipped_day_is_not_taken_for_a_silent_one(spark, warehouse):
+    log = visits(spark, "2023-01-29", "2023-01-30", "2023-01-31", "2023-02-03")
+    hosts.seed_hosts(warehouse, log, date(2023, 1, 29))
+    for day in ledger.days(date(2023, 1, 30), date(2023, 2, 3)):
+        if day.day != 31:
+            with pytest.raises(ledger.MissingSnapshot):
+                hosts.load_monthly_arrays_day(warehouse, log, day.replace(day=day.day + 1))
+        hosts.load_monthly_arrays_day(warehouse, log, day)
+    assert_same_rows(warehouse.read(hosts.HOST_MONTHS).select("hit_array"), [([0] * 28 + [1] * 3,), ([0, 0, 1],)])
+
+
+def test_a_rebuilt_range_keeps_nothing_that_has_lost_its_hits(spark, warehouse):
+    loads = (hosts.backfill_monthly_arrays, audience.load_visitor_sketches)
+    for load, table in zip(loads, (hosts.HOST_MONTHS, audience.VISITOR_SKETCHES)):
+        load(warehouse, visits(spark, "2022-12-01", "2023-01-01", "2023-02-01"))
+        load(warehouse, visits(spark, "2023-02-01"), date(2023, 1, 1))
+        assert sorted(warehouse.partitions(table)) == [date(2022, 12, 1), date(2023, 2, 1)]
+
+
+def arrivals(spark, *rows):
+    """Each row is the day on which a hit arrived, its user and its own day."""
+    named = [
+        {"arrived_at": datetime.fromisoformat(f"{arrived}T00:00Z"), "user_id": user, "host": "h", "event_time": day}
+        for arrived, user, day in rows
+    ]
+    return materialize(spark.createDataFrame(named, raw.WEB_EVENT_ARRIVALS.columns).coalesce(1))
+
+
+def test_a_repair_leaves_earlier_days_alone_and_may_be_repeated(spark, warehouse):
+    def december_files():
+        tables = (hosts.HOSTS_CUMULATED, hosts.HOST_MONTHS)
+        return {path for table in tables for path in warehouse.read(table).inputFiles() if "=2022-12" in path}
+
+    first, last, early = date(2022, 12, 31), date(2023, 1, 2), [("2023-01-02", 1, "2022-12-31")]
+    hosts.seed_hosts(warehouse, arrivals(spark, *early, ("2023-01-02", 1, "2023-01-02")), last, first)
+    untouched = december_files()
+    log = arrivals(spark, *early, ("2023-01-05", 1, "2023-01-01"), ("2023-01-05", 1, "2023-01-04"))
+    for _ in range(2):
+        hosts.repair_hosts(warehouse, log, datetime(2023, 1, 3, tzinfo=UTC), first, last)
+    assert december_files() == untouched
+    hits = dict.fromkeys(["2022-12-31", "2023-01-01", "2023-01-02"], 1)
+    assert_same_rows(warehouse.read(hosts.HOSTS_CUMULATED, [last]), [("h", last, hits)])
+    assert_same_rows(warehouse.read(hosts.HOST_MONTHS, [date(2023, 1, 1)]).select("hit_array"), [([1, 1],)])
+
+
+def test_a_closed_month_stays_frozen(spark, warehouse):
+    december, timely = date(2022, 12, 1), ("2023-01-01", 1, "2022-12-31")
+    growth.close_month(warehouse, arrivals(spark, timely), december)
+    log = arrivals(spark, timely, ("2023-01-02", 2, "2022-12-31"), ("2023-01-04", 3, "2022-12-31"))
+    growth.close_month(warehouse, log, december)
+    assert_same_rows(growth.closed_figures(warehouse, log), [("h", december, 1, 1, None, None, 1)])
+    with pytest.raises(ledger.MissingSnapshot):
+        growth.close_month(warehouse, log, date(2023, 2, 1))
+
+
+def test_a_date_that_was_not_over_is_continued_even_after_a_stop(spark, warehouse):
+    def messages(*hours):
+        payload = '{{"ip":"a","host":"h","event_time":"2023-02-06T{:02}:00:00.000Z"}}'.format
+        rows = [(n, datetime(2023, 2, 6, hour, tzinfo=UTC), payload(hour)) for n, hour in enumerate(hours)]
+        return materialize(spark.createDataFrame(rows, raw.TRAFFIC_MESSAGES.columns).coalesce(1))
+
+    with stopping(ledger, "mark_finished", on_call=1):
+        traffic.merge_daily_sessions(warehouse, messages(1))
+    assert traffic.merge_daily_sessions(warehouse, messages(1, 1, 20)) == [date(2023, 2, 6)]
+    assert_same_rows(warehouse.read(traffic.MERGED_SESSIONS).select("event_count"), [(2,), (1,)])
+
+
 def test_daily_catch_up_resumes_between_its_two_writes(warehouse, read, odd_dir):
     log, first, last = read(raw.WEB_EVENTS), date(2023, 2, 1), date(2023, 2, 2)
     hosts.seed_hosts(warehouse, log, date(2023, 1, 31))
@@ -177,7 +304,8 @@ def test_each_address_without_a_good_reply_is_resolved_once(spark, warehouse, tm
     payloads = [(n, None, f'{{"ip":"{ip}"}}') for n, ip in enumerate(["known", "new", "new", "retry", "down"])]
     messages = spark.createDataFrame(payloads, raw.TRAFFIC_MESSAGES.columns)
     replies = [("known", 200, None, None, None), ("unused", 200, "XU", None, None), ("retry", 429, "XR", None, None)]
-    report = refresh_locations(warehouse, messages, spark.createDataFrame(replies, raw.IP_LOCATIONS.columns), resolver)
+    given = spark.createDataFrame(replies, raw.IP_LOCATIONS.columns)
+    report = refresh_locations(warehouse, messages, given, resolver)
     assert_same_rows(
         report,
         [("known", "stored", None, 1), ("new", "resolved", "XN", 2)]
@@ -185,10 +313,14 @@ def test_each_address_without_a_good_reply_is_resolved_once(spark, warehouse, tm
     )
     assert sorted(calls.read_text().split()) == ["down", "new", "retry"]
 
-    refresh_locations(warehouse, messages, warehouse.read(raw.IP_LOCATIONS), resolver, attempts=2, threads=2)
+    refresh_locations(warehouse, messages, given, resolver, attempts=2, threads=2)
     assert calls.read_text().split()[3:] == ["down", "down"]
     resolved = [("new", 200, "XN", None, None), ("retry", 200, None, None, "Rye"), ("down", 502, None, None, None)]
-    assert_same_rows(warehouse.read(raw.IP_LOCATIONS), replies[:2] + resolved)
+    assert_same_rows(warehouse.read(REFRESHED_LOCATIONS), replies[:2] + resolved)
+
+    traffic.rebuild_processed_events(warehouse, messages, given)
+    located = warehouse.read(PROCESSED_EVENTS).where(F.col("geodata").rlike("XN|Rye"))
+    assert_same_rows(located.select("message_id"), [(1,), (2,), (3,)])
 
 
 def test_the_http_resolver_asks_with_a_time_limit(monkeypatch):
