@@ -14,10 +14,12 @@ from rollforward.sources.warehouse import Warehouse
 
 def match_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, results, awards, maps and medals joined from bucketed tables into one table stored by map."""
-    warehouse = Warehouse.scratch(spark)
-    loads.store_match_tables(warehouse, _raw_star(spark, data_dir))
-    loads.build_final_result(warehouse)
-    return loads.read_final_result(warehouse)
+    return loads.read_final_result(_with_final_result(spark, data_dir))
+
+
+def final_result_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gamers, playlists and maps ranked straight from the stored five-way join."""
+    return loads.stored_leaderboards(_with_final_result(spark, data_dir))
 
 
 def matches_day_bucket_layout(
@@ -79,5 +81,12 @@ def gamer_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.cluster_play_styles(Warehouse.scratch(spark), awards, medals)
 
 
+def _with_final_result(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    loads.store_match_tables(warehouse, _raw_star(spark, data_dir))
+    loads.build_final_result(warehouse)
+    return warehouse
+
+
 def _raw_star(spark: SparkSession, data_dir: str) -> Star[DataFrame]:
     return FEEDS.map(lambda feed: conformed(read_raw(spark, data_dir, feed)))

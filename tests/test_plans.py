@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rollforward.operators.joins import broadcast_if_small, skew_join
 from rollforward.operators.ranking import top_k_per_group
-from rollforward.plans.games.queries import top_team_wins
+from rollforward.plans.games.queries import player_scoring_streaks, top_team_wins
 from rollforward.plans.matches import loads
 from rollforward.plans.matches.model import FEEDS, conformed
 from rollforward.plans.traffic.sessions import sessions_of
+from rollforward.plans.web.audience import load_visitor_sketches
 from rollforward.plans.web.events import host_days
 from rollforward.session import session_settings
 from rollforward.sources import raw
@@ -79,15 +80,23 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan_of):
     assert "skew=true" in plan_of(result)
 
 
-@pytest.mark.parametrize("has_hot_match", [False, True])
-def test_the_star_join_shuffles_only_when_a_bucket_is_hot(spark, warehouse, sample_dir, plan_of, has_hot_match):
-    star = FEEDS.map(lambda feed: conformed(raw.read_raw(spark, sample_dir, feed)))
-    if has_hot_match:
-        star = star._replace(awards=star.awards.union(star.awards.withColumn("match_id", F.lit("hot"))))
-    loads.store_match_tables(warehouse, star)
+def test_streaks_are_cut_into_blocks_without_a_range_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(player_scoring_streaks(spark, sample_dir))
+    assert "rangepartitioning" not in plan and plan.count("Exchange hashpartitioning(_block") == 1
+
+
+def test_visitor_sketches_are_the_only_thing_shuffled(spark, warehouse, sample_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "replace_partitions", lambda self, table, rows, _: plans.append(plan_of(rows)))
+    load_visitor_sketches(warehouse, raw.read_raw(spark, sample_dir, raw.WEB_EVENTS))
+    assert plans[0].count("Exchange") == 1 and plans[0].index("Exchange") < plans[0].index("partial_hll_sketch_agg")
+
+
+def test_the_star_join_is_bound_to_its_buckets_only_on_request(spark, warehouse, sample_dir, plan_of, monkeypatch):
+    loads.store_match_tables(warehouse, FEEDS.map(lambda feed: conformed(raw.read_raw(spark, sample_dir, feed))))
     plans = []
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "replace", lambda self, table, rows: plans.append(plan_of(rows)))
-        loads.build_final_result(warehouse)
-    assert plans[0].count("BroadcastHashJoin") == 2
-    assert ("Exchange hashpartitioning" in plans[0]) == has_hot_match
+    monkeypatch.setattr(Warehouse, "replace", lambda self, table, rows: plans.append(plan_of(rows)))
+    for use_buckets in (False, True):
+        loads.build_final_result(warehouse, use_buckets)
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [2, 2]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 0]
