@@ -11,7 +11,7 @@ import inspect
 import logging
 import os
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType
 
@@ -129,11 +129,12 @@ _FLAG_TYPES = {
 def _add_flags(parser: argparse.ArgumentParser, job: Job, is_stream: bool) -> None:
     parser.set_defaults(job=job)
     parameters = list(inspect.signature(job).parameters.values())[1 if is_stream else 0 :]
-    _add_place_flags(parser, {parameter.name for parameter in parameters})
+    _add_place_flags(parser, {parameter.name: parameter for parameter in parameters})
     if is_stream:
         parser.add_argument("--source", required=True, help="a folder of arriving Parquet files, or kafka:NAME")
         parser.add_argument("--interval", type=seconds, default="10", help="seconds between batches")
         parser.add_argument("--once", action="store_const", dest="interval", help="stop when caught up")
+        parser.add_argument("--state-partitions", type=int, help="tasks that hold the state; by default one per core")
     for parameter in parameters:
         kind = _kind(job, parameter.name)
         if kind in _FLAG_TYPES and parameter.name not in ("data_dir", *RAW_INPUTS, *STORED_INPUTS):
@@ -144,15 +145,17 @@ def _add_flags(parser: argparse.ArgumentParser, job: Job, is_stream: bool) -> No
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
 
-def _add_place_flags(parser: argparse.ArgumentParser, parameters: set[str]) -> None:
+def _add_place_flags(parser: argparse.ArgumentParser, declared: Mapping[str, inspect.Parameter]) -> None:
     """The flags that say where a job with these parameters reads and writes."""
+    parameters = declared.keys()
     if parameters & {"data_dir", *RAW_INPUTS}:
         parser.add_argument("--data", dest="data_dir", required=True, help="the folder of raw tables")
     if "options" in parameters:
         parser.add_argument("--checkpoint", required=True, help="the stream's folder on shared storage")
-    if parameters & {"warehouse", "store", *STORED_INPUTS}:
+    if stores := parameters & {"warehouse", "store", *STORED_INPUTS}:
         parser.set_defaults(jdbc=False)
-        target = parser.add_mutually_exclusive_group(required=True)
+        is_required = any(declared[name].default is inspect.Parameter.empty for name in stores)
+        target = parser.add_mutually_exclusive_group(required=is_required)
         target.add_argument("--warehouse", help="the warehouse's folder")
         if parameters & {"store", "sessions"}:
             target.add_argument("--jdbc", action="store_true", help="use the database in ROLLFORWARD_JDBC_URL")
@@ -173,9 +176,10 @@ def _argument(spark: SparkSession, flags: argparse.Namespace, name: str) -> obje
     if name == "spark":
         return spark
     if name in ("store", "warehouse"):
-        return _store(spark, flags)
+        return _store(spark, flags) if flags.warehouse or flags.jdbc else None
     if name == "options":
-        return StreamOptions(_absolute(flags.checkpoint), getattr(flags, "interval", None))
+        timing = [getattr(flags, flag, None) for flag in ("interval", "state_partitions")]
+        return StreamOptions(_absolute(flags.checkpoint), *timing)
     if name in RAW_INPUTS:
         return read_raw(spark, flags.data_dir, RAW_INPUTS[name])
     if name in STORED_INPUTS:

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
+from rollforward.plans import upkeep
 from rollforward.plans.actors import loads as actor_loads
 from rollforward.plans.actors import queries as actor_queries
 from rollforward.plans.audit import queries as audit_queries
@@ -19,7 +20,7 @@ from rollforward.plans.traffic import loads as traffic_loads
 from rollforward.plans.traffic import locations
 from rollforward.plans.traffic import queries as traffic_queries
 from rollforward.plans.traffic import sessions as session_reports
-from rollforward.plans.web import audience, devices, hosts, users
+from rollforward.plans.web import audience, devices, growth, hosts, users
 from rollforward.plans.web import queries as web_queries
 from rollforward.sources.raw import RAW_TABLES
 from rollforward.streaming import activity, enrichment, leaderboards, sessions
@@ -56,6 +57,7 @@ LOADS = (
     careers.rebuild_players,
     careers.load_players_season,
     careers.rebuild_player_history,
+    careers.close_season,
     devices.backfill_datelists,
     devices.load_datelists_day,
     devices.load_bitmaps,
@@ -66,6 +68,8 @@ LOADS = (
     hosts.load_monthly_arrays_day,
     hosts.seed_hosts,
     hosts.catch_up_hosts,
+    hosts.repair_hosts,
+    growth.close_month,
     audience.load_visitor_sketches,
     match_loads.ingest_match_feeds,
     match_loads.build_final_result,
@@ -73,25 +77,34 @@ LOADS = (
     match_loads.load_matches_by_day,
     styles.cluster_play_styles,
     traffic_loads.validate_messages,
+    traffic_loads.rebuild_processed_events,
     traffic_loads.rebuild_sessions,
     traffic_loads.merge_daily_sessions,
     traffic_loads.deliver_sessions,
     locations.refresh_locations,
     sessions.close_open_sessions,
+    upkeep.compact_table,
 )
 
 REPORTS = (
+    actor_loads.stored_history,
+    careers.season_changes,
+    traffic_loads.processed_event_days,
     session_reports.mean_events_per_host,
     session_reports.host_comparison,
     session_reports.session_metrics,
     session_reports.peak_concurrency,
     session_reports.duration_quantiles,
     session_reports.totals_by_place,
+    hosts.snapshot_figures,
     hosts.site_days,
     hosts.forecast_hits,
+    growth.closed_figures,
     audience.visitors_per_period,
     users.experiment_readout,
     match_loads.profile_match_tables,
+    match_loads.match_headlines,
+    match_loads.stored_leaderboards,
 )
 
 STREAMS = (

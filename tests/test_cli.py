@@ -75,6 +75,16 @@ def test_report_on_a_stored_table(spark, warehouse, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, COMPARE_HOSTS)
 
 
+def test_a_second_refresh_asks_only_for_what_failed(spark, warehouse, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "http_resolver", lambda *_: lambda address: {"country_code": str(int(address[-1:]))})
+    places = ["--data", odd_dir, "--warehouse", warehouse.location, "--database", warehouse.database]
+    origins = []
+    for output in (str(tmp_path / "first"), str(tmp_path / "second")):
+        cli.main(["load", "refresh_locations", *places, "--resolver", "unused", "--output", output])
+        origins.append({row.origin for row in spark.read.parquet(output).collect()})
+    assert "resolved" in origins[0] and origins[1] == origins[0] - {"resolved"}
+
+
 def test_report_with_a_table_of_the_callers(spark, odd_dir, tmp_path):
     cells, output = str(tmp_path / "cells"), str(tmp_path / "result")
     spark.createDataFrame([(1, "old"), (2, "old"), (3, "new")], "user_id bigint, cell string").write.parquet(cells)
