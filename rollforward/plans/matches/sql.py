@@ -71,3 +71,17 @@ WITH careers AS (
 )
 SELECT careers.*, coalesce(total, 0)::BIGINT AS medals_earned, mapid AS favourite_map_id
 FROM careers LEFT JOIN earned USING (player_gamertag) LEFT JOIN favourites USING (player_gamertag)"""
+
+FINAL_RESULT_LEADERBOARDS = f"""
+WITH star AS ({MATCH_STAR_BUILD})
+SELECT *, row_number() OVER (PARTITION BY board ORDER BY score DESC NULLS LAST, entry) AS place
+FROM (
+    SELECT 'avg_kills_per_game' AS board, player_gamertag AS entry, avg(player_total_kills) AS score,
+           count(DISTINCT match_id) AS match_count
+    FROM star GROUP BY entry
+    UNION ALL SELECT 'playlist_count', playlist_id, count(*), count(DISTINCT match_id) FROM star GROUP BY playlist_id
+    UNION ALL SELECT 'map_count', map_id, count(*), count(DISTINCT match_id) FROM star GROUP BY map_id
+    UNION ALL SELECT 'killing_spree_count', map_id, count(*), count(DISTINCT match_id)
+    FROM star JOIN medals USING (medal_id) WHERE medal_name = 'Killing Spree' GROUP BY map_id
+)
+WHERE entry IS NOT NULL"""
