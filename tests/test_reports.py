@@ -40,7 +40,7 @@ def test_the_last_film_of_a_year_sets_the_class_and_idle_years_keep_it(rows):
 def test_a_change_of_class_or_of_activity_each_starts_a_version(rows):
     yearly = [("a", "good", True, 2001), ("a", "good", False, 2002), ("a", "bad", False, 2003)]
     yearly += [("a", "good", True, 2020), ("b", "bad", True, 2005), ("b", "bad", False, 2006)]
-    history = actors.history(rows(actors.ACTOR_STANDINGS, "actorid quality_class is_active current_year", yearly), 2021)
+    history = actors.history(rows(actors.ACTORS, "actorid quality_class is_active current_year", yearly), 2021)
     assert_same_rows(history.drop("outcome"), [(*state, year, year, 2021) for *state, year in yearly])
 
 
