@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollforward.llm.rows import stored
-from rollforward.llm.words import Words, combine, find, run_starts, runs, scramble, small_batches, text_slices, windows
+from rollforward.llm.words import (
+    Words,
+    combine,
+    find,
+    run_starts,
+    scramble,
+    small_batches,
+    text_slices,
+    utf8_buffers,
+    windows,
+)
 from rollforward.operators.joins import union_all
 
 ORDER = 2
@@ -158,6 +168,12 @@ class _Lanes:
         shards, lanes = (F.lit([*side]).cast("array<bigint>") for side in (self.busiest, self.busiest.values()))
         return F.coalesce(F.try_element_at(F.map_from_arrays(shards, lanes), shard), F.lit(self.usual))
 
+    def of_each(self, shards: np.ndarray) -> np.ndarray:
+        listed, counts = np.array(sorted(self.busiest.items()), np.int64).reshape(-1, 2).T
+        lanes, (found, places) = np.full(len(shards), self.usual), find(listed, shards)
+        lanes[found] = counts[places]
+        return lanes
+
 
 def _lanes(model: KneserNeyModel, all_lanes: float) -> _Lanes:
     total = model.ngrams.agg(F.sum("tokens")).first()[0]
@@ -204,8 +220,8 @@ def _as_arrays(entries: DataFrame) -> DataFrame:
     return stored(entries.groupBy("line").applyInArrow(pack, "line bigint, keys binary, values binary"))
 
 
-def _ngrams(texts: pa.Array, grid: Grid, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, the text and the word ids of the n-grams in one part of the grid, ordered by shard and text."""
+def _ngrams(texts: pa.Array, grid: Grid, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the word ids of the n-grams in one part of the grid."""
     words = Words(texts)
     marks = np.tile([_END] + [_BEGIN] * (grid.order - 1), len(texts) + 1)[1 : 1 - grid.order]
     ids = np.maximum(words.hashes().astype(np.uint32), _END + 1)
@@ -214,10 +230,18 @@ def _ngrams(texts: pa.Array, grid: Grid, part: int) -> tuple[np.ndarray, np.ndar
     text, first = windows(words.counts + grid.order, grid.order)
     row, column = lines[grid.order - 2 :].take(first), lines[grid.order - 1 :].take(first)
     wanted = np.flatnonzero((row + column) % np.uint32(grid.passes) == part)
-    shard = (row[wanted] * grid.side + column[wanted]).astype(np.min_scalar_type(grid.side**2))
-    by_shard = np.argsort(shard, kind="stable")
-    wanted = wanted[by_shard]
-    return shard[by_shard], text[wanted], ids[first[wanted, None] + np.arange(grid.order)]
+    return text[wanted], ids[first[wanted, None] + np.arange(grid.order)]
+
+
+def _shards(grams: np.ndarray, grid: Grid) -> np.ndarray:
+    row, column = (grams[:, -2:] % np.uint32(grid.side)).astype(np.int64).T
+    return row * grid.side + column
+
+
+def _grouping(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order by group, and where each group starts in it. Small numbers are sorted by radix."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    return order, run_starts(groups[order])
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -235,21 +259,24 @@ def _summed(grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[starts], grams[order[starts]], np.add.reduceat(values[order], starts, dtype=np.int64)
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the rows of ``values`` from each of ``starts`` to the next."""
+    offsets = np.append(starts, len(values)).astype(np.int32) * values[:1].nbytes
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())])
+
+
 def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(pack.as_buffer() for pack in packs), dtype)
+    return np.frombuffer(b"".join(utf8_buffers(chunk)[1] for chunk in packs.chunks if len(chunk)), dtype)
 
 
 def _count_packs(batches: Iterable[pa.RecordBatch], grid: Grid, part: int) -> Iterator[pa.RecordBatch]:
     """For each shard, the distinct n-grams of some texts and their counts."""
     for batch in small_batches(batches, _SLICE_BYTES):
-        shard, _, grams = _ngrams(batch["text"], grid, part)
-        packs = []
-        for own in runs(shard):
-            _, distinct, counts = _summed(grams[own], np.ones(own.stop - own.start, np.int32))
-            arrays = {"grams": distinct.tobytes(), "n": counts.astype(np.int32).tobytes()}
-            packs.append({"shard": int(shard[own.start]), **arrays})
-        if packs:
-            yield pa.RecordBatch.from_pylist(packs)
+        _, grams = _ngrams(batch["text"], grid, part)
+        _, grams, counts = _summed(grams, np.ones(len(grams), np.int32))
+        order, starts = _grouping(shards := _shards(grams, grid))
+        packs = {"grams": _packed(grams[order], starts), "n": _packed(counts[order].astype(np.int32), starts)}
+        yield pa.record_batch({"shard": shards[order[starts]], **packs})
 
 
 def _shard(packs: pa.Table, order: int, min_count: int) -> pa.Table:
@@ -293,19 +320,21 @@ def _shard(packs: pa.Table, order: int, min_count: int) -> pa.Table:
 def _text_packs(grid: Grid, part: int, lanes: _Lanes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each shard, the n-grams of some texts, with each text's key and number of n-grams."""
     for batch in small_batches(batches, _SLICE_BYTES):
-        shards, text, grams = _ngrams(batch["text"], grid, part)
-        keys, packs = batch["key"].to_numpy()[text], []
-        for own in runs(shards):
-            shard = int(shards[own.start])
-            lane = keys[own] % lanes.busiest.get(shard, lanes.usual)
-            by_lane = np.argsort(lane, kind="stable")
-            for rows in (own.start + by_lane[some] for some in runs(lane[by_lane])):
-                starts = run_starts(keys[rows])
-                arrays = {"grams": grams[rows], "keys": keys[rows[starts]], "n": np.diff(starts, append=len(rows))}
-                place = {"shard": shard, "lane": int(lane[rows[0] - own.start])}
-                packs.append(place | {name: array.tobytes() for name, array in arrays.items()})
-        if packs:
-            yield pa.RecordBatch.from_pylist(packs)
+        text, grams = _ngrams(batch["text"], grid, part)
+        keys, shards = batch["key"].to_numpy()[text], _shards(grams, grid)
+        lane = keys % lanes.of_each(shards)
+        order, starts = _grouping(lane * grid.side**2 + shards)
+        entries = np.sort(np.concatenate([starts, run_starts(keys[order])]), kind="stable")
+        entries = entries[run_starts(entries)]
+        yield pa.record_batch(
+            {
+                "shard": shards[order[starts]],
+                "lane": lane[order[starts]],
+                "grams": _packed(grams[order], starts),
+                "keys": _packed(keys[order[entries]], np.searchsorted(entries, starts)),
+                "n": _packed(np.diff(entries, append=len(order)), np.searchsorted(entries, starts)),
+            }
+        )
 
 
 def _surprisals(packs: pa.Table, tables: pa.Table, smoothing: Smoothing) -> pa.Table:
