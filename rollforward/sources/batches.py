@@ -8,11 +8,10 @@ doubles nothing, and a reader is never disturbed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollforward.operators.joins import union_all
@@ -32,10 +31,14 @@ class RowsChanged(RuntimeError):
 
 
 class Part(NamedTuple):
-    """The batches ``first`` through ``last``. The last one is called ``name``, and the files are in ``folder``."""
+    """The batches ``first`` through ``last``. The last one is called ``name``, and the files are in ``folder``.
+
+    Of two parts with the same batches, the later ``generation`` counts.
+    """
 
     first: int
     last: int
+    generation: int
     name: str
     folder: str
 
@@ -59,14 +62,14 @@ class BatchLog:
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. They may be removed once no running query reads them."""
-        return [self._folder_of(part) for part in sorted({*self._all_parts()} - {*self.parts()}) if part.folder]
+        return [self._folder_of(part) for part in sorted({*self._all_parts()} - {*self.parts()})]
 
-    def read(self) -> DataFrame:
-        """The table's rows, with those of one key folded into one."""
-        return self._folded(self.parts())
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The table's rows, with those of one key folded into one. ``partitions`` tests the partition column."""
+        return self._folded(self.parts(), partitions)
 
     def files(self) -> DataFrame:
-        """Every stored row as it is in its file, with the file's ``file_path`` and ``file_size``."""
+        """Every stored row as it is in its file, with its partition and the file's ``file_path`` and ``file_size``."""
         return self._scan(self.parts(), "_metadata.file_path", "_metadata.file_size")
 
     def add(self, rows: DataFrame, name: str) -> None:
@@ -77,27 +80,23 @@ class BatchLog:
             return
         folder = self._write(rows)
         number = self._next_number()
-        self._commit(Part(number, number, name, folder))
+        self._commit(number, number, name, folder)
 
         span = 1
         while number % (span * FAN_IN) == 0:
             span *= FAN_IN
         if len(recent := [part for part in self.parts() if part.first > number - span]) > 1:
-            self._commit(Part(recent[0].first, number, name, self._rewrite(recent, TARGET_FILE_BYTES)))
+            self._commit(recent[0].first, number, name, self._rewrite(recent, TARGET_FILE_BYTES))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may read it."""
-        self._supersede_all(lambda _: self._write(rows))
+        folder = self._write(rows)
+        self._commit(1, self._next_number(), "", folder)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the table as one part, in files of about the target size that each hold one partition's rows."""
-        self._supersede_all(lambda parts: self._rewrite(parts, target_file_bytes))
-
-    def _supersede_all(self, write: Callable[[list[Part]], str]) -> None:
-        """An empty batch closes the range first, so that a stream's later batches stay outside it."""
-        number = self._next_number()
-        self._commit(Part(number, number, "", ""))
-        self._commit(Part(1, number, "", write([part for part in self.parts() if part.last <= number])))
+        if parts := self.parts():
+            self._commit(1, parts[-1].last, parts[-1].name, self._rewrite(parts, target_file_bytes))
 
     def _rewrite(self, parts: list[Part], target_file_bytes: int) -> str:
         """Write the parts' rows anew, and compare their number and the sum of their hashes with the originals'."""
@@ -111,16 +110,13 @@ class BatchLog:
         with session_settings(self.spark, settings):
             folder = self._write(rows, rebalance=True)
         digest = [F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*self.table.names))).cast("decimal(38, 0)"))]
-        if rows.agg(*digest).first() != self._folded([Part(0, 0, "", folder)]).agg(*digest).first():
+        if rows.agg(*digest).first() != self._folded([Part(0, 0, 0, "", folder)]).agg(*digest).first():
             raise RowsChanged(f"the compacted copy of {self.table.name} differs from it, and is not used")
         return folder
 
     def _write(self, rows: DataFrame, rebalance: bool = False) -> str:
-        table, folder = self.table, uuid.uuid4().hex
+        table, rows, folder = self.table, self._with_partition(rows), uuid.uuid4().hex
         layout = [table.partition_by] if table.partition_by else []
-        rows = table.conformed(rows)
-        if table.partition_value:
-            rows = rows.withColumn(table.partition_by, table.partition_value())
         if rebalance:
             rows = rows.hint("rebalance", *layout)
         if table.sort_by:
@@ -128,17 +124,22 @@ class BatchLog:
         rows.write.partitionBy(*layout).parquet(f"{self.path}/parts/{folder}")
         return folder
 
-    def _folded(self, parts: list[Part]) -> DataFrame:
-        rows = self._scan(parts)
-        return self.table.conformed(self.table.folded(rows) if sum(bool(part.folder) for part in parts) > 1 else rows)
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        table, rows = self.table, self.table.conformed(rows)
+        return rows.withColumn(table.partition_by, table.partition_value()) if table.partition_value else rows
+
+    def _folded(self, parts: list[Part], partitions: Column | None = None) -> DataFrame:
+        rows = self._scan(parts) if partitions is None else self._scan(parts).where(partitions)
+        return self.table.conformed(self.table.folded(rows) if len(parts) > 1 else rows)
 
     def _scan(self, parts: list[Part], *metadata: str) -> DataFrame:
+        schema = self._with_partition(self.table.no_rows(self.spark)).schema
+
         def rows_in(folders: list[str], number: int) -> DataFrame:
-            rows = self.spark.read.schema(self.table.schema).parquet(*folders)
-            return rows.select(*self.table.names, F.lit(number).alias(BATCH_NUMBER), *metadata)
+            rows = self.spark.read.schema(schema).parquet(*folders)
+            return rows.selectExpr(*schema.names, f"{number} AS {BATCH_NUMBER}", *metadata)
 
-        filled = [rows_in([self._folder_of(part)], part.last) for part in parts if part.folder]
-        return union_all(filled) if filled else rows_in([], 0).limit(0)
+        return union_all([rows_in([self._folder_of(part)], part.last) for part in parts] or [rows_in([], 0).limit(0)])
 
     def _folder_of(self, part: Part) -> str:
         return f"{self.path}/parts/{part.folder}"
@@ -148,7 +149,8 @@ class BatchLog:
 
     def _all_parts(self) -> list[Part]:
         markers = (marker.split("+") for marker in Folder(self.spark, f"{self.path}/markers").names())
-        return [Part(int(first), int(last), name, folder) for first, last, name, folder in markers]
+        return [Part(*map(int, numbers), name, folder) for *numbers, name, folder in markers]
 
-    def _commit(self, part: Part) -> None:
+    def _commit(self, first: int, last: int, name: str, folder: str) -> None:
+        part = Part(first, last, len(self._all_parts()), name, folder)
         (Folder(self.spark, f"{self.path}/markers") / "+".join(map(str, part))).create()

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,9 +58,14 @@ class Table:
     def names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """An empty table with these columns."""
+        return self.conformed(spark.range(0).selectExpr(*[f"NULL AS `{name}`" for name in self.names]))
+
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()])
 
     def folded(self, rows: DataFrame) -> DataFrame:
         """The table's rows, from those of several batches with their ``BATCH_NUMBER``."""

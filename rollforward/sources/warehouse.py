@@ -69,7 +69,7 @@ class Warehouse:
         """The statement that creates ``table`` if it is missing."""
         columns, partitions, layout = table.columns, [table.partition_by] if table.partition_by else [], []
         if table.partition_value:
-            columns = self._stored_columns(table, self._no_rows(table)).schema.toNullable().toDDL()
+            columns = self._stored_columns(table, table.no_rows(self.spark)).schema.toNullable().toDDL()
         if table.bucket_by and self.table_format in FILE_FORMATS:
             order = ", ".join(table.sort_by or [table.bucket_by])
             layout.append(f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({order}) INTO {self.buckets} BUCKETS")
@@ -97,15 +97,13 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Sequence[object] | None = None) -> DataFrame:
         """The table's rows, or those of the listed partitions."""
+        wanted = None if partitions is None else _one_of(F.col(table.partition_by), partitions)
         if batches := self.batches(table):
-            rows = batches.read()
-            return rows if partitions is None else rows.where(_one_of(_partition(table), partitions))
+            return batches.read(wanted)
         self.create(table)
         self.spark.catalog.refreshTable(self.name_of(table))
         rows = self.spark.table(self.name_of(table))
-        if partitions is not None:
-            rows = rows.where(_one_of(F.col(table.partition_by), partitions))
-        return rows.selectExpr(*table.names)
+        return (rows if wanted is None else rows.where(wanted)).selectExpr(*table.names)
 
     def partitions(self, table: Table, first: object = None, last: object = None) -> list:
         """The partitions that hold rows, in no order; with bounds, those from ``first`` through ``last``."""
@@ -219,9 +217,6 @@ class Warehouse:
             # Spark can't name the null partition of a numeric column, so this rare case rewrites the table.
             self.replace(table, materialize(self.read(table).where(_partition(table).isNotNull())))
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema])
-
     def _stored_columns(self, table: Table, rows: DataFrame) -> DataFrame:
         """Bind columns by name. Inserts go by position, and file tables keep the partition column last."""
         names = table.names

@@ -35,6 +35,7 @@ def test_a_batch_leaves_old_files_alone_and_counts_once(warehouse, table, amount
     add(warehouse, table, "empty")
     assert len(stored_files(warehouse) - before) == 1 and before < stored_files(warehouse)
     assert_same_rows(warehouse.read(table), [(None, "b", 1), *((1, "a", amount) for amount in amounts)])
+    assert_same_rows(warehouse.read(table, [None, 2]), [(None, "b", 1)])
 
 
 def test_parts_fold_as_they_pile_up_also_after_a_replacement(spark, warehouse, monkeypatch):
