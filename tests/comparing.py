@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from rollforward.sources.raw import RAW_TABLES
-
 
 def plain(value: object) -> object:
     """A value of either engine as nested tuples, with instants in UTC."""
@@ -37,12 +35,11 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each raw table."""
+    """DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
-        path = Path(data_dir) / f"{table.name}.parquet"
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
