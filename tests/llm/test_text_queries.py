@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from rollforward.llm import queries, sql
+from rollforward.llm.__main__ import main
 from tests.comparing import assert_same_rows
 from tests.llm.by_loop import sha256
 from tests.llm.samples import ODD_TEXTS
@@ -48,9 +49,10 @@ def test_result_equals_sql(spark, corpus_dir, query):
         assert_same_rows(result, cursor.fetchall())
 
 
-def test_piece_digests_are_those_of_the_library(spark, corpus_dir):
+def test_the_command_line_writes_the_piece_digests_that_the_library_gives(spark, corpus_dir, tmp_path):
     library, expected = SentencePieceProcessor(model_file=queries.piece_model_path()), []
     for doc in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"] or "", add_eos=True)
         expected.append((doc["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))))
-    assert_same_rows(queries.piece_round_trips(spark, corpus_dir), expected)
+    main(["piece_round_trips", "--data", corpus_dir, "--output", f"{tmp_path}/result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
