@@ -42,10 +42,14 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def beside(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Each document as the struct ``doc``, beside the columns of the result with its row key, if there is one."""
+    """Each document as the struct ``doc``, beside the columns of the result with its row key, if there is one.
+
+    Results grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     left = docs.select(key.alias("row_key"), F.struct("*").alias("doc"))
-    return left.join(results.withColumn("row_key", F.struct(*ROW_KEY)).drop(*ROW_KEY), "row_key", "left")
+    right = results.withColumn("row_key", F.struct(*ROW_KEY)).drop(*ROW_KEY)
+    return left.join(right.hint("shuffle_hash"), "row_key", "left")
 
 
 def unpacked(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
