@@ -40,7 +40,8 @@ MIN_COUNT = 2
 PASSES = 4
 SHARD_TEXT_BYTES = 16 << 20
 
-_BEGIN, _END = 0, 1
+# No word hash is 0, so the key of two words is never that of one.
+_BEGIN, _END = 1, 2
 _LEAST_SIDE = 8
 _LISTED_SHARDS = 4096
 _SLICE_BYTES = 2 << 20
@@ -245,9 +246,12 @@ def _grouping(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
-    keys = np.full(len(grams), grams.shape[1], np.uint64)
-    for ids in grams.T:
-        keys = combine(keys, scramble(ids.astype(np.uint64)))
+    """Up to two word hashes side by side, which compress well once sorted. Any earlier words are mixed in."""
+    keys = grams[:, -1].astype(np.uint64)
+    if grams.shape[1] > 1:
+        keys |= grams[:, -2].astype(np.uint64) << 32
+    for ids in grams.T[-3::-1]:
+        keys = combine(scramble(keys), scramble(ids.astype(np.uint64)))
     return keys.view(np.int64)
 
 
