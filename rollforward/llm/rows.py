@@ -46,9 +46,11 @@ def beside(docs: DataFrame, results: DataFrame) -> DataFrame:
 
     Results grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
     """
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With keys of exactly one type, a later step on ``row_key`` can use the join's shuffle.
+    key_type = "struct<doc_id: bigint, text_hash: bigint>"
+    key = F.struct("doc_id", F.xxhash64("text")).cast(key_type)
     left = docs.select(key.alias("row_key"), F.struct("*").alias("doc"))
-    right = results.withColumn("row_key", F.struct(*ROW_KEY)).drop(*ROW_KEY)
+    right = results.withColumn("row_key", F.struct(*ROW_KEY).cast(key_type)).drop(*ROW_KEY)
     return left.join(right.hint("shuffle_hash"), "row_key", "left")
 
 
