@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rollforward.operators.joins import skew_join, union_all
 from rollforward.sources.scratch import materialize
 
+# Parallel edges do no harm, and merging them costs a shuffle, so only every so many passes do it.
+_PASSES_PER_MERGE = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` linked to another by ``edges``, a table of two bigint columns.
@@ -23,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020), until no edge is left.
     """
-    edges = _undirected(edges.toDF("node", "neighbour"))
+    edges = _without_loops(edges.toDF("node", "neighbour"))
     merges = []
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for _ in range(2):
             edges = skew_join(edges, leaders, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
-        edges = _undirected(edges)
+        edges = _without_loops(edges if len(merges) % _PASSES_PER_MERGE else edges.distinct())
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -61,9 +64,8 @@ def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         reached = skew_join(remaining, entered, ["group"]).groupBy("member").agg(F.min("via").alias("via"))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = [F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")]
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("neighbour")))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
