@@ -60,11 +60,8 @@ class JaccardJoin:
         describe = partial(_descriptions, shingle_words=shingle_words, levels=levels, percent=percent)
         sets = keyed(docs).mapInArrow(describe, _DESCRIPTION)
         described = stored(sets.withColumn("row", F.monotonically_increasing_id()))
-        self._rows = stored(_in_classes(described.drop("needed", "prefix")))
-        self._classes = self._rows.where("row = node").drop("row")
-
-        prefixes = described.select(F.col("row").alias("node"), "n_shingles", "needed", "prefix")
-        self._members = stored(self._in_blocks(_cells(prefixes.join(self._classes, "node", "left_semi"))))
+        self._rows, self._classes = described.drop("needed", "prefix"), stored(_classes(described))
+        self._members = stored(self._in_blocks(_cells(self._classes)))
         compared = self._classes.join(self._members, "node", "left_semi").select(*ROW_KEY, "node")
         texts = beside(docs.select("doc_id", "text"), compared).dropna(subset="node").dropDuplicates(["row_key"])
         to_sets = partial(_sets, shingle_words=shingle_words, levels=levels)
@@ -72,7 +69,8 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same non-empty set."""
-        return self._rows.select("doc_id", "n_shingles", "class_id")
+        rows = skew_join(self._rows, self._classes.selectExpr("digest", "doc_id AS class_id"), ["digest"], "left")
+        return rows.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``left_id`` up to ``right_id``, ``intersection`` and ``union``.
@@ -82,7 +80,7 @@ class JaccardJoin:
         tiles = self._tiles_against_all(self._members.withColumn("probes", F.lit(True)))
         pairs = self._compared(tiles, _links, "node bigint, other bigint, intersection bigint, union bigint").distinct()
         for end in ("node", "other"):
-            pairs = skew_join(pairs, self._classes.select("node", "class_id").toDF(end, f"{end}_id"), [end])
+            pairs = skew_join(pairs, self._classes.select("node", "doc_id").toDF(end, f"{end}_id"), [end])
         ends = F.array_sort(F.array("node_id", "other_id"))
         return pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "intersection", "union")
 
@@ -97,18 +95,19 @@ class JaccardJoin:
         """
         forest = partial(self._compared, report=_forest, schema="node bigint, other bigint")
         found = stored(connected_components(forest(self._tiles_along_a_tree())))
-        late_links = stored(forest(self._tiles_against_all(stored(self._with_strays(found)))))
-        if not _bridges(late_links, found).isEmpty():
-            found = stored(connected_components(found.union(late_links)))
-
-        rows = stored(_in_components(self._rows, found))
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row"))
-        return skew_join(rows, rows.groupBy("component").agg(first.alias("first")), ["component"]).select(
+        late_links = forest(self._tiles_against_all(stored(self._with_strays(found))))
+        one_end = _in_components(late_links, found).selectExpr("other AS node", "component AS other")
+        merged = connected_components(_in_components(one_end, found).select("component", "other"))
+
+        classes = _in_components(self._classes.select("digest", "node", _precedence("node").alias("class")), found)
+        classes = _in_components(classes.drop("node").withColumnRenamed("component", "node"), merged)
+        classes = skew_join(classes, classes.groupBy("component").agg(F.min("class").alias("first")), ["component"])
+        return skew_join(self._rows, classes, ["digest"], "left").select(
             *ROW_KEY,
             "n_shingles",
-            "class_id",
-            F.col("first.doc_id").alias("component_id"),
-            (F.col("row") == F.col("first.row")).alias("kept"),
+            F.coalesce("class.doc_id", "doc_id").alias("class_id"),
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+            (F.col("row") == F.coalesce("first.node", "row")).alias("kept"),
         )
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
@@ -160,21 +159,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     return beside(docs, keepers).where("kept").dropDuplicates(["row_key"]).select("doc.*")
 
 
-def _in_classes(rows: DataFrame) -> DataFrame:
-    """Add the ``class_id``, and as ``node`` the number of the row that stands for the class."""
-    first = [F.min("row").alias("node"), F.min("doc_id").alias("class_id")]
-    classes = rows.where("n_shingles > 0").groupBy("digest").agg(*first)
-    alone = {"node": F.coalesce("node", "row"), "class_id": F.coalesce("class_id", "doc_id")}
-    return skew_join(rows, classes, ["digest"], "left").withColumns(alone).drop("digest")
+def _precedence(row: str) -> Column:
+    """A struct that is smallest for the row that should stand for its group."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, F.col(row).alias("node"))
+
 
+def _classes(described: DataFrame) -> DataFrame:
+    """For each distinct non-empty set, the description of its first row, with the row's number as ``node``."""
+    same = [F.first(name).alias(name) for name in ("n_shingles", "needed", "prefix")]
+    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min(_precedence("row")).alias("first"), *same)
+    return classes.select("*", "first.*").drop("first", "unnamed")
 
-def _cells(prefixes: DataFrame) -> DataFrame:
+
+def _cells(classes: DataFrame) -> DataFrame:
     """The cells that each set must be in, so that any two similar sets have one in common.
 
     Their prefixes share at least ``needed`` shingles. So a set with fewer shared ones has no partner, and each set
     may stay out of cells that fewer than half that many lead to. This removes the matches made by chance.
     """
-    entries = stored(prefixes).withColumn("shingle", F.explode("prefix")).drop("prefix")
+    entries = classes.select("node", "n_shingles", "needed", F.explode("prefix").alias("shingle"))
     holders = entries.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
     shared = stored(holders.where("holders > 1").drop("holders"))
     votes = skew_join(entries, shared, ["shingle"]).groupBy("node", "n_shingles", "needed", "cell").count()
@@ -183,19 +186,13 @@ def _cells(prefixes: DataFrame) -> DataFrame:
     lightest_first = own.orderBy("count", F.desc("cell"))
     has_partner = F.sum("count").over(own) >= F.col("needed")
     required = has_partner & (2 * F.sum("count").over(lightest_first) >= F.col("needed"))
-    return stored(votes.withColumn("required", required).where("required").select("cell", "node", "n_shingles"))
+    return votes.withColumn("required", required).where("required").select("cell", "node", "n_shingles")
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return skew_join(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _bridges(links: DataFrame, components: DataFrame) -> DataFrame:
-    """The links whose ends lie in different components."""
-    one_end = _in_components(links, components).selectExpr("other AS node", "component AS first_component")
-    return _in_components(one_end, components).where("component <> first_component")
-
-
 def _descriptions(
     batches: Iterable[pa.RecordBatch], shingle_words: int, levels: Broadcast, percent: int
 ) -> Iterator[pa.RecordBatch]:

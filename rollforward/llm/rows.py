@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollforward.session import session_settings
@@ -36,6 +36,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def collected(rows: DataFrame) -> list[Row]:
+    """Fetch a step's rows, which must be of bounded size, and release its shuffle files."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return rows.select("*").collect()
+
+
 def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The row key and the text of each document."""
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text", *more)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollforward.llm.rows import stored
+from rollforward.llm.rows import collected
 from rollforward.llm.words import Words, run_starts, scramble, sliding, small_batches, windows
 
 _HASH_BITS = 60
@@ -41,9 +41,9 @@ def commonness(docs: DataFrame, shingle_words: int) -> np.ndarray:
         yield pa.record_batch({"block": [block[0].as_py()], "counters": [total.tobytes()]})
 
     schema = "block bigint, counters binary"
-    blocks = stored(docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema))
+    blocks = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
     counts = np.zeros((_COUNTER_BLOCKS, _BLOCK_COUNTERS), np.float32)
-    for block, counters in blocks.collect():
+    for block, counters in collected(blocks):
         counts[block] = np.frombuffer(counters, np.float32)
     usual, high = np.percentile(counts, [50, 90])
     excess = (counts.ravel() - usual) / max(high - usual, 2)
