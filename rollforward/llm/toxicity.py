@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-This is the model of Wang and Manning, "Baselines and Bigrams" (2012). A feature says whether an n-gram occurs
-anywhere in the text, so one insult weighs as much in a book as in a post. Scaling it by how much likelier it is in
-toxic texts lets telling n-grams grow large weights cheaply, while the penalty holds all others near zero.
+This follows Wang and Manning, "Baselines and Bigrams" (2012). N-grams are taken from each word with the spaces around
+it. A feature is ``log2(1 + occurrences)``: one insult weighs as much in a book as in a post, and a syllable that
+insults keep repeating weighs more than one that a harmless word has by chance. Scaling it by how much likelier it is
+in toxic texts lets telling n-grams grow large weights cheaply, while the penalty holds all others near zero.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from rollforward.llm.rows import MAX_LABELLED, label_sample, labelled_texts, sto
 from rollforward.llm.words import owners, run_starts, small_batches, surrounded, text_slices, utf8_buffers
 from rollforward.operators.models import MAX_ITERATIONS, warn_if_cut_short
 
-GRAM_SIZES = (3, 4, 5)
+GRAM_SIZES = (3, 4, 5, 6)
 BUCKET_BITS = 22
 
 _BUCKETS = 1 << BUCKET_BITS
@@ -82,9 +83,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chosen = _mask_of(model.buckets)
         for texts in (batch[rows] for batch in batches for rows in text_slices(batch, _SLICE_BYTES)):
-            text, bucket = _present_grams(texts, chosen)
+            text, bucket, value = _features(texts, chosen)
             weights = model.weights[np.searchsorted(model.buckets, bucket)]
-            margins = model.intercept + np.bincount(text, weights, len(texts))
+            margins = model.intercept + np.bincount(text, weights * value, len(texts))
             yield pa.array((1 + np.tanh(margins / 2)) / 2)
 
     return docs.withColumn("score", probability("text"))
@@ -110,7 +111,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic texts each bucket occurs."""
     counts = np.zeros(2 * _BUCKETS, np.int32)
     for batch in small_batches(batches, _SLICE_BYTES):
-        text, bucket = _present_grams(batch["text"])
+        text, bucket, _ = _features(batch["text"])
         np.add.at(counts, 2 * bucket + batch["label"].to_numpy()[text], np.int32(1))
     clean, toxic = counts[0::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic).astype(np.int32)
@@ -120,31 +121,37 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scaled_vectors(
     batches: Iterable[pa.RecordBatch], buckets: np.ndarray, ratios: np.ndarray, vector: pa.StructType
 ) -> Iterator[pa.RecordBatch]:
-    """Each example as a sparse vector that holds the ratio of every chosen bucket in it."""
+    """Each example as a sparse vector of its chosen features, each multiplied by its ratio."""
     chosen = _mask_of(buckets)
     for batch in small_batches(batches, _SLICE_BYTES):
-        text, bucket = _present_grams(batch["text"], chosen)
-        each = np.split(np.searchsorted(buckets, bucket), np.searchsorted(text, np.arange(1, len(batch))))
-        rows = [{"type": 0, "size": len(buckets), "indices": own.tolist(), "values": ratios[own]} for own in each]
+        text, bucket, value = _features(batch["text"], chosen)
+        index, cuts = np.searchsorted(buckets, bucket), np.searchsorted(text, np.arange(1, len(batch)))
+        each = zip(np.split(index, cuts), np.split(ratios[index] * value, cuts))
+        rows = [{"type": 0, "size": len(buckets), "indices": own.tolist(), "values": scaled} for own, scaled in each]
         yield pa.record_batch({"label": batch["label"], "features": pa.array(rows, vector)})
 
 
-def _present_grams(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the bucket of one of its lower-cased n-grams, in order."""
+def _features(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the bucket and the value of each feature that is not zero, in order. Case is ignored."""
     padded = surrounded(pc.utf8_lower(texts), " ", " ")
     points = np.frombuffer(utf8_buffers(padded)[1].tobytes().decode().encode("utf-32-le"), np.uint32)
     points = np.maximum(points, ord(" "))
     text = owners(pc.utf8_length(padded).to_numpy())
-    hashes, pairs = points * _GOLDEN, []
+    # Texts begin and end with a space, so an n-gram without one inside lies in one word of one text.
+    hashes, in_word, pairs = points * _GOLDEN, np.ones(len(points), bool), []
     for size in range(2, max(GRAM_SIZES) + 1):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + points[size - 1 :]) * _GOLDEN
+        added = points[size - 1 :]
+        hashes, in_word = ((hashes ^ (hashes >> 15))[:-1] + added) * _GOLDEN, in_word[:-1]
         if size in GRAM_SIZES:
-            bucket, wanted = hashes >> (32 - BUCKET_BITS), text[: len(hashes)] == text[size - 1 :]
-            at = np.flatnonzero(wanted if chosen is None else wanted & chosen.take(bucket))
+            bucket = hashes >> (32 - BUCKET_BITS)
+            at = np.flatnonzero(in_word if chosen is None else in_word & chosen.take(bucket))
             pairs.append(text[at] << BUCKET_BITS | bucket[at])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1)
+        in_word &= added != ord(" ")
+    pairs = np.concatenate(pairs)
+    pairs.sort()
+    starts = run_starts(pairs)
+    distinct, occurrences = pairs[starts], np.diff(starts, append=len(pairs))
+    return distinct >> BUCKET_BITS, distinct & (_BUCKETS - 1), np.log2(1 + occurrences)
 
 
 def _mask_of(buckets: np.ndarray) -> np.ndarray:

@@ -35,6 +35,20 @@ def test_one_insult_is_found_anywhere_in_a_text_of_any_length(spark):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_word_that_clean_texts_have_once_is_toxic_when_it_is_harped_on(spark):
+    rng = random.Random(2)
+    docs = [(n, prose(rng, 50) + " grobnik" * (8 if n % 4 == 0 else n % 2)) for n in range(600)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(400)], LABEL_COLUMNS)
+    model = train_toxicity(as_table(spark, docs), labels)
+    scored = score_toxicity(as_table(spark, docs[400:]), model).collect()
+    assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in scored)
+
+    # No n-gram spans two words or two texts, so neither their order nor their neighbours matter.
+    turned = [(n, "\n".join(reversed(text.split()))) for n, text in reversed(docs[400:])]
+    again = score_toxicity(as_table(spark, turned), model).collect()
+    assert {row.doc_id: row.score for row in again} == pytest.approx({row.doc_id: row.score for row in scored})
+
+
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 5), ([(1, 1), (2, 1)], 3 / 5)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, share):
     docs = as_table(spark, [(1, "some text"), (2, None)])
@@ -54,4 +68,4 @@ def test_held_out_accuracy_on_the_sample_tables(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity_scores(spark, data_dir).where("held_out").join(read_raw(spark, data_dir, LABELS), "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] >= 0.75 and flagged[0] <= 0.01
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.005
