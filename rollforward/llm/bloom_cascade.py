@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ from rollforward.llm.rows import stored
 MAX_CASCADE_BYTES = 64 << 20
 
 
+class CascadeTooLarge(ValueError):
+    """The filters would take more bytes than may travel with a plan."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A filter's bits in 64-bit ``words``. Each key sets ``probes`` of them."""
@@ -58,7 +63,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_C
 
     The universe is counted and filtered but never shuffled, and nothing is joined. Keys may repeat, and null keys
     are skipped. The filters travel with the plan, so a list that needs over ``max_bytes``, at about three bytes a
-    key, is refused with a ``ValueError``.
+    key, is refused with ``CascadeTooLarge``; ``build_cascades`` takes lists of any size.
     """
     listed, universe = listed.toDF("key").dropna(), universe.toDF("key").dropna()
     keys = listed.withColumn("listed", F.lit(True)).unionByName(universe.withColumn("listed", F.lit(False)))
@@ -72,12 +77,33 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_C
         probes = max(1, math.ceil(math.log2(2 * max(sizes.get(not side, 0), 1) / sizes[side])))
         n_words = math.ceil(sizes[side] * probes / math.log(2) / 64)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+            raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
         levels.append(_filter_of(keys.where(F.col("listed") == side), len(levels), probes, n_words))
         passing = keys.where(levels[-1].passes(F.col("key")))
         keys = stored(passing.groupBy("key").agg(F.max("listed").alias("listed")))
 
 
+def build_cascades(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> Iterator[BloomCascade]:
+    """One cascade of at most ``max_bytes`` after another. A key of the universe is listed if any of them has it.
+
+    A part of the list that is too large is halved by the keys' hashes. Only a single key that does not fit is refused.
+    """
+    listed, parts = listed.toDF("key").dropna(), [(0, 1)]
+    while parts:
+        remainder, modulus = parts.pop()
+        part = listed.where(F.pmod(F.xxhash64("key"), F.lit(modulus)) == remainder)
+        try:
+            cascade = build_cascade(part, universe, max_bytes)
+        except CascadeTooLarge:
+            if part.distinct().count() < 2:
+                raise
+            parts += [(remainder, 2 * modulus), (remainder + modulus, 2 * modulus)]
+        else:
+            yield cascade
+
+
 def _filter_of(members: DataFrame, seed: int, probes: int, n_words: int) -> BloomFilter:
     each_probe = members.withColumn("probe", F.explode(F.sequence(F.lit(1), F.lit(probes))))
     bits = each_probe.select(_bit(F.col("key"), seed, F.col("probe"), n_words).alias("bit"))

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollforward.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
-from rollforward.llm.rows import unpacked
+from rollforward.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade, build_cascades
+from rollforward.llm.rows import stored, unpacked
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -33,6 +33,9 @@ def judge_urls(
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from there
     to a ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. Every row is judged, repeated ones
     too. ``pages`` is read again for the result, so it must not change meanwhile.
+
+    No plan holds more than ``max_bytes`` of filters. Rules that need more are split between several cascades, and
+    the pages pass through those in turn, with the best rule so far, by way of the shared folder.
     """
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         "action", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
@@ -45,18 +48,24 @@ def judge_urls(
         F.struct("*").alias("doc"),
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("candidates", _candidate_rules(sorted(depths), sorted(lengths)))
-    universe = parsed.select(F.explode(F.transform("candidates", _key)))
-    cascade = build_cascade(rules.select(_key(F.struct("*"))), universe, max_bytes)
+    )
+    candidates = _candidate_rules(sorted(depths), sorted(lengths))
+    universe = parsed.select(F.explode(F.transform(candidates, _key)))
+    cascades = build_cascades(rules.select(_key(F.struct("*"))), universe, max_bytes)
+
+    def best_in(cascade: BloomCascade) -> Column:
+        return F.array_max(F.filter(candidates, lambda rule: cascade.contains(_key(rule))))
 
-    winner = F.array_max(F.filter("candidates", lambda rule: cascade.contains(_key(rule))))
+    judged = parsed.withColumn("winner", best_in(next(cascades)))
+    for cascade in cascades:
+        judged = stored(judged).withColumn("winner", F.greatest("winner", best_in(cascade)))
     verdicts = {
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": F.concat("winner.host", "winner.path"),
         "verdict": F.coalesce("winner.action", F.lit(default)),
     }
-    return unpacked(parsed.withColumn("winner", winner), verdicts)
+    return unpacked(judged, verdicts)
 
 
 def _candidate_rules(depths: Sequence[int], lengths: Sequence[int]) -> Column:

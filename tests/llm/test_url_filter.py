@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollforward.llm.bloom_cascade import build_cascade
+from rollforward.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLarge, build_cascade, build_cascades
 from rollforward.llm.queries import URL_RULES
 from rollforward.llm.url_filter import judge_urls
 from tests.comparing import assert_same_rows
@@ -35,6 +35,18 @@ def test_the_cascade_is_exact_on_its_universe(spark):
         build_cascade(listed, universe, max_bytes=100)
 
 
+def test_a_list_too_large_for_one_cascade_is_split_between_several(spark):
+    universe = spark.range(4000).select(F.col("id").cast("string").alias("key"))
+    listed = universe.where("key % 10 = 0")
+    cascades = list(build_cascades(listed, universe, max_bytes=400))
+    assert len(cascades) > 1
+    assert all(8 * sum(len(level.words) for level in cascade.levels) <= 400 for cascade in cascades)
+    found = [int(key) for cascade in cascades for (key,) in universe.where(cascade.contains(F.col("key"))).collect()]
+    assert sorted(found) == list(range(0, 4000, 10))
+    with pytest.raises(CascadeTooLarge):
+        list(build_cascades(listed.where("key = '0'"), universe, max_bytes=7))
+
+
 def test_parsing_and_precedence(spark):
     expected = [
         ("http://A.Example.NET/en/x?q=/de/", "a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -57,7 +69,8 @@ def test_parsing_and_precedence(spark):
     assert not re.search("Join|Exchange|EvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
-def test_many_rules_against_a_loop(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 400])
+def test_many_rules_against_a_loop(spark, max_bytes):
     rng = random.Random(1)
 
     def place(depth: int) -> tuple[str, str]:
@@ -71,7 +84,9 @@ def test_many_rules_against_a_loop(spark):
         best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
         expected.append((f"http://{host}{path}", host, path, best and best[1] + best[2], best[0] if best else "block"))
     odd_rules = [("block", None, "/"), ("block", "", ""), ("maybe", "a", "/"), (None, "b", "/")]
-    assert_same_rows(judged(spark, [row[0] for row in expected], rules + odd_rules, default="block"), expected)
+    result = judged(spark, [row[0] for row in expected], rules + odd_rules, default="block", max_bytes=max_bytes)
+    assert_same_rows(result, expected)
+    assert bool(result.inputFiles()) == (max_bytes < MAX_CASCADE_BYTES)
 
 
 def test_empty_tables(spark):
