@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+HOT_KEYS = 64
+KEY_SAMPLE = 0.01
+
+# Over how many tasks to spread each hot key, by the key's hash.
+Salts = Mapping[int, int]
 
 
 def broadcast_if_small(catalog: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -28,6 +33,58 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return tagged.join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """The rows from which ``hot_keys`` learns. They decide where a join's rows meet, and never what it returns."""
+    return rows.sample(KEY_SAMPLE, seed=0)
+
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Salts:
+    """The keys that would fill more than one shuffle partition, at most ``HOT_KEYS``, and how many each would fill.
+
+    This counts rows. Adaptive execution goes by compressed bytes, and so can overlook a flood of equal rows.
+    """
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    return {key: -(-count * partitions // total) for key, count in largest.items() if count * partitions > total}
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: Salts | None = None,
+    hot_right: Salts | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """A ``skew_join`` that deals each side's hot keys to several tasks and copies their partners to all of them.
+
+    The keys must have the same types on both sides. Only an inner join can copy left rows, and only an inner or
+    left join right rows.
+    """
+    if (hot_right and how != "inner") or (hot_left and how not in ("inner", "left")):
+        raise ValueError(f"a {how} join would return the copied rows more than once")
+    salts = []
+    if hot_left:
+        left, right = _salted(left, right, keys, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        right, left = _salted(right, left, keys, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return skew_join(left, right, [*keys, *salts], how).drop(*salts)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Salts, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """A row's salt comes from its partition's number: that parts equal rows, and is the same when a task is retried."""
+    listed = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    salts = F.coalesce(F.try_element_at(listed, F.xxhash64(*keys)).cast("int"), F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return dealt.withColumn(name, F.spark_partition_id() % salts), copied.withColumn(name, every_salt)
