@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,18 @@ BROADCAST_ROWS = 100_000
 HOT_KEYS = 64
 KEY_SAMPLE = 0.01
 
-# Over how many tasks to spread each hot key, by the key's hash.
-Salts = Mapping[int, int]
+
+@dataclass(frozen=True)
+class HotKeys:
+    """How to spread the hot keys of one side of a join.
+
+    Attributes:
+        salts: over how many tasks each hot key goes, by the key's hash.
+        row_id: a column that parts the rows of one key, equal rows too, and is the same when a task is retried.
+    """
+
+    salts: Mapping[int, int]
+    row_id: str
 
 
 def broadcast_if_small(catalog: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -38,7 +49,7 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(KEY_SAMPLE, seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Salts:
+def hot_keys(sample: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys:
     """The keys that would fill more than one shuffle partition, at most ``HOT_KEYS``, and how many each would fill.
 
     This counts rows. Adaptive execution goes by compressed bytes, and so can overlook a flood of equal rows.
@@ -47,15 +58,16 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Salts:
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(HOT_KEYS + 1))
     total = largest.pop(None, 0)
-    return {key: -(-count * partitions // total) for key, count in largest.items() if count * partitions > total}
+    salts = {key: -(-count * partitions // total) for key, count in largest.items() if count * partitions > total}
+    return HotKeys(salts, row_id)
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_left: Salts | None = None,
-    hot_right: Salts | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """A ``skew_join`` that deals each side's hot keys to several tasks and copies their partners to all of them.
@@ -66,10 +78,10 @@ def salted_join(
     if (hot_right and how != "inner") or (hot_left and how not in ("inner", "left")):
         raise ValueError(f"a {how} join would return the copied rows more than once")
     salts = []
-    if hot_left:
+    if hot_left and hot_left.salts:
         left, right = _salted(left, right, keys, hot_left, "_left_salt")
         salts.append("_left_salt")
-    if hot_right:
+    if hot_right and hot_right.salts:
         right, left = _salted(right, left, keys, hot_right, "_right_salt")
         salts.append("_right_salt")
     return skew_join(left, right, [*keys, *salts], how).drop(*salts)
@@ -81,10 +93,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _salted(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Salts, name: str
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """A row's salt comes from its partition's number: that parts equal rows, and is the same when a task is retried."""
-    listed = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    """Give each row of ``dealt`` one of its key's salts, and each row of ``copied`` all of them."""
+    listed = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.salts.items() for number in entry))
     salts = F.coalesce(F.try_element_at(listed, F.xxhash64(*keys)).cast("int"), F.lit(1))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return dealt.withColumn(name, F.spark_partition_id() % salts), copied.withColumn(name, every_salt)
+    return dealt.withColumn(name, F.pmod(F.hash(hot.row_id), salts)), copied.withColumn(name, every_salt)

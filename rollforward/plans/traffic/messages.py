@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollforward.functions.evaluation import computed_once
 from rollforward.functions.text import json_members
 from rollforward.functions.times import parse_instant, utc_date
-from rollforward.operators.joins import Salts, salted_join
+from rollforward.operators.joins import HotKeys, salted_join
 from rollforward.sources.tables import Table
 
 # The members that make a message a hit, and the names that a location's fields are published under.
@@ -68,7 +68,7 @@ def geodata(ip_locations: DataFrame) -> DataFrame:
     return places(ip_locations).select("ip", F.to_json(F.struct(*PLACE_FIELDS)).alias("geodata"))
 
 
-def enrich(decoded: DataFrame, ip_locations: DataFrame, hot_addresses: Salts | None = None) -> DataFrame:
+def enrich(decoded: DataFrame, ip_locations: DataFrame, hot_addresses: HotKeys | None = None) -> DataFrame:
     """The messages that are JSON objects, with their ``geodata``; an empty object if their place is unknown."""
     located = salted_join(decoded.where("is_object"), places(ip_locations), ["ip"], hot_addresses, how="left")
     place = F.when(F.col("country").isNotNull(), F.to_json(F.struct(*PLACE_FIELDS))).otherwise(NO_PLACE)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollforward.operators.joins import HOT_KEYS, hot_keys, salted_join
+from rollforward.operators.joins import HOT_KEYS, HotKeys, hot_keys, salted_join
+from rollforward.plans.matches.model import TABLES, Star, star_join
 from rollforward.session import session_settings
+from rollforward.sources.scratch import materialize
+from rollforward.sources.tables import Table
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -24,30 +28,35 @@ def test_salting_changes_no_result(spark, how):
     left = spark.range(300).selectExpr("array(0, 1, NULL, id)[id % 4] AS key", "id % 7 AS a")
     right = spark.range(2, 200).selectExpr("array(0, 2, id, id)[id % 4] AS key", "id % 5 AS b")
     left = left.union(spark.range(2, 3).selectExpr("id", "id"))
-    hot_left, hot_right = hot_keys(left, ["key"]), hot_keys(right, ["key"])
-    assert (len(hot_left), len(hot_right)) == (3, 2)
+    hot_left, hot_right = hot_keys(left, ["key"], "a"), hot_keys(right, ["key"], "b")
+    assert (len(hot_left.salts), len(hot_right.salts)) == (3, 2)
     salted = salted_join(left, right, ["key"], hot_left, hot_right if how == "inner" else None, how)
     assert salted.columns == ["key", "a", "b"]
     assert_same_rows(salted, left.join(right, "key", how).collect())
 
 
-@pytest.mark.parametrize("side", ["hot_left", "hot_right"])
-def test_a_flood_of_equal_rows_is_spread_over_tasks(spark, side):
-    facts = spark.range(30_000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    lookup = spark.range(30_000).toDF("key")
-    left, right = (facts, lookup) if side == "hot_left" else (lookup, facts)
-    joined = salted_join(left, right, ["key"], **{side: hot_keys(facts, ["key"])})
+@pytest.mark.parametrize("flooded", ["results", "awards"])
+def test_the_star_join_spreads_a_flood_of_equal_rows_from_one_file(spark, flooded):
+    def rows_of(table: Table, match: str, count: int) -> DataFrame:
+        ids = spark.range(count, numPartitions=1).selectExpr(f"string({match}) AS match_id")
+        others = [field for field in table.no_rows(spark).schema if field.name != "match_id"]
+        filled = ids.withColumns({field.name: F.lit(1).cast(field.dataType) for field in others})
+        return materialize(filled.select(*table.names))
+
+    star = Star(*map(rows_of, TABLES, ["id"] * 5, [30_000, 30_000, 30_000, 1, 1]))
+    flood = rows_of(getattr(TABLES, flooded), "if(id % 3 = 0, 0, id)", 30_000)
+    joined = star_join(star._replace(**{flooded: flood}))
     per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 30_000 and max(per_task) < 5_000
 
 
 def test_even_and_empty_tables_have_no_hot_keys_and_the_list_is_bounded(spark):
-    assert hot_keys(spark.range(1000), ["id"]) == hot_keys(spark.range(0), ["id"]) == {}
+    assert hot_keys(spark.range(1000), ["id"], "id").salts == hot_keys(spark.range(0), ["id"], "id").salts == {}
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(HOT_KEYS + 10)}):
-        assert len(hot_keys(spark.range(HOT_KEYS + 5), ["id"])) == HOT_KEYS
+        assert len(hot_keys(spark.range(HOT_KEYS + 5), ["id"], "id").salts) == HOT_KEYS
 
 
 @pytest.mark.parametrize(("side", "how"), [("hot_right", "left"), ("hot_left", "full")])
 def test_the_preserved_side_of_an_outer_join_is_never_copied(spark, side, how):
     with pytest.raises(ValueError, match="more than once"):
-        salted_join(spark.range(1), spark.range(1), ["id"], how=how, **{side: {0: 2}})
+        salted_join(spark.range(1), spark.range(1), ["id"], how=how, **{side: HotKeys({0: 2}, "id")})
