@@ -5,12 +5,9 @@ Examples are rendered in ChatML with built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollforward.llm.rows import stored
-from rollforward.operators.joins import broadcast_if_small
-
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 SEGMENT_TURNS = 64
@@ -22,19 +19,18 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     ``role`` names the speaker. In an example, its ``speaker`` is the assistant, the other participants are users
     with their names, and ``system`` turns stay as they are. The result has:
 
-    - ``conv_id``, ``segment``, ``part`` and ``speaker``: the example's key.
+    - ``conv_id``, ``segment`` and ``speaker``: the example's key.
     - ``messages``: the ``role``, ``name`` and ``content`` of each turn, and whether it is ``trained`` on.
     - ``text``: the rendered dialogue.
     - ``loss_spans``: the mask, as half-open ranges of code points from 0 that cover what the assistant says and
       its end marker. ``n_loss_chars`` is their total length.
 
-    No dialogue has to fit in one task or one example. Every ``segment_turns`` turn numbers start a new segment,
-    which is rendered for those who speak in it. A segment whose numbers repeat so often that it has over twice
-    that many rows is dealt into parts by a hash. Otherwise ``part`` is 0.
+    A dialogue is cut into consecutive segments of ``segment_turns`` spoken turns. Each also has all the system turns
+    up to its end, and is rendered for those who speak in it.
 
     A row that is repeated whole is one turn, and turns with one number are ordered by speaker and text. Turns
-    without a number end segment 0. A null role is the speaker ``unknown``, and a null text is empty. Rows without
-    a ``conv_id`` belong to no dialogue, and a segment with only system turns has no one to train: neither gives an
+    without a number come last. A null role is the speaker ``unknown``, and a null text is empty. Rows without
+    a ``conv_id`` belong to no dialogue, and a dialogue with only system turns has no one to train: neither gives an
     example. ``<|`` in a name or text becomes ``< |``, so that no input can forge a marker.
     """
     said = F.struct(
@@ -43,10 +39,10 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("content"),
     )
-    segment = F.zeroifnull(F.expr(f"turn DIV {segment_turns:d}"))
-    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", segment.alias("segment"), said.alias("said"))
-    key = ["conv_id", "segment", "part"]
-    dialogues = _in_parts(rows, 2 * segment_turns).groupBy(*key).agg(F.sort_array(F.collect_set("said")).alias("turns"))
+    gathered = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(F.collect_set(said).alias("turns"))
+    rows = _in_segments(gathered.select("conv_id", F.explode("turns").alias("said")), segment_turns)
+    key = ["conv_id", "segment"]
+    dialogues = rows.groupBy(*key).agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     rendered = F.transform("messages", lambda message: F.concat(_header(message), message.content, F.lit(f"{END}\n")))
@@ -58,12 +54,15 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     )
 
 
-def _in_parts(rows: DataFrame, part_rows: int) -> DataFrame:
-    """Add the ``part``. Only keys are counted, so the texts are shuffled once unless crowded segments abound."""
-    sizes = rows.groupBy("conv_id", "segment").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    crowded = broadcast_if_small(stored(sizes.where("parts > 1")))
-    part = F.zeroifnull(F.pmod(F.xxhash64("said"), "parts"))
-    return rows.join(crowded, ["conv_id", "segment"], "left").withColumn("part", part)
+def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Each distinct turn once for every ``segment`` that shows it."""
+    dialogue, is_system = Window.partitionBy("conv_id"), F.col("said.speaker") == SYSTEM
+    spoken = F.count_if(~is_system)
+    rank = spoken.over(dialogue.orderBy("said").rowsBetween(Window.unboundedPreceding, -1))
+    last = F.floor((spoken.over(dialogue) - 1) / segment_turns)
+    home = F.least(F.floor(rank / segment_turns), last)
+    placed = rows.withColumns({"home": home, "reach": F.when(is_system, last).otherwise(home)})
+    return placed.withColumn("segment", F.explode(F.sequence("home", "reach")))
 
 
 def _message(turn: Column) -> Column:

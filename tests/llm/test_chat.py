@@ -52,6 +52,23 @@ def test_huge_dialogues_are_split_without_losing_a_turn(spark):
     assert [message.content for message in found[3].messages] == [f"long {turn}" for turn in range(10, 20)]
 
 
+def test_repeated_rows_do_not_change_the_examples(spark):
+    turns = [(1, 0, "system", "Be kind"), *((1, turn, "ab"[turn % 2], f"line {turn}") for turn in range(1, 8))]
+    once = examples(spark, turns)
+    for copies in (17, 2000):
+        found = examples(spark, turns * copies)
+        assert [len(example.messages) for example in found] == [8, 8] and found == once
+
+
+def test_segments_of_tied_turns_are_consecutive_and_keep_the_system_turns(spark):
+    lines = [f"line {number:02d}" for number in range(50)]
+    turns = [(1, 0, "system", "Be kind"), *((1, 1, "a", line) for line in lines), (1, 2, "system", "Over")]
+    found = examples(spark, [*turns, (2, 0, "system", "alone")] * 3, segment_turns=10)
+    expected = [["Be kind", *lines[start : start + 10]] for start in range(0, 50, 10)]
+    expected[-1].append("Over")
+    assert [[message.content for message in example.messages] for example in found] == expected
+
+
 def test_empty_table_and_no_python(spark):
     rotated = rotate_perspectives(spark.createDataFrame([], COLUMNS))
     assert rotated.collect() == [] and "Python" not in rotated._jdf.queryExecution().optimizedPlan().toString()
