@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
-SEGMENT_TURNS = 64
 
 
-def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, segment_turns: int | None = None, context_turns: int = 0) -> DataFrame:
     """One example for each participant of each dialogue in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     ``role`` names the speaker. In an example, its ``speaker`` is the assistant, the other participants are users
@@ -25,14 +24,17 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     - ``loss_spans``: the mask, as half-open ranges of code points from 0 that cover what the assistant says and
       its end marker. ``n_loss_chars`` is their total length.
 
-    A dialogue is cut into consecutive segments of ``segment_turns`` spoken turns. Each also has all the system turns
-    up to its end, and is rendered for those who speak in it.
+    Every example holds its whole dialogue, however long, and ``segment`` is 0. A caller who needs shorter examples
+    can ask for consecutive segments of ``segment_turns`` spoken turns, each rendered for those who speak in it. A
+    segment repeats all earlier system turns and the ``context_turns`` spoken turns before it, outside the mask.
 
     A row that is repeated whole is one turn, and turns with one number are ordered by speaker and text. Turns
     without a number come last. A null role is the speaker ``unknown``, and a null text is empty. Rows without
     a ``conv_id`` belong to no dialogue, and a dialogue with only system turns has no one to train: neither gives an
     example. ``<|`` in a name or text becomes ``< |``, so that no input can forge a marker.
     """
+    if (segment_turns is not None and segment_turns < 1) or context_turns < 0:
+        raise ValueError("segment_turns must be positive, and context_turns must not be negative")
     said = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -40,39 +42,52 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         F.coalesce("text", F.lit("")).alias("content"),
     )
     gathered = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(F.collect_set(said).alias("turns"))
-    rows = _in_segments(gathered.select("conv_id", F.explode("turns").alias("said")), segment_turns)
+    # All later steps stay within a dialogue, so the texts are shuffled only once.
+    rows = _in_segments(gathered.select("conv_id", F.explode("turns").alias("said")), segment_turns, context_turns)
     key = ["conv_id", "segment"]
-    dialogues = rows.groupBy(*key).agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    earlier = Window.partitionBy(*key).orderBy("said").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.sum(F.length(_rendered(_message(F.col("said"), F.lit(False))))).over(earlier)
+    placed = rows.select(*key, F.col("said").withField("offset", F.coalesce(offset, F.lit(0))).alias("said"))
+    dialogues = placed.groupBy(*key).agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    rendered = F.transform("messages", lambda message: F.concat(_header(message), message.content, F.lit(f"{END}\n")))
+    participants = F.array_remove(F.array_distinct(F.filter("turns", lambda turn: ~turn.is_context).speaker), SYSTEM)
+    messages = F.transform("turns", lambda turn: _message(turn, _is_own(turn)))
     return (
         dialogues.withColumn("speaker", F.explode(participants))
-        .select(*key, "speaker", F.transform("turns", _message).alias("messages"))
-        .withColumns({"text": F.array_join(rendered, ""), "loss_spans": _loss_spans(F.col("messages"))})
+        .select(*key, "speaker", messages.alias("messages"), _loss_spans(F.col("turns")).alias("loss_spans"))
+        .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))
+        .select(*key, "speaker", "messages", "text", "loss_spans")
         .withColumn("n_loss_chars", F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span.end - span.start))
     )
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Each distinct turn once for every ``segment`` that shows it."""
-    dialogue, is_system = Window.partitionBy("conv_id"), F.col("said.speaker") == SYSTEM
-    spoken = F.count_if(~is_system)
-    rank = spoken.over(dialogue.orderBy("said").rowsBetween(Window.unboundedPreceding, -1))
-    last = F.floor((spoken.over(dialogue) - 1) / segment_turns)
-    home = F.least(F.floor(rank / segment_turns), last)
-    placed = rows.withColumns({"home": home, "reach": F.when(is_system, last).otherwise(home)})
-    return placed.withColumn("segment", F.explode(F.sequence("home", "reach")))
+def _in_segments(rows: DataFrame, segment_turns: int | None, context_turns: int) -> DataFrame:
+    """Each distinct turn once for every ``segment`` that shows it. In all but the first, it ``is_context``."""
+    if segment_turns is None:
+        placed = rows.withColumns(dict.fromkeys(["home", "segment"], F.lit(0).cast("bigint")))
+    else:
+        dialogue, is_system = Window.partitionBy("conv_id"), F.col("said.speaker") == SYSTEM
+        spoken = F.count_if(~is_system)
+        rank = spoken.over(dialogue.orderBy("said").rowsBetween(Window.unboundedPreceding, -1))
+        last = F.floor((spoken.over(dialogue) - 1) / segment_turns)
+        home, reach = (F.least(F.floor((rank + ahead) / segment_turns), last) for ahead in (0, context_turns))
+        ranked = rows.withColumns({"home": home, "reach": F.when(is_system, last).otherwise(reach)})
+        placed = ranked.withColumn("segment", F.explode(F.sequence("home", "reach")))
+    return placed.withColumn("said", F.col("said").withField("is_context", F.col("segment") > F.col("home")))
 
 
-def _message(turn: Column) -> Column:
-    """A turn as the example's ``speaker`` sees it."""
-    is_own, is_system = turn.speaker == F.col("speaker"), turn.speaker == SYSTEM
+def _is_own(turn: Column) -> Column:
+    return turn.speaker == F.col("speaker")
+
+
+def _message(turn: Column, is_own: Column) -> Column:
+    """A turn as its own speaker sees it, or as any other does."""
+    is_system = turn.speaker == SYSTEM
     return F.struct(
         F.when(is_own, "assistant").when(is_system, SYSTEM).otherwise("user").alias("role"),
         F.when(~is_own & ~is_system, F.regexp_replace(_defused(turn.speaker), r"\s+", "_")).alias("name"),
         _defused(turn.content).alias("content"),
-        is_own.alias("trained"),
+        (is_own & ~turn.is_context).alias("trained"),
     )
 
 
@@ -80,15 +95,25 @@ def _header(message: Column) -> Column:
     return F.concat(F.lit(START), F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))
 
 
-def _loss_spans(messages: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.length + F.length(_header(message))
-        end = start + F.length(message.content) + len(END)
-        spans = F.when(message.trained, F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct((end + 1).alias("length"), spans.otherwise(state.spans).alias("spans"))
+def _rendered(message: Column) -> Column:
+    return F.concat(_header(message), message.content, F.lit(f"{END}\n"))
+
+
+def _loss_spans(turns: Column) -> Column:
+    """The mask of the example's ``speaker``, in time linear in the dialogue's length.
+
+    A turn's ``offset`` is where it would start if no one were the assistant. Each of the speaker's own turns has
+    another header than that, which moves all that follows by the same amount.
+    """
+
+    def span(turn: Column, number: Column) -> Column:
+        own, other = _message(turn, F.lit(True)), _message(turn, F.lit(False))
+        header = F.length(_header(own))
+        start = (turn.offset + number * (header - F.length(_header(other))) + header).cast("int")
+        end = start + F.length(own.content) + len(END)
+        return F.when(own.trained, F.struct(start.alias("start"), end.alias("end")))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    return F.aggregate(messages, nothing, advance, lambda state: state.spans)
+    return F.array_compact(F.transform(F.filter(turns, _is_own), span))
 
 
 def _defused(text: Column) -> Column:

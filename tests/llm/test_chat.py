@@ -69,6 +69,25 @@ def test_segments_of_tied_turns_are_consecutive_and_keep_the_system_turns(spark)
     assert [[message.content for message in example.messages] for example in found] == expected
 
 
+def test_long_and_sparsely_numbered_dialogues_stay_whole(spark):
+    long = [(1, turn, ["al", "b o", "<|cyrus"][turn % 3], f"line 😀 {turn}") for turn in range(1, 1000)]
+    sparse = [(2, 0, "system", "Be kind"), (2, 100, "a", "Why?"), (2, 200, "b", "So")]
+    found = examples(spark, [(1, 0, "system", "Be kind"), *long, *sparse])
+    assert [len(example.messages) for example in found] == [1000, 1000, 1000, 3, 3]
+    for example in found[:3]:
+        assert [message.content for message in example.messages] == ["Be kind", *(turn[3] for turn in long)]
+        assert trained_text(example) == [f"{turn[3]}<|im_end|>" for turn in long if turn[2] == example.speaker]
+
+
+def test_segments_repeat_earlier_turns_outside_the_mask(spark):
+    turns = [(1, 0, "system", "Be kind"), *((1, 100 * turn, "ba"[turn % 2], str(turn)) for turn in range(1, 6))]
+    found = examples(spark, turns, segment_turns=4, context_turns=2)
+    assert [(example.segment, example.speaker) for example in found] == [(0, "a"), (0, "b"), (1, "a")]
+    shown = [(message.content, message.trained) for message in found[2].messages]
+    assert shown == [("Be kind", False), ("3", False), ("4", False), ("5", True)]
+    assert trained_text(found[2]) == ["5<|im_end|>"]
+
+
 def test_empty_table_and_no_python(spark):
     rotated = rotate_perspectives(spark.createDataFrame([], COLUMNS))
     assert rotated.collect() == [] and "Python" not in rotated._jdf.queryExecution().optimizedPlan().toString()
