@@ -2,12 +2,13 @@
 
 A naive Bayes classifier, trained on a labelled table, gives each document a posterior ``p[d]`` for every domain.
 A document of ``n`` tokens that is drawn at the rate ``r`` is expected to add ``r * n * p[d]`` tokens to domain
-``d``. Projected gradient descent then fits one rate per document, between 0 and a ceiling, so that these totals
-meet the targets in the least-squares sense. Tokens are words.
+``d``. Projected gradient descent then fits one nonnegative rate per document, so that these totals meet the targets
+in the least-squares sense. Tokens are words.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -84,17 +85,17 @@ def fit_mixture(
     classifier: DomainClassifier,
     targets: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 0.002,
-    max_steps: int = 40,
+    max_steps: float = math.inf,
 ) -> Mixture:
     """Fit rates at which each domain gets its weight's share of ``epochs`` times the tokens of all ``docs``.
 
     A domain without a weight should get nothing. Weights of domains that the classifier lacks are shared out among
-    the others, and if none is left the domains keep their shares. Targets may be out of reach, as when a domain
-    is too scarce for ``max_rate``. The descent then stops after ``max_steps``, or when the totals stand still, and
-    warns. Each step is one distributed sum over a narrow table; the descent is accelerated as in FISTA (Beck and
-    Teboulle, 2009).
+    the others, and if none is left the domains keep their shares. Rates and steps are unbounded unless the caller sets
+    ``max_rate`` or ``max_steps``. The descent goes on until the targets are met or the rates stand still, and warns
+    if it ends off target, as when a domain only occurs blended with an unwanted one. Each step is one distributed
+    sum over a narrow table; the descent is accelerated as in FISTA (Beck and Teboulle, 2009).
     """
     if min(targets.values(), default=0) < 0 or epochs <= 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and epochs and max_rate must be positive")
@@ -107,7 +108,7 @@ def fit_mixture(
 
     memberships = stored(docs.select("text").mapInArrow(memberships_of, "n_tokens bigint, posteriors array<double>"))
     n_domains, first_rate = len(classifier.domains), min(epochs, max_rate)
-    supply = _expected_tokens(memberships, n_domains, 1.0, max_rate, [])
+    supply, _ = _expected_tokens(memberships, n_domains, 1.0, max_rate, [])
     weights = np.array([targets.get(domain, 0.0) for domain in classifier.domains])
     wanted = epochs * (supply.sum() * weights / weights.sum() if weights.any() else supply)
     allowed = tolerance * wanted.sum()
@@ -117,8 +118,10 @@ def fit_mixture(
         # Weighing a domain's squared error by one over its supply makes 1 a safe step size.
         ahead = expected + _momentum(len(steps)) * (expected - earlier)
         steps.append((ahead - wanted) / np.maximum(supply, 1))
-        earlier, expected = expected, _expected_tokens(memberships, n_domains, first_rate, max_rate, steps)
-        if np.allclose(expected, earlier, rtol=0, atol=allowed / 100):
+        earlier = expected
+        expected, moved = _expected_tokens(memberships, n_domains, first_rate, max_rate, steps)
+        # The totals can't tell that the descent is over: they barely change while similar documents trade tokens.
+        if moved <= allowed / 100:
             break
 
     converged = bool(np.allclose(expected, wanted, rtol=0, atol=allowed))
@@ -142,7 +145,7 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     def rated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in (batch[rows] for batch in batches for rows in text_slices(batch)):
             tokens, posteriors = _memberships(texts, shared.value)
-            columns = [tokens, _as_lists(posteriors), rates(posteriors) * (tokens > 0)]
+            columns = [tokens, _as_lists(posteriors), rates(posteriors)[-1] * (tokens > 0)]
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "posteriors", "rate"])
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
@@ -191,27 +194,35 @@ def _memberships(texts: pa.Array, log_likelihoods: np.ndarray) -> tuple[np.ndarr
 
 def _expected_tokens(
     memberships: DataFrame, n_domains: int, first_rate: float, max_rate: float, steps: Sequence[np.ndarray]
-) -> np.ndarray:
-    """The tokens per domain at the rates that ``steps`` lead to. Each task returns one row."""
+) -> tuple[np.ndarray, float]:
+    """The tokens per domain after ``steps``, and how many the last one added or took. Each task returns one row."""
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1, n_domains))
+        total = np.zeros((1, n_domains + 1))
         for batch in batches:
             posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), n_domains)
-            total += (batch["n_tokens"].to_numpy() * _rates(posteriors, first_rate, max_rate, steps)) @ posteriors
+            tokens = batch["n_tokens"].to_numpy()
+            earlier, rates = _rates(posteriors, first_rate, max_rate, steps)
+            total += np.append((tokens * rates) @ posteriors, tokens @ np.abs(rates - earlier))
         yield pa.record_batch({"total": _as_lists(total)})
 
     totals = memberships.mapInArrow(task_total, "total array<double>").collect()
-    return sum((np.array(row.total) for row in totals), np.zeros(n_domains))
+    total = sum((np.array(row.total) for row in totals), np.zeros(n_domains + 1))
+    return total[:-1], total[-1]
 
 
-def _rates(posteriors: np.ndarray, first_rate: float, max_rate: float, steps: Sequence[np.ndarray]) -> np.ndarray:
-    """Retrace the descent: move on with momentum, step against the gradient, project onto the allowed rates."""
+def _rates(
+    posteriors: np.ndarray, first_rate: float, max_rate: float, steps: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rates before and after the last step.
+
+    They retrace the descent: move on with momentum, step against the gradient, project onto the allowed rates.
+    """
     earlier = rates = np.full(len(posteriors), float(first_rate))
     for number, errors in enumerate(steps):
         ahead = rates + _momentum(number) * (rates - earlier)
         earlier, rates = rates, np.clip(ahead - posteriors @ errors, 0, max_rate)
-    return rates
+    return earlier, rates
 
 
 def _momentum(step: int) -> float:

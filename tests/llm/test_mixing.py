@@ -60,6 +60,29 @@ def test_a_domain_without_weight_drives_its_documents_to_zero(spark, docs, class
     assert true_shares((row.text, row.rate) for row in rated) == pytest.approx({"a": 0.5, "b": 0.5, "c": 0}, abs=0.004)
 
 
+def test_a_scarce_domain_reaches_its_target(spark, classifier):
+    rng = random.Random(2)
+    table = as_table(spark, list(enumerate(prose(rng, 100, 300, stem) for stem in "a" * 70 + "b" * 29 + "c")))
+    shares = {"a": 0.4, "b": 0.4, "c": 0.2}
+    mixture = fit_mixture(table, classifier, shares)
+    rated = with_rates(table, mixture).collect()
+    assert true_shares((row.text, row.rate) for row in rated) == pytest.approx(shares, abs=0.004)
+    assert mixture.converged
+
+
+def test_a_slow_descent_goes_on_until_it_meets_the_targets(spark, classifier):
+    rng = random.Random(3)
+    blends = [f"{prose(rng, 64 * n, 300, 'a')} {prose(rng, 64 * (40 - n), 300, 'b')}" for n in (20, 21)]
+    mixture = fit_mixture(as_table(spark, list(enumerate(blends))).coalesce(1), classifier, {"a": 21, "b": 19})
+    assert mixture.converged and len(mixture.steps) > 40
+
+
+def test_an_unbounded_descent_ends_when_no_rates_meet_the_targets(spark, docs, classifier):
+    with pytest.warns(UserWarning, match="for the targets"):
+        mixture = fit_mixture(as_table(spark, docs[-1:]), classifier, {"c": 1})
+    assert not mixture.converged and mixture.expected == pytest.approx({"a": 128, "b": 0, "c": 128}, abs=1)
+
+
 def test_targets_out_of_reach_are_reported(spark, docs, classifier):
     with pytest.warns(UserWarning, match="for the targets"):
         mixture = fit_mixture(as_table(spark, docs), classifier, {"c": 1}, max_rate=2, max_steps=5)
