@@ -4,7 +4,7 @@ Encoding keeps an agenda of adjacent symbol pairs, ordered by the score of the p
 the best until none is left. A text is first cut wherever no piece of the vocabulary can span the cut. That changes no
 result, but the segments repeat like words, so each distinct one is merged once per task.
 
-The sentencepiece library supplies the vocabulary and its normalizer, and checks the results in every Arrow batch.
+The sentencepiece library supplies the vocabulary and its normalizer, and checks the result for every text.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from sentencepiece import SentencePieceProcessor
 from rollforward.llm.rows import unpacked
 from rollforward.llm.words import runs, text_slices, utf8_buffers
 
-CHECK_EVERY = 16
-
 _SPACE_MARK = "▁"
 _CACHED_SEGMENTS, _CACHED_LENGTH = 1 << 18, 64
 _SLICE_IDS = 1 << 19
@@ -38,13 +36,13 @@ class TokenizerMismatch(RuntimeError):
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_end: bool = True, round_trip: bool = False, check_every: int = CHECK_EVERY
+    docs: DataFrame, model_path: str, add_end: bool = True, round_trip: bool = False, check_every: int = 1
 ) -> DataFrame:
     """Add the piece ``ids`` of each whole text and, with ``round_trip``, the ``decoded`` text that they give.
 
     A null text is empty: it has only the end id. Every row is encoded, repeated ones too, and nothing is shuffled.
-    The first text of each batch and every ``check_every``-th after it is also given to the library, and a difference
-    fails the job. 1 checks all texts, in about three times the time. The model is read where the program starts.
+    Every text is also given to the library, and a difference fails the job. A caller who prefers speed can have only
+    every ``check_every``-th text of a batch checked. The model is read where the program starts.
     """
     model = _shared_model(docs, model_path)
 

@@ -6,10 +6,13 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
+from rollforward.llm import pieces
 from rollforward.llm.pieces import PieceCodec, TokenizerMismatch, decode_pieces, encode_pieces
 from rollforward.llm.queries import piece_model_path
 from tests.comparing import assert_same_rows
@@ -50,6 +53,20 @@ def test_the_check_notices_other_ids(codec):
         codec.check(pa.array(["one"]), codec.encode(pa.array(["two"]), True), True)
 
 
+def test_a_mismatch_in_any_text_fails_the_job(spark, monkeypatch):
+    def faulty_codec(model):
+        # This corruption is made up for the test.
+        codec = PieceCodec(model)
+        encode = codec.encode
+        codec.encode = lambda texts, add_end: encode(pc.replace_substring(texts, "odd", "even"), add_end)
+        return codec
+
+    monkeypatch.setattr(pieces, "PieceCodec", faulty_codec)
+    docs = spark.createDataFrame([(0, "plain"), (1, "odd"), (2, "plain")], "doc_id bigint, text string").coalesce(1)
+    with pytest.raises(PythonException, match="gives other ids"):
+        encode_pieces(docs, piece_model_path()).collect()
+
+
 def test_tables_with_odd_rows(spark, codec):
     docs = [*enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (None, prose(random.Random(1), 300_000))]
     encoded = encode_pieces(with_clashes(as_table(spark, docs)), piece_model_path(), round_trip=True, check_every=1)
