@@ -2,7 +2,8 @@
 
 Encoding keeps an agenda of adjacent symbol pairs, ordered by the score of the piece that each would form, and merges
 the best until none is left. A text is first cut wherever no piece of the vocabulary can span the cut. That changes no
-result, but the segments repeat like words, so each distinct one is merged once per task.
+result, but the segments repeat like words, so each distinct one of a batch is merged once. Short segments work through
+their agendas side by side, as the rows of an array; a long one keeps its agenda in a heap.
 
 The sentencepiece library supplies the vocabulary and its normalizer, and checks the result for every text.
 """
@@ -11,11 +12,12 @@ from __future__ import annotations
 
 import heapq
 import re
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -27,7 +29,8 @@ from rollforward.llm.rows import unpacked
 from rollforward.llm.words import runs, text_slices, utf8_buffers
 
 _SPACE_MARK = "▁"
-_CACHED_SEGMENTS, _CACHED_LENGTH = 1 << 18, 64
+_SHORT_SEGMENT = 48
+_NOTHING = -1
 _SLICE_IDS = 1 << 19
 
 
@@ -51,8 +54,11 @@ def encode_pieces(
         codec = PieceCodec(model.value)
         for texts in (pc.fill_null(batch[rows], "") for batch in batches for rows in text_slices(batch)):
             ids = codec.encode(texts, add_end)
-            codec.check(texts[::check_every], ids[::check_every], add_end)
-            decoded = codec.decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
+            decoded = codec.check(texts[::check_every], ids[::check_every], add_end)
+            if not round_trip:
+                decoded = pa.nulls(len(ids), pa.string())
+            elif check_every != 1:
+                decoded = codec.decode(ids)
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     rows = docs.select(F.struct("*").alias("doc"), encoded("text").alias("result"))
@@ -89,7 +95,24 @@ class PieceCodec:
         special = {*self.byte_ids, library.unk_id(), *np.flatnonzero(self.is_control)}
         self.ids = {library.id_to_piece(n).replace(_SPACE_MARK, " "): n for n in ids if n not in special}
         self.costs = {piece: -library.get_score(number) for piece, number in self.ids.items()}
-        self._remembered = lru_cache(_CACHED_SEGMENTS)(self.merge)
+
+        # A symbol is a piece's id, or for a character without a piece, the vocabulary's size plus its code point.
+        self.size = len(ids)
+        letters = {letter: self.ids.get(letter, self.size + ord(letter)) for letter in set("".join(self.ids))}
+        self.letters = self.size + np.arange(sys.maxunicode + 1, dtype=np.int32)
+        self.letters[list(map(ord, letters))] = list(letters.values())
+
+        # Every pair of symbols that forms a piece. The last piece and cost stand for all pairs that form none.
+        symbols = letters | self.ids
+        formed = {
+            (symbols[piece[:cut]] << 32) + symbols[piece[cut:]]: piece
+            for piece in self.ids
+            for cut in range(1, len(piece))
+            if piece[:cut] in symbols and piece[cut:] in symbols
+        }
+        self.pairs = pd.Index(np.fromiter(formed, np.int64))
+        self.pair_pieces = np.array([*map(self.ids.get, formed.values()), _NOTHING], np.int32)
+        self.pair_costs = np.array([*map(self.costs.get, formed.values()), np.inf], np.float32)
 
         # A cut between two bytes is safe unless it splits a character or some piece holds them side by side.
         self.may_cut = np.ones((256, 256), bool)
@@ -103,8 +126,8 @@ class PieceCodec:
         opening = [raw.get(number, text.encode()) for number, text in enumerate(alone)]
         self.surfaces = pa.array([inner.get(number, opening[number]) for number in ids] + opening, pa.binary())
 
-    def merge(self, segment: str) -> tuple[int, ...]:
-        """The ids of a normalized segment. Of equally good pairs, the leftmost merges first."""
+    def merge(self, segment: str) -> list[int]:
+        """The symbols that a normalized segment ends as. Of equally good pairs, the leftmost merges first."""
         size, agenda = len(segment), []
         # The symbol that starts at a place ends at ends[place], or is gone if that is 0.
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
@@ -122,10 +145,62 @@ class PieceCodec:
                 propose(previous[start], start)
                 propose(start, end)
 
-        ids = []
-        for symbol in (segment[start:end] for start, end in enumerate(ends) if end):
-            ids += [self.ids[symbol]] if symbol in self.ids else [self.byte_ids[byte] for byte in symbol.encode()]
-        return tuple(ids)
+        left = (segment[start:end] for start, end in enumerate(ends) if end)
+        return [self.ids[symbol] if symbol in self.ids else self.size + ord(symbol) for symbol in left]
+
+    def merge_all(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of each normalized segment."""
+        bounds = np.append(0, np.cumsum(pc.utf8_length(segments).to_numpy()))
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        joined = utf8_buffers(segments)[1].tobytes().decode()
+        symbols = self._merge_short(self.letters[np.frombuffer(joined.encode("utf-32-le"), "<u4")], starts, sizes)
+        for long in np.flatnonzero(sizes > _SHORT_SEGMENT):
+            merged = self.merge(joined[bounds[long] : bounds[long + 1]])
+            symbols[starts[long] : starts[long] + len(merged)] = merged
+
+        # A character without a piece is spelled in bytes.
+        counts, unknown = (symbols != _NOTHING).astype(np.int32), symbols >= self.size
+        points = (symbols[unknown] - self.size).astype("<u4")
+        counts[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")
+        spelled = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids = np.repeat(symbols, counts)
+        ids[ids >= self.size] = np.take(self.byte_ids, spelled)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts))[bounds], ids)
+
+    def _merge_short(self, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The symbols that each short segment ends as, from the place of its first letter on.
+
+        A row holds a segment's symbols and then ``_NOTHING``; its agenda holds the pair that starts at each. Every
+        step merges each row's best pair, the leftmost of equals, and takes in the segments that are as short as that.
+        """
+        symbols, places = np.full(len(letters), _NOTHING, np.int32), starts[:0]
+        widest = min(sizes.max(initial=0), _SHORT_SEGMENT)
+        rows = agendas = np.empty((0, widest + 1), np.int32)
+        for width in range(widest, 0, -1):
+            joining = starts[sizes == width]
+            fresh = np.full((len(joining), width + 2), _NOTHING, np.int32)
+            fresh[:, :width] = letters[joining[:, None] + np.arange(width)]
+            places, rows = np.append(places, joining), np.vstack([rows, fresh[:, :-1]])
+            agendas = np.vstack([agendas, self._pair_of(fresh[:, :-1], fresh[:, 1:])])
+
+            best = self.pair_costs.take(agendas).argmin(axis=1)
+            pieces = self.pair_pieces[agendas[np.arange(len(rows)), best]]
+            done = pieces == _NOTHING
+            symbols[places[done, None] + np.arange(width)] = rows[done, :width]
+
+            stays = np.ones(rows.shape, bool)
+            stays[np.arange(len(rows)), best + 1] = stays[done] = False
+            rows, agendas = rows[stays].reshape(-1, width), agendas[stays].reshape(-1, width)
+            places, best, pieces, row = places[~done], best[~done], pieces[~done], np.arange(len(rows))
+            rows[row, best] = pieces
+            agendas[row, best - 1] = self._pair_of(rows[row, best - 1], pieces)
+            agendas[row, best] = self._pair_of(pieces, rows[row, best + 1])
+        return symbols
+
+    def _pair_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of each pair of symbols, or -1 if it forms no piece."""
+        keys = (left.astype(np.int64) << 32) + right
+        return self.pairs.get_indexer(keys.ravel()).astype(np.int32).reshape(keys.shape)
 
     def encode(self, texts: pa.Array, add_end: bool) -> pa.ListArray:
         normal = [self.library.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
@@ -137,9 +212,7 @@ class PieceCodec:
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
         coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        merged = [self._remembered(one) if len(one) <= _CACHED_LENGTH else self.merge(one) for one in distinct]
-        by_segment = pa.array(merged, pa.list_(pa.int32())).take(coded.indices)
+        by_segment = self.merge_all(coded.dictionary).take(coded.indices)
         offsets, ids = by_segment.offsets.to_numpy()[np.searchsorted(cuts, bounds)], by_segment.values.to_numpy()
         if add_end:
             ids = np.insert(ids, offsets[1:], self.library.eos_id())
@@ -159,13 +232,15 @@ class PieceCodec:
         spelled = (own.tobytes() for own in np.split(data, bounds[offsets[1:]])[:-1])
         return pa.array(map(_readable, spelled), pa.string())
 
-    def check(self, texts: pa.Array, ids: pa.ListArray, add_end: bool) -> None:
-        """Raise unless the library gives ``ids`` for ``texts``, and decodes them as this codec does."""
-        expected = self.library.encode(texts.to_pylist(), add_eos=add_end, num_threads=1)
+    def check(self, texts: pa.Array, ids: pa.ListArray, add_end: bool) -> pa.Array:
+        """The decoded ``ids``. Raise unless the library gives them for ``texts``, and decodes them alike."""
+        expected = self.library.encode(texts.to_pylist(), add_eos=add_end, num_threads=1, return_type="numpy")
         if not ids.equals(pa.array(expected, ids.type)):
             raise TokenizerMismatch("the sentencepiece library gives other ids")
-        if self.decode(ids).to_pylist() != [self.library.decode(own) if own else "" for own in expected]:
+        decoded = self.decode(ids)
+        if decoded.to_pylist() != [self.library.decode(own) if len(own) else "" for own in expected]:
             raise TokenizerMismatch("the sentencepiece library decodes to another text")
+        return decoded
 
 
 def _readable(spelled: bytes) -> str:

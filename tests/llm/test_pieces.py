@@ -48,6 +48,20 @@ def test_every_piece_and_every_run_of_spaces(codec):
     assert codec.decode(pa.array(split_character)).to_pylist() == codec.library.decode(split_character)
 
 
+def test_only_long_segments_are_merged_one_by_one(monkeypatch):
+    alone, merge = [], PieceCodec.merge
+    monkeypatch.setattr(PieceCodec, "merge", lambda self, segment: alone.append(segment) or merge(self, segment))
+    codec = PieceCodec(Path(piece_model_path()).read_bytes())
+    texts = [prose(random.Random(2), 5_000), "an" * 200]
+    assert codec.encode(pa.array(texts), True).to_pylist() == codec.library.encode(texts, add_eos=True)
+    assert alone == [" " + "an" * 200]
+
+
+def test_segments_of_every_length_break_ties_as_in_the_library(codec):
+    texts = [(unit * length)[:length] for unit in ("a", "=", " ", "the", "é", "\ufeff", "𐍈") for length in range(100)]
+    assert codec.check(pa.array(texts), codec.encode(pa.array(texts), False), False).to_pylist() == texts
+
+
 def test_the_check_notices_other_ids(codec):
     with pytest.raises(TokenizerMismatch):
         codec.check(pa.array(["one"]), codec.encode(pa.array(["two"]), True), True)
