@@ -54,6 +54,14 @@ def line_ranking(details: DataFrame) -> list[str]:
     return ["pts", *(name for name in details.columns if name not in (*LINE_KEY, "pts"))]
 
 
+def lines_by_game(details: DataFrame, games: DataFrame) -> DataFrame:
+    """The lines of known games, shuffled by game. Later steps on a line's key or on its game share that shuffle.
+
+    Unlike a repartition, a join leaves adaptive execution free to split an oversized game between tasks.
+    """
+    return details.join(games.select("game_id").hint("shuffle_hash"), "game_id", "left_semi").select(*details.columns)
+
+
 def best_lines(details: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each player's greatest line in each game, with at least the key, ``pts`` and ``columns`` (by default all).
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rollforward.operators.joins import broadcast_if_small, skew_join
 from rollforward.operators.ranking import top_k_per_group
+from rollforward.plans.games import loads as game_loads
+from rollforward.plans.games.model import GAME_LINES, best_lines, lines_by_game
 from rollforward.plans.games.queries import player_scoring_streaks, top_team_wins
 from rollforward.plans.matches import loads
 from rollforward.plans.matches.model import FEEDS, conformed
@@ -100,3 +102,38 @@ def test_the_star_join_is_bound_to_its_buckets_only_on_request(spark, warehouse,
         loads.build_final_result(warehouse, use_buckets)
     assert [plan.count("BroadcastHashJoin") for plan in plans] == [2, 2]
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 0]
+
+
+def test_game_lines_are_shuffled_once_per_load_or_merge(spark, warehouse, plan_of, monkeypatch):
+    def explained(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    def lines(*points):
+        rows = [{"game_id": 1, "team_id": 1, "player_id": player, "pts": pts} for player, pts in points]
+        return spark.createDataFrame(rows, raw.GAME_DETAILS.columns)
+
+    plans, replace, materialize = [], Warehouse.replace, game_loads.materialize
+    monkeypatch.setattr(Warehouse, "replace", lambda self, table, rows, **_: replace(self, table, explained(rows)))
+    monkeypatch.setattr(game_loads, "materialize", lambda rows: materialize(explained(rows)))
+    schedule = spark.createDataFrame([{"game_id": 1, "season": 2021}], raw.GAMES.columns)
+    game_loads.load_game_lines(warehouse, lines((1, 5), (2, 5)), schedule)
+    game_loads.merge_game_lines(warehouse, lines((2, 6), (2, 7), (3, None)), schedule)
+    merged = warehouse.read(GAME_LINES).select("player_id", "pts", "outcome")
+    assert sorted(merged.collect()) == [(1, 5, "unchanged"), (2, 7, "updated"), (3, None, "inserted")]
+    # Each plan shuffles the given lines once and the games twice; the merge also shuffles the stored lines.
+    shuffles = [re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\w+", "", plan)) for plan in plans]
+    assert shuffles == [["game_id"] * 3, ["game_id"] * 4]
+
+
+def test_an_oversized_game_is_split_between_tasks(spark, plan_of):
+    settings = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    details = spark.range(30_000).selectExpr("id % 2 * id AS game_id", "1 AS team_id", "1 AS player_id", "id AS pts")
+    with session_settings(spark, settings):
+        best = best_lines(lines_by_game(details, spark.range(3).toDF("game_id")))
+        assert sorted(best.collect()) == [(0, 1, 1, 29_998), (1, 1, 1, 1)]
+    assert "skew=true" in plan_of(best)
