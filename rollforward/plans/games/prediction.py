@@ -43,7 +43,8 @@ def form_features(games: DataFrame) -> DataFrame:
     )
     for side in ("home", "away"):
         keys = [f"team_id_{side}", "game_date_est"]
-        decided = skew_join(decided, forms.toDF(*keys, side), keys)
+        # Forms grow with the games. Spark judges their size by the compressed input, and would broadcast millions.
+        decided = skew_join(decided.hint("merge"), forms.toDF(*keys, side), keys)
     leads = [(F.col("home")[index] - F.col("away")[index]).alias(name) for index, name in enumerate(FEATURES)]
     return decided.select("game_id", "season", "home_team_wins", *leads)
 

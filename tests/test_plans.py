@@ -13,6 +13,7 @@ from rollforward.operators.joins import broadcast_if_small, skew_join
 from rollforward.operators.ranking import top_k_per_group
 from rollforward.plans.games import loads as game_loads
 from rollforward.plans.games.model import GAME_LINES, best_lines, lines_by_game
+from rollforward.plans.games.prediction import form_features
 from rollforward.plans.games.queries import player_scoring_streaks, top_team_wins
 from rollforward.plans.matches import loads
 from rollforward.plans.matches.model import FEEDS, conformed
@@ -137,3 +138,10 @@ def test_an_oversized_game_is_split_between_tasks(spark, plan_of):
         best = best_lines(lines_by_game(details, spark.range(3).toDF("game_id")))
         assert sorted(best.collect()) == [(0, 1, 1, 29_998), (1, 1, 1, 1)]
     assert "skew=true" in plan_of(best)
+
+
+def test_team_forms_are_never_broadcast(spark, sample_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        features = form_features(raw.read_raw(spark, sample_dir, raw.GAMES))
+        assert features.collect()
+        assert "Broadcast" not in plan_of(features)
