@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollforward.operators.joins import broadcast_if_small, skew_join
 from rollforward.operators.ranking import top_k_per_group
+from rollforward.operators.rollups import multi_level_totals
 from rollforward.plans.games import loads as game_loads
 from rollforward.plans.games.model import GAME_LINES, best_lines, lines_by_game
 from rollforward.plans.games.prediction import form_features
@@ -145,3 +146,20 @@ def test_team_forms_are_never_broadcast(spark, sample_dir, plan_of):
         features = form_features(raw.read_raw(spark, sample_dir, raw.GAMES))
         assert features.collect()
         assert "Broadcast" not in plan_of(features)
+
+
+def test_totals_at_several_levels_are_made_in_small_tasks(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
+    }
+    games = spark.range(300_000).selectExpr("'only' AS team", "sha2(string(id), 512) AS game").distinct()
+    rows = games.withColumn("task", F.spark_partition_id())
+    with session_settings(spark, settings):
+        totals = multi_level_totals(rows, {"task": ["task"], "team": ["team"]}, {"games": F.count_distinct("game")})
+        per_task = dict(totals.select("task", "games").collect())
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64MB"
+    assert per_task.pop(None) == sum(per_task.values()) == 300_000
+    assert max(per_task.values()) < 75_000
