@@ -163,3 +163,14 @@ def test_totals_at_several_levels_are_made_in_small_tasks(spark):
         assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64MB"
     assert per_task.pop(None) == sum(per_task.values()) == 300_000
     assert max(per_task.values()) < 75_000
+
+
+def test_totals_at_several_levels_read_a_large_file_in_small_tasks(spark, tmp_path):
+    path = str(tmp_path / "games")
+    games = spark.range(50_000, numPartitions=1).selectExpr("'only' AS team", "md5(string(id)) AS game")
+    games.write.option("parquet.block.size", 64 << 10).parquet(path)
+    rows = spark.read.parquet(path).withColumn("task", F.spark_partition_id())
+    levels, measures = {"task": ["task"], "team": ["team"]}, {"games": F.count_distinct("game")}
+    per_task = dict(multi_level_totals(rows, levels, measures, task_bytes=128 << 10).select("task", "games").collect())
+    assert per_task.pop(None) == sum(per_task.values()) == 50_000
+    assert max(per_task.values()) < 12_500
